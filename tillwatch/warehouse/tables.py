@@ -1,0 +1,134 @@
+"""Parquet tables that are replaced by writing first and publishing afterwards.
+
+Overwriting in place would show readers half a table, lose it in a crash, and cannot empty a
+partition that has no new rows. So every write goes to a new ``load=<id>`` folder, and a small
+numbered file then says which folders are current. A table has one writer at a time. Nothing is
+ever deleted: :meth:`Published.superseded_folders` lists what a retention policy may remove.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterable
+from datetime import date
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillwatch.sources.files import Folder
+
+
+def distinct_days(rows: DataFrame, column: str = "batch_date") -> list[date]:
+    """The days that occur in a column, in order. The calendar bounds the list, not the data."""
+    return sorted(row[column] for row in rows.select(column).dropna().distinct().collect())
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+
+
+class Published:
+    """A folder of loads, and the record of which of them are current."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+        """With a ``schema`` the table can be read, empty, before its first write."""
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.path = self.folder.path
+        self._unwritten = {"number": 0, "folders": {}, "notes": {}, "schema": schema and schema.jsonValue()}
+
+    def exists(self) -> bool:
+        return self._current()["number"] > 0
+
+    def notes(self) -> dict[str, Any]:
+        """What writers recorded along with their rows, such as how far a merge has come."""
+        return self._current()["notes"]
+
+    def current_folders(self) -> list[str]:
+        return sorted(f"{self.path}/{folder}" for folder in self._current()["folders"].values())
+
+    def superseded_folders(self) -> list[str]:
+        """Loads with no current rows. Ask while no job is writing or reading the table."""
+        in_use = {folder.split("/")[0] for folder in self._current()["folders"].values()}
+        loads = [name for name in self.folder.names(".") if name.startswith("load=")]
+        return [f"{self.path}/{load}" for load in loads if load not in in_use]
+
+    def _current(self) -> dict[str, Any]:
+        records = self.folder.names("_published")
+        return json.loads(self.folder.read_text(f"_published/{records[-1]}")) if records else self._unwritten
+
+    def _new_load(self) -> str:
+        return f"load={uuid.uuid4().hex}"
+
+    def _publish(self, previous: dict, schema: StructType, folders: dict, notes: dict | None) -> None:
+        record = {
+            "number": previous["number"] + 1,
+            "folders": folders,
+            "notes": previous["notes"] | (notes or {}),
+            "schema": schema.jsonValue(),
+        }
+        self.folder.create_text(f"_published/{record['number']:010d}.json", json.dumps(record))
+
+    def _read(self, record: dict, folders: Iterable[str]) -> DataFrame:
+        if not record["schema"]:
+            raise FileNotFoundError(f"Nothing has been stored in {self.path}.")
+        schema = StructType.fromJson(record["schema"])
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(StructType(schema.fields[:]).add("load", "string"))
+        return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
+
+
+class Snapshot(Published):
+    """A table that is always replaced as a whole."""
+
+    def read(self) -> DataFrame:
+        record = self._current()
+        return self._read(record, record["folders"].values())
+
+    def replace(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
+        """Store ``rows``, which may be derived from this very table, and return them as read back."""
+        previous, load = self._current(), self._new_load()
+        rows.write.parquet(f"{self.path}/{load}")
+        self._publish(previous, rows.schema, {"all": load}, notes)
+        return self.read()
+
+
+class DailyTable(Published):
+    """A table partitioned by a non-null date column, in which each day is replaced on its own."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None = None, by: str = "batch_date"
+    ):
+        super().__init__(spark, path, schema)
+        self.by = by
+
+    def days(self) -> list[date]:
+        """The days that have rows. Runs no Spark job."""
+        return sorted(map(date.fromisoformat, self._current()["folders"]))
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows of ``days``, or of all days. Other days' folders are not even listed."""
+        record = self._current()
+        wanted = record["folders"].keys() if days is None else set(map(str, days))
+        return self._read(record, (folder for day, folder in record["folders"].items() if day in wanted))
+
+    def replace(
+        self, rows: DataFrame, days: Iterable[date] = (), notes: dict | None = None, compact: bool = True
+    ) -> None:
+        """Replace, in one step, the days that occur in ``rows``, and empty the other ``days``.
+
+        ``compact`` spends a shuffle on a few evenly sized files per day. Turn it off for large
+        inputs that already come grouped by day.
+        """
+        previous, load = self._current(), self._new_load()
+        to_write = rows.hint("rebalance", self.by) if compact else rows
+        to_write.write.partitionBy(self.by).parquet(f"{self.path}/{load}")
+        emptied = set(map(str, days))
+        folders = {day: folder for day, folder in previous["folders"].items() if day not in emptied}
+        folders |= {name.removeprefix(f"{self.by}="): f"{load}/{name}" for name in self.folder.names(load)}
+        self._publish(previous, rows.schema, folders, notes)
