@@ -10,26 +10,19 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
-from datetime import date
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.operators.frames import small_frame
+from tillwatch.sources.extracts import UTF_8, read_extract, write_extract
 from tillwatch.sources.files import Folder
 
 
-def distinct_days(rows: DataFrame, column: str = "batch_date") -> list[date]:
-    """The days that occur in a column, in order. The calendar bounds the list, not the data."""
-    return sorted(row[column] for row in rows.select(column).dropna().distinct().collect())
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
-
-
 class Published:
     """A folder of loads, and the record of which of them are current."""
 
@@ -78,11 +71,19 @@ class Published:
         schema = StructType.fromJson(record["schema"])
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
-            return no_rows(self.spark, schema)
+            return small_frame(self.spark, [], schema)
         reader = self.spark.read.schema(StructType(schema.fields[:]).add("load", "string"))
         return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Rows that have been written, and that readers will see only once they are published."""
+
+    rows: DataFrame
+    publish: Callable[[], None]
+
+
 class Snapshot(Published):
     """A table that is always replaced as a whole."""
 
@@ -90,11 +91,34 @@ class Snapshot(Published):
         record = self._current()
         return self._read(record, record["folders"].values())
 
+    def draft(self, rows: DataFrame, notes: dict | None = None) -> Draft:
+        """Write ``rows`` so that they can be checked before they replace the table."""
+        previous, load = self._current(), self._new_load()
+        rows.write.parquet(f"{self.path}/{load}")
+        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{load}")
+        return Draft(written, lambda: self._publish(previous, rows.schema, {"all": load}, notes))
+
     def replace(self, rows: DataFrame, notes: dict | None = None) -> DataFrame:
         """Store ``rows``, which may be derived from this very table, and return them as read back."""
+        draft = self.draft(rows, notes)
+        draft.publish()
+        return draft.rows
+
+
+class Extract(Published):
+    """A table kept as headerless CSV for other systems, and replaced as a whole."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, charset: str = UTF_8):
+        super().__init__(spark, path, schema)
+        self.schema, self.charset = schema, charset
+
+    def read(self) -> DataFrame:
+        return read_extract(self.spark, self.current_folders(), self.schema, self.charset)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
         previous, load = self._current(), self._new_load()
-        rows.write.parquet(f"{self.path}/{load}")
-        self._publish(previous, rows.schema, {"all": load}, notes)
+        write_extract(rows.select(*self.schema.names), f"{self.path}/{load}", self.charset)
+        self._publish(previous, self.schema, {"all": load}, None)
         return self.read()
 
 
@@ -132,3 +156,18 @@ class DailyTable(Published):
         folders = {day: folder for day, folder in previous["folders"].items() if day not in emptied}
         folders |= {name.removeprefix(f"{self.by}="): f"{load}/{name}" for name in self.folder.names(load)}
         self._publish(previous, rows.schema, folders, notes)
+
+
+class BatchLedger(Published):
+    """The lasting record of which batches are finished, and since when."""
+
+    def finished(self) -> list[date]:
+        return sorted(date.fromisoformat(day) for day, since in self.notes().items() if since)
+
+    def mark_finished(self, batches: Iterable[date], run_time: datetime) -> None:
+        self._publish(self._current(), StructType(), {}, dict.fromkeys(map(str, batches), str(run_time)))
+
+    def reopen(self, batches: Iterable[date]) -> None:
+        """Take back the mark of batches that are about to be loaded again."""
+        if marked := set(batches) & set(self.finished()):
+            self._publish(self._current(), StructType(), {}, dict.fromkeys(map(str, marked)))
