@@ -25,6 +25,11 @@ def successful_amount() -> Column:
     return F.when(succeeded(), F.col("amt"))
 
 
+def days_late() -> Column:
+    """Days from a transaction to its batch. Negative means a clock ahead, null a missing time."""
+    return F.date_diff("batch_date", F.to_date("trans_date"))
+
+
 def total(amount: Column | str) -> Column:
     """The sum of the known amounts, 0 if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)

@@ -52,12 +52,19 @@ def _check(table: Snapshot, rows: DataFrame) -> Offer:
     return Offer(draft, offered_rows or 0, repeated_keys)
 
 
-def offer_refresh(table: Snapshot, rows: DataFrame) -> Offer:
-    """Replace the table with ``rows``, unless a value of their first column repeats."""
+def offer_refresh(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Replace one bank table with ``rows`` unless their key repeats, and describe the outcome."""
+    table = warehouse.bank[name]
     offer = _check(table, rows)
     if offer.accepted:
         offer.draft.publish()
-    return offer
+    return table.read().agg(
+        F.lit(name).alias("source_table"),
+        F.lit(offer.offered_rows).cast("long").alias("offered_rows"),
+        F.lit(offer.repeated_keys).cast("long").alias("repeated_keys"),
+        F.lit(offer.accepted).alias("accepted"),
+        F.count("*").alias("stored_rows"),
+    )
 
 
 def refresh_dimensions(warehouse: Warehouse, bank: Mapping[str, DataFrame]) -> None:

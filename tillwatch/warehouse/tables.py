@@ -152,10 +152,20 @@ class DailyTable(Published):
         previous, load = self._current(), self._new_load()
         to_write = rows.hint("rebalance", self.by) if compact else rows
         to_write.write.partitionBy(self.by).parquet(f"{self.path}/{load}")
-        emptied = set(map(str, days))
-        folders = {day: folder for day, folder in previous["folders"].items() if day not in emptied}
-        folders |= {name.removeprefix(f"{self.by}="): f"{load}/{name}" for name in self.folder.names(load)}
-        self._publish(previous, rows.schema, folders, notes)
+        written = {name.removeprefix(f"{self.by}="): f"{load}/{name}" for name in self.folder.names(load)}
+        self._publish(previous, rows.schema, _without(previous["folders"], days) | written, notes)
+
+    def forget(self, days: Iterable[date]) -> None:
+        """Empty ``days``. Runs no Spark job."""
+        previous = self._current()
+        kept = _without(previous["folders"], days)
+        if kept != previous["folders"]:
+            self._publish(previous, StructType.fromJson(previous["schema"]), kept, None)
+
+
+def _without(folders: dict[str, str], days: Iterable[date]) -> dict[str, str]:
+    dropped = set(map(str, days))
+    return {day: folder for day, folder in folders.items() if day not in dropped}
 
 
 class BatchLedger(Published):
