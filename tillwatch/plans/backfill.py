@@ -16,7 +16,7 @@ from tillwatch.rules.settings import Rules
 from tillwatch.runtime import in_parallel
 from tillwatch.sources.staged import Staged
 from tillwatch.warehouse.dimensions import refresh_bank
-from tillwatch.warehouse.feeds import stamp_validity
+from tillwatch.warehouse.feeds import with_validity
 from tillwatch.warehouse.layout import Warehouse
 
 
@@ -56,7 +56,7 @@ class Backfill:
         in_parallel(
             warehouse.spark,
             lambda: warehouse.transactions.replace(inputs.transactions, batches, compact=False),
-            lambda: warehouse.terminals.replace(stamp_validity(inputs.terminals, self.run_time), batches),
+            lambda: warehouse.terminals.replace(with_validity(inputs.terminals, self.run_time), batches),
             lambda: warehouse.blacklist.replace(inputs.blacklist, batches),
             lambda: replace_batches(warehouse.report, inputs, batches, self.run_time, self.rules),
         )

@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -19,6 +20,7 @@ TEXT = StringType()
 DAY = DateType()
 TIME = TimestampNTZType()
 NUMBER = LongType()
+REAL = DoubleType()
 AMOUNT = DecimalType(10, 2)
 TOTAL = DecimalType(20, 2)
 

@@ -74,11 +74,11 @@ file_rows AS (
            f[4] AS card_num, f[5] AS oper_type,
            CASE WHEN regexp_full_match(f[3], '-?\d+([.,]\d+)?')
                 THEN try_cast(replace(f[3], ',', '.') AS DECIMAL(10, 2)) END AS amt,
-           f[6] AS oper_result, f[7] AS terminal, batch_date, path
+           f[6] AS oper_result, f[7] AS terminal, batch_date, path, f
     FROM file_fields
 )"""
 
-LOAD_TRANSACTIONS = f"WITH {FILE_ROWS_CTES} SELECT * EXCLUDE (path) FROM file_rows"
+LOAD_TRANSACTIONS = f"WITH {FILE_ROWS_CTES} SELECT * EXCLUDE (path, f) FROM file_rows"
 
 TERMINAL_LISTS_CTES = f"""{LISTINGS_CTES},
 lists AS (
