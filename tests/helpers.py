@@ -63,6 +63,15 @@ def read_table(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def unpack_inbox(folder, target):
+    """Write a folder's ``inbox_files`` as real files under ``target``."""
+    for file in read_table(folder, "inbox_files"):
+        path = Path(target, file["path"])
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["content"])
+    return str(target)
+
+
 def run_sql(folder, sql):
     """The column names and rows of a DuckDB query over a folder of staged tables."""
     with duckdb.connect() as connection:

@@ -51,7 +51,7 @@ def learn_segments(model: Snapshot, cards: DataFrame, segments: int = 4, restart
     centres = [[0.0] * len(TRAITS)]
     if count:
         with training_set(cards, count, "card_num", [_standardised(*row) for row in scaling]) as vectors:
-            trials = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.02) for seed in range(restarts)]
+            trials = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, solver="row") for seed in range(restarts)]
             fits = in_parallel(model.spark, *(partial(trial.fit, vectors) for trial in trials))
         best = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 9))
         centres = sorted(centre.round(9).tolist() for centre in best.clusterCenters())

@@ -13,10 +13,11 @@ def look_up(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "
 
     Spark splits a skewed join only if both sides come straight out of a shuffle. A lookup table
     that was just grouped by the join key needs no shuffle, which silently leaves the hot key in
-    one task. Rebalancing the lookup, the small side, restores that shuffle. Nothing forces a
-    broadcast: Spark picks one only after it has measured the lookup and found it small.
+    one task. Restating the lookup's keys makes Spark forget that grouping and shuffle the small
+    side after all. Nothing forces a broadcast: Spark picks one only for a lookup it knows is small.
     """
-    return facts.join(lookup.hint("rebalance"), list(on), how)
+    restated = {key: F.greatest(key, key) for key in on}
+    return facts.join(lookup.withColumns(restated), list(on), how)
 
 
 def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -105,26 +105,34 @@ class Timelines:
         return replace(self, order=order)
 
     def lag(
-        self, rows: DataFrame, lags: Mapping[str, tuple[str, int]], within: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        lags: Mapping[str, tuple[str, int]],
+        within: Sequence[str] = (),
+        source: DataFrame | None = None,
     ) -> DataFrame:
-        """Add each ``name: (column, places back)``. The non-null columns in ``within`` divide a
-        key's rows into sequences that don't see each other."""
+        """Add each ``name: (column, places back)``.
+
+        The non-null columns in ``within`` divide a key's rows into sequences that don't see each
+        other. If ``rows`` only adds columns to a cheaper frame, pass that as ``source``, and the
+        ends of the slices are taken from there.
+        """
         window = self._window(within)
+        rows, source = self._distribute(rows), rows if source is None else source
         in_slice = {name: F.lag(column, back).over(window) for name, (column, back) in lags.items()}
-        lagged = self._distribute(rows).withColumns(in_slice)
         if not self.cuts:
-            return lagged
+            return rows.withColumns(in_slice)
 
         place = F.col("_place")
-        mended = {
-            name: F.when(place > back, F.col(name)).otherwise(
-                F.try_element_at("_before", place - back - 1)[column]
-            )
+        mended = [
+            F.when(place > back, F.col(name))
+            .otherwise(F.try_element_at("_before", place - back - 1)[column])
+            .alias(name)
             for name, (column, back) in lags.items()
-        }
-        numbered = lagged.withColumn("_place", F.row_number().over(window))
-        carried = self._carry(numbered, self._rows_before_slices(rows, lags, within), within)
-        return carried.withColumns(mended).select(*lagged.columns)
+        ]
+        lagged = rows.withColumns(in_slice | {"_place": F.row_number().over(window)})
+        before = self._rows_before_slices(source, lags, within)
+        return self._carry(lagged, before, within).select(*rows.columns, *mended)
 
     def running(
         self,
@@ -183,8 +191,10 @@ class Timelines:
         return self.cuts.slice_column
 
     def _window(self, within: Sequence[str]) -> WindowSpec:
+        """The leading hash only speeds up the sort: it compares the first eight bytes of the first
+        column cheaply, and card numbers all begin alike."""
         group = [self.key, self._slice] if self.cuts else [self.key]
-        return Window.partitionBy(*group, *within).orderBy(*self._order_within(within))
+        return Window.partitionBy(F.xxhash64(*group, *within[:1]), *group, *within).orderBy(*self._order_within(within))
 
     def _order_within(self, within: Sequence[str]) -> list[str]:
         return [column for column in self.order if column not in within]
@@ -202,13 +212,14 @@ class Timelines:
         """Add the slice: the number of its key's cut points at or before a row, by binary search."""
         if self._slice in rows.columns:
             return rows
-        point = F.struct(*self.cuts.columns)
-        rows = rows.join(F.broadcast(self.cuts.points), self.key, "left").withColumn(self._slice, F.lit(0))
+        point = F.when(F.col("_cuts").isNotNull(), F.struct(*self.cuts.columns))
+        rows = rows.join(F.broadcast(self.cuts.points), self.key, "left")
+        rows = rows.withColumns({"_point": point, self._slice: F.lit(0)})
         for bit in reversed(range(self.cuts.most_per_key.bit_length())):
             further = F.col(self._slice) + (1 << bit)
-            passed = F.try_element_at("_cuts", further) <= point
+            passed = F.try_element_at("_cuts", further) <= F.col("_point")
             rows = rows.withColumn(self._slice, F.when(passed, further).otherwise(F.col(self._slice)))
-        return rows.drop("_cuts")
+        return rows.drop("_cuts", "_point")
 
     def _oversized(self, rows: DataFrame) -> DataFrame:
         """The rows of the cut keys. A plain filter on the key, so that it reaches the scan."""

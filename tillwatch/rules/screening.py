@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.rules import documents
 from tillwatch.rules.holders import RuleInputs
-from tillwatch.rules.places import with_listed_cities
 from tillwatch.rules.sequences import CardSequences, is_amount_guessing, is_city_hop
 from tillwatch.rules.settings import (
     ACCOUNT_EXPIRED,
@@ -29,14 +28,11 @@ from tillwatch.schemas import ROW_ID
 
 def follow_cards(inputs: RuleInputs, rules: Rules) -> tuple[DataFrame, CardSequences]:
     """The transactions with what the enabled sequence rules need to know of earlier ones."""
-    rows = inputs.transactions.where(F.col("card_num").isNotNull())
-    sequences = CardSequences(rows, rules.across_batches)
-    if CITY_HOP in rules.enabled:
-        rows = with_listed_cities(rows, inputs.terminals)
-    if AMOUNT_GUESSING in rules.enabled:
-        rows = sequences.with_earlier_attempts(rows, rules.guessing_rejects)
-    if CITY_HOP in rules.enabled:
-        rows = sequences.with_previous_place(rows)
+    sequences = CardSequences(inputs.transactions, rules.across_batches)
+    rows = sequences.follow(
+        attempts=rules.guessing_rejects if AMOUNT_GUESSING in rules.enabled else 0,
+        terminals=inputs.terminals if CITY_HOP in rules.enabled else None,
+    )
     return rows, sequences
 
 

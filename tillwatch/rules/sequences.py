@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.measures import REJECT, is_true, succeeded
 from tillwatch.functions.times import less_than_apart
 from tillwatch.operators.timelines import Timelines
+from tillwatch.rules.places import with_listed_cities
 from tillwatch.rules.settings import Rules
 
 
@@ -23,32 +24,43 @@ class CardSequences:
     """
 
     def __init__(self, transactions: DataFrame, across_batches: bool = False):
+        self.transactions = transactions.where(F.col("card_num").isNotNull())
         self.scope = () if across_batches else ("batch_date",)
         self.delivery = ("batch_date", "row_no") if across_batches else ("row_no",)
         self.cards = Timelines.plan(transactions, "card_num", [*self.scope, "trans_date", "trans_id"])
 
-    def with_earlier_attempts(self, rows: DataFrame, places: int) -> DataFrame:
-        """Add ``result_n``, ``date_n`` and ``amt_n`` of the transaction n places back."""
+    def follow(self, attempts: int = 0, terminals: DataFrame | None = None) -> DataFrame:
+        """The transactions that have a card, with what the rules need to know of earlier ones.
+
+        For n up to ``attempts``, adds ``result_n``, ``date_n`` and ``amt_n`` from n places back.
+        With ``terminals``, repeats each row per city that its terminal is listed in, marks one as
+        ``is_first_copy``, and adds ``terminal_city``, ``prev_city`` and ``prev_date``.
+        """
+        placed = self.transactions if terminals is None else with_listed_cities(self.transactions, terminals)
+        rows = self._with_earlier_attempts(placed, attempts) if attempts else placed
+        return rows if terminals is None else self._with_previous_place(_visits(rows), _visits(placed))
+
+    def _with_earlier_attempts(self, rows: DataFrame, attempts: int) -> DataFrame:
         lags = {
             f"{prefix}_{back}": (column, back)
             for prefix, column in (("result", "oper_result"), ("date", "trans_date"), ("amt", "amt"))
-            for back in range(1, places + 1)
+            for back in range(1, attempts + 1)
         }
-        return self.cards.then_by(rows, "oper_result", *self.delivery).lag(rows, lags, self.scope)
-
-    def with_previous_place(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row per element of ``cities``, and add ``prev_city`` and ``prev_date``.
+        ordered = self.cards.then_by(self.transactions, "oper_result", *self.delivery)
+        return ordered.lag(rows, lags, self.scope, self.transactions)
 
-        ``is_first_copy`` marks one row per transaction. Rows at unlisted terminals stay, but form
-        a sequence of their own, which makes their neighbours adjacent.
-        """
-        kept = [column for column in rows.columns if column != "cities"]
-        visits = rows.select(*kept, F.posexplode_outer("cities").alias("copy", "terminal_city")).withColumns(
-            {"is_located": F.col("copy").isNotNull(), "is_first_copy": F.coalesce("copy", F.lit(0)) == 0}
-        )
+    def _with_previous_place(self, rows: DataFrame, visits: DataFrame) -> DataFrame:
+        """Rows at unlisted terminals form a sequence of their own, which makes their neighbours adjacent."""
         lags = {"prev_city": ("terminal_city", 1), "prev_date": ("trans_date", 1)}
         ordered = self.cards.then_by(visits, "terminal_city", *self.delivery)
-        return ordered.lag(visits, lags, [*self.scope, "is_located"]).drop("copy", "is_located")
+        return ordered.lag(rows, lags, [*self.scope, "is_located"], visits)
+
+
+def _visits(rows: DataFrame) -> DataFrame:
+    copy = F.col("copy")
+    return rows.select("*", F.posexplode_outer("cities").alias("copy", "terminal_city")).withColumns(
+        {"is_located": copy.isNotNull(), "is_first_copy": F.coalesce(copy, F.lit(0)) == 0}
+    )
 
 
 def city_changed() -> Column:

@@ -38,12 +38,12 @@ visits AS (
     SELECT t.*, s.terminal_city
     FROM {transactions} t
     JOIN terminal_snapshots s ON s.batch_date = t.batch_date AND s.terminal_id = t.terminal
-    WHERE card_num IS NOT NULL
 ),
 moves AS (
     SELECT *, row_number() OVER route AS step_no, lag(terminal_city) OVER route AS prev_city,
            lag(trans_date) OVER route AS prev_date
     FROM visits
+    WHERE card_num IS NOT NULL
     WINDOW route AS (PARTITION BY {sequence} ORDER BY trans_date NULLS FIRST, trans_id NULLS FIRST,
                      terminal_city NULLS FIRST, batch_date, row_no)
 ),
@@ -163,7 +163,8 @@ WINDOW w AS (PARTITION BY card_num ORDER BY epoch_us(trans_date))
 
 CITY_COUNTS_CTES = f"""{HITS_CTES},
 city_counts AS (
-    SELECT batch_date, card_num, count(DISTINCT terminal_city) AS city_count FROM visits GROUP BY ALL
+    SELECT batch_date, card_num, count(DISTINCT terminal_city) AS city_count
+    FROM visits WHERE card_num IS NOT NULL GROUP BY ALL
 )"""
 
 MULTI_CITY_CARDS = f"""

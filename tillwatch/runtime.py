@@ -12,17 +12,19 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Joins on a card or a terminal count on adaptive execution to split their hot partitions,
-# also where the split costs the next step a shuffle.
-SKEW_SETTINGS = {
+# also where the split costs the next step a shuffle, and to hash instead of sort once it has
+# measured that every partition of the lookup side is small.
+JOIN_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Switch on the SQL settings that the jobs rely on. Works on a live session."""
-    for key, value in SKEW_SETTINGS.items():
+    for key, value in JOIN_SETTINGS.items():
         spark.conf.set(key, value)
     return spark
 

@@ -12,6 +12,9 @@ from tillwatch.schemas import TEXT, schema_of
 UTF_8 = "UTF-8"
 WINDOWS_1251 = "windows-1251"
 
+# A quote inside a quoted field is written twice, and no other character is special.
+DOUBLED_QUOTES = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Values may hold line breaks, so a file can only be read from its start. Keeping files this short
 # keeps reading parallel.
 ROWS_PER_FILE = 1_000_000
@@ -23,7 +26,7 @@ def _dialect(spark: SparkSession, charset: str) -> dict:
     return {
         "encoding": charset,
         "header": False,
-        "escape": '"',
+        **DOUBLED_QUOTES,
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,

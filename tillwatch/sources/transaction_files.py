@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.text import null_if_empty, parse_amount, parse_time
 from tillwatch.schemas import TEXT, TRANSACTIONS, schema_of
+from tillwatch.sources.extracts import DOUBLED_QUOTES
 
 # The fields in file order. They are bound by position, since offices word their headers freely.
 FILE_FIELDS = ("trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_result", "terminal")
 
 # Everything is read as text first: read as a decimal, "10,50" would silently become 1050.
 FILE_SCHEMA = schema_of(**dict.fromkeys(FILE_FIELDS, TEXT))
-FILE_DIALECT = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+FILE_DIALECT = {"sep": ";", "mode": "PERMISSIVE", **DOUBLED_QUOTES}
 
 LINES_PER_BLOCK = 4096
 
