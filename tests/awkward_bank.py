@@ -106,11 +106,12 @@ def _terminals(pick, batches):
 
 def _blacklist(pick, batches):
     entries = [None, *BATCHES, date(2023, 1, 1)]
-    return [
+    rows = [
         {"passport_num": pick(PASSPORTS), "entry_dt": pick(entries), "batch_date": batch}
         for batch in batches
         for _ in range(5)
     ]
+    return rows + [{"passport_num": f"p {n}", "batch_date": batches[-1]} for n in range(8)]
 
 
 def _inbox(pick):

@@ -13,8 +13,7 @@ from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tillwatch.estimates import queries
 from tillwatch.estimates.samples import sample_hits
 from tillwatch.estimates.screens import build_screen, consult_screen
-from tillwatch.insights.sql import CURRENT_BLACKLIST_CTES
-from tillwatch.rules.sql import HITS_CTES, LISTINGS_CTES
+from tillwatch.rules.sql import CURRENT_BLACKLIST_CTES, HITS_CTES, LISTINGS_CTES
 from tillwatch.warehouse.tables import Snapshot
 
 

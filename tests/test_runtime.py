@@ -19,7 +19,7 @@ def test_steps_are_written_to_the_folder_that_the_session_names(spark, tmp_path)
     assert all(str(tmp_path) in file for file in stored.inputFiles())
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "k8s://https://host"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -1,13 +1,16 @@
-"""Reconciling each batch of transactions, and measuring how late its rows came."""
+"""Reconciling each batch, and measuring how late and how complete it came."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.audits.keys import unmatched_keys
 from tillwatch.functions.measures import days_late, rejected, succeeded, successful_amount, total
 from tillwatch.operators.frames import stack
+from tillwatch.operators.joins import count_by
 from tillwatch.rules.holders import RuleInputs
 
 
@@ -55,3 +58,32 @@ def lateness(transactions: DataFrame) -> DataFrame:
         )
         .withColumn("batch_share", F.col("row_count") / batch_rows)
     )
+
+
+def feed_volumes(feeds: Mapping[str, DataFrame], days_back: int = 7, tolerance: float = 1.5) -> DataFrame:
+    """Each feed's rows on every day from the first batch to the last, against its usual number.
+
+    The usual number is the median of its deliveries in the ``days_back`` before. A feed that came
+    short raises no error anywhere else: the rules just find less.
+    """
+    delivered = stack(count_by(rows, ["batch_date"], feed) for feed, rows in feeds.items())
+    days = delivered.groupBy("batch_date").agg(*(F.max(feed).alias(feed) for feed in feeds))
+
+    # From here on there is one row per day, or per day and feed.
+    day, rows, usual = F.col("batch_date"), F.col("row_count"), F.col("usual_rows")
+    eve_of_next = F.coalesce(F.date_sub(F.lead(day).over(Window.orderBy(day)), 1), day)
+    calendar = (
+        days.withColumn("until", eve_of_next)
+        .withColumn("day", F.explode(F.sequence(day, "until")))
+        .select(F.col("day").alias("batch_date"), *(F.when(F.col("day") == day, F.col(f)).alias(f) for f in feeds))
+        .unpivot("batch_date", list(feeds), "feed", "row_count")
+    )
+    earlier = Window.partitionBy("feed").orderBy(day).rowsBetween(-days_back, -1)
+    status = (
+        F.when(rows.isNull(), "missing")
+        .when(rows * tolerance < usual, "low")
+        .when(rows > usual * tolerance, "high")
+        .otherwise("normal")
+    )
+    judged = calendar.withColumn("usual_rows", F.percentile(rows, 0.5).over(earlier))
+    return judged.withColumn("status", status).fillna(0, ["row_count"])

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.audits import batches, keys
+from tillwatch.audits import batches, keys, spellings
 from tillwatch.audits.inbox import audit_files
 from tillwatch.audits.text import profile_text
 from tillwatch.rules.holders import staged_inputs
+from tillwatch.rules.screening import find_hits
+from tillwatch.rules.settings import CITY_HOP, Rules
 from tillwatch.runtime import work_folder
 from tillwatch.sources.inbox import Inbox
 from tillwatch.sources.staged import Staged
@@ -36,16 +38,27 @@ def batch_control_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """How late transactions arrive. The rules judge a late row apart from the rest of its day."""
+    """How late transactions arrive. The rules see a late row apart from the rest of its day."""
     return batches.lateness(Staged(spark, folder).transactions)
 
 
 def text_column_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, padding and overlong values in every text column of the warehouse's inputs."""
     staged = Staged(spark, folder)
-    feeds = {
-        "card_transactions": staged.transactions,
-        "terminal_snapshots": staged.terminals,
-        "passport_blacklist": staged.blacklist,
-    }
-    return profile_text(staged.bank | feeds)
+    return profile_text(staged.bank | staged.feeds)
+
+
+def feed_volume_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed on each day: missing, normal, or far smaller or larger than in the week before."""
+    return batches.feed_volumes(Staged(spark, folder).feeds)
+
+
+def blacklist_near_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients who escape the current blacklist only by how their passport is spaced or cased."""
+    staged = Staged(spark, folder)
+    return spellings.nearly_listed_clients(staged.clients, staged.blacklist)
+
+
+def city_spelling_hops(spark: SparkSession, folder: str) -> DataFrame:
+    """City hops between two spellings of one city, with the terminals whose listing to correct."""
+    return spellings.hops_by_spelling(find_hits(staged_inputs(spark, folder), Rules((CITY_HOP,))))

@@ -1,7 +1,7 @@
 """The audits in plain DuckDB SQL, which the tests compare the Spark jobs with."""
 
 from tillwatch import schemas
-from tillwatch.rules.sql import HOLDERS_CTES
+from tillwatch.rules.sql import CURRENT_BLACKLIST_CTES, HITS_CTES, HOLDERS_CTES
 
 AUDIT_ORPHANS = """
 SELECT relation, missing_key, batch_date, count(*) AS child_rows
@@ -85,3 +85,46 @@ FROM (SELECT {field.name} AS v FROM {table})
     for field in schema
     if field.dataType == schemas.TEXT
 )
+
+FEED_VOLUME_AUDIT = """
+WITH delivered AS (
+    SELECT batch_date, 'card_transactions' AS feed, count(*) AS n FROM card_transactions GROUP BY ALL
+    UNION ALL SELECT batch_date, 'terminal_snapshots', count(*) FROM terminal_snapshots GROUP BY ALL
+    UNION ALL SELECT batch_date, 'passport_blacklist', count(*) FROM passport_blacklist GROUP BY ALL
+),
+calendar AS (
+    SELECT day::DATE AS batch_date,
+           unnest(['card_transactions', 'terminal_snapshots', 'passport_blacklist']) AS feed
+    FROM (SELECT unnest(generate_series(min(batch_date), max(batch_date), INTERVAL 1 DAY)) AS day FROM delivered)
+)
+SELECT *, CASE WHEN row_count = 0 THEN 'missing' WHEN row_count * 1.5 < usual_rows THEN 'low'
+               WHEN row_count > usual_rows * 1.5 THEN 'high' ELSE 'normal' END AS status
+FROM (
+    SELECT batch_date, feed, coalesce(n, 0) AS row_count,
+           median(n) OVER (PARTITION BY feed ORDER BY batch_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+               AS usual_rows
+    FROM calendar LEFT JOIN delivered USING (batch_date, feed)
+)
+"""
+
+
+def _plain(column: str) -> str:
+    return rf"lower(regexp_replace({column}, '\s+', '', 'g'))"
+
+
+BLACKLIST_NEAR_MATCHES = f"""
+WITH {CURRENT_BLACKLIST_CTES}
+SELECT client_id, c.passport_num, min(b.passport_num) AS listed_as
+FROM bank_clients c JOIN current_blacklist b ON {_plain("c.passport_num")} = {_plain("b.passport_num")}
+WHERE {_plain("c.passport_num")} <> '' AND c.passport_num NOT IN (FROM current_blacklist)
+GROUP BY ALL
+"""
+
+CITY_SPELLING_HOPS = f"""
+WITH {HITS_CTES}
+SELECT terminal, terminal_city, prev_city, count(*) AS false_hops, count(DISTINCT card_num) AS cards,
+       max(batch_date) AS last_batch
+FROM hits
+WHERE event_type = 'city_hop' AND {_plain("terminal_city")} = {_plain("prev_city")}
+GROUP BY ALL
+"""

@@ -60,14 +60,15 @@ def after_start_of(time: Column, day: Column) -> Column:
     return time > day.cast(TIME)
 
 
-def map_days(day: Column, mapping: Mapping[date, date]) -> Column:
-    """Translate a day through a calendar-sized mapping; days that it lacks give null."""
-    if not mapping:
-        return F.lit(None).cast(DAY)
-    pairs = ",".join(f"{source}:{target}" for source, target in mapping.items())
-    return F.try_element_at(F.str_to_map(F.lit(pairs)).cast("map<date,date>"), day)
-
-
 def days_from(first: date, last: date) -> list[date]:
     """Every day from ``first`` to ``last``, both included."""
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
+def map_days(day: Column, mapping: Mapping[date, date]) -> Column:
+    """Translate a day through a calendar-sized mapping, in constant time; other days give null."""
+    if not mapping:
+        return F.lit(None).cast(DAY)
+    targets = ",".join(str(mapping.get(source, "")) for source in days_from(min(mapping), max(mapping)))
+    calendar = F.split(F.lit(targets), ",").try_cast("array<date>")
+    return F.get(calendar, F.date_diff(day, F.lit(min(mapping))))

@@ -1,6 +1,6 @@
 """The fraud desk's views in plain DuckDB SQL, which the tests compare the Spark jobs with."""
 
-from tillwatch.rules.sql import HITS_CTES, HOLDERS_CTES, LISTINGS_CTES
+from tillwatch.rules.sql import CURRENT_BLACKLIST_CTES, HITS_CTES, HOLDERS_CTES, LISTINGS_CTES
 
 SUSPECTS_CTES = f"""{HITS_CTES},
 suspects AS (FROM hits WHERE event_type IN ('city_hop', 'amount_guessing'))"""
@@ -102,12 +102,6 @@ GROUP BY terminal
 HAVING victim_cards >= 2
 """
 
-CURRENT_BLACKLIST_CTES = """
-current_blacklist AS (
-    SELECT passport_num FROM passport_blacklist
-    WHERE passport_num IS NOT NULL AND batch_date = (SELECT max(batch_date) FROM passport_blacklist)
-)"""
-
 CARD_STOP_LIST = f"""
 WITH {HOLDERS_CTES}, {CURRENT_BLACKLIST_CTES}
 FROM (

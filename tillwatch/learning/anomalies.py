@@ -18,8 +18,9 @@ DAILY_COUNTS = ("transactions", "rejects", "by_night", "new_terminals", "further
 # Cards in general count as this many days, or amounts, of a card's own.
 PRIOR_WEIGHT = 5
 
-# Keeps the scores finite where all amounts are alike.
+# These keep the scores finite where all amounts are alike, or something has never happened before.
 LEAST_VARIANCE = 0.01
+LEAST_RATE = 1e-6
 
 
 def learn_habits(habits: Snapshot, days: DataFrame) -> None:
@@ -37,7 +38,8 @@ def learn_habits(habits: Snapshot, days: DataFrame) -> None:
 
     # The spread of a card's daily mean amounts, weighted by their counts, estimates that of one amount.
     variance = F.try_divide(F.col("squares") - F.col("log_amounts") * level, F.col("days") - 1)
-    votes = {name: F.log1p(F.col(name) / F.col("days")) for name in DAILY_COUNTS} | {"level": level, "variance": variance}
+    votes = {name: F.log1p(F.col(name) / F.col("days")) for name in DAILY_COUNTS}
+    votes |= {"level": level, "variance": variance}
     means = [F.try_divide(exact_sum(vote), F.count(vote)).alias(name) for name, vote in votes.items()]
     general = cards.agg(*means).fillna(0.0).first()
 
@@ -56,7 +58,7 @@ def learn_habits(habits: Snapshot, days: DataFrame) -> None:
 
 def _count_surprise(name: str) -> Column:
     """The Poisson log-likelihood ratio of a count above its usual rate."""
-    seen, usual = F.col(name), F.col(f"usual_{name}")
+    seen, usual = F.col(name), F.greatest(f"usual_{name}", F.lit(LEAST_RATE))
     return F.when(seen > usual, seen * F.log(seen / usual) - (seen - usual)).otherwise(0.0)
 
 

@@ -106,8 +106,9 @@ def _describe(patterns: DataFrame, rules: list[int]) -> DataFrame:
     measures = []
     for period in ("training", "held_out"):
         cases, fraud = F.col(f"{period}_cases"), F.col(f"{period}_fraud")
-        recall = F.try_divide(fraud, F.sum(fraud).over(Window.partitionBy()))
-        measures += [cases, fraud, F.try_divide(fraud, cases).alias(f"{period}_precision"), recall.alias(f"{period}_recall")]
+        precision = F.try_divide(fraud, cases).alias(f"{period}_precision")
+        recall = F.try_divide(fraud, F.sum(fraud).over(Window.partitionBy())).alias(f"{period}_recall")
+        measures += [cases, fraud, precision, recall]
     wording = F.get(F.lit(["", *map(_wording, rules)]), "rule_no")
     described = totals.select("rule_no", wording.alias("rule"), *measures)
     return described.where(F.col("rule_no") > 0).orderBy("rule_no")

@@ -10,7 +10,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_TRAINING_TASK = 100_000
 SCORE_STEPS = 10_000
 
 
@@ -25,8 +24,10 @@ def training_set(
 ) -> Iterator[DataFrame]:
     """``features`` as a cached vector column, in an arrangement that depends only on the unique
     ``key``. MLlib's seeds act per partition, so this is what makes a fit repeatable."""
+    # Every partition costs each pass of a fit some overhead, so their number and size grow together.
+    partitions = math.ceil(math.sqrt(row_count) / 25)
     vectors = (
-        rows.repartition(math.ceil(row_count / ROWS_PER_TRAINING_TASK), key)
+        rows.repartition(partitions, key)
         .sortWithinPartitions(key)
         .select(array_to_vector(F.array(*features)).alias("features"), *kept)
         .persist()

@@ -63,6 +63,6 @@ def learned_card_segments(spark: SparkSession, folder: str) -> DataFrame:
 def learned_rule_discovery(spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Candidate rules for the fraud that the report misses, learned before ``cutoff`` and tested after."""
     verdicts = Staged(spark, folder).verdicts
-    judged = transaction_features(staged_inputs(spark, folder)).join(verdicts, "trans_id", "left_semi")
-    features = materialize(judged, "features")
+    decided = verdicts.select("trans_id").distinct()
+    features = materialize(look_up(transaction_features(staged_inputs(spark, folder)), decided, ["trans_id"]))
     return discover_rules(examples_known_before(features, verdicts, cutoff), examples_from(features, verdicts, cutoff))

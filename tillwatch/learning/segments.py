@@ -41,7 +41,7 @@ def _standardised(trait: str, mean: float, scale: float) -> Column:
 
 def learn_segments(model: Snapshot, cards: DataFrame, segments: int = 4, restarts: int = 5) -> None:
     """Store the best of several k-means fits, since a single one can settle on poor centres."""
-    moments = [F.round(moment(trait), 9) for trait in TRAITS for moment in (F.avg, F.stddev_pop)]
+    moments = [F.round(moment(trait), 8) for trait in TRAITS for moment in (F.avg, F.stddev_pop)]
     count, *values = cards.agg(F.count("*"), *moments).first()
     scaling = [
         (trait, mean or 0.0, 1 / deviation if deviation else 0.0)
@@ -53,8 +53,8 @@ def learn_segments(model: Snapshot, cards: DataFrame, segments: int = 4, restart
         with training_set(cards, count, "card_num", [_standardised(*row) for row in scaling]) as vectors:
             trials = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, solver="row") for seed in range(restarts)]
             fits = in_parallel(model.spark, *(partial(trial.fit, vectors) for trial in trials))
-        best = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 9))
-        centres = sorted(centre.round(9).tolist() for centre in best.clusterCenters())
+        best = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 6))
+        centres = sorted(centre.round(6).tolist() for centre in best.clusterCenters())
     rows = [(*row, list(coordinates)) for row, coordinates in zip(scaling, zip(*centres))]
     model.replace(small_frame(model.spark, rows, SEGMENT_MODEL).coalesce(1))
 

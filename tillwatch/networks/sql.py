@@ -1,6 +1,7 @@
 """The link analyses in plain DuckDB SQL, which the tests compare the Spark jobs with."""
 
-from tillwatch.insights.sql import CURRENT_BLACKLIST_CTES, SUSPECTS_CTES
+from tillwatch.insights.sql import SUSPECTS_CTES
+from tillwatch.rules.sql import CURRENT_BLACKLIST_CTES
 
 _LINKS_CTES = """
 links AS (

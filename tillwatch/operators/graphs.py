@@ -116,25 +116,29 @@ def nearest_sources(edges: DataFrame, starts: DataFrame) -> DataFrame:
     return best.select("node", "distance", "source")
 
 
+def _lower_cores(cores: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Neighbours are counted by value first, so even a hub's window holds only a few rows."""
+    heard = look_up(arcs, cores.select(F.col("node").alias("neighbour"), "core"), ["neighbour"])
+    at_least = F.sum("neighbours").over(Window.partitionBy("node").orderBy(F.desc("core")))
+    return (
+        count_by(heard, ["node", "core"], "neighbours")
+        .withColumn("supported", F.least("core", at_least))
+        .groupBy("node")
+        .agg(F.sum("neighbours").alias("degree"), F.max("supported").alias("core"))
+    )
+
+
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a graph of distinct edges with its ``degree`` and exact ``core`` number.
 
     Starting from its degree, a node repeatedly takes the largest k such that k of its neighbours
-    have k or more (Montresor et al., 2013). Neighbours are counted by value first, so even a hub's
-    window holds only a few rows. Estimates only fall; an unchanged sum means they are final.
+    have k or more (Montresor et al., 2013). Estimates only fall, so an unchanged sum means that
+    they are final. Each pass takes two such steps, which share their shuffle of the edges.
     """
     arcs, checksum = materialize_and_measure(_arcs(edges), F.count("*"))
     cores = count_by(arcs, ["node"], "degree").withColumn("core", F.col("degree"))
-    at_least = F.sum("neighbours").over(Window.partitionBy("node").orderBy(F.desc("core")))
     previous = 0
     while checksum != previous:
-        heard = look_up(arcs, cores.select(F.col("node").alias("neighbour"), "core"), ["neighbour"])
-        lowered = (
-            count_by(heard, ["node", "core"], "neighbours")
-            .withColumn("supported", F.least("core", at_least))
-            .groupBy("node")
-            .agg(F.sum("neighbours").alias("degree"), F.max("supported").alias("core"))
-        )
         previous = checksum
-        cores, checksum = materialize_and_measure(lowered, F.sum("core"))
+        cores, checksum = materialize_and_measure(_lower_cores(_lower_cores(cores, arcs), arcs), F.sum("core"))
     return cores

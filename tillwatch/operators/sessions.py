@@ -27,4 +27,5 @@ def number_sessions(spans: DataFrame, key: str, gap_seconds: int) -> DataFrame:
     in_order = Window.partitionBy(key).orderBy("started_at", "ended_at")
     ended_so_far = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = ~is_true(less_than_apart(ended_so_far, F.col("started_at"), gap_seconds))
-    return spans.withColumn("_opens", opens).withColumn("session_no", F.count_if("_opens").over(in_order)).drop("_opens")
+    marked = spans.withColumn("_opens", opens)
+    return marked.select(*spans.columns, F.count_if("_opens").over(in_order).alias("session_no"))

@@ -16,7 +16,7 @@ without an oversized key the plan is a plain window.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -27,9 +27,11 @@ from tillwatch.operators.joins import look_up
 MIN_SLICE_ROWS_SETTING = "spark.tillwatch.minSliceRows"
 MIN_SLICE_ROWS = 25_000
 SLICES_PER_PARTITION = 4
-MAX_SLICES = 20_000
+MAX_SLICES = 100_000
 SAMPLES_PER_SLICE = 40
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Cuts:
@@ -43,7 +45,7 @@ class Cuts:
     slice_column: str = field(default_factory=lambda: f"_slice_{uuid.uuid4().hex[:6]}")
 
 
-def find_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> Cuts | None:
+def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], prepare: Step) -> Cuts | None:
     """Sample ``rows`` for keys that fill two slices or more; None if there are none."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -57,10 +59,11 @@ def find_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> Cuts | None:
 
     # The sample holds about SAMPLES_PER_SLICE * MAX_SLICES rows at most, however large the table.
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(key, F.struct(*order).alias("point")).sample(stride / slice_rows, seed=0)
+    sample = prepare(rows.sample(stride / slice_rows, seed=0)).where(F.col(key).isNotNull())
     per_key = Window.partitionBy(key)
     points = (
-        sample.withColumn("rank", F.row_number().over(per_key.orderBy("point")))
+        sample.select(key, F.struct(*order).alias("point"))
+        .withColumn("rank", F.row_number().over(per_key.orderBy("point")))
         .withColumn("sampled", F.count("*").over(per_key))
         .where((F.col("sampled") >= 2 * stride) & (F.pmod("rank", F.lit(stride)) == 0))
         .groupBy(key)
@@ -92,9 +95,10 @@ class Timelines:
     cuts: Cuts | None
 
     @classmethod
-    def plan(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Timelines:
-        """Place the cuts. ``rows`` may be any cheap frame distributed like the one to process."""
-        return cls(key, tuple(order), find_cuts(rows.where(F.col(key).isNotNull()), key, order))
+    def plan(cls, rows: DataFrame, key: str, order: Sequence[str], prepare: Step = lambda rows: rows) -> Timelines:
+        """Place the cuts. ``rows`` may be any cheap frame distributed like the one to process. If the
+        key comes from a join, pass that join as ``prepare``, and it is run on the sample alone."""
+        return cls(key, tuple(order), _find_cuts(rows, key, order, prepare))
 
     def then_by(self, rows: DataFrame, *tie_breakers: str) -> Timelines:
         """Extend the order. The cuts are kept, and with them any shuffle already done, unless the

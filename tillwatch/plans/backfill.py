@@ -33,10 +33,11 @@ class Backfill:
 
     def batches(self) -> dict[date, bool]:
         """Each batch that has transactions, in order, and whether it has the other two feeds."""
-        feeds = [self.staged.transactions, self.staged.terminals, self.staged.blacklist]
-        seen = stack(rows.select("batch_date", F.lit(n).alias("feed")) for n, rows in enumerate(feeds))
+        feeds = self.staged.feeds
+        seen = stack(rows.select("batch_date", F.lit(feed).alias("feed")) for feed, rows in feeds.items())
         found = {tuple(row) for row in seen.distinct().collect()}
-        return {day: {(day, 1), (day, 2)} <= found for day, feed in sorted(found) if feed == 0}
+        days = sorted(day for day, feed in found if feed == "card_transactions")
+        return {day: all((day, feed) in found for feed in feeds) for day in days}
 
     def run(self, most_batches: int | None = None) -> list[date]:
         """Load the complete batches that are not finished yet, oldest first, and return them."""

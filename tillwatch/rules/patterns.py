@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import is_true, rejected, successful_amount
 from tillwatch.functions.times import DAY_SECONDS, HOUR, period_no, seconds_between, span
-from tillwatch.operators.joins import look_up
 from tillwatch.operators.timelines import Timelines
 from tillwatch.rules.holders import RuleInputs
 from tillwatch.rules.places import with_city, with_known_city
 from tillwatch.rules.sequences import is_city_hop
 from tillwatch.rules.settings import Rules
+from tillwatch.runtime import materialize
 from tillwatch.schemas import ROW_ID, TOTAL
 
 
@@ -23,16 +23,20 @@ def timed_card_rows(transactions: DataFrame) -> DataFrame:
 
 def hops_between_cards(inputs: RuleInputs, rules: Rules = Rules()) -> DataFrame:
     """City hops from one of a client's cards to another, which the per-card rule cannot see."""
-    owners = inputs.holders.select("card_num", "client_id").distinct()
-    owned = look_up(inputs.transactions, owners, ["card_num"])
-    clients = Timelines.plan(owned, "client_id", ["batch_date", "trans_date", "trans_id", "row_no"])
+    owners = materialize(inputs.holders.select("card_num", "client_id").distinct(), "owners")
+
+    def with_owner(rows: DataFrame) -> DataFrame:
+        return rows.join(owners, "card_num")
+
+    order = ["batch_date", "trans_date", "trans_id", "row_no"]
+    clients = Timelines.plan(inputs.transactions, "client_id", order, with_owner)
     lags = {
         "prev_card_num": ("card_num", 1),
         "prev_city": ("terminal_city", 1),
         "prev_date": ("trans_date", 1),
     }
     return (
-        clients.lag(with_city(owned, inputs.terminals), lags, within=["batch_date"])
+        clients.lag(with_owner(with_city(inputs.transactions, inputs.terminals)), lags, within=["batch_date"])
         .where(is_city_hop(rules) & (F.col("card_num") != F.col("prev_card_num")))
         .select(
             "client_id",

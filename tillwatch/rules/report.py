@@ -51,7 +51,7 @@ def replace_batches(
     run_time: datetime,
     rules: Rules = Rules(),
 ) -> None:
-    """Judge ``batches`` and let their hits replace whatever the report had for them.
+    """Screen ``batches`` and let their hits replace whatever the report had for them.
 
     A batch that now has no hits, or no transactions, is emptied. Other batches are not touched,
     so running this again adds nothing.

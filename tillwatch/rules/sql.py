@@ -1,7 +1,6 @@
 """The rules' results in plain DuckDB SQL, which the tests compare the Spark jobs with.
 
-Names ending in ``_CTES`` are shared ``WITH`` items. They read the transactions through a name of
-the caller's choice, so that other packages can state the rules over other rows.
+Names ending in ``_CTES`` are ``WITH`` items that other statements build on.
 """
 
 HOLDERS_CTES = """
@@ -26,6 +25,12 @@ placed AS (
     FROM card_transactions t JOIN listings l ON l.batch_date = t.batch_date AND l.terminal_id = t.terminal
 )"""
 
+CURRENT_BLACKLIST_CTES = """
+current_blacklist AS (
+    SELECT passport_num FROM passport_blacklist
+    WHERE passport_num IS NOT NULL AND batch_date = (SELECT max(batch_date) FROM passport_blacklist)
+)"""
+
 REPORT_COLUMNS = """
     trans_date AS event_dt, passport_num AS passport, fio, phone, event_type,
     TIMESTAMP '2024-01-04 12:30:00' AS report_dt, trans_id, batch_date"""

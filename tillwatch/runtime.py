@@ -6,34 +6,41 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-# Joins on a card or a terminal count on adaptive execution to split their hot partitions,
-# also where the split costs the next step a shuffle, and to hash instead of sort once it has
-# measured that every partition of the lookup side is small.
+# Joins on a card or a terminal count on adaptive execution to split their hot partitions, early and
+# also where that costs the next step a shuffle, and to hash instead of sort once it has measured
+# that every partition of the lookup side is small.
 JOIN_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Switch on the SQL settings that the jobs rely on. Works on a live session."""
+    """Give a live session the JOIN_SETTINGS that its owner has not chosen otherwise."""
     for key, value in JOIN_SETTINGS.items():
-        spark.conf.set(key, value)
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session without the web UI. Master and sizing default to what spark-submit says."""
-    builder = SparkSession.builder.appName("tillwatch").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("tillwatch").config(map=SESSION_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
@@ -45,14 +52,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tillwatch-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="tillwatch-")).as_uri())
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -25,6 +25,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The alphabetically last match of a glob, found without fetching the others from the JVM."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def make(self, subfolder: str) -> None:
         self._files.mkdirs(self._at(subfolder))
 

@@ -51,6 +51,15 @@ class Staged:
     def blacklist(self) -> DataFrame:
         return self._open("passport_blacklist", schemas.BLACKLIST)
 
+    @property
+    def feeds(self) -> dict[str, DataFrame]:
+        """The three tables that come in daily batches, by name."""
+        return {
+            "card_transactions": self.transactions,
+            "terminal_snapshots": self.terminals,
+            "passport_blacklist": self.blacklist,
+        }
+
     @cached_property
     def inbox_files(self) -> DataFrame:
         return self._open("inbox_files", schemas.INBOX_FILES)

@@ -28,6 +28,8 @@ from tillwatch.sources.inbox import BLACKLIST_FEED, Inbox, list_batches
 from tillwatch.sources.staged import Staged
 from tillwatch.sources.transaction_files import FILE_FIELDS, with_types
 from tillwatch.sources.workbooks import blacklist_entries, read_sheets
+from tillwatch.streaming.deliveries import replay
+from tillwatch.streaming.inbox import IngestTransactions
 from tillwatch.warehouse.dimensions import extract_bank, refresh_bank, refresh_dimensions
 from tillwatch.warehouse.feeds import with_validity
 from tillwatch.warehouse.layout import Warehouse
@@ -76,6 +78,12 @@ def fn_coerce_types(spark: SparkSession, folder: str) -> DataFrame:
     return typed.select("path", "trans_id", "trans_date", "amt", "bad_date", "bad_amount")
 
 
+def ingest_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that land when the whole inbox is offered twice: each file's, once."""
+    files = Staged(spark, folder).inbox_files
+    return replay(IngestTransactions(spark, work_folder(spark, "ingest")), [files, files])
+
+
 def scan_xlsx(spark: SparkSession, folder: str) -> DataFrame:
     """Each workbook row's wanted cells joined by bars, or why the workbook cannot be read."""
     cells = F.array_join("texts", "|", "").alias("cells")
@@ -142,8 +150,8 @@ def join_client_account(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_account_card(spark: SparkSession, folder: str) -> DataFrame:
-    """The account and the client that each card leads to."""
-    return staged_inputs(spark, folder).holders.select("card_num", "account_num", "client_id")
+    """Each card with that account and owner, straight from the source tables."""
+    return staged_inputs(spark, folder).holders
 
 
 def materialize_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,8 +199,8 @@ def agg_distinct_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agg_multi_city_cards(spark: SparkSession, folder: str) -> DataFrame:
-    """The candidates for the city rule: known cards with several cities in a batch, by passport."""
-    return evidence.cards_in_several_cities(staged_inputs(spark, folder)).drop("fio", "phone")
+    """The candidates for the city rule: known cards with several cities in a batch."""
+    return evidence.cards_in_several_cities(staged_inputs(spark, folder))
 
 
 def join_multi_city_cards(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,7 @@ SELECT path, trans_id, trans_date, amt, if(trans_date IS NULL, f[2], NULL) AS ba
        if(amt IS NULL, f[3], NULL) AS bad_amount
 FROM file_rows
 """
+INGEST_ONCE = f"WITH {FILE_ROWS_CTES} SELECT path, * EXCLUDE (path, f) FROM file_rows"
 
 SURROGATE_KEY = """
 SELECT row_number() OVER (PARTITION BY batch_date ORDER BY row_no) AS id, * FROM terminal_snapshots
@@ -54,8 +55,7 @@ SELECT client_id, last_name || ' ' || first_name || ' ' || patronymic AS fio, ph
        passport_valid_to, account_num, valid_to, a.create_dt AS acc_create_dt, a.update_dt AS acc_update_dt
 FROM bank_accounts a JOIN bank_clients ON client_id = client
 """
-JOIN_ACCOUNT_CARD = f"SELECT card_num, account_num, client_id FROM ({CARDHOLDERS})"
-MATERIALIZE_TABLE = CARDHOLDERS
+JOIN_ACCOUNT_CARD = MATERIALIZE_TABLE = CARDHOLDERS
 
 JOIN_TRANSACTION_CARDHOLDER = f"WITH {HITS_CTES} SELECT {_TRACED}, client_id, account_num FROM owned"
 SEMI_JOIN_BLACKLIST = f"""
@@ -75,7 +75,7 @@ WITH {HITS_CTES} SELECT {_TRACED}, client_id, account_num, valid_to FROM owned W
 
 JOIN_TRANSACTION_TERMINAL = f"WITH {HITS_CTES} SELECT {_TRACED}, terminal, terminal_city FROM visits"
 AGG_DISTINCT_CITIES = f"WITH {CITY_COUNTS_CTES} FROM city_counts"
-AGG_MULTI_CITY_CARDS = f"SELECT * EXCLUDE (fio, phone) FROM ({MULTI_CITY_CARDS})"
+AGG_MULTI_CITY_CARDS = MULTI_CITY_CARDS
 JOIN_MULTI_CITY_CARDS = f"""
 SELECT batch_date, card_num, * EXCLUDE (batch_date, card_num)
 FROM ({JOIN_TRANSACTION_TERMINAL}) JOIN ({AGG_MULTI_CITY_CARDS}) USING (batch_date, card_num)

@@ -1,9 +1,9 @@
-"""Streams that judge each batch by itself, as the daily job does."""
+"""Streams that screen each batch by itself, as the daily job does."""
 
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.measures import days_late, is_true, rejected, successful_amount, total
 from tillwatch.functions.times import days_from, moment, period_no, span, utc_now
 from tillwatch.operators.frames import distinct_days, stack
+from tillwatch.operators.joins import count_by
 from tillwatch.operators.sessions import extent, number_sessions
 from tillwatch.rules.holders import RuleInputs
 from tillwatch.rules.report import as_report
@@ -139,23 +140,34 @@ class RejectBursts(RecentRowsJob):
         least_rejects: int = 3,
         allowed_days: int = ALLOWED_DAYS,
     ):
+        if window_seconds % slide_seconds:
+            raise ValueError("A window must last a whole number of slides.")
         super().__init__(spark, root, window_seconds, allowed_days)
         self.slide_seconds, self.least_rejects = slide_seconds, least_rejects
 
     def compute(self, rows: DataFrame, batches: list[date]) -> tuple[DataFrame, Column]:
-        window = F.window("trans_date", f"{self.reach_seconds} seconds", f"{self.slide_seconds} seconds")
+        """Only the rejects are copied into their overlapping windows. All rows are counted once per
+        slide, and the few windows with a burst then add up their slides."""
+        rows, slide = rows.where(F.col("terminal").isNotNull()), f"{self.slide_seconds} seconds"
+        traffic = count_by(
+            rows.withColumn("slide", F.window("trans_date", slide)["start"]), ["terminal", "slide"], "rows"
+        )
+        offsets = F.array(*map(span, range(0, self.reach_seconds, self.slide_seconds)))
         bursts = (
-            rows.where(F.col("terminal").isNotNull())
-            .withColumn("window_start", window["start"])
+            rows.where(rejected())
+            .withColumn("window_start", F.window("trans_date", f"{self.reach_seconds} seconds", slide)["start"])
             .groupBy("terminal", "window_start")
-            .agg(
-                F.count("*").alias("transactions"),
-                F.count_if(rejected()).alias("rejects"),
-                F.count_distinct(F.when(rejected(), F.col("card_num"))).alias("rejected_cards"),
-            )
+            .agg(F.count("*").alias("rejects"), F.count_distinct("card_num").alias("rejected_cards"))
             .where(F.col("rejects") >= self.least_rejects)
         )
-        return bursts, F.col("window_start") + span(self.reach_seconds)
+        with_traffic = (
+            bursts.withColumn("offset", F.explode(offsets))
+            .withColumn("slide", F.col("window_start") + F.col("offset"))
+            .join(traffic, ["terminal", "slide"])
+            .groupBy(*bursts.columns)
+            .agg(F.sum("rows").alias("transactions"))
+        )
+        return with_traffic.select(*self.RESULT.names), F.col("window_start") + span(self.reach_seconds)
 
 
 class CardSessions(LateRowsJob):

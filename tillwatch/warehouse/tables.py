@@ -50,8 +50,8 @@ class Published:
         return [f"{self.path}/{load}" for load in loads if load not in in_use]
 
     def _current(self) -> dict[str, Any]:
-        records = self.folder.names("_published")
-        return json.loads(self.folder.read_text(f"_published/{records[-1]}")) if records else self._unwritten
+        record = self.folder.last_name("_published/*.json")
+        return json.loads(self.folder.read_text(f"_published/{record}")) if record else self._unwritten
 
     def _new_load(self) -> str:
         return f"load={uuid.uuid4().hex}"
