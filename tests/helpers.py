@@ -19,9 +19,7 @@ from tillwatch import schemas
 
 TABLES = {
     **schemas.BANK_TABLES,
-    "card_transactions": schemas.TRANSACTIONS,
-    "terminal_snapshots": schemas.TERMINALS,
-    "passport_blacklist": schemas.BLACKLIST,
+    **schemas.FEED_TABLES,
     "inbox_files": schemas.INBOX_FILES,
     "fraud_verdicts": schemas.VERDICTS,
 }

@@ -15,15 +15,9 @@ from tillwatch.schemas import CARDS
 from tillwatch.sources.database import BankDatabase
 from tillwatch.sources.extracts import UTF_8, WINDOWS_1251, read_extract
 from tillwatch.sources.staged import Staged
-from tillwatch.warehouse.dimensions import (
-    RepeatedKeys,
-    offer_refresh,
-    refresh_dimensions,
-    refused_keys,
-    sync_changes,
-)
+from tillwatch.sources.tables import Extract, Snapshot
+from tillwatch.warehouse.dimensions import RepeatedKeys, offer_refresh, refresh_dimensions, refused_keys, sync_changes
 from tillwatch.warehouse.layout import Warehouse
-from tillwatch.warehouse.tables import Extract, Snapshot
 
 TRICKY_TEXT = st.none() | st.text(st.sampled_from(list(' \t\r\n",;\\#0aЯ№\x00\x98\ufeff\ufffd\U0001f600')))
 

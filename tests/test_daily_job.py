@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.awkward_bank import INBOX_BATCHES
+from tests.awkward_bank import BATCHES, INBOX_BATCHES
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
@@ -25,7 +26,10 @@ from tillwatch.functions.times import DEFAULT_RUN_TIME
 from tillwatch.plans.backfill import Backfill
 from tillwatch.plans.daily import DailyJob, RunRefused, Stage
 from tillwatch.plans.queries import daily_fraud_run, daily_run_restart, inbox_catch_up
-from tillwatch.rules.report import RUSSIAN_LABELS
+from tillwatch.rules.holders import staged_inputs
+from tillwatch.rules.queries import fraud_report
+from tillwatch.rules.report import RUSSIAN_LABELS, replace_batches
+from tillwatch.rules.settings import DOCUMENT_RULES, Rules
 from tillwatch.rules.sql import FRAUD_REPORT
 from tillwatch.schemas import BANK_TABLES
 from tillwatch.sources.inbox import FolderInbox
@@ -135,6 +139,21 @@ def test_a_resumed_backfill_does_not_rewrite_finished_batches(spark, awkward_fol
     assert first + rest == [day for day, complete in backfill.batches().items() if complete]
     assert set(written) < set(warehouse.transactions.current_folders() + warehouse.report.current_folders())
     assert backfill.run() == []
+    assert_same_rows(rows_of(fraud_report(spark, str(tmp_path))), rows_of(warehouse.finished_report()))
+
+
+def test_a_redelivery_replaces_only_its_own_batch(spark, awkward_folder, tmp_path):
+    report, inputs = Warehouse(spark, str(tmp_path)).report, staged_inputs(spark, awkward_folder)
+    rules, (repeated, withdrawn) = Rules(DOCUMENT_RULES), BATCHES[-2:]
+    replace_batches(report, inputs, BATCHES, DEFAULT_RUN_TIME, rules)
+    before = rows_of(report.read())
+
+    redelivery = replace(inputs, transactions=inputs.of_batches([repeated]).transactions)
+    replace_batches(report, redelivery, [repeated, withdrawn], DEFAULT_RUN_TIME, rules)
+    assert {repeated, withdrawn} < {row[-1] for row in before}
+    assert_same_rows(rows_of(report.read()), [row for row in before if row[-1] != withdrawn])
+    with pytest.raises(ValueError, match="across batches"):
+        replace_batches(report, inputs, BATCHES, DEFAULT_RUN_TIME, Rules(across_batches=True))
 
 
 def test_command_line_from_real_files_to_report(spark, awkward_folder, tmp_path):
@@ -154,6 +173,6 @@ def test_command_line_from_real_files_to_report(spark, awkward_folder, tmp_path)
 
 
 def test_command_line_lists_and_runs_queries(spark, awkward_folder, capsys):
-    assert main(["list"]) == main(["query", "next_batch", "--staged", awkward_folder]) == 0
+    assert main(["list"]) == main(["query", "next_batch", "--tables", awkward_folder]) == 0
     printed = capsys.readouterr().out
     assert "fraud_report: Apply all four rules" in printed and str(INBOX_BATCHES[0]) in printed

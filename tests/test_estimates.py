@@ -14,7 +14,7 @@ from tillwatch.estimates import queries
 from tillwatch.estimates.samples import sample_hits
 from tillwatch.estimates.screens import build_screen, consult_screen
 from tillwatch.rules.sql import CURRENT_BLACKLIST_CTES, HITS_CTES, LISTINGS_CTES
-from tillwatch.warehouse.tables import Snapshot
+from tillwatch.sources.tables import Snapshot
 
 
 @pytest.fixture(params=["awkward_folder", "sample_folder"])

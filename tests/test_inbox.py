@@ -14,13 +14,13 @@ from tillwatch.audits.inbox import audit_files
 from tillwatch.functions.times import DEFAULT_RUN_TIME
 from tillwatch.schemas import INBOX_FILES
 from tillwatch.sources.inbox import BLACKLIST_FEED, TRANSACTION_FEED, FolderInbox, Inbox
+from tillwatch.sources.tables import Snapshot
 from tillwatch.sources.transaction_files import as_transactions
 from tillwatch.sources.workbooks import blacklist_entries, read_sheets, unreadable_workbooks
 from tillwatch.steps.queries import project_by_name, scan_xlsx
 from tillwatch.warehouse.feeds import load_feed
 from tillwatch.warehouse.layout import Warehouse
 from tillwatch.warehouse.queries import load_passport_blacklist, load_terminals
-from tillwatch.warehouse.tables import Snapshot
 
 DAY = date(2024, 1, 2)
 

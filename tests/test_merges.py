@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_matches_sql
 from tillwatch.operators.frames import in_installments
 from tillwatch.sources.staged import Staged
+from tillwatch.sources.tables import DailyTable, Snapshot
 from tillwatch.warehouse import sql
 from tillwatch.warehouse.histories import merge_blacklist_register, merge_terminal_history
 from tillwatch.warehouse.redeliveries import merge_transactions
-from tillwatch.warehouse.tables import DailyTable, Snapshot
 
 
 @pytest.mark.parametrize(

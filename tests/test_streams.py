@@ -55,7 +55,7 @@ def test_late_rows_add_and_withdraw_hits_and_old_rows_are_forgotten(spark, tmp_p
             for city in "AB"
         ],
     )
-    job = SequenceAlerts(spark, f"{tmp_path}/job", staged_inputs(spark, folder), Rules(SEQUENCE_RULES))
+    job = SequenceAlerts(spark, f"{tmp_path}/job", lambda: staged_inputs(spark, folder), Rules(SEQUENCE_RULES))
 
     def hits():
         return sorted(rows_of(job.result().select("trans_id", "event_type")))
@@ -93,7 +93,7 @@ def test_the_latest_allowed_row_completes_windows_that_began_the_day_before(spar
 
 def test_a_crash_between_two_writes_loses_and_doubles_nothing(spark, awkward_folder, tmp_path):
     inputs, landing = staged_inputs(spark, awkward_folder), Landing(spark, f"{tmp_path}/in", TRANSACTIONS)
-    job = SequenceAlerts(spark, f"{tmp_path}/job", inputs, Rules((CITY_HOP,)), DEFAULT_RUN_TIME)
+    job = SequenceAlerts(spark, f"{tmp_path}/job", lambda: inputs, Rules((CITY_HOP,)), DEFAULT_RUN_TIME)
     first, second = in_installments(inputs.transactions, 2)
     landing.deliver(first)
     job.start(landing.stream()).awaitTermination()
@@ -110,7 +110,7 @@ def test_either_stream_may_run_all_the_way_ahead(spark, awkward_folder, tmp_path
     inputs = staged_inputs(spark, awkward_folder)
     feeds = [[None, inputs.transactions], [None, inputs.blacklist]]
     feeds[leader].reverse()
-    job = PassportAlerts(spark, str(tmp_path), inputs.holders)
+    job = PassportAlerts(spark, str(tmp_path), lambda: inputs)
     assert_matches_sql(replay(job, *feeds), awkward_folder, sql.STREAM_PASSPORT_ALERTS)
     assert job.waiting["transactions"].days() == []
 

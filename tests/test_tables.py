@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows_of
 from tillwatch.schemas import BLACKLIST
-from tillwatch.warehouse.tables import DailyTable, Snapshot
+from tillwatch.sources.tables import DailyTable, Snapshot
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
 
@@ -41,6 +41,7 @@ def test_days_are_replaced_and_emptied_on_their_own(spark, tmp_path):
     assert names(table.read([TUESDAY])) == ["d"]
     assert table.days() == [MONDAY, TUESDAY]
     assert names(opened_earlier) == ["a", "b", "c"]
+    assert [folder[-10:] for folder in table.superseded_folders()] == [str(TUESDAY), str(WEDNESDAY)]
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):

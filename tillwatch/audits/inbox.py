@@ -9,9 +9,9 @@ from tillwatch.operators.frames import stack
 from tillwatch.operators.joins import count_by
 from tillwatch.runtime import materialize
 from tillwatch.sources.inbox import BLACKLIST_FEED, Inbox
+from tillwatch.sources.tables import Snapshot
 from tillwatch.sources.transaction_files import with_types
 from tillwatch.sources.workbooks import read_sheets, unparsed_entry_date
-from tillwatch.warehouse.tables import Snapshot
 
 
 def audit_files(inbox: Inbox, unparsable: Snapshot) -> DataFrame:

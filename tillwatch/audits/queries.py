@@ -13,7 +13,7 @@ from tillwatch.rules.settings import CITY_HOP, Rules
 from tillwatch.runtime import work_folder
 from tillwatch.sources.inbox import Inbox
 from tillwatch.sources.staged import Staged
-from tillwatch.warehouse.tables import Snapshot
+from tillwatch.sources.tables import Snapshot
 
 
 def audit_orphans(spark: SparkSession, folder: str) -> DataFrame:

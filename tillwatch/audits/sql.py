@@ -67,12 +67,6 @@ FROM card_transactions
 GROUP BY batch_date, days_late
 """
 
-_AUDITED_TABLES = schemas.BANK_TABLES | {
-    "card_transactions": schemas.TRANSACTIONS,
-    "terminal_snapshots": schemas.TERMINALS,
-    "passport_blacklist": schemas.BLACKLIST,
-}
-
 TEXT_COLUMN_AUDIT = " UNION ALL ".join(
     rf"""
 SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count,
@@ -81,7 +75,7 @@ SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS row_c
        count(*) FILTER (length(v) > 128) AS overlong_rows, max(length(v))::INT AS max_length
 FROM (SELECT {field.name} AS v FROM {table})
 """
-    for table, schema in _AUDITED_TABLES.items()
+    for table, schema in (schemas.BANK_TABLES | schemas.FEED_TABLES).items()
     for field in schema
     if field.dataType == schemas.TEXT
 )

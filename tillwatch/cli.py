@@ -24,9 +24,9 @@ from tillwatch.sources.database import BankDatabase
 from tillwatch.sources.extracts import UTF_8, read_extract
 from tillwatch.sources.inbox import FolderInbox
 from tillwatch.sources.staged import Staged
+from tillwatch.sources.tables import Extract
 from tillwatch.warehouse.dimensions import RepeatedKeys, extract_bank
 from tillwatch.warehouse.layout import Warehouse
-from tillwatch.warehouse.tables import Extract
 
 log = logging.getLogger("tillwatch")
 
@@ -83,8 +83,13 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(with_labels(report, RUSSIAN_LABELS) if args.russian else report, args)
 
 
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in Warehouse(spark, args.warehouse).superseded_folders():
+        print(folder)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(ready_made_queries()[args.name](spark, args.staged), args)
+    _deliver(ready_made_queries()[args.name](spark, args.tables), args)
 
 
 def _list_queries() -> None:
@@ -135,7 +140,10 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "run a ready-made query", output)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
-    query.add_argument("--staged", required=True, help="the folder of staged tables")
+    query.add_argument("--tables", required=True, help="a warehouse, or a folder of staged tables")
+
+    superseded = command("superseded", _superseded, "name the warehouse folders that are no longer current")
+    superseded.add_argument("--warehouse", required=True, help="the folder of the stored tables")
 
     command("list", None, "describe the ready-made queries")
     return parser

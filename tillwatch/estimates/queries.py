@@ -12,7 +12,7 @@ from tillwatch.rules.holders import staged_inputs
 from tillwatch.rules.screening import find_hits
 from tillwatch.runtime import work_folder
 from tillwatch.sources.staged import Staged
-from tillwatch.warehouse.tables import DailyTable, Snapshot
+from tillwatch.sources.tables import DailyTable, Snapshot
 
 
 def approx_active_cards(spark: SparkSession, folder: str) -> DataFrame:

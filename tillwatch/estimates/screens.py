@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import is_true
 from tillwatch.runtime import materialize_and_measure
-from tillwatch.warehouse.tables import Snapshot
+from tillwatch.sources.tables import Snapshot
 
 # 2.5 bytes per value, for about 0.2 percent of false alarms.
 BITS_PER_VALUE = 20

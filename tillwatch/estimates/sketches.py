@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.frames import stack
 from tillwatch.rules.places import with_known_city
-from tillwatch.warehouse.tables import DailyTable
+from tillwatch.sources.tables import DailyTable
 
 # A HyperLogLog sketch of 2**14 registers takes 16 KB at most and errs by about 0.8 percent.
 SKETCH_BITS = 14

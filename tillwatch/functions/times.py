@@ -45,6 +45,11 @@ def epoch_seconds(time: Column) -> Column:
     return seconds_between(moment(datetime(1970, 1, 1)), time)
 
 
+def utc_time(instant: Column) -> Column:
+    """The UTC wall-clock time of a timestamp that has a zone."""
+    return moment(datetime(1970, 1, 1)) + F.unix_seconds(instant).cast("interval second")
+
+
 def period_no(time: Column, seconds: int) -> Column:
     """The number of the period that holds ``time``, when the calendar is cut into equal periods."""
     return F.floor(epoch_seconds(time) / seconds)

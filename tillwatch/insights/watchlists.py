@@ -11,6 +11,7 @@ from tillwatch.functions.measures import is_true, successful_amount, total
 from tillwatch.operators.joins import look_up
 from tillwatch.rules.documents import current_blacklist
 from tillwatch.rules.holders import RuleInputs
+from tillwatch.runtime import materialize
 
 
 def cards_to_block(holders: DataFrame, blacklist: DataFrame, today: date) -> DataFrame:
@@ -57,7 +58,7 @@ def slipped_through(inputs: RuleInputs) -> DataFrame:
     )
     cards = look_up(inputs.holders.select("passport_num", "card_num"), entries, ["passport_num"]).distinct()
     return (
-        look_up(inputs.transactions, cards, ["card_num"])
+        inputs.transactions.join(materialize(cards, "listed-cards"), "card_num")
         .where((F.to_date("trans_date") >= F.col("entry_dt")) & (F.col("batch_date") < F.col("first_listed")))
         .groupBy("passport_num", "card_num", "entry_dt", "first_listed")
         .agg(

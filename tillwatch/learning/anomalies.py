@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.learning.fitting import exact_sum
 from tillwatch.runtime import materialize
-from tillwatch.warehouse.tables import Snapshot
+from tillwatch.sources.tables import Snapshot
 
 DAILY_COUNTS = ("transactions", "rejects", "by_night", "new_terminals", "further_cities")
 

@@ -17,7 +17,7 @@ from tillwatch.rules.holders import staged_inputs
 from tillwatch.rules.tuning import latest_labels
 from tillwatch.runtime import materialize, work_folder
 from tillwatch.sources.staged import Staged
-from tillwatch.warehouse.tables import Snapshot
+from tillwatch.sources.tables import Snapshot
 
 log = logging.getLogger(__name__)
 

@@ -15,7 +15,7 @@ from tillwatch.learning.fitting import training_set
 from tillwatch.operators.frames import small_frame
 from tillwatch.runtime import materialize
 from tillwatch.schemas import REAL, ROW_ID, TEXT, schema_of
-from tillwatch.warehouse.tables import Snapshot
+from tillwatch.sources.tables import Snapshot
 
 WEIGHTS = schema_of(feature=TEXT, weight=REAL)
 INTERCEPT = "intercept"

@@ -14,7 +14,7 @@ from tillwatch.learning.fitting import training_set
 from tillwatch.operators.frames import small_frame
 from tillwatch.runtime import in_parallel
 from tillwatch.schemas import REAL, TEXT, schema_of
-from tillwatch.warehouse.tables import Snapshot
+from tillwatch.sources.tables import Snapshot
 
 TRAITS = ("activity", "amount_level", "reject_share", "terminal_spread")
 

@@ -45,7 +45,7 @@ class Cuts:
     slice_column: str = field(default_factory=lambda: f"_slice_{uuid.uuid4().hex[:6]}")
 
 
-def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], prepare: Step) -> Cuts | None:
+def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], prepare: Step | None) -> Cuts | None:
     """Sample ``rows`` for keys that fill two slices or more; None if there are none."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,10 +59,12 @@ def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], prepare: Step) -
 
     # The sample holds about SAMPLES_PER_SLICE * MAX_SLICES rows at most, however large the table.
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = prepare(rows.sample(stride / slice_rows, seed=0)).where(F.col(key).isNotNull())
+    sample = rows.sample(stride / slice_rows, seed=0)
     per_key = Window.partitionBy(key)
     points = (
-        sample.select(key, F.struct(*order).alias("point"))
+        (prepare(sample) if prepare else sample)
+        .where(F.col(key).isNotNull())
+        .select(key, F.struct(*order).alias("point"))
         .withColumn("rank", F.row_number().over(per_key.orderBy("point")))
         .withColumn("sampled", F.count("*").over(per_key))
         .where((F.col("sampled") >= 2 * stride) & (F.pmod("rank", F.lit(stride)) == 0))
@@ -95,17 +97,17 @@ class Timelines:
     cuts: Cuts | None
 
     @classmethod
-    def plan(cls, rows: DataFrame, key: str, order: Sequence[str], prepare: Step = lambda rows: rows) -> Timelines:
+    def plan(cls, rows: DataFrame, key: str, order: Sequence[str], prepare: Step | None = None) -> Timelines:
         """Place the cuts. ``rows`` may be any cheap frame distributed like the one to process. If the
-        key comes from a join, pass that join as ``prepare``, and it is run on the sample alone."""
+        key or the order needs a join, pass that join as ``prepare``, and it is run on the sample alone."""
         return cls(key, tuple(order), _find_cuts(rows, key, order, prepare))
 
-    def then_by(self, rows: DataFrame, *tie_breakers: str) -> Timelines:
+    def then_by(self, rows: DataFrame, *tie_breakers: str, prepare: Step | None = None) -> Timelines:
         """Extend the order. The cuts are kept, and with them any shuffle already done, unless the
         rows that tie on the shorter order would overfill a slice."""
         order = (*self.order, *tie_breakers)
         if self.cuts and self.cuts.has_oversized_tie:
-            return Timelines.plan(rows, self.key, order)
+            return Timelines.plan(rows, self.key, order, prepare)
         return replace(self, order=order)
 
     def lag(

@@ -16,8 +16,8 @@ from tillwatch.rules.report import as_report
 from tillwatch.rules.screening import find_hits
 from tillwatch.rules.settings import Rules
 from tillwatch.runtime import materialize
+from tillwatch.sources.tables import DailyTable
 from tillwatch.warehouse.redeliveries import latest_deliveries
-from tillwatch.warehouse.tables import DailyTable
 
 
 def as_if_on_time(transactions: DataFrame) -> DataFrame:

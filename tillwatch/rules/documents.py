@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.measures import is_true
 from tillwatch.functions.times import after_start_of
 from tillwatch.operators.joins import look_up
-from tillwatch.rules.settings import Rules
+from tillwatch.rules.settings import ACCOUNT_EXPIRED, PASSPORT_INVALID, Rules
 
 
 def with_listings(holders: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -38,6 +38,17 @@ def with_dated_listings(holders: DataFrame, blacklist: DataFrame) -> DataFrame:
     return look_up(holders, listings, ["passport_num"], "left")
 
 
+def holders_at_fault(holders: DataFrame, transactions: DataFrame, rules: Rules) -> DataFrame:
+    """The holders whose documents could make any of ``transactions`` break an enabled rule."""
+    latest = transactions.agg(F.max("trans_date")).scalar()
+    at_fault = F.lit(False)
+    if PASSPORT_INVALID in rules.enabled:
+        at_fault |= F.col("listed_in").isNotNull() | after_start_of(latest, F.col("passport_valid_to"))
+    if ACCOUNT_EXPIRED in rules.enabled:
+        at_fault |= after_start_of(latest, F.col("valid_to"))
+    return holders.where(at_fault)
+
+
 def current_blacklist(blacklist: DataFrame) -> DataFrame:
     """The distinct passports of the latest list."""
     latest = blacklist.agg(F.max("batch_date")).scalar()

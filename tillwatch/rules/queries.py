@@ -15,7 +15,7 @@ from tillwatch.rules.screening import find_hits
 from tillwatch.rules.settings import ACCOUNT_EXPIRED, AMOUNT_GUESSING, CITY_HOP, PASSPORT_INVALID, Rules
 from tillwatch.runtime import work_folder
 from tillwatch.sources.staged import Staged
-from tillwatch.warehouse.tables import DailyTable, Snapshot
+from tillwatch.sources.tables import DailyTable, Snapshot
 
 
 def _report(spark: SparkSession, folder: str, rules: Rules, run_time: datetime) -> DataFrame:

@@ -12,7 +12,7 @@ from tillwatch.functions.times import moment
 from tillwatch.rules.holders import RuleInputs
 from tillwatch.rules.screening import find_hits
 from tillwatch.rules.settings import ACCOUNT_EXPIRED, AMOUNT_GUESSING, CITY_HOP, PASSPORT_INVALID, Rules
-from tillwatch.warehouse.tables import DailyTable
+from tillwatch.sources.tables import DailyTable
 
 # The rules' names in Russian-language reports. The third begins with a Latin "c", as the systems
 # that already read such reports expect.
@@ -56,4 +56,6 @@ def replace_batches(
     A batch that now has no hits, or no transactions, is emptied. Other batches are not touched,
     so running this again adds nothing.
     """
+    if rules.across_batches:
+        raise ValueError("A report that is kept batch by batch cannot follow cards across batches.")
     report.replace(as_report(find_hits(inputs.of_batches(batches), rules), run_time), batches)

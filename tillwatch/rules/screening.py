@@ -15,14 +15,8 @@ from pyspark.sql import functions as F
 from tillwatch.rules import documents
 from tillwatch.rules.holders import RuleInputs
 from tillwatch.rules.sequences import CardSequences, is_amount_guessing, is_city_hop
-from tillwatch.rules.settings import (
-    ACCOUNT_EXPIRED,
-    AMOUNT_GUESSING,
-    CITY_HOP,
-    PASSPORT_INVALID,
-    SEQUENCE_RULES,
-    Rules,
-)
+from tillwatch.rules.settings import ACCOUNT_EXPIRED, AMOUNT_GUESSING, CITY_HOP, PASSPORT_INVALID, SEQUENCE_RULES, Rules
+from tillwatch.runtime import materialize
 from tillwatch.schemas import ROW_ID
 
 
@@ -42,7 +36,9 @@ def _with_evidence(inputs: RuleInputs, rules: Rules) -> DataFrame:
         listed = documents.with_dated_listings if rules.listed_from_entry else documents.with_listings
         holders = listed(holders, inputs.blacklist)
     if not set(SEQUENCE_RULES) & set(rules.enabled):
-        return inputs.transactions.join(holders, "card_num")
+        # Few holders are at fault. Once their size is known, the transactions often need no shuffle.
+        at_fault = materialize(documents.holders_at_fault(holders, inputs.transactions, rules), "at-fault")
+        return inputs.transactions.join(at_fault, "card_num")
     rows, sequences = follow_cards(inputs, rules)
     return sequences.cards.join(rows, holders)
 

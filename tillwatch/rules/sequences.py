@@ -36,11 +36,14 @@ class CardSequences:
         With ``terminals``, repeats each row per city that its terminal is listed in, marks one as
         ``is_first_copy``, and adds ``terminal_city``, ``prev_city`` and ``prev_date``.
         """
-        placed = self.transactions if terminals is None else with_listed_cities(self.transactions, terminals)
-        rows = self._with_earlier_attempts(placed, attempts) if attempts else placed
-        return rows if terminals is None else self._with_previous_place(_visits(rows), _visits(placed))
+        if terminals is None:
+            return self._with_earlier_attempts(self.transactions, attempts)
+        placed = with_listed_cities(self.transactions, terminals)
+        return self._with_previous_place(self._with_earlier_attempts(placed, attempts), terminals)
 
     def _with_earlier_attempts(self, rows: DataFrame, attempts: int) -> DataFrame:
+        if not attempts:
+            return rows
         lags = {
             f"{prefix}_{back}": (column, back)
             for prefix, column in (("result", "oper_result"), ("date", "trans_date"), ("amt", "amt"))
@@ -49,14 +52,19 @@ class CardSequences:
         ordered = self.cards.then_by(self.transactions, "oper_result", *self.delivery)
         return ordered.lag(rows, lags, self.scope, self.transactions)
 
-    def _with_previous_place(self, rows: DataFrame, visits: DataFrame) -> DataFrame:
+    def _with_previous_place(self, rows: DataFrame, terminals: DataFrame) -> DataFrame:
         """Rows at unlisted terminals form a sequence of their own, which makes their neighbours adjacent."""
+
+        def visits(transactions: DataFrame) -> DataFrame:
+            return _per_city(with_listed_cities(transactions, terminals))
+
         lags = {"prev_city": ("terminal_city", 1), "prev_date": ("trans_date", 1)}
-        ordered = self.cards.then_by(visits, "terminal_city", *self.delivery)
-        return ordered.lag(rows, lags, [*self.scope, "is_located"], visits)
+        ordered = self.cards.then_by(self.transactions, "terminal_city", *self.delivery, prepare=visits)
+        source = visits(self.transactions) if ordered.cuts else None
+        return ordered.lag(_per_city(rows), lags, [*self.scope, "is_located"], source)
 
 
-def _visits(rows: DataFrame) -> DataFrame:
+def _per_city(rows: DataFrame) -> DataFrame:
     copy = F.col("copy")
     return rows.select("*", F.posexplode_outer("cities").alias("copy", "terminal_city")).withColumns(
         {"is_located": copy.isNotNull(), "is_first_copy": F.coalesce(copy, F.lit(0)) == 0}

@@ -83,5 +83,8 @@ VERDICTS = schema_of(verdict_id=NUMBER, trans_id=TEXT, decided_at=TIME, is_fraud
 # The tables of the bank's database. The first column of each is its primary key.
 BANK_TABLES = {"bank_clients": CLIENTS, "bank_accounts": ACCOUNTS, "bank_cards": CARDS}
 
+# The tables that come in daily batches.
+FEED_TABLES = {"card_transactions": TRANSACTIONS, "terminal_snapshots": TERMINALS, "passport_blacklist": BLACKLIST}
+
 ROW_ID = ("batch_date", "row_no")
 TERMINAL_DETAILS = ("terminal_type", "terminal_city", "terminal_address")

@@ -1 +1 @@
-"""Readers and writers at the edge: the bank's database, extracts, the inbox and staged tables."""
+"""Readers and writers: the bank's database, extracts, the inbox, and staged and stored tables."""

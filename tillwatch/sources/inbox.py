@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import is_true
 from tillwatch.functions.text import parse_day
-from tillwatch.schemas import TIME
+from tillwatch.functions.times import utc_time
 from tillwatch.sources.transaction_files import FILE_DIALECT, FILE_SCHEMA, number_rows, split_fields
 
 BLACKLIST_FEED = "passport_blacklist"
@@ -66,7 +66,7 @@ class FolderInbox(Inbox):
         self.spark, self.folder = spark, folder
         self.path = F.col("_metadata.file_path").alias("path")
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-        arrived_at = F.col("modificationTime").cast(TIME).alias("arrived_at")
+        arrived_at = utc_time(F.col("modificationTime")).alias("arrived_at")
         super().__init__(files.select(self.path, arrived_at, "content", "length"))
 
     def transaction_records(self, batches: Sequence[date] | None = None) -> DataFrame:

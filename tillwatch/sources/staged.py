@@ -1,4 +1,4 @@
-"""A folder of staged Parquet tables: typed, but not cleaned."""
+"""A folder of staged tables: typed, but not cleaned."""
 
 from __future__ import annotations
 
@@ -9,18 +9,28 @@ from pyspark.sql.types import StructType
 
 from tillwatch import schemas
 from tillwatch.runtime import configure
+from tillwatch.sources.tables import BatchLedger, DailyTable, Snapshot
 
 
 class Staged:
-    """The tables stored as ``<folder>/<name>.parquet``. Each is opened when first used."""
+    """The tables stored as ``<folder>/<name>.parquet``. Each is opened when first used.
+
+    The folder may also be a warehouse. Its bank tables and finished batches then take the place of
+    those files, so every ready-made query runs on what the daily job has loaded.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = folder
+        self._finished = BatchLedger(spark, folder).finished()
 
     def _open(self, name: str, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
-        return rows.select(*schema.names)
+        path = f"{self.folder}/{name}"
+        if self._finished and name in schemas.BANK_TABLES:
+            return Snapshot(self.spark, path).read()
+        if self._finished and name in schemas.FEED_TABLES:
+            return DailyTable(self.spark, path).read(self._finished).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(f"{path}.parquet").select(*schema.names)
 
     @cached_property
     def clients(self) -> DataFrame:
@@ -37,7 +47,7 @@ class Staged:
     @property
     def bank(self) -> dict[str, DataFrame]:
         """The three tables of the bank's database, by name."""
-        return {"bank_clients": self.clients, "bank_accounts": self.accounts, "bank_cards": self.cards}
+        return dict(zip(schemas.BANK_TABLES, (self.clients, self.accounts, self.cards)))
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -54,11 +64,7 @@ class Staged:
     @property
     def feeds(self) -> dict[str, DataFrame]:
         """The three tables that come in daily batches, by name."""
-        return {
-            "card_transactions": self.transactions,
-            "terminal_snapshots": self.terminals,
-            "passport_blacklist": self.blacklist,
-        }
+        return dict(zip(schemas.FEED_TABLES, (self.transactions, self.terminals, self.blacklist)))
 
     @cached_property
     def inbox_files(self) -> DataFrame:

@@ -44,10 +44,12 @@ class Published:
         return sorted(f"{self.path}/{folder}" for folder in self._current()["folders"].values())
 
     def superseded_folders(self) -> list[str]:
-        """Loads with no current rows. Ask while no job is writing or reading the table."""
-        in_use = {folder.split("/")[0] for folder in self._current()["folders"].values()}
-        loads = [name for name in self.folder.names(".") if name.startswith("load=")]
-        return [f"{self.path}/{load}" for load in loads if load not in in_use]
+        """The loads, and days within loads, that are not current. Ask while no job uses the table."""
+        current = set(self._current()["folders"].values())
+        partly_current = {folder.split("/")[0] for folder in current} - current
+        loads = {name for name in self.folder.names(".") if name.startswith("load=")}
+        days = {f"{load}/{name}" for load in partly_current for name in self.folder.names(load)}
+        return sorted(f"{self.path}/{folder}" for folder in ((loads - partly_current) | days) - current)
 
     def _current(self) -> dict[str, Any]:
         record = self.folder.last_name("_published/*.json")
@@ -169,7 +171,10 @@ def _without(folders: dict[str, str], days: Iterable[date]) -> dict[str, str]:
 
 
 class BatchLedger(Published):
-    """The lasting record of which batches are finished, and since when."""
+    """The lasting record of which batches of a warehouse are finished, and since when."""
+
+    def __init__(self, spark: SparkSession, warehouse: str):
+        super().__init__(spark, f"{warehouse}/finished_batches")
 
     def finished(self) -> list[date]:
         return sorted(date.fromisoformat(day) for day, since in self.notes().items() if since)

@@ -26,6 +26,7 @@ from tillwatch.schemas import ACCOUNTS, CLIENTS, ROW_ID, TRANSACTIONS
 from tillwatch.sources.extracts import WINDOWS_1251, as_lines
 from tillwatch.sources.inbox import BLACKLIST_FEED, Inbox, list_batches
 from tillwatch.sources.staged import Staged
+from tillwatch.sources.tables import Extract
 from tillwatch.sources.transaction_files import FILE_FIELDS, with_types
 from tillwatch.sources.workbooks import blacklist_entries, read_sheets
 from tillwatch.streaming.deliveries import replay
@@ -33,7 +34,6 @@ from tillwatch.streaming.inbox import IngestTransactions
 from tillwatch.warehouse.dimensions import extract_bank, refresh_bank, refresh_dimensions
 from tillwatch.warehouse.feeds import with_validity
 from tillwatch.warehouse.layout import Warehouse
-from tillwatch.warehouse.tables import Extract
 
 TRACED = (*ROW_ID, "trans_id", "trans_date", "card_num")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -17,10 +18,10 @@ from tillwatch.operators.joins import look_up
 from tillwatch.rules.holders import RuleInputs
 from tillwatch.rules.report import replace_batches
 from tillwatch.rules.settings import Rules
-from tillwatch.runtime import in_parallel
+from tillwatch.runtime import in_parallel, materialize
 from tillwatch.schemas import DAY, NUMBER, TEXT, TIME, schema_of
+from tillwatch.sources.tables import DailyTable
 from tillwatch.streaming.deliveries import DeliveryJob, last_batch, up_to
-from tillwatch.warehouse.tables import DailyTable
 
 ALERTS = schema_of(
     batch_date=DAY, row_no=NUMBER, client_id=TEXT, passport=TEXT, trans_id=TEXT, trans_date=TIME, card_num=TEXT
@@ -30,15 +31,15 @@ ALERTS = schema_of(
 class ContinuousReport(DeliveryJob):
     """Extends the cumulative report by each arriving batch of transactions.
 
-    ``at_rest`` supplies the holders, terminals and blacklists. Without a ``run_time``, each
-    delivery is stamped with the time it is processed.
+    ``at_rest`` opens the holders, terminals and blacklists, anew for each delivery so that a running
+    job sees each day's lists. Without a ``run_time``, rows are stamped as they are processed.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        at_rest: RuleInputs,
+        at_rest: Callable[[], RuleInputs],
         run_time: datetime | None = None,
         rules: Rules = Rules(),
     ):
@@ -47,7 +48,7 @@ class ContinuousReport(DeliveryJob):
         self.report = DailyTable(spark, f"{root}/fraud_report", schemas.REPORT)
 
     def process(self, delivery: DataFrame) -> None:
-        inputs = replace(self.at_rest, transactions=delivery)
+        inputs = replace(self.at_rest(), transactions=delivery)
         if batches := distinct_days(delivery):
             replace_batches(self.report, inputs, batches, self.run_time or utc_now(), self.rules)
 
@@ -59,7 +60,7 @@ def blacklist_alerts(transactions: DataFrame, blacklist: DataFrame, holders: Dat
     """One row per transaction and client whose passport is on the blacklist of its batch."""
     listed = blacklist.select("passport_num", "batch_date").distinct()
     barred_cards = look_up(holders.select("card_num", "client_id", "passport_num"), listed, ["passport_num"])
-    alerts = look_up(transactions, barred_cards.distinct(), ["batch_date", "card_num"])
+    alerts = transactions.join(materialize(barred_cards.distinct(), "barred-cards"), ["batch_date", "card_num"])
     return alerts.withColumnRenamed("passport_num", "passport").select(*ALERTS.names)
 
 
@@ -67,14 +68,14 @@ class PassportAlerts(DeliveryJob):
     """Joins a stream of transactions to a stream of blacklists, both in batch order.
 
     Whichever runs ahead waits in a table. Once both have passed a day, its alerts are stored and
-    its waiting rows are dropped.
+    its waiting rows are dropped. ``at_rest`` opens the holders.
     """
 
     FEEDS = {"transactions": schemas.TRANSACTIONS, "blacklist": schemas.BLACKLIST}
 
-    def __init__(self, spark: SparkSession, root: str, holders: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, at_rest: Callable[[], RuleInputs]):
         super().__init__(spark, root)
-        self.holders = holders
+        self.at_rest = at_rest
         self.alerts = DailyTable(spark, f"{root}/alerts", ALERTS)
         self.waiting = {
             feed: DailyTable(spark, f"{root}/waiting_{feed}", schema) for feed, schema in self.FEEDS.items()
@@ -99,7 +100,7 @@ class PassportAlerts(DeliveryJob):
                 feed: table.read().unionByName(arrived[feed]).where((day > alerted) & (day <= settled))
                 for feed, table in self.waiting.items()
             }
-            self.alerts.replace(blacklist_alerts(**due, holders=self.holders), notes=up_to(settled))
+            self.alerts.replace(blacklist_alerts(**due, holders=self.at_rest().holders), notes=up_to(settled))
 
         def keep_waiting(feed: str) -> None:
             table = self.waiting[feed]

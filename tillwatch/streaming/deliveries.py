@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.runtime import configure, in_parallel
 from tillwatch.sources.files import Folder
-from tillwatch.warehouse.tables import Published
+from tillwatch.sources.tables import Published
 
 
 class Landing:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillwatch.functions.times import seconds_between
+from tillwatch.functions.times import seconds_between, utc_time
 from tillwatch.operators.frames import distinct_days
 from tillwatch.runtime import materialize
 from tillwatch.schemas import DAY, NUMBER, TEXT, TIME, TRANSACTIONS, schema_of
 from tillwatch.sources.inbox import FEED_EXTENSIONS, TRANSACTION_FEED, Inbox
+from tillwatch.sources.tables import DailyTable
 from tillwatch.sources.transaction_files import split_fields, with_types
 from tillwatch.streaming.deliveries import StreamJob
-from tillwatch.warehouse.tables import DailyTable
 
 LANDED = StructType([*schema_of(path=TEXT), *(field for field in TRANSACTIONS if field.name != "row_no")])
 RELEASED = schema_of(folder=TEXT, batch_date=DAY, ready_at=TIME, wait_seconds=NUMBER, last_feed=TEXT)
@@ -27,7 +27,7 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
         .schema("path string, modificationTime timestamp, length long, content binary")
         .options(recursiveFileLookup=True, maxFileAge="36500d")
         .load(folder)
-        .select("path", F.col("modificationTime").cast(TIME).alias("arrived_at"), "content", "length")
+        .select("path", utc_time(F.col("modificationTime")).alias("arrived_at"), "content", "length")
     )
 
 

@@ -8,6 +8,7 @@ still change them; nothing has to wait for the allowance to run out, or for the
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, datetime, time, timedelta
 
@@ -25,8 +26,8 @@ from tillwatch.rules.screening import find_hits
 from tillwatch.rules.settings import Rules
 from tillwatch.runtime import in_parallel
 from tillwatch.schemas import DAY, NUMBER, REPORT, TEXT, TIME, TOTAL, TRANSACTIONS, schema_of
+from tillwatch.sources.tables import DailyTable
 from tillwatch.streaming.deliveries import DeliveryJob, last_batch, up_to
-from tillwatch.warehouse.tables import DailyTable
 
 ALLOWED_DAYS = 3
 
@@ -104,7 +105,7 @@ class RecentRowsJob(LateRowsJob):
 class SequenceAlerts(RecentRowsJob):
     """The hits of sequence rules across batches. A late row can add a hit or withdraw one.
 
-    ``at_rest`` supplies the holders and terminals.
+    ``at_rest`` opens the holders and terminals, anew for each delivery.
     """
 
     RESULT = REPORT
@@ -113,7 +114,7 @@ class SequenceAlerts(RecentRowsJob):
         self,
         spark: SparkSession,
         root: str,
-        at_rest: RuleInputs,
+        at_rest: Callable[[], RuleInputs],
         rules: Rules,
         run_time: datetime | None = None,
         allowed_days: int = ALLOWED_DAYS,
@@ -122,7 +123,7 @@ class SequenceAlerts(RecentRowsJob):
         self.at_rest, self.rules, self.run_time = at_rest, replace(rules, across_batches=True), run_time
 
     def compute(self, rows: DataFrame, batches: list[date]) -> tuple[DataFrame, Column]:
-        hits = find_hits(replace(self.at_rest, transactions=rows).of_batches(batches), self.rules)
+        hits = find_hits(replace(self.at_rest(), transactions=rows).of_batches(batches), self.rules)
         return as_report(hits, self.run_time or utc_now()), F.col("event_dt")
 
 

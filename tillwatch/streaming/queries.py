@@ -7,13 +7,14 @@ what the job has stored at the end.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import total
 from tillwatch.functions.times import DEFAULT_RUN_TIME, epoch_seconds
-from tillwatch.operators.frames import in_installments
+from tillwatch.operators.frames import in_installments, stack
 from tillwatch.rules.holders import staged_inputs
 from tillwatch.rules.settings import AMOUNT_GUESSING, CITY_HOP, Rules
 from tillwatch.runtime import work_folder
@@ -29,8 +30,9 @@ DELIVERIES = 3
 
 def _replay_inbox(job: StreamJob, folder: str) -> DataFrame:
     files, arrival = Staged(job.spark, folder).inbox_files, epoch_seconds(F.col("arrived_at"))
-    (midway,) = files.agg(F.percentile_approx(arrival, 0.5)).first()
-    return replay(job, [files.where(arrival <= F.lit(midway)), files.where(arrival > F.lit(midway))])
+    (bounds,) = files.agg(F.percentile_approx(arrival, [n / DELIVERIES for n in range(1, DELIVERIES)])).first()
+    wave = sum(((arrival > bound).cast("int") for bound in bounds or []), F.lit(0))
+    return replay(job, [files.where(wave == n) for n in range(DELIVERIES)])
 
 
 def _replay_transactions(job: StreamJob, folder: str) -> DataFrame:
@@ -38,7 +40,8 @@ def _replay_transactions(job: StreamJob, folder: str) -> DataFrame:
 
 
 def _replay_rule(spark: SparkSession, folder: str, rule: str, run_time: datetime) -> DataFrame:
-    job = SequenceAlerts(spark, work_folder(spark, rule), staged_inputs(spark, folder), Rules((rule,)), run_time)
+    at_rest = partial(staged_inputs, spark, folder)
+    job = SequenceAlerts(spark, work_folder(spark, rule), at_rest, Rules((rule,)), run_time)
     return _replay_transactions(job, folder)
 
 
@@ -60,16 +63,16 @@ def stream_batch_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fraud_report(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
     """Extend the cumulative report by all four rules as the batches arrive."""
-    job = ContinuousReport(spark, work_folder(spark, "fraud-report"), staged_inputs(spark, folder), run_time)
+    job = ContinuousReport(spark, work_folder(spark, "fraud-report"), partial(staged_inputs, spark, folder), run_time)
     return _replay_transactions(job, folder)
 
 
 def stream_passport_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise blacklist alerts from two streams: first the transactions run ahead, then the lists."""
-    inputs = staged_inputs(spark, folder)
-    first_half, second_half = in_installments(inputs.transactions, 2)
-    job = PassportAlerts(spark, work_folder(spark, "passport-alerts"), inputs.holders)
-    return replay(job, [first_half, None, second_half], in_installments(inputs.blacklist, 3))
+    staged = Staged(spark, folder)
+    first_lists, *most_lists, last_lists = in_installments(staged.blacklist, 6)
+    job = PassportAlerts(spark, work_folder(spark, "passport-alerts"), partial(staged_inputs, spark, folder))
+    return replay(job, in_installments(staged.transactions, 3), [first_lists, stack(most_lists), last_lists])
 
 
 def stream_city_hop(spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:

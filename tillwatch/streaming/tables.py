@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.schemas import TRANSACTIONS
+from tillwatch.sources.tables import DailyTable, Snapshot
 from tillwatch.streaming.deliveries import DeliveryJob
 from tillwatch.warehouse.histories import upsert_current_terminals
-from tillwatch.warehouse.redeliveries import first_deliveries
-from tillwatch.warehouse.tables import DailyTable, Snapshot
+from tillwatch.warehouse.redeliveries import first_deliveries, in_id_range_of
 
 
 class FirstDeliveries(DeliveryJob):
@@ -24,9 +24,9 @@ class FirstDeliveries(DeliveryJob):
 
     def process(self, delivery: DataFrame) -> None:
         new = delivery.where(~F.col("batch_date").isin(*self.passed.days()))
-        seen = self.passed.read().select("trans_id", F.lit(True).alias("seen")).dropna()
+        seen = in_id_range_of(self.passed.read(), new).select("trans_id", F.lit(True).alias("seen"))
         unseen = first_deliveries(new).join(seen, "trans_id", "left").where(F.col("seen").isNull())
-        self.passed.replace(unseen.select(*TRANSACTIONS.names))
+        self.passed.replace(unseen.select(*TRANSACTIONS.names), compact=False)
 
     def result(self) -> DataFrame:
         return self.passed.read()

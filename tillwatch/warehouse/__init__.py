@@ -1 +1 @@
-"""Stored tables, and the loads and merges that keep them up to date."""
+"""The warehouse, and the loads and merges that keep its tables up to date."""

@@ -15,8 +15,8 @@ from tillwatch.operators.joins import count_by
 from tillwatch.rules.holders import card_owners
 from tillwatch.runtime import in_parallel
 from tillwatch.schemas import BANK_TABLES
+from tillwatch.sources.tables import Draft, Extract, Snapshot
 from tillwatch.warehouse.layout import Warehouse
-from tillwatch.warehouse.tables import Draft, Extract, Snapshot
 
 
 class RepeatedKeys(Exception):

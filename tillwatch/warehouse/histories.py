@@ -17,7 +17,7 @@ from tillwatch.functions.times import OPEN_END, map_days
 from tillwatch.operators.frames import distinct_days
 from tillwatch.rules.places import last_listings
 from tillwatch.schemas import TERMINAL_DETAILS
-from tillwatch.warehouse.tables import Snapshot
+from tillwatch.sources.tables import Snapshot
 
 
 class ListCalendar:

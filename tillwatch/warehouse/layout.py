@@ -15,7 +15,7 @@ from tillwatch.operators.frames import stack
 from tillwatch.rules.holders import RuleInputs
 from tillwatch.runtime import configure
 from tillwatch.schemas import DAY, NUMBER, TEXT, TIME, schema_of
-from tillwatch.warehouse.tables import BatchLedger, DailyTable, Snapshot
+from tillwatch.sources.tables import BatchLedger, DailyTable, Published, Snapshot
 
 STAMPED_TERMINALS = StructType([*schemas.TERMINALS, *schema_of(create_dt=TIME, update_dt=TIME)])
 
@@ -34,13 +34,13 @@ class Warehouse:
             name: Snapshot(spark, f"{root}/{name}", schema) for name, schema in schemas.BANK_TABLES.items()
         }
         self.cardholders = Snapshot(spark, f"{root}/cardholders")
-        self.transactions = DailyTable(spark, f"{root}/transactions", schemas.TRANSACTIONS)
-        self.terminals = DailyTable(spark, f"{root}/terminals", STAMPED_TERMINALS)
+        self.transactions = DailyTable(spark, f"{root}/card_transactions", schemas.TRANSACTIONS)
+        self.terminals = DailyTable(spark, f"{root}/terminal_snapshots", STAMPED_TERMINALS)
         self.blacklist = DailyTable(spark, f"{root}/passport_blacklist", schemas.BLACKLIST)
         self.report = DailyTable(spark, f"{root}/fraud_report", schemas.REPORT)
         self.restated_report = DailyTable(spark, f"{root}/fraud_report_restated", schemas.REPORT)
         self.file_log = DailyTable(spark, f"{root}/file_log", FILE_LOG)
-        self.ledger = BatchLedger(spark, f"{root}/finished_batches")
+        self.ledger = BatchLedger(spark, root)
 
     def finished_report(self) -> DataFrame:
         """The cumulative report, without any batch that is still being loaded."""
@@ -56,6 +56,11 @@ class Warehouse:
             blacklist=self.blacklist.read(days),
         )
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of all tables that hold no current rows, for a retention policy to expire."""
+        tables = [*self.bank.values(), *(table for table in vars(self).values() if isinstance(table, Published))]
+        return [folder for table in tables for folder in table.superseded_folders()]
+
     def with_stored_totals(self, batches: DataFrame) -> DataFrame:
         """Add to each ``batch_date`` and ``status`` the rows stored in each table, and their money."""
         tables = {

@@ -18,12 +18,12 @@ from tillwatch.schemas import BANK_TABLES, TERMINAL_DETAILS
 from tillwatch.sources.extracts import UTF_8, WINDOWS_1251
 from tillwatch.sources.inbox import BLACKLIST_FEED, TERMINAL_FEED, TRANSACTION_FEED, Inbox, list_batches
 from tillwatch.sources.staged import Staged
+from tillwatch.sources.tables import DailyTable, Extract, Snapshot
 from tillwatch.warehouse import enrichment, histories
 from tillwatch.warehouse.dimensions import refresh_dimensions
 from tillwatch.warehouse.feeds import load_feed
 from tillwatch.warehouse.layout import Warehouse
 from tillwatch.warehouse.redeliveries import merge_transactions
-from tillwatch.warehouse.tables import DailyTable, Extract, Snapshot
 
 
 def _load_through_extract(spark: SparkSession, folder: str, table: str, charset: str) -> DataFrame:
@@ -124,7 +124,7 @@ def transactions_merge(spark: SparkSession, folder: str) -> DataFrame:
 def transactions_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Store per batch every transaction with its holder, place and document status."""
     table = DailyTable(spark, work_folder(spark, "enriched-transactions"))
-    table.replace(enrichment.enrich_transactions(staged_inputs(spark, folder)))
+    table.replace(enrichment.enrich_transactions(staged_inputs(spark, folder)), compact=False)
     return table.read()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.frames import distinct_days
 from tillwatch.schemas import ROW_ID, TRANSACTIONS
-from tillwatch.warehouse.tables import DailyTable
+from tillwatch.sources.tables import DailyTable
 
 CONTENT = ("trans_date", "card_num", "oper_type", "amt", "oper_result", "terminal")
 
@@ -39,6 +39,13 @@ def latest_deliveries(transactions: DataFrame) -> DataFrame:
     return _keep(transactions, F.max(_delivery()))
 
 
+def in_id_range_of(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The stored rows that ``arriving`` could repeat. Ids grow roughly with time, so Parquet's
+    statistics let this filter skip most of a long history unread."""
+    lowest, highest = arriving.agg(F.min("trans_id"), F.max("trans_id")).first()
+    return stored.where(F.col("trans_id").between(F.lit(lowest), F.lit(highest)))
+
+
 def _fold(deliveries: DataFrame) -> DataFrame:
     """Combine deliveries, or earlier results of this function, in any order and grouping."""
     content = F.struct(*CONTENT)
@@ -74,7 +81,7 @@ def merge_transactions(facts: DailyTable, transactions: DataFrame) -> None:
     )
     touched = []
     if facts.exists():
-        stored_ids = facts.read().select("trans_id", "batch_date")
+        stored_ids = in_id_range_of(facts.read(), deliveries).select("trans_id", "batch_date")
         touched = distinct_days(stored_ids.join(deliveries.select("trans_id").distinct(), "trans_id"))
         deliveries = deliveries.unionByName(facts.read(touched))
-    facts.replace(_fold(deliveries), touched, {"batches": sorted([*merged, *map(str, new)])})
+    facts.replace(_fold(deliveries), touched, {"batches": sorted([*merged, *map(str, new)])}, compact=False)
