@@ -176,3 +176,7 @@ def test_command_line_lists_and_runs_queries(spark, awkward_folder, capsys):
     assert main(["list"]) == main(["query", "next_batch", "--tables", awkward_folder]) == 0
     printed = capsys.readouterr().out
     assert "fraud_report: Apply all four rules" in printed and str(INBOX_BATCHES[0]) in printed
+
+
+def test_command_line_does_not_take_a_wrong_path_for_an_empty_report(spark, tmp_path):
+    assert main(["report", "--warehouse", f"{tmp_path}/typo"]) == 1

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -31,12 +31,16 @@ from tillwatch.warehouse.layout import Warehouse
 log = logging.getLogger("tillwatch")
 
 
-def _database(path: str) -> BankDatabase:
-    return BankDatabase(**json.loads(Path(path).read_text()))
+def _from_json(settings: type) -> Callable[[str], object]:
+    """An argument type that fills a settings class from a JSON file."""
 
+    def read(path: str) -> object:
+        try:
+            return settings(**json.loads(Path(path).read_text()))
+        except (OSError, TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
 
-def _rules(path: str) -> Rules:
-    return Rules(**json.loads(Path(path).read_text()))
+    return read
 
 
 def _bank(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
@@ -79,7 +83,11 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    report = Warehouse(spark, args.warehouse).finished_report()
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.ledger.exists():
+        # An empty report would read as "no fraud".
+        raise RunRefused(f"No batch has been loaded into {args.warehouse}.")
+    report = warehouse.finished_report()
     _deliver(with_labels(report, RUSSIAN_LABELS) if args.russian else report, args)
 
 
@@ -104,11 +112,11 @@ def _parser() -> argparse.ArgumentParser:
     loading = argparse.ArgumentParser(add_help=False)
     loading.add_argument("--warehouse", required=True, help="the folder of the stored tables")
     loading.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="default: now, UTC")
-    loading.add_argument("--rules", type=_rules, default=Rules(), help="a JSON file of rule settings")
+    loading.add_argument("--rules", type=_from_json(Rules), default=Rules(), help="a JSON file of rule settings")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write all rows to this new Parquet folder")
     output.add_argument("--show", type=int, default=20, help="otherwise print this many rows")
-    database = {"type": _database, "help": "a JSON file with the JDBC url, properties and table_names"}
+    database = {"type": _from_json(BankDatabase), "help": "a JSON file with the JDBC url, properties and table_names"}
 
     parser = argparse.ArgumentParser(prog="tillwatch", description="A card warehouse and fraud report.")
     commands = parser.add_subparsers(required=True)
