@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,7 +97,10 @@ def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(ready_made_queries()[args.name](spark, args.tables), args)
+    query = ready_made_queries()[args.name]
+    given = {"run_time": args.run_time, "cutoff": args.cutoff}
+    options = {name: value for name, value in given.items() if value and name in inspect.signature(query).parameters}
+    _deliver(query(spark, args.tables, **options), args)
 
 
 def _list_queries() -> None:
@@ -109,9 +112,11 @@ def _list_queries() -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    loading = argparse.ArgumentParser(add_help=False)
-    loading.add_argument("--warehouse", required=True, help="the folder of the stored tables")
-    loading.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="default: now, UTC")
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True, help="the folder of the stored tables")
+    timed = argparse.ArgumentParser(add_help=False)
+    timed.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="default: now, UTC")
+    loading = argparse.ArgumentParser(add_help=False, parents=[stored, timed])
     loading.add_argument("--rules", type=_from_json(Rules), default=Rules(), help="a JSON file of rule settings")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write all rows to this new Parquet folder")
@@ -142,17 +147,15 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--database", required=True, **database)
     extract.add_argument("--extracts", required=True, help="the folder of the extracts")
 
-    report = command("report", _report, "read the cumulative report", output)
-    report.add_argument("--warehouse", required=True, help="the folder of the stored tables")
+    report = command("report", _report, "read the cumulative report", stored, output)
     report.add_argument("--russian", action="store_true", help="name the rules in Russian")
 
-    query = command("query", _query, "run a ready-made query", output)
+    query = command("query", _query, "run a ready-made query", timed, output)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     query.add_argument("--tables", required=True, help="a warehouse, or a folder of staged tables")
+    query.add_argument("--cutoff", type=date.fromisoformat, help="the first day that a model must not train on")
 
-    superseded = command("superseded", _superseded, "name the warehouse folders that are no longer current")
-    superseded.add_argument("--warehouse", required=True, help="the folder of the stored tables")
-
+    command("superseded", _superseded, "name the warehouse folders that are no longer current", stored)
     command("list", None, "describe the ready-made queries")
     return parser
 

@@ -68,7 +68,7 @@ def scan_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_by_position(spark: SparkSession, folder: str) -> DataFrame:
-    """Those fields under the fact table's names and in its order, still as text."""
+    """The fields of the transaction files under the fact table's names and in its order, still as text."""
     return _inbox(spark, folder).transaction_records().select(*TRANSACTIONS.names).drop("row_no")
 
 
@@ -150,7 +150,7 @@ def join_client_account(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_account_card(spark: SparkSession, folder: str) -> DataFrame:
-    """Each card with that account and owner, straight from the source tables."""
+    """Each card with its account and owner, straight from the source tables."""
     return staged_inputs(spark, folder).holders
 
 
@@ -177,7 +177,7 @@ def filter_passport_expired(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_passport_invalid(spark: SparkSession, folder: str) -> DataFrame:
-    """The transactions with either fault of the passport, once each."""
+    """The transactions whose passport is blacklisted, expired or both, once each."""
     return _owned(spark, folder, documents.passport_invalid(Rules()), "passport_num", "passport_valid_to")
 
 
@@ -204,7 +204,7 @@ def agg_multi_city_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_multi_city_cards(spark: SparkSession, folder: str) -> DataFrame:
-    """The located transactions of those candidates."""
+    """The located transactions of the known cards with several cities in a batch."""
     located = join_transaction_terminal(spark, folder)
     return look_up(located, agg_multi_city_cards(spark, folder), ["batch_date", "card_num"])
 
@@ -265,7 +265,7 @@ def union_rule_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_report_row(spark: SparkSession, folder: str) -> DataFrame:
-    """Those hits as report rows, before they are stored."""
+    """The hits of all four rules as report rows, before they are stored."""
     return as_report(find_hits(staged_inputs(spark, folder)), DEFAULT_RUN_TIME)
 
 
