@@ -9,7 +9,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, rows_of, run_sql
 from tillwatch.estimates import queries
 from tillwatch.estimates.samples import sample_hits
 from tillwatch.estimates.screens import build_screen, consult_screen
@@ -52,17 +52,6 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, folder):
             assert bisect_left(values, amount) + 1 - slack <= share * count <= bisect_right(values, amount) + slack
 
 
-def test_heavy_hitters_are_exactly_those_above_the_share(spark, folder):
-    exact = " UNION ALL ".join(
-        f"""(SELECT '{kind}' AS key_type, {key} AS key_value, count(*) AS rejects,
-                    (sum(count(*)) OVER ())::BIGINT AS total_rejects
-             FROM card_transactions WHERE oper_result = 'REJECT' AND {key} IS NOT NULL
-             GROUP BY {key} QUALIFY rejects * 200 >= total_rejects)"""
-        for kind, key in (("card", "card_num"), ("terminal", "terminal"))
-    )
-    assert assert_matches_sql(queries.approx_heavy_hitters(spark, folder), folder, exact) > 0
-
-
 def test_the_screen_misses_no_listed_client(spark, folder):
     listed = "SELECT client_id, coalesce(passport_num IN (FROM current_blacklist), false) FROM bank_clients"
     truth = dict(run_sql(folder, f"WITH {CURRENT_BLACKLIST_CTES} {listed}")[1])

@@ -8,9 +8,19 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, frame, read_table, rows_of, unpack_inbox, workbook, workbook_from_xml
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    read_table,
+    rows_of,
+    unpack_inbox,
+    workbook,
+    workbook_from_xml,
+    write_tables,
+)
 from tests.plain_loaders import SHEET_COLUMNS, read_inbox
 from tillwatch.audits.inbox import audit_files
+from tillwatch.audits.queries import inbox_file_audit
 from tillwatch.functions.times import DEFAULT_RUN_TIME
 from tillwatch.schemas import INBOX_FILES
 from tillwatch.sources.inbox import BLACKLIST_FEED, TRANSACTION_FEED, FolderInbox, Inbox
@@ -110,6 +120,13 @@ def test_a_damaged_workbook_gives_no_rows_at_all(spark):
     assert blacklist_entries(sheets).isEmpty()
 
 
+def test_the_scan_shows_each_row_where_it_is_in_its_sheet(spark, tmp_path):
+    path = "passport_blacklist_02012024.xlsx"
+    content = workbook([["date", "note", "passport"], [45293, "a", "P"], [None, "b"], ["soon"]])
+    folder = write_tables(tmp_path, inbox_files=[{"path": path, "content": content}])
+    assert_same_rows(rows_of(scan_xlsx(spark, folder)), [(path, 2, "P|45293", None), (path, 4, "|soon", None)])
+
+
 def test_workbook_loads_equal_a_plain_reading(spark, folder):
     feeds, _ = read_inbox(read_table(folder, "inbox_files"))
     entries = [(row["passport_num"], row["entry_dt"], row["batch_date"]) for row in feeds[BLACKLIST_FEED]]
@@ -128,8 +145,9 @@ def test_workbook_loads_equal_a_plain_reading(spark, folder):
 def test_file_audit_equals_a_plain_reading(spark, folder, tmp_path):
     _, expected = read_inbox(read_table(folder, "inbox_files"))
     unparsable = Snapshot(spark, str(tmp_path))
-    audit = audit_files(Inbox(spark.read.parquet(f"{folder}/inbox_files.parquet")), unparsable)
-    assert_same_rows(rows_of(audit), expected)
+    assert_same_rows(rows_of(inbox_file_audit(spark, folder)), expected)
+
+    audit_files(Inbox(spark.read.parquet(f"{folder}/inbox_files.parquet")), unparsable)
     lost_values = sum(line[5] + line[6] for line in expected if line[3] == "ok")
     assert unparsable.read().agg(F.sum("occurrences")).first()[0] == lost_values > 0
 

@@ -10,6 +10,8 @@ import pytest
 
 from tests.helpers import TABLES, assert_matches_sql, frame, read_table, rows_of, run_sql, write_tables
 from tillwatch.learning import queries
+from tillwatch.learning.candidate_rules import discover_rules
+from tillwatch.learning.features import FEATURES
 from tillwatch.learning.fitting import ranking_quality
 from tillwatch.learning.segments import TRAITS
 from tillwatch.rules.sql import HITS_CTES, HOLDERS_CTES, LABELS_CTES
@@ -124,6 +126,27 @@ def test_one_card_without_amounts_or_times_can_still_be_modelled(spark, tmp_path
     assert queries.learned_rule_discovery(spark, folder).isEmpty()
 
 
+def test_planted_rules_are_found_among_the_unflagged_examples(spark):
+    def examples(count, is_fraud, **features):
+        return [dict.fromkeys(FEATURES, 0.0) | features | {"is_fraud": is_fraud}] * count
+
+    rows = [
+        *examples(40, True, at_night=1.0, is_rejected=1.0),
+        *examples(2, False, at_night=1.0, is_rejected=1.0),
+        *examples(20, True, log_cities_over_usual=1.0),
+        *examples(60, False, at_night=1.0),
+        *examples(60, False, is_rejected=1.0),
+        *examples(20, True),
+        *examples(500, True, log_amount=9.0, city_hop=1.0),
+    ]
+    schema = schema_of(**dict.fromkeys(FEATURES, REAL), is_fraud=VERDICTS["is_fraud"].dataType)
+    rules = discover_rules(frame(spark, rows, schema), frame(spark, rows[:41], schema))
+    assert rows_of(rules) == [
+        (1, "made at night and rejected", 42, 40, 40 / 42, 0.5, 41, 40, 40 / 41, 1.0),
+        (2, "more cities that day than usual", 20, 20, 1.0, 0.25, 0, 0, None, 0.0),
+    ]
+
+
 def test_discovered_rules_hold_up_on_later_batches(spark, sample_folder):
     rules = queries.learned_rule_discovery(spark, sample_folder).collect()
     unflagged = f"WITH {HITS_CTES}, {LABELS_CTES} SELECT avg(is_fraud::INT) FROM verdict_labels"

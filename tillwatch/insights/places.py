@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import seconds_between
 from tillwatch.operators.frames import stack
-from tillwatch.operators.joins import count_by, look_up
+from tillwatch.operators.joins import count_by
 from tillwatch.rules.places import LISTING, with_known_city
+from tillwatch.runtime import materialize
 
 
 def rank_terminals(transactions: DataFrame, terminals: DataFrame, hits: DataFrame, places: int = 10) -> DataFrame:
@@ -56,10 +57,10 @@ def find_compromise_points(
     transactions: DataFrame, hits: DataFrame, days_back: int = 7, least_victims: int = 2
 ) -> DataFrame:
     """Terminals that several cards visited in the days before their first hit."""
-    onsets = hits.groupBy("card_num").agg(F.min(F.to_date("trans_date")).alias("onset"))
+    onsets = materialize(hits.groupBy("card_num").agg(F.min(F.to_date("trans_date")).alias("onset")), "onsets")
     visits = transactions.select("card_num", "terminal", F.to_date("trans_date").alias("day")).dropna()
     return (
-        look_up(visits, onsets, ["card_num"], "left")
+        visits.join(onsets, "card_num", "left")
         .groupBy("terminal", "card_num")
         .agg(F.bool_or(F.date_diff("onset", "day").between(1, days_back)).alias("is_victim"))
         .groupBy("terminal")

@@ -26,7 +26,9 @@ from tillwatch.operators.joins import look_up
 
 MIN_SLICE_ROWS_SETTING = "spark.tillwatch.minSliceRows"
 MIN_SLICE_ROWS = 25_000
-SLICES_PER_PARTITION = 4
+
+# Slices are hashed to partitions, so it takes many per partition to fill those evenly.
+SLICES_PER_PARTITION = 16
 MAX_SLICES = 100_000
 SAMPLES_PER_SLICE = 40
 
@@ -46,7 +48,7 @@ class Cuts:
 
 
 def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], prepare: Step | None) -> Cuts | None:
-    """Sample ``rows`` for keys that fill two slices or more; None if there are none."""
+    """Sample ``rows`` for keys that fill half a shuffle partition and two slices; None if none does."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     row_count = rows.count()
@@ -60,6 +62,7 @@ def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], prepare: Step |
     # The sample holds about SAMPLES_PER_SLICE * MAX_SLICES rows at most, however large the table.
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     sample = rows.sample(stride / slice_rows, seed=0)
+    oversized = stride * max(2, row_count / (2 * partitions) / slice_rows)
     per_key = Window.partitionBy(key)
     points = (
         (prepare(sample) if prepare else sample)
@@ -67,7 +70,7 @@ def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], prepare: Step |
         .select(key, F.struct(*order).alias("point"))
         .withColumn("rank", F.row_number().over(per_key.orderBy("point")))
         .withColumn("sampled", F.count("*").over(per_key))
-        .where((F.col("sampled") >= 2 * stride) & (F.pmod("rank", F.lit(stride)) == 0))
+        .where((F.col("sampled") >= oversized) & (F.pmod("rank", F.lit(stride)) == 0))
         .groupBy(key)
         .agg(F.sort_array(F.collect_set("point")).alias("_cuts"), F.count("*").alias("wanted"))
         .withColumn("placed", F.size("_cuts"))
@@ -200,7 +203,8 @@ class Timelines:
         """The leading hash only speeds up the sort: it compares the first eight bytes of the first
         column cheaply, and card numbers all begin alike."""
         group = [self.key, self._slice] if self.cuts else [self.key]
-        return Window.partitionBy(F.xxhash64(*group, *within[:1]), *group, *within).orderBy(*self._order_within(within))
+        prefix = F.xxhash64(*group, *within[:1])
+        return Window.partitionBy(prefix, *group, *within).orderBy(*self._order_within(within))
 
     def _order_within(self, within: Sequence[str]) -> list[str]:
         return [column for column in self.order if column not in within]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import is_true, rejected, successful_amount
 from tillwatch.functions.times import DAY_SECONDS, HOUR, period_no, seconds_between, span
+from tillwatch.operators.joins import count_by, look_up
 from tillwatch.operators.timelines import Timelines
 from tillwatch.rules.holders import RuleInputs
 from tillwatch.rules.places import with_city, with_known_city
@@ -23,7 +24,9 @@ def timed_card_rows(transactions: DataFrame) -> DataFrame:
 
 def hops_between_cards(inputs: RuleInputs, rules: Rules = Rules()) -> DataFrame:
     """City hops from one of a client's cards to another, which the per-card rule cannot see."""
-    owners = materialize(inputs.holders.select("card_num", "client_id").distinct(), "owners")
+    held = inputs.holders.select("card_num", "client_id")
+    with_several = count_by(held, ["client_id"], "cards").where(F.col("cards") > 1).drop("cards")
+    owners = materialize(look_up(held, with_several, ["client_id"]).distinct(), "owners")
 
     def with_owner(rows: DataFrame) -> DataFrame:
         return rows.join(owners, "card_num")
@@ -36,7 +39,7 @@ def hops_between_cards(inputs: RuleInputs, rules: Rules = Rules()) -> DataFrame:
         "prev_date": ("trans_date", 1),
     }
     return (
-        clients.lag(with_owner(with_city(inputs.transactions, inputs.terminals)), lags, within=["batch_date"])
+        clients.lag(with_city(with_owner(inputs.transactions), inputs.terminals), lags, within=["batch_date"])
         .where(is_city_hop(rules) & (F.col("card_num") != F.col("prev_card_num")))
         .select(
             "client_id",
