@@ -80,6 +80,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     extract_bank(spark, args.database.read_bank(spark), args.extracts)
+    for name, schema in BANK_TABLES.items():
+        print(*Extract(spark, f"{args.extracts}/{name}", schema).current_folders())
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, "load all complete staged batches not yet finished", loading)
     backfill.add_argument("--staged", required=True, help="the folder of staged tables")
 
-    extract = command("extract", _extract, "copy the bank's tables into CSV extracts")
+    extract = command("extract", _extract, "copy the bank's tables into CSV extracts, and name their folders")
     extract.add_argument("--database", required=True, **database)
     extract.add_argument("--extracts", required=True, help="the folder of the extracts")
 

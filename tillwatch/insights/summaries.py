@@ -32,7 +32,7 @@ def summarise_hits(hits: DataFrame) -> DataFrame:
         F.struct(F.lit(grain).alias("grain"), F.lit(day).alias("batch_date"), F.lit(event).alias("event_type"))
         for grain, (day, event) in grains.items()
     ]
-    grouped = per_client.select(F.inline(F.array(*groups)), *per_client.columns[2:])
+    grouped = per_client.select(F.inline(F.array(*groups)), "client_id", "in_rule", "overall", "hits", "amount")
     empty_total = hits.sparkSession.range(1, numPartitions=1).select(F.lit("total").alias("grain"))
     is_first = F.when(rule.isNull(), F.col("overall")).otherwise(F.col("in_rule"))
     return (

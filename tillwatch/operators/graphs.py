@@ -14,10 +14,11 @@ from tillwatch.operators.joins import count_by, look_up
 from tillwatch.runtime import in_parallel, materialize, materialize_and_measure
 
 
-def _arcs(edges: DataFrame, *kept: str) -> DataFrame:
+def _arcs(edges: DataFrame) -> DataFrame:
     """Every edge once in each direction, as ``node`` and ``neighbour``."""
-    ends = [F.struct(F.col(x).alias("node"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")]
-    return edges.select(F.inline(F.array(*ends)), *kept)
+    a, b = F.col("a"), F.col("b")
+    ends = [F.struct(start.alias("node"), end.alias("neighbour")) for start, end in ((a, b), (b, a))]
+    return edges.select(F.inline(F.array(*ends)))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

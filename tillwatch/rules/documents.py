@@ -56,10 +56,12 @@ def current_blacklist(blacklist: DataFrame) -> DataFrame:
 
 
 def passport_listed() -> Column:
+    """The holder's passport is on the blacklist of the transaction's own batch."""
     return is_true(F.array_contains("listed_in", F.col("batch_date")))
 
 
 def entry_in_force() -> Column:
+    """That batch's entry is undated, or dated no later than the day of the transaction."""
     barred_from = F.try_element_at("barred_from", F.col("batch_date"))
     return is_true(barred_from.isNull() | (barred_from <= F.to_date("trans_date")))
 
@@ -70,9 +72,11 @@ def passport_expired() -> Column:
 
 
 def account_expired() -> Column:
+    """The contract has ended. Its last day counts as it does for a passport."""
     return is_true(after_start_of(F.col("trans_date"), F.col("valid_to")))
 
 
 def passport_invalid(rules: Rules) -> Column:
+    """The passport is barred or expired; both together are still one fault."""
     barred = passport_listed() & entry_in_force() if rules.listed_from_entry else passport_listed()
     return barred | passport_expired()

@@ -57,6 +57,7 @@ class RuleInputs:
     blacklist: DataFrame
 
     def of_batches(self, batches: Iterable[date]) -> RuleInputs:
+        """The same inputs with the three feeds narrowed to ``batches``."""
         wanted = F.col("batch_date").isin(*batches)
         return RuleInputs(
             self.transactions.where(wanted),

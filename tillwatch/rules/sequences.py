@@ -77,15 +77,18 @@ def city_changed() -> Column:
 
 
 def is_city_hop(rules: Rules) -> Column:
+    """The card changed city faster than its holder could have travelled."""
     soon = less_than_apart(F.col("prev_date"), F.col("trans_date"), rules.city_hop_seconds)
     return is_true(city_changed() & soon)
 
 
 def succeeded_after_rejects(rejects: int) -> Column:
+    """A success with that many rejects directly before it, however long they took."""
     return reduce(operator.and_, (F.col(f"result_{n}") == REJECT for n in range(1, rejects + 1)), succeeded())
 
 
 def is_amount_guessing(rules: Rules) -> Column:
+    """Several quick rejects and then a success, as when a thief probes for the balance."""
     rejects = rules.guessing_rejects
     conditions = [
         succeeded_after_rejects(rejects),

@@ -26,6 +26,7 @@ TOTAL = DecimalType(20, 2)
 
 
 def schema_of(**columns: DataType) -> StructType:
+    """A schema of nullable columns in the order given."""
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 

@@ -148,8 +148,8 @@ class DailyTable(Published):
     ) -> None:
         """Replace, in one step, the days that occur in ``rows``, and empty the other ``days``.
 
-        ``compact`` spends a shuffle on a few evenly sized files per day. Turn it off for large
-        inputs that already come grouped by day.
+        ``compact`` spends a shuffle on a few evenly sized files per day. Turn it off for rows as
+        numerous as the transactions, whose files come out large anyway.
         """
         previous, load = self._current(), self._new_load()
         to_write = rows.hint("rebalance", self.by) if compact else rows

@@ -33,9 +33,11 @@ class Landing:
         return partial(self.folder.reveal, f"drafts/{name}", f"deliveries/{name}")
 
     def deliver(self, rows: DataFrame) -> None:
+        """Write a delivery and hand it over."""
         self.prepare(rows)()
 
     def stream(self) -> DataFrame:
+        """The deliveries as a stream. None is ever passed over for its age."""
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return reader.option("maxFileAge", "36500d").parquet(f"{self.folder.path}/deliveries")
 

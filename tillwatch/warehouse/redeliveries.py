@@ -32,10 +32,12 @@ def _keep(transactions: DataFrame, choice: Column) -> DataFrame:
 
 
 def first_deliveries(transactions: DataFrame) -> DataFrame:
+    """Each transaction as it first came."""
     return _keep(transactions, F.min(_delivery()))
 
 
 def latest_deliveries(transactions: DataFrame) -> DataFrame:
+    """Each transaction as it last came, corrections and all."""
     return _keep(transactions, F.max(_delivery()))
 
 
