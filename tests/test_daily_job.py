@@ -88,6 +88,22 @@ def test_catching_up_stops_at_the_first_batch_that_cannot_be_loaded(spark, awkwa
     assert_same_rows(rows_of(inbox_catch_up(spark, awkward_folder)), expected)
 
 
+def test_catching_up_stores_what_one_run_per_batch_stores(spark, awkward_folder, tmp_path):
+    staged = Staged(spark, awkward_folder)
+    at_once, day_by_day = (
+        DailyJob(Inbox(staged.inbox_files), staged.bank, Warehouse(spark, f"{tmp_path}/{name}"), DEFAULT_RUN_TIME)
+        for name in ("at_once", "day_by_day")
+    )
+    assert at_once.catch_up().ready == [day_by_day.run_next(), day_by_day.run_next()]
+    assert at_once.catch_up().ready == []
+
+    # A transaction's row_no only tells it from the others of its load.
+    unstable = {"transactions": ["row_no"], "terminals": [], "blacklist": [], "report": [], "file_log": []}
+    for table, columns in unstable.items():
+        stored = (getattr(job.warehouse, table).read().drop(*columns) for job in (at_once, day_by_day))
+        assert_same_rows(*map(rows_of, stored))
+
+
 @pytest.mark.parametrize(
     ("fault", "reason"),
     [

@@ -131,10 +131,24 @@ def test_a_delivery_processed_twice_changes_nothing(spark, awkward_folder, tmp_p
     assert_matches_sql(job.result(), awkward_folder, expected)
 
 
-def test_files_sent_again_release_no_second_batch(spark, awkward_folder, tmp_path):
+def test_files_sent_again_are_neither_released_nor_landed_twice(spark, awkward_folder, tmp_path):
     files = Staged(spark, awkward_folder).inbox_files
-    released = replay(BatchGate(spark, str(tmp_path)), [files, files])
+    released = replay(BatchGate(spark, f"{tmp_path}/gate"), [files, files])
     assert_matches_sql(released, awkward_folder, sql.STREAM_BATCH_GATE)
+    landed = replay(IngestTransactions(spark, f"{tmp_path}/ingest"), [files, files])
+    assert_matches_sql(landed.drop("path"), awkward_folder, LOAD_TRANSACTIONS)
+
+
+def test_a_running_job_takes_deliveries_as_they_come(spark, awkward_folder, tmp_path):
+    landing, job = Landing(spark, f"{tmp_path}/in", TRANSACTIONS), CardSessions(spark, f"{tmp_path}/job")
+    running = job.start(landing.stream(), every="100 milliseconds")
+    try:
+        for delivery in in_installments(Staged(spark, awkward_folder).transactions, 4):
+            landing.deliver(delivery)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(job.result(), awkward_folder, sql.STREAM_CARD_SESSIONS)
 
 
 def test_a_real_folder_is_ingested_once(spark, awkward_folder, tmp_path):

@@ -2,13 +2,15 @@
 
 Rules are found by sequential covering: take the best combination of conditions, set aside the
 examples it covers, and repeat. Examples are first counted by which conditions they meet, so the
-search reads one row per such pattern however many verdicts there are.
+search reads one row per such pattern however many verdicts there are. Patterns and rules are both
+bit sets over the list of conditions.
 """
 
 from __future__ import annotations
 
 import math
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,47 +19,61 @@ from tillwatch.operators.frames import stack
 from tillwatch.rules.settings import ALL_RULES
 from tillwatch.runtime import materialize
 
-# The vocabulary of the rules: each phrase holds if its feature is at least this value.
-CONDITIONS = (
-    ("made at night", "at_night", 1),
-    ("rejected", "is_rejected", 1),
-    *((f"amount of {amount} or more", "log_amount", math.log1p(amount - 0.005)) for amount in (1000, 2500, 5000)),
-    *((f"amount at least {n} times the card's usual", "log_amount_over_usual", math.log(n)) for n in (2, 4)),
-    *((f"day at least {n} times as busy as usual", "log_day_over_usual", math.log(n)) for n in (2, 3)),
-    ("a third or more of the day's transactions rejected", "day_reject_share", 1 / 3),
-    ("a new terminal for every other transaction of the day", "day_new_terminal_share", 0.5),
-    ("a new terminal for each transaction of the day", "day_new_terminal_share", 1),
-    ("more cities that day than usual", "log_cities_over_usual", math.log(1.5)),
+AMOUNT_QUANTILES = (0.5, 0.75, 0.9)
+
+
+class Condition(NamedTuple):
+    """The phrase holds if the feature has at least this value."""
+
+    phrase: str
+    feature: str
+    least: float
+
+
+RELATIVE_CONDITIONS = (
+    Condition("made at night", "at_night", 1),
+    Condition("rejected", "is_rejected", 1),
+    *(Condition(f"amount at least {n} times the card's usual", "log_amount_over_usual", math.log(n)) for n in (2, 4)),
+    *(Condition(f"day at least {n} times as busy as usual", "log_day_over_usual", math.log(n)) for n in (2, 3)),
+    Condition("a third or more of the day's transactions rejected", "day_reject_share", 1 / 3),
+    Condition("a new terminal for every other transaction of the day", "day_new_terminal_share", 0.5),
+    Condition("a new terminal for each transaction of the day", "day_new_terminal_share", 1),
+    Condition("more cities that day than usual", "log_cities_over_usual", math.log(1.5)),
 )
 
 
-def _patterns(examples: DataFrame, period: str) -> DataFrame:
-    """The examples that no existing rule flags, counted by the bit set of conditions they meet."""
-    bits = (F.when(F.col(name) >= least, 1 << bit).otherwise(0) for bit, (_, name, least) in enumerate(CONDITIONS))
-    return (
-        examples.where(F.greatest(*ALL_RULES) == 0)
-        .groupBy(sum(bits, F.lit(0)).alias("met"))
-        .agg(F.count("*").alias(f"{period}_cases"), F.count_if("is_fraud").alias(f"{period}_fraud"))
+def _amount_conditions(examples: DataFrame) -> list[Condition]:
+    """Limits of two digits near the quantiles of the amounts, so that no currency is assumed.
+
+    The exact percentile keeps a counter per distinct value, of which rounding leaves a few thousand.
+    """
+    (levels,) = examples.agg(F.percentile(F.round("log_amount", 2), list(AMOUNT_QUANTILES))).first()
+    limits = sorted({int(float(f"{math.expm1(level):.2g}")) for level in levels or []} - {0})
+    return [Condition(f"amount of {limit} or more", "log_amount", math.log1p(limit - 0.005)) for limit in limits]
+
+
+def _patterns(examples: DataFrame, conditions: list[Condition], period: str) -> DataFrame:
+    bits = (F.when(F.col(c.feature) >= c.least, 1 << bit).otherwise(0) for bit, c in enumerate(conditions))
+    return examples.groupBy(sum(bits, F.lit(0)).alias("met")).agg(
+        F.count("*").alias(f"{period}_cases"), F.count_if("is_fraud").alias(f"{period}_fraud")
     )
 
 
-def _candidates(most_conditions: int) -> list[int]:
-    return [
+def _candidates(conditions: list[Condition], most_conditions: int) -> Column:
+    """Every rule that uses no feature twice. One text literal is far quicker to build than hundreds."""
+    rules = (
         sum(1 << bit for bit in bits)
         for size in range(1, most_conditions + 1)
-        for bits in combinations(range(len(CONDITIONS)), size)
-        if len({CONDITIONS[bit][1] for bit in bits}) == size
-    ]
+        for bits in combinations(range(len(conditions)), size)
+        if len({conditions[bit].feature for bit in bits}) == size
+    )
+    return F.split(F.lit(" ".join(map(str, rules))), " ").cast("array<int>")
 
 
 def _meets(rule: Column | int) -> Column:
     return F.col("met").bitwiseAND(rule) == rule
 
 
-def _wording(rule: int) -> str:
-    return " and ".join(phrase for bit, (phrase, _, _) in enumerate(CONDITIONS) if rule >> bit & 1)
-
-
 def _cautious_precision(fraud: Column, cases: Column, z: float = 1.96) -> Column:
     """The lower end of the Wilson interval, which makes a rule earn its precision with support."""
     spread = z * F.sqrt(fraud / cases * (cases - fraud) + z * z / 4)
@@ -77,13 +93,17 @@ def discover_rules(
     most outnumber its false alarms. A case counts for the first rule that covers it, so recalls
     add up. Recall is measured against the confirmed fraud that the existing rules miss.
     """
-    patterns = materialize(stack([_patterns(training, "training"), _patterns(held_out, "held_out")]).fillna(0))
-    candidates = F.split(F.lit(" ".join(map(str, _candidates(most_conditions)))), " ").cast("array<int>")
+    unflagged = F.greatest(*ALL_RULES) == 0
+    periods = {"training": materialize(training.where(unflagged), "examples"), "held_out": held_out.where(unflagged)}
+    conditions = [*RELATIVE_CONDITIONS, *_amount_conditions(periods["training"])]
+    counted = stack(_patterns(examples, conditions, period) for period, examples in periods.items())
+    patterns = materialize(counted.fillna(0), "patterns")
+
     fraud, cases = F.col("fraud"), F.col("cases")
-    uncovered, rules = patterns.where(F.col("training_cases") > 0), []
+    uncovered, rules = patterns.where(F.col("training_cases") > 0), {}
     while len(rules) < most_rules:
         best = (
-            uncovered.withColumn("rule", F.explode(candidates))
+            uncovered.withColumn("rule", F.explode(_candidates(conditions, most_conditions)))
             .where(_meets(F.col("rule")))
             .groupBy("rule")
             .agg(F.sum("training_fraud").alias("fraud"), F.sum("training_cases").alias("cases"))
@@ -93,12 +113,13 @@ def discover_rules(
         )
         if best is None:
             break
-        rules.append(best.rule)
+        rules[best.rule] = " and ".join(c.phrase for bit, c in enumerate(conditions) if best.rule >> bit & 1)
         uncovered = uncovered.where(~_meets(best.rule))
     return _describe(patterns, rules)
 
 
-def _describe(patterns: DataFrame, rules: list[int]) -> DataFrame:
+def _describe(patterns: DataFrame, rules: dict[int, str]) -> DataFrame:
+    """Number 0 gathers what no rule covers, so that the window over these few rows sees all fraud."""
     first_match = F.coalesce(*(F.when(_meets(rule), number) for number, rule in enumerate(rules, 1)), F.lit(0))
     totals = patterns.groupBy(first_match.alias("rule_no")).agg(
         *(F.sum(name).alias(name) for name in patterns.columns if name != "met")
@@ -109,6 +130,6 @@ def _describe(patterns: DataFrame, rules: list[int]) -> DataFrame:
         precision = F.try_divide(fraud, cases).alias(f"{period}_precision")
         recall = F.try_divide(fraud, F.sum(fraud).over(Window.partitionBy())).alias(f"{period}_recall")
         measures += [cases, fraud, precision, recall]
-    wording = F.get(F.lit(["", *map(_wording, rules)]), "rule_no")
+    wording = F.get(F.lit(["", *rules.values()]), "rule_no")
     described = totals.select("rule_no", wording.alias("rule"), *measures)
     return described.where(F.col("rule_no") > 0).orderBy("rule_no")

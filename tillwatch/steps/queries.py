@@ -79,9 +79,9 @@ def fn_coerce_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_once(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that land when the whole inbox is offered twice: each file's, once."""
+    """The rows that have landed after two runs over the same inbox: each file's, once."""
     files = Staged(spark, folder).inbox_files
-    return replay(IngestTransactions(spark, work_folder(spark, "ingest")), [files, files])
+    return replay(IngestTransactions(spark, work_folder(spark, "ingest")), [files, None])
 
 
 def scan_xlsx(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,6 @@ from tillwatch.rules.holders import RuleInputs
 from tillwatch.rules.report import as_report
 from tillwatch.rules.screening import find_hits
 from tillwatch.rules.settings import Rules
-from tillwatch.runtime import in_parallel
 from tillwatch.schemas import DAY, NUMBER, REPORT, TEXT, TIME, TOTAL, TRANSACTIONS, schema_of
 from tillwatch.sources.tables import DailyTable
 from tillwatch.streaming.deliveries import DeliveryJob, last_batch, up_to
@@ -47,7 +46,7 @@ class LateRowsJob(DeliveryJob):
 
     @abstractmethod
     def revise(self, accepted: DataFrame, batches: list[date]) -> None:
-        """Bring ``results`` up to date, and publish them last, together with the note of progress."""
+        """Bring ``results`` up to date, and publish them together with the note of progress."""
 
     def process(self, delivery: DataFrame) -> None:
         batches, done = distinct_days(delivery), last_batch(self.results)
@@ -72,8 +71,8 @@ class LateRowsJob(DeliveryJob):
 
 
 class RecentRowsJob(LateRowsJob):
-    """For results that depend on ``reach_seconds`` of rows before them. It remembers just the rows
-    that a later batch can still need, and recomputes the days that a delivery can change."""
+    """For results that depend on ``reach_seconds`` of rows before them. It remembers just the batches
+    that a later one can still need, and recomputes the days that a delivery can change."""
 
     def __init__(self, spark: SparkSession, root: str, reach_seconds: int, allowed_days: int = ALLOWED_DAYS):
         super().__init__(spark, root, allowed_days)
@@ -85,21 +84,17 @@ class RecentRowsJob(LateRowsJob):
         """The results for ``rows`` of ``batches``, and the latest time that each one depends on."""
 
     def revise(self, accepted: DataFrame, batches: list[date]) -> None:
-        event_time = F.col("trans_date")
-        remembered = [batch for batch in self.recent.days() if batch < batches[0]]
-        needed = event_time >= moment(self.horizon(batches[0], self.reach_seconds))
-        rows = self.recent.read(remembered).where(needed).unionByName(accepted)
+        self.recent.replace(accepted, batches, compact=False)
+        needed = F.col("trans_date") >= moment(self.horizon(batches[0], self.reach_seconds))
+        results, settles_at = self.compute(self.recent.read().where(needed), self.recent.days())
 
-        still_needed = self.horizon(batches[-1] + timedelta(days=1), self.reach_seconds)
-        (results, settles_at), _ = in_parallel(
-            self.spark,
-            lambda: self.compute(rows, remembered + batches),
-            lambda: self.recent.replace(accepted.where(event_time >= moment(still_needed)), batches, compact=False),
-        )
         open_days = days_from(batches[0] - self.allowance, batches[-1])
         revised = results.withColumn("event_day", F.to_date(settles_at)).where(F.col("event_day") >= open_days[0])
         self.results.replace(revised, open_days, up_to(batches[-1]))
-        self.recent.forget(batch for batch in remembered if batch < still_needed.date())
+
+        # An accepted row never happened after its batch's day, so older batches have nothing still needed.
+        still_needed = self.horizon(batches[-1] + timedelta(days=1), self.reach_seconds)
+        self.recent.forget(batch for batch in self.recent.days() if batch < still_needed.date())
 
 
 class SequenceAlerts(RecentRowsJob):
