@@ -8,7 +8,7 @@ import pytest
 
 from tests.awkward_bank import write_awkward_bank
 from tests.helpers import session_settings
-from tillwatch.operators.timelines import MIN_SLICE_ROWS_SETTING
+from tillwatch.operators.skew import MIN_SLICE_ROWS_SETTING
 from tillwatch.runtime import build_session
 
 

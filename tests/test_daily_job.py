@@ -32,7 +32,7 @@ from tillwatch.rules.report import RUSSIAN_LABELS, replace_batches
 from tillwatch.rules.settings import DOCUMENT_RULES, Rules
 from tillwatch.rules.sql import FRAUD_REPORT
 from tillwatch.schemas import BANK_TABLES
-from tillwatch.sources.inbox import FolderInbox
+from tillwatch.sources.inbox import FolderInbox, Inbox
 from tillwatch.sources.staged import Staged
 from tillwatch.warehouse.layout import Warehouse
 

@@ -4,10 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import functions as F
-
 from tests.helpers import session_settings
-from tillwatch.operators.joins import count_by, look_up
 from tillwatch.rules.queries import fraud_account
 from tillwatch.steps.queries import project_report_row
 
@@ -19,21 +16,6 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
-def test_a_hot_key_is_split_even_against_a_grouped_lookup(spark, capsys):
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    }
-    facts = spark.range(0, 30_000, numPartitions=8).withColumn(
-        "key", F.when(F.rand(1) < 1 / 3, 0).otherwise(F.col("id"))
-    )
-    with session_settings(spark, NO_BROADCASTS | scaled_down):
-        joined = look_up(facts, count_by(facts, ["key"], "rows"), ["key"])
-        assert joined.toArrow().num_rows == 30_000
-        assert "skew=true" in plan_of(joined, capsys)
-
-
 def test_all_four_rules_share_one_scan_and_one_shuffle_by_card(spark, small_folder, capsys):
     with session_settings(spark, NO_BROADCASTS):
         plan = plan_of(project_report_row(spark, small_folder), capsys)

@@ -10,7 +10,7 @@ import pytest
 
 from tests.helpers import assert_matches_sql
 from tillwatch.catalog import AREAS, ready_made_queries
-from tillwatch.operators.timelines import MIN_SLICE_ROWS_SETTING
+from tillwatch.operators.skew import MIN_SLICE_ROWS_SETTING
 
 QUERIES = ready_made_queries()
 SQL = {
@@ -35,9 +35,13 @@ SLICED = (
     "surrogate_key",
 )
 
+# These also run in a session that leaves the splitting of joins to the library.
+SALTED = ("fraud_report", "transactions_enriched", "transactions_terminal_asof", "identity_rings")
+
 CASES = [
     *((name, "awkward") for name in SQL),
     *((name, "sliced") for name in SLICED),
+    *((name, "salted") for name in SALTED),
     *((name, "sample") for name in SQL if name not in ready_made_queries("steps")),
 ]
 
@@ -45,11 +49,14 @@ CASES = [
 @pytest.fixture(scope="module")
 def comparisons(request, spark, awkward_folder, sample_folder):
     """The selected cases, run side by side: on tables this small, planning takes most of the time."""
-    slicing = spark.newSession()
-    slicing.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+    slicing, salting = spark.newSession(), spark.newSession()
+    for session in (slicing, salting):
+        session.conf.set(MIN_SLICE_ROWS_SETTING, "2")
+    salting.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
     setups = {
         "awkward": (spark, awkward_folder),
         "sliced": (slicing, awkward_folder),
+        "salted": (salting, awkward_folder),
         "sample": (spark, sample_folder),
     }
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import assert_same_rows, frame, rows_of, session_settings
 from tillwatch import schemas
-from tillwatch.operators.timelines import MIN_SLICE_ROWS_SETTING
+from tillwatch.operators.skew import MIN_SLICE_ROWS_SETTING
 from tillwatch.rules.holders import RuleInputs
 from tillwatch.rules.screening import find_hits
 from tillwatch.rules.settings import AMOUNT_GUESSING, CITY_HOP, SEQUENCE_RULES, Rules

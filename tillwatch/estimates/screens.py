@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import is_true
+from tillwatch.operators.joins import look_up
 from tillwatch.runtime import materialize_and_measure
 from tillwatch.sources.tables import Snapshot
 
@@ -55,8 +56,6 @@ def consult_screen(screen: Snapshot, rows: DataFrame, column: str, answer: str)
     value = F.col(column)
     word_no, bits = _word_no(value, screen.notes()["words"]), _bits(value)
     word = F.get("page", F.pmod(word_no, F.lit(WORDS_PER_PAGE)).cast("int"))
-    return (
-        rows.withColumn("page_no", F.when(value.isNotNull(), F.floor(word_no / WORDS_PER_PAGE)))
-        .join(screen.read(), "page_no", "left")
-        .select(*rows.columns, is_true(word.bitwiseAND(bits) == bits).alias(answer))
-    )
+    paged = rows.withColumn("page_no", F.when(value.isNotNull(), F.floor(word_no / WORDS_PER_PAGE)))
+    maybe_listed = is_true(word.bitwiseAND(bits) == bits).alias(answer)
+    return look_up(paged, screen.read(), ["page_no"], "left").select(*rows.columns, maybe_listed)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import seconds_between
 from tillwatch.operators.frames import stack
-from tillwatch.operators.joins import count_by
+from tillwatch.operators.joins import count_by, look_up
 from tillwatch.rules.places import LISTING, with_known_city
 from tillwatch.runtime import materialize
 
@@ -58,9 +58,9 @@ def find_compromise_points(
 ) -> DataFrame:
     """Terminals that several cards visited in the days before their first hit."""
     onsets = materialize(hits.groupBy("card_num").agg(F.min(F.to_date("trans_date")).alias("onset")), "onsets")
-    visits = transactions.select("card_num", "terminal", F.to_date("trans_date").alias("day")).dropna()
+    visits = transactions.select("card_num", "terminal", "row_no", F.to_date("trans_date").alias("day")).dropna()
     return (
-        visits.join(onsets, "card_num", "left")
+        look_up(visits, onsets, ["card_num"], "left")
         .groupBy("terminal", "card_num")
         .agg(F.bool_or(F.date_diff("onset", "day").between(1, days_back)).alias("is_victim"))
         .groupBy("terminal")

@@ -58,7 +58,7 @@ def slipped_through(inputs: RuleInputs) -> DataFrame:
     )
     cards = look_up(inputs.holders.select("passport_num", "card_num"), entries, ["passport_num"]).distinct()
     return (
-        inputs.transactions.join(materialize(cards, "listed-cards"), "card_num")
+        look_up(inputs.transactions, materialize(cards, "listed-cards"), ["card_num"])
         .where((F.to_date("trans_date") >= F.col("entry_dt")) & (F.col("batch_date") < F.col("first_listed")))
         .groupBy("passport_num", "card_num", "entry_dt", "first_listed")
         .agg(

@@ -63,7 +63,7 @@ def distances_from_blacklist(clients: DataFrame, blacklist: DataFrame) -> DataFr
         F.col("node").alias("identifier"), (F.col("distance") + 1).cast("int").alias("hops"), "source"
     )
     return (
-        stack([sources, held.join(reached, "identifier")])
+        stack([sources, look_up(held, reached, ["identifier"])])
         .groupBy("client_id")
         .agg(F.min(F.struct("hops", F.col("source").alias("source_client"))).alias("nearest"))
         .select("client_id", "nearest.*")

@@ -4,22 +4,76 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.frames import small_frame
+from tillwatch.operators.skew import sample_for_skew, shuffle_partitions
+
 
 def look_up(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join so that adaptive execution is always able to split a hot key's partition.
+    """An inner, left, semi or anti join in which no hot key of ``facts`` ends up in one task.
 
-    Spark splits a skewed join only if both sides come straight out of a shuffle. A lookup table
-    that was just grouped by the join key needs no shuffle, which silently leaves the hot key in
-    one task. Restating the lookup's keys makes Spark forget that grouping and shuffle the small
-    side after all. Nothing forces a broadcast: Spark picks one only for a lookup it knows is small.
+    Adaptive execution splits hot partitions at no extra cost, so it gets the job wherever it can
+    do it. In any other session, hot keys are found in a sample and salted. The lookup is never
+    forced into a broadcast: Spark picks one only if it knows the lookup to be small.
     """
+    if not spark_splits_skew(facts.sparkSession):
+        return salted_join(facts, lookup, on, how)
+
+    # Spark splits a join only if both sides come straight out of a shuffle, and a lookup that was
+    # just grouped by the key needs none. Restating its keys makes Spark forget that grouping.
     restated = {key: F.greatest(key, key) for key in on}
     return facts.join(lookup.withColumns(restated), list(on), how)
 
 
+def spark_splits_skew(spark: SparkSession) -> bool:
+    """Whether adaptive execution is on and can see skew.
+
+    Beyond 2,000 partitions, map tasks report only their average block size unless the cluster was
+    started with ``spark.shuffle.accurateBlockSkewedFactor``. All partitions then look alike.
+    """
+    setting = spark.conf.get
+    enabled = all(setting(f"spark.sql.adaptive.{name}").lower() == "true" for name in ("enabled", "skewJoin.enabled"))
+    exact_sizes = shuffle_partitions(spark) <= int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    return enabled and (exact_sizes or float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0)
+
+
+def _salts_needed(keys: DataFrame) -> DataFrame | None:
+    """Each oversized ``_key`` with its number of ``_salts``: about two rows per partition at most."""
+    if not (sample := sample_for_skew(keys)):
+        return None
+    oversized = (
+        count_by(sample.rows, ["_key"], "sampled")
+        .where(F.col("sampled") >= sample.oversized)
+        .select("_key", F.ceil(F.col("sampled") / sample.per_slice).alias("_salts"))
+    )
+    found = oversized.collect()
+    return small_frame(keys.sparkSession, found, oversized.schema) if found else None
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Deal each oversized key's facts out over several salts, and repeat its lookup rows for each.
+
+    Finding those keys costs a count and a sample of ``facts``. They are known by their hash, so
+    that a hot null is salted like any other value.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in on)).alias("_key")
+    salts = _salts_needed(facts.select(key_hash))
+    if salts is None:
+        return facts.join(lookup, list(on), how)
+
+    def with_salts(rows: DataFrame) -> DataFrame:
+        return rows.select("*", key_hash).join(F.broadcast(salts), "_key", "left").fillna(1, ["_salts"])
+
+    # The salt follows from the row, not from chance, so a retried task deals its rows out alike.
+    identity = ["row_no"] if "row_no" in facts.columns else facts.columns
+    dealt = with_salts(facts).select(*facts.columns, F.pmod(F.xxhash64(*identity), "_salts").alias("_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+    repeated = with_salts(lookup).select(*lookup.columns, every_salt)
+    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
 def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Rows per key. Counting first keeps a hot key out of the join that follows."""
     return rows.groupBy(*keys).agg(F.count("*").alias(name))

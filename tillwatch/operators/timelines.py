@@ -23,14 +23,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import look_up
-
-MIN_SLICE_ROWS_SETTING = "spark.tillwatch.minSliceRows"
-MIN_SLICE_ROWS = 25_000
-
-# Slices are hashed to partitions, so it takes many per partition to fill those evenly.
-SLICES_PER_PARTITION = 16
-MAX_SLICES = 100_000
-SAMPLES_PER_SLICE = 40
+from tillwatch.operators.skew import sample_for_skew
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -48,29 +41,17 @@ class Cuts:
 
 
 def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], prepare: Step | None) -> Cuts | None:
-    """Sample ``rows`` for keys that fill half a shuffle partition and two slices; None if none does."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    row_count = rows.count()
-    slice_rows = max(
-        int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
-        row_count // min(SLICES_PER_PARTITION * partitions, MAX_SLICES),
-    )
-    if row_count < 2 * slice_rows:
+    """Cut each oversized key after every slice's worth of its sampled rows; None if there is no such key."""
+    if not (sample := sample_for_skew(rows)):
         return None
-
-    # The sample holds about SAMPLES_PER_SLICE * MAX_SLICES rows at most, however large the table.
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(stride / slice_rows, seed=0)
-    oversized = stride * max(2, row_count / (2 * partitions) / slice_rows)
     per_key = Window.partitionBy(key)
     points = (
-        (prepare(sample) if prepare else sample)
+        (prepare(sample.rows) if prepare else sample.rows)
         .where(F.col(key).isNotNull())
         .select(key, F.struct(*order).alias("point"))
         .withColumn("rank", F.row_number().over(per_key.orderBy("point")))
         .withColumn("sampled", F.count("*").over(per_key))
-        .where((F.col("sampled") >= oversized) & (F.pmod("rank", F.lit(stride)) == 0))
+        .where((F.col("sampled") >= sample.oversized) & (F.pmod("rank", F.lit(sample.per_slice)) == 0))
         .groupBy(key)
         .agg(F.sort_array(F.collect_set("point")).alias("_cuts"), F.count("*").alias("wanted"))
         .withColumn("placed", F.size("_cuts"))
@@ -80,7 +61,7 @@ def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], prepare: Step |
         return None
     placed = found["placed"].to_pylist()
     return Cuts(
-        points=spark.createDataFrame(found, points.schema).select(key, "_cuts"),
+        points=rows.sparkSession.createDataFrame(found, points.schema).select(key, "_cuts"),
         keys=tuple(found[key].to_pylist()),
         columns=tuple(order),
         most_per_key=max(placed),

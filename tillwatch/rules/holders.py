@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import full_name, unpadded
+from tillwatch.operators.joins import look_up
 from tillwatch.sources.staged import Staged
 
 
@@ -29,7 +30,7 @@ def client_accounts(clients: DataFrame, accounts: DataFrame) -> DataFrame:
         F.col("create_dt").alias("acc_create_dt"),
         F.col("update_dt").alias("acc_update_dt"),
     )
-    return owners.join(contracts, "client_id")
+    return look_up(contracts, owners, ["client_id"]).select(*owners.columns, *contracts.columns[1:])
 
 
 def card_owners(clients: DataFrame, accounts: DataFrame, cards: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def card_owners(clients: DataFrame, accounts: DataFrame, cards: DataFrame) -> Da
         F.col("create_dt").alias("card_create_dt"),
         F.col("update_dt").alias("card_update_dt"),
     )
-    return owned.join(issued, "account_num").select(*owned.columns, *issued.columns[1:])
+    return look_up(issued, owned, ["account_num"]).select(*owned.columns, *issued.columns[1:])
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ def hops_between_cards(inputs: RuleInputs, rules: Rules = Rules()) -> DataFrame:
     owners = materialize(look_up(held, with_several, ["client_id"]).distinct(), "owners")
 
     def with_owner(rows: DataFrame) -> DataFrame:
-        return rows.join(owners, "card_num")
+        return look_up(rows, owners, ["card_num"])
 
     order = ["batch_date", "trans_date", "trans_id", "row_no"]
     clients = Timelines.plan(inputs.transactions, "client_id", order, with_owner)

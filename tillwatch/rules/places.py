@@ -35,7 +35,7 @@ def with_known_city(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
 
 def with_every_listing(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """Each transaction once per listing of its terminal, with that listing's ``terminal_city``."""
-    return transactions.join(_listed(terminals).select(*LISTING, "terminal_city"), list(LISTING))
+    return look_up(transactions, _listed(terminals).select(*LISTING, "terminal_city"), LISTING)
 
 
 def with_listed_cities(transactions: DataFrame, terminals: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import look_up
 from tillwatch.rules import documents
 from tillwatch.rules.holders import RuleInputs
 from tillwatch.rules.sequences import CardSequences, is_amount_guessing, is_city_hop
@@ -38,7 +39,7 @@ def _with_evidence(inputs: RuleInputs, rules: Rules) -> DataFrame:
     if not set(SEQUENCE_RULES) & set(rules.enabled):
         # Few holders are at fault. Once their size is known, the transactions often need no shuffle.
         at_fault = materialize(documents.holders_at_fault(holders, inputs.transactions, rules), "at-fault")
-        return inputs.transactions.join(at_fault, "card_num")
+        return look_up(inputs.transactions, at_fault, ["card_num"])
     rows, sequences = follow_cards(inputs, rules)
     return sequences.cards.join(rows, holders)
 

@@ -12,9 +12,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-# Joins on a card or a terminal count on adaptive execution to split their hot partitions, early and
-# also where that costs the next step a shuffle, and to hash instead of sort once it has measured
-# that every partition of the lookup side is small.
+# Adaptive execution should split the hot partitions of a join early, and also where that costs the
+# next step a shuffle. It should hash instead of sort once it has measured that every partition of
+# the lookup side is small.
 JOIN_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -25,6 +25,8 @@ JOIN_SETTINGS = {
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Without this, adaptive execution sees no skew in a shuffle of more than 2,000 partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Recording the Python line behind every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -48,7 +48,7 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 
 def _owned(spark: SparkSession, folder: str, condition: Column, *shown: str) -> DataFrame:
     inputs = staged_inputs(spark, folder)
-    owned = inputs.transactions.join(documents.with_listings(inputs.holders, inputs.blacklist), "card_num")
+    owned = look_up(inputs.transactions, documents.with_listings(inputs.holders, inputs.blacklist), ["card_num"])
     return owned.where(condition).select(*TRACED, "client_id", *shown)
 
 

@@ -60,7 +60,7 @@ def blacklist_alerts(transactions: DataFrame, blacklist: DataFrame, holders: Dat
     """One row per transaction and client whose passport is on the blacklist of its batch."""
     listed = blacklist.select("passport_num", "batch_date").distinct()
     barred_cards = look_up(holders.select("card_num", "client_id", "passport_num"), listed, ["passport_num"])
-    alerts = transactions.join(materialize(barred_cards.distinct(), "barred-cards"), ["batch_date", "card_num"])
+    alerts = look_up(transactions, materialize(barred_cards.distinct(), "barred-cards"), ["batch_date", "card_num"])
     return alerts.withColumnRenamed("passport_num", "passport").select(*ALERTS.names)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import look_up
 from tillwatch.schemas import TRANSACTIONS
 from tillwatch.sources.tables import DailyTable, Snapshot
 from tillwatch.streaming.deliveries import DeliveryJob
@@ -25,7 +26,7 @@ class FirstDeliveries(DeliveryJob):
     def process(self, delivery: DataFrame) -> None:
         new = delivery.where(~F.col("batch_date").isin(*self.passed.days()))
         seen = in_id_range_of(self.passed.read(), new).select("trans_id", F.lit(True).alias("seen"))
-        unseen = first_deliveries(new).join(seen, "trans_id", "left").where(F.col("seen").isNull())
+        unseen = look_up(first_deliveries(new), seen, ["trans_id"], "left").where(F.col("seen").isNull())
         self.passed.replace(unseen.select(*TRANSACTIONS.names), compact=False)
 
     def result(self) -> DataFrame:
