@@ -12,29 +12,34 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-# Adaptive execution should split the hot partitions of a join early, and also where that costs the
-# next step a shuffle. It should hash instead of sort once it has measured that every partition of
-# the lookup side is small.
-JOIN_SETTINGS = {
+# Settings that a live session accepts.
+SQL_SETTINGS = {
+    # Split the hot partitions of a join early, and also where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Hash instead of sort once every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A slice that leaves the heap competes with the sort below it and spills in many tiny files.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
 }
 
-SESSION_SETTINGS = {
+# Settings that must be given when the session starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Without this, adaptive execution sees no skew in a shuffle of more than 2,000 partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
+    # Each lag opens every spill file again, and its buffers stay on the heap until the task ends.
+    "spark.unsafe.sorter.spill.read.ahead.enabled": "false",
     # Recording the Python line behind every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Give a live session the JOIN_SETTINGS that its owner has not chosen otherwise."""
-    for key, value in JOIN_SETTINGS.items():
+    """Give a live session the SQL_SETTINGS that its owner has not chosen otherwise."""
+    for key, value in SQL_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -42,7 +47,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session without the web UI. Master and sizing default to what spark-submit says."""
-    builder = SparkSession.builder.appName("tillwatch").config(map=SESSION_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("tillwatch").config(map=START_SETTINGS | (settings or {}))
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
