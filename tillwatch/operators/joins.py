@@ -40,7 +40,7 @@ def spark_splits_skew(spark: SparkSession) -> bool:
 
 
 def _salts_needed(keys: DataFrame) -> DataFrame | None:
-    """Each oversized ``_key`` with its number of ``_salts``: about two rows per partition at most."""
+    """Each oversized ``_key`` with its number of ``_salts``. The limit on slices bounds these rows."""
     if not (sample := sample_for_skew(keys)):
         return None
     oversized = (

@@ -7,11 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 MIN_SLICE_ROWS_SETTING = "spark.tillwatch.minSliceRows"
-MIN_SLICE_ROWS = 25_000
+MIN_SLICE_ROWS = 15_000
 
 # Slices are hashed to partitions, so it takes many per partition to fill those evenly.
 SLICES_PER_PARTITION = 16
+
+# A window holds a whole slice at a time, so slices grow beyond this only to stay within MAX_SLICES.
+COMFORTABLE_SLICE_ROWS = 100_000
 MAX_SLICES = 100_000
+
+# A key is divided if it would fill this many slices.
+OVERSIZED_SLICES = 4
 SAMPLES_PER_SLICE = 40
 
 
@@ -24,12 +30,15 @@ class SkewSample:
     Attributes:
         rows: The sampled rows.
         per_slice: How many of them stand for one slice.
-        oversized: From how many of them on a key fills both half a partition and two slices.
     """
 
     rows: DataFrame
     per_slice: int
-    oversized: float
+
+    @property
+    def oversized(self) -> int:
+        """The number of sampled rows from which a key is divided."""
+        return OVERSIZED_SLICES * self.per_slice
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -41,13 +50,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def sample_for_skew(rows: DataFrame) -> SkewSample | None:
     """Count and sample ``rows``; None if they are too few for any key to be oversized."""
     spark = rows.sparkSession
-    row_count, partitions = rows.count(), shuffle_partitions(spark)
+    row_count = rows.count()
     slice_rows = max(
         int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
-        row_count // min(SLICES_PER_PARTITION * partitions, MAX_SLICES),
+        min(row_count // (SLICES_PER_PARTITION * shuffle_partitions(spark)), COMFORTABLE_SLICE_ROWS),
+        row_count // MAX_SLICES,
     )
-    if row_count < 2 * slice_rows:
+    if row_count < OVERSIZED_SLICES * slice_rows:
         return None
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-    half_a_partition = row_count / (2 * partitions) / slice_rows
-    return SkewSample(rows.sample(per_slice / slice_rows, seed=0), per_slice, per_slice * max(2, half_a_partition))
+    return SkewSample(rows.sample(per_slice / slice_rows, seed=0), per_slice)

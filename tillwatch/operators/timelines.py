@@ -7,7 +7,7 @@ corporate card can hold a third of a bank's transactions, so :class:`Timelines`
 2. The window runs per key and *slice*. An ordinary key is a single slice.
 3. What a slice needs from the slices before it (their last few rows, or their totals) is computed
    from the oversized keys alone and broadcast. That is a few values per slice, and the number of
-   slices is set by the size of the cluster, not of the data.
+   slices has a fixed limit, however large the data.
 
 The sample only places the cuts. Results are those of a plain window wherever the cuts fall, and
 without an oversized key the plan is a plain window.

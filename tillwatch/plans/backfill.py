@@ -23,7 +23,11 @@ from tillwatch.warehouse.layout import Warehouse
 @dataclass(frozen=True)
 class Backfill:
     """Loads many batches per pass and records them as finished after each, so an interrupted
-    backfill loses one pass at most. The current bank tables apply to every batch."""
+    backfill loses one pass at most. The current bank tables apply to every batch.
+
+    Keep a pass under some tens of billions of transactions, so that the slices of a busy card
+    still fit on an executor's heap.
+    """
 
     staged: Staged
     warehouse: Warehouse

@@ -21,7 +21,7 @@ SQL_SETTINGS = {
     # Hash instead of sort once every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A slice that leaves the heap competes with the sort below it and spills in many tiny files.
-    "spark.sql.windowExec.buffer.in.memory.threshold": "131072",
+    "spark.sql.windowExec.buffer.in.memory.threshold": "1000000",
 }
 
 # Settings that must be given when the session starts.
