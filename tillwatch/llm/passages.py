@@ -35,6 +35,7 @@ from tillwatch.llm.arrays import (
     runs,
     scramble,
     sliding,
+    struct_column,
 )
 from tillwatch.llm.frames import annotate, store_and_measure
 from tillwatch.operators.joins import look_up
