@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -82,6 +82,13 @@ def annotate(rows: DataFrame, keys: dict[str, Column], notes: DataFrame) -> tupl
     return look_up(keyed, packed, list(names.values()), "left").drop(*names.values()), held
 
 
+def in_portions(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """A task's batches, cut into portions of whole rows."""
+    for batch in batches:
+        for start, stop in portions(flat_bytes(batch[text])[1], PORTION_BYTES):
+            yield batch[start:stop]
+
+
 def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function of a text and any further columns. ``compute`` gets them in portions of whole rows."""
 

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import binary_column, flat_bytes, flat_list, list_column, portions
-from tillwatch.llm.frames import PORTION_BYTES, prepare, spare_name, store, store_and_measure, text_function
+from tillwatch.llm.arrays import binary_column, flat_bytes, flat_list, list_column
+from tillwatch.llm.frames import in_portions, prepare, spare_name, store, store_and_measure, text_function
 from tillwatch.llm.lsh_forest import Forest, shared_counts, shingle_sets
 from tillwatch.llm.tiles import compare_tiles, group_nodes, with_groups
 from tillwatch.operators.graphs import connected_components
@@ -34,19 +34,21 @@ SHINGLES_PER_DOC = 500
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], words: int, forest: Forest) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first, last in portions(flat_bytes(batch["text"])[1], PORTION_BYTES):
-            shingles, bounds = shingle_sets(batch["text"][first:last], words)
-            rows = batch.select(["id", "text_key"])[first:last].filter(np.diff(bounds) > 0)
-            bounds = np.unique(bounds)
-            digests = [hashlib.sha256(shingles[start:stop]).digest()[:16] for start, stop in pairwise(bounds)]
-            signatures = forest.signatures(shingles, bounds)
-            columns = {
+    for portion in in_portions(batches):
+        shingles, bounds = shingle_sets(portion["text"], words)
+        rows = portion.select(["id", "text_key"]).filter(np.diff(bounds) > 0)
+        bounds = np.unique(bounds)
+        digests = [hashlib.sha256(shingles[start:stop]).digest()[:16] for start, stop in pairwise(bounds)]
+        signatures = forest.signatures(shingles, bounds)
+        yield pa.record_batch(
+            {
+                "id": rows["id"],
+                "text_key": rows["text_key"],
                 "digest": pa.array(digests, pa.binary()),
                 "size": np.diff(bounds),
                 "signature": binary_column(signatures.ravel(), np.arange(len(rows) + 1) * signatures.shape[1]),
             }
-            yield pa.record_batch({"id": rows["id"], "text_key": rows["text_key"], **columns})
+        )
 
 
 def _families(meetings: DataFrame) -> DataFrame:

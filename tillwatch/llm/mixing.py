@@ -113,7 +113,11 @@ def plan_mix(
     return with_fields(planned, F.col(note)).drop(note)
 
 
-def take_copies(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of :func:`plan_mix` as often as its ``copies`` says."""
-    copy = spare_name()
-    return planned.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop(copy)
+def mix_sources(
+    docs: DataFrame, weigh: Weigher, doc_id: str = "doc_id", text: str = "text", source: str = "source", **settings
+) -> DataFrame:
+    """The mix itself: each row as it came, as often as :func:`plan_mix` says."""
+    whole = spare_name()
+    packed = docs.select(doc_id, text, source, F.struct("*").alias(whole))
+    planned = plan_mix(packed, weigh, doc_id=doc_id, text=text, source=source, **settings)
+    return planned.select(F.inline(F.array_repeat(whole, F.col("copies"))))

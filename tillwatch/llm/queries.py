@@ -20,6 +20,7 @@ from tillwatch.llm.secrets import scan_secrets
 from tillwatch.llm.substring_dedup import remove_repeated_words
 from tillwatch.llm.suffix_dedup import remove_repeated_bytes
 from tillwatch.llm.threshold_search import quantize, top_inner_products
+from tillwatch.llm.toxicity import score_toxicity, train_toxicity_model
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -104,6 +105,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, from a scorer that has not seen the labels of the held-out fifth."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def top_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest integer inner products of every fiftieth vector among all others."""
     vectors = read_table(spark, folder, "embeddings").withColumn("embedding", quantize(F.col("embedding"), 256))
