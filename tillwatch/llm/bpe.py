@@ -11,34 +11,23 @@ import base64
 import heapq
 import os
 from dataclasses import dataclass
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import (
-    SPREAD,
-    binary_column,
-    bounds_of,
-    flat_bytes,
-    flat_list,
-    list_column,
-    ranges,
-)
+from tillwatch.llm.arrays import SPREAD, binary_column, bounds_of, flat_bytes, flat_list, list_column, ranges
 from tillwatch.llm.frames import prepare, text_function
-
-# Contractions; runs of letters, digits or other signs, each with the space before it; white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from tillwatch.llm.pieces import character_kinds, split_pieces
 
 # The rank of a pair that does not merge, and the token that pads a row.
 NONE = np.iinfo(np.int32).max
 
 # A matrix row takes time in the square of its width. Wider pieces make the same merges from a heap.
-WIDEST_ROW = 512
+ROW_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512)
 
 
 class PairRanks:
@@ -62,11 +51,12 @@ class PairRanks:
 
     def __call__(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         keys, slots = self._keys_and_slots(lefts, rights)
-        probing = np.arange(len(keys))
+        held = self.keys[slots]
+        probing = np.flatnonzero((held != keys) & (held >= 0))
         while len(probing):
-            held = self.keys[slots[probing]]
+            slots[probing] = onward = slots[probing] + 1 & len(self.keys) - 1
+            held = self.keys[onward]
             probing = probing[(held != keys[probing]) & (held >= 0)]
-            slots[probing] = (slots[probing] + 1) % len(self.keys)
         return self.ranks[slots].reshape(lefts.shape)
 
 
@@ -78,10 +68,10 @@ class Vocabulary:
     byte_ids: np.ndarray
     pair_ranks: PairRanks
     ranks: dict[bytes, int]
-    pattern: str
+    character_kinds: np.ndarray
 
     @classmethod
-    def from_ranks(cls, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def from_ranks(cls, ranks: dict[bytes, int]) -> Vocabulary:
         if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
             raise ValueError(f"A byte-level vocabulary needs a token for every byte; {len(missing)} have none.")
         by_id = {rank: token for token, rank in ranks.items()}
@@ -96,15 +86,22 @@ class Vocabulary:
             np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
             PairRanks(*np.array(merges, np.int32).reshape(-1, 3).T),
             ranks,
-            pattern,
+            character_kinds(),
         )
 
     @classmethod
-    def load(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def load(cls, name: str, folder: str | None = None) -> Vocabulary:
         """Read a rank file, with a base64 token and its rank per line, from ``folder`` or ``$TOKENIZER_DIR``."""
         lines = Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
         entries = (line.split() for line in lines if line)
-        return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
+        return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in entries})
+
+
+def _close_gaps(matrix: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix without one cell per row, and the flat indices of the cells that moved into their places."""
+    height, width = matrix.shape
+    rows = np.arange(height)
+    return np.delete(matrix, rows * width + columns).reshape(height, width - 1), rows * (width - 1) + columns
 
 
 def _merge_rows(rows: np.ndarray, pair_ranks: PairRanks) -> np.ndarray:
@@ -115,18 +112,17 @@ def _merge_rows(rows: np.ndarray, pair_ranks: PairRanks) -> np.ndarray:
     ranks = pair_ranks(rows[:, :-1], rows[:, 1:])
     while len(rows):
         at = ranks.argmin(axis=1)
-        token = ranks[np.arange(len(rows)), at]
-        going = token != NONE
-        merged[places[~going], : rows.shape[1] - 2] = rows[~going, 1:-1]
-        rows, ranks, places, at, token = (column[going] for column in (rows, ranks, places, at, token))
-
-        before = np.arange(rows.shape[1] - 1) < at[:, None]
-        rows = np.where(before, rows[:, :-1], rows[:, 1:])
-        ranks = np.where(before[:, :-1], ranks[:, :-1], ranks[:, 1:])
-        each = np.arange(len(rows))
-        rows[each, at] = token
-        ranks[each, at - 1] = pair_ranks(rows[each, at - 1], token)
-        ranks[each, at] = pair_ranks(token, rows[each, at + 1])
+        token = ranks.take(at + np.arange(0, ranks.size, ranks.shape[1]))
+        if len(done := np.flatnonzero(token == NONE)):
+            merged[places[done], : rows.shape[1] - 2] = rows.take(done, axis=0)[:, 1:-1]
+            going = np.flatnonzero(token != NONE)
+            rows, ranks, places, at, token = (each.take(going, axis=0) for each in (rows, ranks, places, at, token))
+
+        rows, token_cells = _close_gaps(rows, at)
+        ranks, rank_cells = _close_gaps(ranks, at)
+        rows.put(token_cells, token)
+        ranks.put(rank_cells - 1, pair_ranks(rows.take(token_cells - 1), token))
+        ranks.put(rank_cells, pair_ranks(token, rows.take(token_cells + 1)))
     return merged
 
 
@@ -158,20 +154,20 @@ def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The list of token ids of each piece. A piece that is itself a token is not merged."""
     data, bounds = flat_bytes(pieces)
     starts, lengths = bounds[:-1], np.diff(bounds)
-    whole = np.array([vocabulary.ranks.get(piece, NONE) for piece in pieces.to_numpy(zero_copy_only=False)], np.int32)
+    whole = pc.index_in(pieces, vocabulary.tokens).fill_null(NONE).to_numpy()
     # Each piece's tokens are laid over its first bytes, as it never has more tokens than bytes.
     tokens = np.full(len(data), NONE, np.int32)
     tokens[starts[whole != NONE]] = whole[whole != NONE]
 
-    widths = np.where(whole == NONE, 1 << np.frexp(np.maximum(lengths, 2) - 1)[1].astype(np.int64), 0)
-    for width in np.unique(widths[(widths > 0) & (widths <= WIDEST_ROW)]):
-        bucket = widths == width
+    buckets = np.where(whole == NONE, np.searchsorted(ROW_WIDTHS, lengths), -1)
+    for number, width in enumerate(ROW_WIDTHS):
+        bucket = np.flatnonzero(buckets == number)
         filled = np.arange(width) < lengths[bucket, None]
         cells = ranges(starts[bucket], lengths[bucket])
         rows = np.full(filled.shape, NONE, np.int32)
         rows[filled] = vocabulary.byte_ids[data[cells]]
         tokens[cells] = _merge_rows(rows, vocabulary.pair_ranks)[filled]
-    for wide in np.flatnonzero(widths > WIDEST_ROW):
+    for wide in np.flatnonzero(buckets == len(ROW_WIDTHS)):
         merged = _merge_wide(pieces[wide].as_py(), vocabulary.ranks)
         tokens[starts[wide] : starts[wide] + len(merged)] = merged
 
@@ -181,12 +177,10 @@ def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The list of token ids of each text of one batch."""
-    data, bounds = flat_bytes(texts)
-    split = regex.compile(vocabulary.pattern).findall
-    found = [split(str(data[start:stop], "utf-8", "replace")) for start, stop in pairwise(bounds)]
-    pieces = pa.array(list(chain.from_iterable(found)), pa.binary()).dictionary_encode()
-    ids, piece_bounds = flat_list(_encode_pieces(pieces.dictionary, vocabulary).take(pieces.indices))
-    return list_column(ids, piece_bounds[bounds_of(np.array([len(matches) for matches in found]))])
+    pieces, text_bounds = split_pieces(texts, vocabulary.character_kinds)
+    numbered = pieces.dictionary_encode()
+    ids, piece_bounds = flat_list(_encode_pieces(numbered.dictionary, vocabulary).take(numbered.indices))
+    return list_column(ids, piece_bounds[text_bounds])
 
 
 def decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
@@ -206,7 +200,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     """
     prepare(docs.sparkSession)
     encoded = text_function(lambda texts: encode_texts(texts, vocabulary), "array<int>")
-    with_ids = docs.withColumn("token_ids", encoded(F.col(text).cast("binary")))
+    with_ids = docs.withColumn("token_ids", encoded(F.make_valid_utf8(F.col(text))))
     return with_ids.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
