@@ -49,35 +49,38 @@ LANE_WINDOWS = 200
 VERDICTS = "doc long, text_key long, offset long, windows long, repeated boolean, text binary"
 
 
-def _repeated_windows(texts: pa.Array, words: Words, docs: np.ndarray, width: int) -> np.ndarray:
-    """Flags on the words that start a window which a passage of an earlier document also has."""
+def _repeated_windows(texts: pa.Array, docs: np.ndarray, streamed: np.ndarray, width: int) -> pa.Array:
+    """Index all passages. For those ``streamed``, flag the words that start a window of an earlier document."""
+    words = Words.of(texts)
     symbols = classes(words.excerpts(np.arange(len(words.starts)), 1))[0] + 1
-    starts, lengths = words.bounds[:-1], np.diff(words.bounds)
-    ages = np.unique(docs, return_inverse=True)[1]
-
-    # Equal passages are indexed once, at the age of the earliest.
-    copy_of, indexed = classes(texts)
-    first_ages = ages[indexed]
-    np.minimum.at(first_ages, copy_of, ages)
-    content = np.insert(symbols[ranges(starts[indexed], lengths[indexed])], np.cumsum(lengths[indexed]), 0)
-    index = FMIndex(content, np.repeat(first_ages, lengths[indexed] + 1), width)
+    lengths, ages = np.diff(words.bounds), np.unique(docs, return_inverse=True)[1]
+    index = FMIndex(np.insert(symbols, words.bounds[1:], 0), np.repeat(ages, lengths + 1), width)
 
-    lanes = -((width - 1 - lengths) // LANE_WINDOWS)
+    lanes = -((width - 1 - lengths) // LANE_WINDOWS) * streamed
     rows = row_numbers(bounds_of(lanes))
-    lane_starts = starts[rows] + LANE_WINDOWS * ranges(0, lanes)
-    lane_stops = np.minimum(lane_starts + LANE_WINDOWS + width - 1, words.bounds[rows + 1])
-    return index.matching_statistics(symbols, lane_starts, lane_stops, ages[rows]) >= width
+    starts = words.bounds[rows] + LANE_WINDOWS * ranges(0, lanes)
+    stops = np.minimum(starts + LANE_WINDOWS + width - 1, words.bounds[rows + 1])
+    return list_column(index.matching_statistics(symbols, starts, stops, ages[rows]) >= width, words.bounds)
 
 
 def _search_shard(shard: pa.Table, width: int, last_pass: bool) -> pa.Table:
     """The runs of windows that are ``repeated``, and with their text those that need another pass."""
+    shard = shard.sort_by("doc")
     texts = contiguous(shard["text"])
     words = Words.of(texts)
-    docs, text_keys, offsets, windows, settled = fields(shard, "doc", "text_key", "offset", "windows", "settled")
-    repeated = _repeated_windows(texts, words, docs, width)
-    unsettled = np.zeros_like(repeated)
-    if not last_pass:
-        unsettled[ranges(words.bounds[:-1][~settled], windows[~settled])] = True
+    docs, text_keys, offsets, windows = fields(shard, "doc", "text_key", "offset", "windows")
+    at_home, divided = fields(shard, "at_home", "divided")
+
+    def all_windows(chosen: np.ndarray) -> np.ndarray:
+        flags = np.zeros(len(words.starts), bool)
+        flags[ranges(words.bounds[:-1][chosen], windows[chosen])] = True
+        return flags
+
+    # Of equal passages, the earliest stands for all. One that lies at home has nothing earlier to find.
+    copy_of, earliest = classes(texts)
+    found = _repeated_windows(texts.take(earliest), docs[earliest], ~at_home[earliest], width)
+    repeated = found.take(copy_of).flatten().to_numpy(False) | all_windows(docs > docs[earliest][copy_of])
+    unsettled = all_windows(divided & ~at_home & (not last_pass))
 
     def verdicts(flags: np.ndarray, is_repeated: bool) -> pa.Table:
         starts, stops = runs(flags, words.bounds)
@@ -104,8 +107,8 @@ def _search(texts: DataFrame, shape: Windows, shard_words: int) -> tuple[DataFra
     dealt = with_parts(passages, shape.width, shard_words // 4).withColumn("part", F.explode(parts))
     sharded = dealt.select(
         F.pmod(F.xxhash64("home", "part"), F.lit(total_words // shard_words + 1)).alias("shard"),
-        (F.col("at_home") | (F.col("parts") == 1)).alias("settled"),
-        *("doc", "text_key", "offset", "windows", "text"),
+        (F.col("parts") > 1).alias("divided"),
+        *("doc", "text_key", "offset", "windows", "at_home", "text"),
     )
     verdicts = sharded.groupBy("shard").applyInArrow(
         lambda shard: _search_shard(shard, shape.width, shape.gram == shape.width), VERDICTS
@@ -127,7 +130,7 @@ def _remove_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def remove_repeated_words(
-    docs: DataFrame, width: int = 50, shard_words: int = 300_000, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, width: int = 50, shard_words: int = 500_000, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Remove each word inside a run of ``width`` words that a document with a smaller id also has.
 
