@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +27,8 @@ from tillwatch.llm.arrays import (
     binary_column,
     bounds_of,
     changes,
-    classes,
     eight_bytes,
     fields,
-    find,
     flat_bytes,
     flat_list,
     list_column,
@@ -88,29 +87,46 @@ class _Block:
         """The places where a longer string starts, its pair of ranks, and flags on the pairs to be sorted."""
         ranks = self.ranks()
         places = ranges(self.bounds[:-1], self.lengths - (step.length + step.offset) + 1)
-        pairs = np.column_stack([ranks[places], ranks[places + step.offset]])
-        return places, pairs, (pairs[:, 1] - pairs[:, 0] != step.offset) | (step.length == FIRST_LENGTH)
+        pairs = np.stack([ranks[places], ranks[places + step.offset]])
+        return places, pairs, (pairs[1] - pairs[0] != step.offset) | (step.length == FIRST_LENGTH)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     return (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
 
 
-def _equal_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Passages stand in the order of their positions, so a pair first appears at its first position."""
-    return classes(pa.Array.from_buffers(pa.binary(16), len(pairs), [None, pa.py_buffer(pairs.ravel())]))
+def _hashes(pairs: np.ndarray) -> np.ndarray:
+    left, right = pairs.view(np.uint64)
+    return scramble(scramble(left) + right)
+
+
+def _twins(pairs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each pair, the first equal one of the block, which is sent to the sort in its stead.
+
+    Pairs are brought together by their hashes. After a collision a pair is its own twin, and the sort
+    finds its equals. Passages stand in the order of their positions, so a twin never lies later.
+    """
+    place_bits = np.uint64(len(hashes).bit_length())
+    keys = np.sort(hashes >> place_bits << place_bits | np.arange(len(hashes), dtype=np.uint64))
+    order = (keys & ~(~np.uint64(0) << place_bits)).view(np.int64)
+    openings = np.flatnonzero(changes(keys >> place_bits))
+    twins = np.empty_like(order)
+    twins[order] = np.repeat(order[openings], np.diff(openings, append=len(order)))
+    collided = np.flatnonzero((pairs[0][twins] != pairs[0]) | (pairs[1][twins] != pairs[1]))
+    twins[collided] = collided
+    return twins
 
 
 def _distinct_pairs(block: _Block, step: _Round, wave: int, waves: int) -> pa.RecordBatch:
     places, pairs, sent = block.pairs(step)
-    if waves > 1:
-        sent &= (scramble(pairs[:, 0].view(np.uint64)) >> np.uint64(32)).astype(np.uint32) % waves == wave
-    places, pairs = places[sent], pairs.compress(sent, axis=0)
-    firsts = _equal_pairs(pairs)[1]
+    places, pairs = places[sent], pairs.compress(sent, axis=1)
+    hashes = _hashes(pairs)
+    chosen = np.flatnonzero((hashes >> np.uint64(32)).astype(np.uint32) % waves == wave)
+    firsts = chosen[_twins(pairs.take(chosen, axis=1), hashes[chosen]) == np.arange(len(chosen))]
     return pa.record_batch(
         {
-            "left": pairs[firsts, 0],
-            "right": pairs[firsts, 1],
+            "left": pairs[0][firsts],
+            "right": pairs[1][firsts],
             "position": block.positions[places[firsts]],
             "block": pa.repeat(block.row["block"][0], len(firsts)),
         }
@@ -119,15 +135,16 @@ def _distinct_pairs(block: _Block, step: _Round, wave: int, waves: int) -> pa.Re
 
 def _rerank(block: _Block, step: _Round) -> pa.RecordBatch:
     places, pairs, sent = block.pairs(step)
-    numbers, firsts = _equal_pairs(pairs.compress(sent, axis=0))
-    first_positions = block.positions[places[sent][firsts]]
-    outranked, earlier = fields(flat_list(block.row["outranked"])[0], "position", "rank")
-    order = np.argsort(outranked)
-    found, at = find(outranked[order], first_positions)
-    first_positions[found] = earlier[order[at]]
-
-    ranks = pairs[:, 0]
-    ranks[sent] = first_positions[numbers]
+    sorted_pairs = pairs.compress(sent, axis=1)
+    twins = _twins(sorted_pairs, _hashes(sorted_pairs))
+    new_ranks = block.positions[places[sent]]
+    firsts = np.flatnonzero(twins == np.arange(len(twins)))
+    news = flat_list(block.row["outranked"])[0]
+    earlier = news.field("rank").take(pc.index_in(new_ranks[firsts], news.field("position")))
+    new_ranks[firsts] = pc.coalesce(earlier, new_ranks[firsts]).to_numpy()
+
+    ranks = pairs[0]
+    ranks[sent] = new_ranks[twins]
     distances = np.zeros(len(block.positions), np.int64)
     distances[places] = block.positions[places] - ranks
     openings = np.flatnonzero(changes(distances))
@@ -169,7 +186,7 @@ def _repeated_spans(block: _Block, width: int) -> pa.RecordBatch:
     )
 
 
-def _first_blocks(texts: DataFrame, width: int, block_bytes: int) -> tuple[DataFrame, int]:
+def _first_blocks(texts: DataFrame, width: int, block_bytes: int) -> DataFrame:
     """Number the bytes that may repeat and pack them into blocks, those of one home together."""
     passages, total = shared_passages(texts, Windows(width, max(width // 16, 1) * FIRST_LENGTH, False))
     # The gap after each text keeps a pair of ranks from running on into the next.
@@ -183,7 +200,7 @@ def _first_blocks(texts: DataFrame, width: int, block_bytes: int) -> tuple[DataF
     block = F.pmod(F.xxhash64("home", "part"), F.lit(total // block_bytes + 1)).alias("block")
     packed = placed.groupBy(block).agg(F.sort_array(F.collect_list(F.struct(position, passage.alias("passage"), "text"))).alias("all"))
     text = F.array_join(F.col("all.text").cast("array<string>"), "").cast("binary")
-    return store(packed.select("block", F.col("all.passage").alias("passages"), text.alias("text")), "blocks"), total
+    return store(packed.select("block", F.col("all.passage").alias("passages"), text.alias("text")), "blocks")
 
 
 def _remove_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -224,7 +241,7 @@ def remove_repeated_bytes(
     if width <= FIRST_LENGTH:
         raise ValueError(f"Strings must be longer than {FIRST_LENGTH} bytes.")
     prepare(docs.sparkSession)
-    blocks, _ = _first_blocks(whole_texts(docs, doc_id, text), width, block_bytes)
+    blocks = _first_blocks(whole_texts(docs, doc_id, text), width, block_bytes)
     length, shared = FIRST_LENGTH, True
     while shared and length < width:
         step = _Round(length, min(length, width - length))
