@@ -9,6 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, rows_of, session_settings
+from tillwatch.operators.cuts import FANOUT_SETTING, MOST_SLICE_ROWS
+from tillwatch.operators.skew import rows_per_slice
 from tillwatch.operators.timelines import Timelines
 from tillwatch.schemas import NUMBER, TEXT, schema_of
 
@@ -48,7 +50,7 @@ def test_lags_reach_across_slices_with_few_or_no_rows(spark, tiny_slices):
 
     plain = rows.withColumns({name: F.lag(*lag).over(in_order()) for name, lag in lags.items()})
     assert_same_rows(rows_of(sliced.select(*plain.columns)), rows_of(plain))
-    assert set(timelines.cuts.keys) == {"hot", "warm"}
+    assert {row.key for row in timelines.cuts.levels[0].collect()} == {"hot", "warm"}
     assert largest_slice(timelines, sliced) < ROWS / 16
 
 
@@ -89,3 +91,22 @@ def test_join_is_salted_by_slice(spark, tiny_slices, how):
 
 def test_ordinary_keys_get_a_plain_window(spark):
     assert Timelines.plan(events(spark), "key", ["at", "id"]).cuts is None
+
+
+def test_slices_do_not_grow_with_the_table(spark):
+    assert {rows_per_slice(spark, 10**digits, MOST_SLICE_ROWS) for digits in range(9, 16)} == {MOST_SLICE_ROWS}
+
+
+def test_a_key_with_more_slices_than_a_node_holds_is_cut_in_levels(spark, tiny_slices):
+    rows = events(spark)
+    with session_settings(spark, {FANOUT_SETTING: "5"}):
+        timelines = Timelines.plan(rows, "key", ["at", "id"])
+    assert len(timelines.cuts.levels) == 3
+    assert max(len(node._cuts) for level in timelines.cuts.levels for node in level.collect()) <= 5
+
+    numbered = timelines.number(rows, "place", ["lane"])
+    lagged = timelines.lag(numbered, {"back": ("value", 2)}, ["lane"], rows)
+    joined = timelines.join(lagged, rows.select("key").distinct())
+    plain = rows.withColumns({"place": F.row_number().over(in_order()), "back": F.lag("value", 2).over(in_order())})
+    assert_same_rows(rows_of(joined.select(*plain.columns)), rows_of(plain))
+    assert largest_slice(timelines, numbered) < ROWS / 16

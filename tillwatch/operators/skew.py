@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,6 @@ MIN_SLICE_ROWS = 15_000
 # Slices are hashed to partitions, so it takes many per partition to fill those evenly.
 SLICES_PER_PARTITION = 16
 
-# A window holds a whole slice at a time, so slices grow beyond this only to stay within MAX_SLICES.
-COMFORTABLE_SLICE_ROWS = 100_000
-MAX_SLICES = 100_000
-
 # A key is divided if it would fill this many slices.
 OVERSIZED_SLICES = 4
 SAMPLES_PER_SLICE = 40
@@ -23,9 +20,7 @@ SAMPLES_PER_SLICE = 40
 
 @dataclass(frozen=True)
 class SkewSample:
-    """A sample of about MAX_SLICES slices at most, however large the table.
-
-    It decides only where rows are processed, never what comes out.
+    """A sample that decides only where rows are processed, never what comes out.
 
     Attributes:
         rows: The sampled rows.
@@ -47,15 +42,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def sample_for_skew(rows: DataFrame) -> SkewSample | None:
+def rows_per_slice(spark: SparkSession, row_count: int, most_rows: float = math.inf) -> int:
+    """A size at which slices fill the partitions evenly.
+
+    Without ``most_rows``, the number of partitions bounds the number of slices. With it, the size
+    of a slice is bounded instead, and their number grows with the table.
+    """
+    even = row_count // (SLICES_PER_PARTITION * shuffle_partitions(spark))
+    return max(int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))), min(even, most_rows))
+
+
+def sample_for_skew(rows: DataFrame, most_rows: float = math.inf) -> SkewSample | None:
     """Count and sample ``rows``; None if they are too few for any key to be oversized."""
-    spark = rows.sparkSession
     row_count = rows.count()
-    slice_rows = max(
-        int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
-        min(row_count // (SLICES_PER_PARTITION * shuffle_partitions(spark)), COMFORTABLE_SLICE_ROWS),
-        row_count // MAX_SLICES,
-    )
+    slice_rows = rows_per_slice(rows.sparkSession, row_count, most_rows)
     if row_count < OVERSIZED_SLICES * slice_rows:
         return None
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)

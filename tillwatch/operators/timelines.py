@@ -3,11 +3,10 @@
 A Spark window sends all rows of a key to one task, and adaptive execution cannot split it. One
 corporate card can hold a third of a bank's transactions, so :class:`Timelines` does the split:
 
-1. A small sample shows which keys are oversized and where, in their own order, to cut them.
-2. The window runs per key and *slice*. An ordinary key is a single slice.
+1. A sample shows which keys are oversized and where, in their own order, to cut them.
+2. The window runs per key and *slice*. An ordinary key is a single slice, and no slice grows with the data.
 3. What a slice needs from the slices before it (their last few rows, or their totals) is computed
-   from the oversized keys alone and broadcast. That is a few values per slice, and the number of
-   slices has a fixed limit, however large the data.
+   from the oversized keys alone, and sent to the partition that has the slice.
 
 The sample only places the cuts. Results are those of a plain window wherever the cuts fall, and
 without an oversized key the plan is a plain window.
@@ -15,58 +14,15 @@ without an oversized key the plan is a plain window.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillwatch.operators.cuts import Cuts, Step, find_cuts
 from tillwatch.operators.joins import look_up
-from tillwatch.operators.skew import sample_for_skew
-
-Step = Callable[[DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class Cuts:
-    """Where the oversized keys are cut: ``points`` has each key with its sorted cut points."""
-
-    points: DataFrame
-    keys: tuple
-    columns: tuple[str, ...]
-    most_per_key: int
-    has_oversized_tie: bool
-    slice_column: str = field(default_factory=lambda: f"_slice_{uuid.uuid4().hex[:6]}")
-
-
-def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], prepare: Step | None) -> Cuts | None:
-    """Cut each oversized key after every slice's worth of its sampled rows; None if there is no such key."""
-    if not (sample := sample_for_skew(rows)):
-        return None
-    per_key = Window.partitionBy(key)
-    points = (
-        (prepare(sample.rows) if prepare else sample.rows)
-        .where(F.col(key).isNotNull())
-        .select(key, F.struct(*order).alias("point"))
-        .withColumn("rank", F.row_number().over(per_key.orderBy("point")))
-        .withColumn("sampled", F.count("*").over(per_key))
-        .where((F.col("sampled") >= sample.oversized) & (F.pmod("rank", F.lit(sample.per_slice)) == 0))
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_set("point")).alias("_cuts"), F.count("*").alias("wanted"))
-        .withColumn("placed", F.size("_cuts"))
-    )
-    found = points.toArrow()
-    if not found.num_rows:
-        return None
-    placed = found["placed"].to_pylist()
-    return Cuts(
-        points=rows.sparkSession.createDataFrame(found, points.schema).select(key, "_cuts"),
-        keys=tuple(found[key].to_pylist()),
-        columns=tuple(order),
-        most_per_key=max(placed),
-        has_oversized_tie=placed != found["wanted"].to_pylist(),
-    )
+from tillwatch.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -84,7 +40,7 @@ class Timelines:
     def plan(cls, rows: DataFrame, key: str, order: Sequence[str], prepare: Step | None = None) -> Timelines:
         """Place the cuts. ``rows`` may be any cheap frame distributed like the one to process. If the
         key or the order needs a join, pass that join as ``prepare``, and it is run on the sample alone."""
-        return cls(key, tuple(order), _find_cuts(rows, key, order, prepare))
+        return cls(key, tuple(order), find_cuts(rows, key, order, prepare))
 
     def then_by(self, rows: DataFrame, *tie_breakers: str, prepare: Step | None = None) -> Timelines:
         """Extend the order. The cuts are kept, and with them any shuffle already done, unless the
@@ -94,6 +50,17 @@ class Timelines:
             return Timelines.plan(rows, self.key, order, prepare)
         return replace(self, order=order)
 
+    def slice_ends(self, rows: DataFrame, reach: int, within: Sequence[str] = ()) -> DataFrame:
+        """A small stored ``source`` for lags of up to ``reach`` places, also under any :meth:`then_by`.
+
+        Several calls of :meth:`lag` can then share one extra pass over the rows. ``within`` must
+        include what any of them divides by.
+        """
+        if not self.cuts or self.cuts.has_oversized_tie:
+            return rows
+        ranked = self._oversized(rows).withColumn("_from_end", F.rank().over(self._last_first(within)))
+        return materialize(ranked.where(F.col("_from_end") <= reach).drop("_from_end"), "slice-ends")
+
     def lag(
         self,
         rows: DataFrame,
@@ -170,11 +137,7 @@ class Timelines:
             return rows.join(lookup, self.key, how)
         if self._slice not in rows.columns:
             return look_up(rows, lookup, [self.key], how)
-        last_slice = F.coalesce(F.array_size("_cuts"), F.lit(0))
-        salted = lookup.join(F.broadcast(self.cuts.points), self.key, "left").select(
-            *lookup.columns, F.explode(F.sequence(F.lit(0), last_slice)).alias(self._slice)
-        )
-        return rows.join(salted, [self.key, self._slice], how)
+        return rows.join(self.cuts.repeat(lookup), [self.key, self._slice], how)
 
     @property
     def _slice(self) -> str:
@@ -190,6 +153,9 @@ class Timelines:
     def _order_within(self, within: Sequence[str]) -> list[str]:
         return [column for column in self.order if column not in within]
 
+    def _last_first(self, within: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(self.key, self._slice, *within).orderBy(*map(F.desc, self._order_within(within)))
+
     def _across_slices(self, within: Sequence[str], *then_by: Column) -> WindowSpec:
         return Window.partitionBy(self.key, *within).orderBy(self._slice, *then_by)
 
@@ -197,24 +163,11 @@ class Timelines:
         """Partition by key and slice only, so that further windows and the join share the shuffle."""
         if not self.cuts:
             return rows.repartition(self.key)
-        return self._sliced(rows).repartition(self.key, self._slice)
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the slice: the number of its key's cut points at or before a row, by binary search."""
-        if self._slice in rows.columns:
-            return rows
-        point = F.when(F.col("_cuts").isNotNull(), F.struct(*self.cuts.columns))
-        rows = rows.join(F.broadcast(self.cuts.points), self.key, "left")
-        rows = rows.withColumns({"_point": point, self._slice: F.lit(0)})
-        for bit in reversed(range(self.cuts.most_per_key.bit_length())):
-            further = F.col(self._slice) + (1 << bit)
-            passed = F.try_element_at("_cuts", further) <= F.col("_point")
-            rows = rows.withColumn(self._slice, F.when(passed, further).otherwise(F.col(self._slice)))
-        return rows.drop("_cuts", "_point")
+        return self.cuts.assign(rows).repartition(self.key, self._slice)
 
     def _oversized(self, rows: DataFrame) -> DataFrame:
-        """The rows of the cut keys. A plain filter on the key, so that it reaches the scan."""
-        return self._sliced(rows.where(F.col(self.key).isin(*self.cuts.keys)))
+        """The rows of the cut keys, with their slices."""
+        return self.cuts.assign(look_up(rows, self.cuts.levels[0].select(self.key), [self.key], "left_semi"))
 
     def _rows_before_slices(
         self, rows: DataFrame, lags: Mapping[str, tuple[str, int]], within: Sequence[str]
@@ -222,13 +175,10 @@ class Timelines:
         """For each slice the few rows that precede it, from however many slices back they come."""
         reach = max(back for _, back in lags.values())
         values = F.struct(*sorted({column for column, _ in lags.values()}))
-        last_first = Window.partitionBy(self.key, self._slice, *within).orderBy(
-            *map(F.desc, self._order_within(within))
-        )
         earlier = self._across_slices(within, F.desc("_from_end")).rowsBetween(-reach, -1)
         return (
             self._oversized(rows)
-            .withColumn("_from_end", F.row_number().over(last_first))
+            .withColumn("_from_end", F.row_number().over(self._last_first(within)))
             .where(F.col("_from_end") <= reach)
             .withColumn("_before", F.collect_list(values).over(earlier))
             .groupBy(self.key, self._slice, *within)
@@ -236,4 +186,10 @@ class Timelines:
         )
 
     def _carry(self, rows: DataFrame, per_slice: DataFrame, within: Sequence[str]) -> DataFrame:
-        return rows.join(F.broadcast(per_slice), [self.key, self._slice, *within], "left")
+        """Add ``_before``. It travels as one map per slice, so that the rows can stay where they are."""
+        sequence = F.struct(*within) if within else F.lit(0)
+        carries = per_slice.groupBy(self.key, self._slice).agg(
+            F.map_from_entries(F.collect_list(F.struct(sequence, "_before"))).alias("_before")
+        )
+        carried = rows.join(carries.hint("shuffle_hash"), [self.key, self._slice], "left")
+        return carried.withColumn("_before", F.try_element_at("_before", sequence))

@@ -156,16 +156,19 @@ def recent_activity(transactions: DataFrame) -> DataFrame:
         name: F.when(phase == addition, value).when(delay == seconds, -value).otherwise(0)
         for name, (seconds, value) in measures.items()
     }
-    events = (
-        timed_card_rows(transactions)
-        .withColumns({"is_reject": is_true(rejected()), "cents": cents})
-        .select("*", F.inline(steps))
-        .where((phase != removal) | F.greatest(*(change != 0 for change in changes.values())))
-        .withColumn("at", F.col("trans_date") + delay.cast("interval second"))
-    )
-    cards = Timelines.plan(events, "card_num", ["at", "phase", *ROW_ID])
+
+    def as_events(rows: DataFrame) -> DataFrame:
+        return (
+            timed_card_rows(rows)
+            .withColumns({"is_reject": is_true(rejected()), "cents": cents})
+            .select("*", F.inline(steps))
+            .where((phase != removal) | F.greatest(*(change != 0 for change in changes.values())))
+            .withColumn("at", F.col("trans_date") + delay.cast("interval second"))
+        )
+
+    cards = Timelines.plan(transactions, "card_num", ["at", "phase", *ROW_ID], prepare=as_events)
     return (
-        cards.running(events, sums=changes, maxima={"last_seen": F.when(phase == addition, at)})
+        cards.running(as_events(transactions), sums=changes, maxima={"last_seen": F.when(phase == addition, at)})
         .where(phase == reading)
         .select(
             *ROW_ID,

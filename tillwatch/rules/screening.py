@@ -1,7 +1,8 @@
-"""Applies any set of rules in a single pass over the transactions.
+"""Applies any set of rules in one pass over the transactions.
 
 All four rules together shuffle the transactions twice: by terminal to find the city, and by card.
-The shuffle by card serves both sequence rules and the join to the holders.
+The shuffle by card serves both sequence rules and the join to the holders. Before it, a count and a
+sample look for oversized cards, and if there are any, one more pass takes the ends of their slices.
 """
 
 from __future__ import annotations

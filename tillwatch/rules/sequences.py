@@ -37,11 +37,12 @@ class CardSequences:
         ``is_first_copy``, and adds ``terminal_city``, ``prev_city`` and ``prev_date``.
         """
         if terminals is None:
-            return self._with_earlier_attempts(self.transactions, attempts)
-        placed = with_listed_cities(self.transactions, terminals)
-        return self._with_previous_place(self._with_earlier_attempts(placed, attempts), terminals)
+            return self._with_earlier_attempts(self.transactions, attempts, self.transactions)
+        placed = _placed(self.transactions, terminals)
+        ends = self.cards.slice_ends(placed, attempts, [*self.scope, "is_located"]) if attempts else placed
+        return self._with_previous_place(self._with_earlier_attempts(placed, attempts, ends), terminals, ends)
 
-    def _with_earlier_attempts(self, rows: DataFrame, attempts: int) -> DataFrame:
+    def _with_earlier_attempts(self, rows: DataFrame, attempts: int, ends: DataFrame) -> DataFrame:
         if not attempts:
             return rows
         lags = {
@@ -50,25 +51,26 @@ class CardSequences:
             for back in range(1, attempts + 1)
         }
         ordered = self.cards.then_by(self.transactions, "oper_result", *self.delivery)
-        return ordered.lag(rows, lags, self.scope, self.transactions)
+        return ordered.lag(rows, lags, self.scope, ends)
 
-    def _with_previous_place(self, rows: DataFrame, terminals: DataFrame) -> DataFrame:
+    def _with_previous_place(self, rows: DataFrame, terminals: DataFrame, ends: DataFrame) -> DataFrame:
         """Rows at unlisted terminals form a sequence of their own, which makes their neighbours adjacent."""
 
         def visits(transactions: DataFrame) -> DataFrame:
-            return _per_city(with_listed_cities(transactions, terminals))
+            return _per_city(_placed(transactions, terminals))
 
         lags = {"prev_city": ("terminal_city", 1), "prev_date": ("trans_date", 1)}
         ordered = self.cards.then_by(self.transactions, "terminal_city", *self.delivery, prepare=visits)
-        source = visits(self.transactions) if ordered.cuts else None
-        return ordered.lag(_per_city(rows), lags, [*self.scope, "is_located"], source)
+        return ordered.lag(_per_city(rows), lags, [*self.scope, "is_located"], _per_city(ends))
 
 
-def _per_city(rows: DataFrame) -> DataFrame:
-    copy = F.col("copy")
-    return rows.select("*", F.posexplode_outer("cities").alias("copy", "terminal_city")).withColumns(
-        {"is_located": copy.isNotNull(), "is_first_copy": F.coalesce(copy, F.lit(0)) == 0}
-    )
+def _placed(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
+    return with_listed_cities(transactions, terminals).withColumn("is_located", F.col("cities").isNotNull())
+
+
+def _per_city(placed: DataFrame) -> DataFrame:
+    copies = placed.select("*", F.posexplode_outer("cities").alias("copy", "terminal_city"))
+    return copies.withColumn("is_first_copy", F.coalesce("copy", F.lit(0)) == 0)
 
 
 def city_changed() -> Column:
