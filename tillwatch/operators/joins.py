@@ -21,10 +21,13 @@ def look_up(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "
     if not spark_splits_skew(facts.sparkSession):
         return salted_join(facts, lookup, on, how)
 
-    # Spark splits a join only if both sides come straight out of a shuffle, and a lookup that was
-    # just grouped by the key needs none. Restating its keys makes Spark forget that grouping.
-    restated = {key: F.greatest(key, key) for key in on}
-    return facts.join(lookup.withColumns(restated), list(on), how)
+    # Spark splits a join only if both sides come straight out of a shuffle, and a lookup that was just
+    # grouped by the key needs none. Stating one key a second time gives it one. The plain equalities
+    # stay, so that a filter on a key still reaches the scans of both sides.
+    theirs = {key: f"_their_{key}" for key in on}
+    equal = [F.col(key) == F.col(name) for key, name in theirs.items()]
+    restated = F.col(on[0]) == F.greatest(theirs[on[0]], theirs[on[0]])
+    return facts.join(lookup.withColumnsRenamed(theirs), [*equal, restated], how).drop(*theirs.values())
 
 
 def spark_splits_skew(spark: SparkSession) -> bool:
@@ -40,7 +43,7 @@ def spark_splits_skew(spark: SparkSession) -> bool:
 
 
 def _salts_needed(keys: DataFrame) -> DataFrame | None:
-    """Each oversized ``_key`` with its number of ``_salts``. The limit on slices bounds these rows."""
+    """Each oversized ``_key`` with its number of ``_salts``. There are four per shuffle partition at most."""
     if not (sample := sample_for_skew(keys)):
         return None
     oversized = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import is_true
 from tillwatch.functions.times import seconds_between
+from tillwatch.operators.joins import look_up
 from tillwatch.rules.holders import RuleInputs
 from tillwatch.rules.screening import find_hits, follow_cards
 from tillwatch.rules.sequences import city_changed, succeeded_after_rejects
@@ -70,8 +71,8 @@ def latest_labels(verdicts: DataFrame) -> DataFrame:
 def score_rules(inputs: RuleInputs, verdicts: DataFrame) -> DataFrame:
     """The confusion counts, precision and recall of each rule and of ``any`` of them."""
     raised = find_hits(inputs).groupBy("trans_id").agg(F.collect_set("event_type").alias("rules"))
-    seen = inputs.transactions.select("trans_id").distinct()
-    labelled = latest_labels(verdicts).join(seen, "trans_id").join(raised, "trans_id", "left")
+    seen = look_up(inputs.transactions.select("trans_id"), latest_labels(verdicts), ["trans_id"]).distinct()
+    labelled = seen.join(raised, "trans_id", "left")
 
     flags = {rule: is_true(F.array_contains("rules", rule)) for rule in ALL_RULES}
     flags["any"] = F.col("rules").isNotNull()
