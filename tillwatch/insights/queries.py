@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.times import DEFAULT_RUN_TIME
-from tillwatch.insights import cases, places, summaries, watchlists
+from tillwatch.insights import cases, places, responses, summaries, watchlists
 from tillwatch.rules.holders import staged_inputs
 from tillwatch.rules.screening import find_hits, flag_transactions
 from tillwatch.rules.settings import CITY_HOP, SEQUENCE_RULES, Rules
+from tillwatch.sources.staged import Staged
 
 
 def fraud_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +67,14 @@ def expiry_watchlist(spark: SparkSession, folder: str, run_time: datetime = DEFA
 def blacklist_lookback(spark: SparkSession, folder: str) -> DataFrame:
     """What the cards of a backdated blacklist entry did before the list caught up."""
     return watchlists.slipped_through(staged_inputs(spark, folder))
+
+
+def card_block_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The fraud and honest spending that blocking a card at its first hit would stop, at once or next day."""
+    inputs = staged_inputs(spark, folder)
+    return responses.backtest_blocking(find_hits(inputs), inputs.transactions, Staged(spark, folder).verdicts)
+
+
+def review_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day, how many reported transactions await a verdict, and how long decisions take."""
+    return responses.track_backlog(find_hits(staged_inputs(spark, folder)), Staged(spark, folder).verdicts)

@@ -1,6 +1,7 @@
 """The fraud desk's views in plain DuckDB SQL, which the tests compare the Spark jobs with."""
 
-from tillwatch.rules.sql import CURRENT_BLACKLIST_CTES, HITS_CTES, HOLDERS_CTES, LISTINGS_CTES
+from tillwatch.rules.sql import CURRENT_BLACKLIST_CTES, HITS_CTES, HOLDERS_CTES, LABELS_CTES, LISTINGS_CTES
+from tillwatch.warehouse.sql import SAME_TRANSACTION
 
 SUSPECTS_CTES = f"""{HITS_CTES},
 suspects AS (FROM hits WHERE event_type IN ('city_hop', 'amount_guessing'))"""
@@ -145,3 +146,51 @@ JOIN card_transactions USING (card_num)
 WHERE trans_date::DATE >= entry_dt AND batch_date < first_listed
 GROUP BY ALL
 """
+
+CARD_BLOCK_BACKTEST = f"""
+WITH {HITS_CTES}, {LABELS_CTES},
+policies AS (
+    SELECT event_type, unnest(['instant', 'daily']) AS timing
+    FROM unnest(['passport_invalid', 'account_expired', 'city_hop', 'amount_guessing', 'any']) r(event_type)
+),
+blocks AS (
+    SELECT p.event_type, timing, card_num,
+           min(if(timing = 'instant', trans_date, batch_date + INTERVAL '36 hours 30 minutes')) AS blocked_at
+    FROM policies p LEFT JOIN hits h ON p.event_type IN (h.event_type, 'any') AND trans_date IS NOT NULL
+    GROUP BY ALL
+),
+latest AS (
+    FROM card_transactions
+    QUALIFY row_number() OVER ({SAME_TRANSACTION} ORDER BY batch_date DESC, row_no DESC) = 1
+)
+SELECT event_type, timing, count(DISTINCT b.card_num) AS blocked_cards,
+       count(*) FILTER (is_fraud) AS fraud_rows, count(*) FILTER (NOT is_fraud) AS honest_rows,
+       count(row_no) FILTER (is_fraud IS NULL) AS unknown_rows,
+       coalesce(sum(amt) FILTER (is_fraud), 0)::DECIMAL(20, 2) AS fraud_amt,
+       coalesce(sum(amt) FILTER (NOT is_fraud), 0)::DECIMAL(20, 2) AS honest_amt,
+       coalesce(sum(amt) FILTER (is_fraud IS NULL), 0)::DECIMAL(20, 2) AS unknown_amt
+FROM blocks b
+LEFT JOIN latest t ON t.card_num = b.card_num AND oper_result = 'SUCCESS' AND trans_date > blocked_at
+LEFT JOIN verdict_labels USING (trans_id)
+GROUP BY ALL
+"""
+
+REVIEW_BACKLOG = f"""
+WITH {HITS_CTES},
+openings AS (SELECT trans_id, min(batch_date) + 1 AS opens FROM hits WHERE trans_id IS NOT NULL GROUP BY ALL),
+cases AS (
+    SELECT opens, (SELECT min(greatest(decided_at::DATE, opens)) FROM fraud_verdicts v
+                   WHERE v.trans_id = o.trans_id AND is_fraud IS NOT NULL AND decided_at IS NOT NULL) AS closes
+    FROM openings o
+),
+days AS (
+    SELECT unnest(generate_series(min(opens), greatest(max(opens), max(closes)), INTERVAL 1 DAY))::DATE AS review_date
+    FROM cases
+)
+SELECT review_date, count(*) FILTER (opens = review_date) AS opened_cases,
+       count(*) FILTER (closes = review_date) AS closed_cases,
+       count(*) FILTER (closes IS NULL OR closes > review_date) AS backlog,
+       avg(closes - opens) FILTER (closes = review_date) AS mean_days_to_close
+FROM days JOIN cases ON opens <= review_date
+GROUP BY ALL
+"""
