@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import time
 from dataclasses import replace
-from datetime import date
+from datetime import date, timezone
 from pathlib import Path
 
 import pytest
@@ -21,6 +22,7 @@ from tests.helpers import (
     write_tables,
 )
 from tests.plain_loaders import SHEET_COLUMNS, read_inbox
+from tillwatch.audits.inbox import account_for_files
 from tillwatch.cli import main
 from tillwatch.functions.times import DEFAULT_RUN_TIME
 from tillwatch.plans.backfill import Backfill
@@ -34,6 +36,7 @@ from tillwatch.rules.sql import FRAUD_REPORT
 from tillwatch.schemas import BANK_TABLES
 from tillwatch.sources.inbox import FolderInbox, Inbox
 from tillwatch.sources.staged import Staged
+from tillwatch.steps.queries import fn_run_timestamp
 from tillwatch.warehouse.layout import Warehouse
 
 FEED_TABLES = {
@@ -52,17 +55,17 @@ def stage_inbox(folder, batches, target):
     return write_tables(target, **{name: read_table(folder, name) for name in BANK_TABLES}, **loaded)
 
 
-def drop_files(office, transactions=("1",), **replaced):
-    """One office's made-up batch of 2 January, in which every passport of the awkward bank is barred."""
+def drop_files(office, transactions=("1",), day=2, **replaced):
+    """One office's made-up batch of a day in January, in which every passport of the awkward bank is barred."""
     lines = [f"{trans_id};2024-01-02 10:00:00;5;C2" for trans_id in transactions]
     files = {
         "transactions": "\n".join(["header", *lines]).encode(),
         "passport_blacklist": workbook([["passport", "date"], *([f"P{n}"] for n in range(14))]),
         "terminals": workbook([SHEET_COLUMNS["terminals"]]),
     }
-    office.mkdir(parents=True)
+    office.mkdir(parents=True, exist_ok=True)
     for feed, content in (files | replaced).items():
-        (office / f"{feed}_02012024.{'txt' if feed == 'transactions' else 'xlsx'}").write_bytes(content)
+        (office / f"{feed}_{day:02}012024.{'txt' if feed == 'transactions' else 'xlsx'}").write_bytes(content)
 
 
 def test_one_run_takes_the_oldest_batch_by_the_calendar(spark, sample_folder, tmp_path):
@@ -97,11 +100,8 @@ def test_catching_up_stores_what_one_run_per_batch_stores(spark, awkward_folder,
     assert at_once.catch_up().ready == [day_by_day.run_next(), day_by_day.run_next()]
     assert at_once.catch_up().ready == []
 
-    # A transaction's row_no only tells it from the others of its load.
-    unstable = {"transactions": ["row_no"], "terminals": [], "blacklist": [], "report": [], "file_log": []}
-    for table, columns in unstable.items():
-        stored = (getattr(job.warehouse, table).read().drop(*columns) for job in (at_once, day_by_day))
-        assert_same_rows(*map(rows_of, stored))
+    for table in ("transactions", "terminals", "blacklist", "report", "file_log"):
+        assert_same_rows(*(rows_of(getattr(job.warehouse, table).traced()) for job in (at_once, day_by_day)))
 
 
 @pytest.mark.parametrize(
@@ -140,11 +140,54 @@ def test_a_batch_is_done_once_until_a_late_file_reopens_it(spark, awkward_folder
     with pytest.raises(RunRefused, match="have left the inbox"):
         job("inbox/late").run_next()
     job().run_next(stop_after=Stage.FEEDS)
-    assert reported() == set()
+    assert reported() == {"1"}
     job().run_next()
     assert reported() == {"1", "2"}
 
 
+def test_a_late_file_is_loaded_with_the_archived_ones(spark, awkward_folder, tmp_path):
+    inbox, warehouse = tmp_path / "in box+é", Warehouse(spark, f"{tmp_path}/warehouse")
+    job = DailyJob(FolderInbox(spark, str(inbox), archive=True), Staged(spark, awkward_folder).bank, warehouse)
+    drop_files(inbox / "early", ["1"])
+    drop_files(inbox / "50% late", ["withdrawn"], terminals=b"")
+    job.run_next()
+
+    drop_files(inbox / "50% late", ["2", "3"])
+    (inbox / "stray/archive").mkdir(parents=True)
+    (inbox / "stray/archive/transactions_02012024.txt.backup").write_text("header\nnever consumed;;;C2")
+    assert job.catch_up().ready == [date(2024, 1, 2)]
+    assert job.catch_up().ready == []
+    assert {row.trans_id for row in warehouse.finished_report().collect()} == {"1", "2", "3"}
+
+    files = {row.path: row for row in account_for_files(str(inbox), warehouse).collect()}
+    late = files["50% late/transactions_02012024.txt"]
+    assert (late.state, late.loaded_rows, (inbox / late.final_path).stat().st_size) == ("archived", 2, late.size_bytes)
+    assert sum(row.report_rows or 0 for row in files.values()) == warehouse.report.read().count()
+    assert len(files) == 10 and all("/archive/" in row.final_path for row in files.values())
+
+
+def test_a_batch_that_cannot_be_loaded_again_keeps_its_hits_and_holds_up_nothing(spark, awkward_folder, tmp_path):
+    warehouse, bank = Warehouse(spark, f"{tmp_path}/warehouse"), Staged(spark, awkward_folder).bank
+    drop_files(tmp_path / "old inbox/a", ["1"])
+    DailyJob(FolderInbox(spark, f"{tmp_path}/old inbox"), bank, warehouse).run_next()
+
+    drop_files(tmp_path / "new inbox/b", ["late"])
+    drop_files(tmp_path / "new inbox/b", ["3"], day=3)
+    backlog = DailyJob(FolderInbox(spark, f"{tmp_path}/new inbox"), bank, warehouse).catch_up()
+    assert backlog.statuses() == [(date(2024, 1, 3), "done"), (date(2024, 1, 2), "refused")]
+    assert "have left the inbox" in backlog.reason
+    assert {row.trans_id for row in warehouse.finished_report().collect()} == {"1", "3"}
+    with pytest.raises(FileNotFoundError, match="keeps no inbox_files"):
+        inbox_catch_up(spark, f"{tmp_path}/warehouse")
+
+
+def test_a_run_without_a_time_stamps_all_rows_with_one_reading_of_utc(spark, awkward_folder):
+    assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
+    before = int(time.time())
+    (stamp,) = {row.report_dt for row in fn_run_timestamp(spark, awkward_folder, run_time=None).collect()}
+    assert before <= stamp.replace(tzinfo=timezone.utc).timestamp() <= time.time()
+
+
 def test_a_resumed_backfill_does_not_rewrite_finished_batches(spark, awkward_folder, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     backfill = Backfill(Staged(spark, awkward_folder), warehouse, DEFAULT_RUN_TIME)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tests.helpers import (
     frame,
     read_table,
     rows_of,
+    session_settings,
     unpack_inbox,
     workbook,
     workbook_from_xml,
@@ -24,10 +26,13 @@ from tillwatch.audits.queries import inbox_file_audit
 from tillwatch.functions.times import DEFAULT_RUN_TIME
 from tillwatch.schemas import INBOX_FILES
 from tillwatch.sources.inbox import BLACKLIST_FEED, TRANSACTION_FEED, FolderInbox, Inbox
+from tillwatch.sources.sheet_cells import unpack_workbooks
 from tillwatch.sources.tables import Snapshot
 from tillwatch.sources.transaction_files import as_transactions
 from tillwatch.sources.workbooks import blacklist_entries, read_sheets, unreadable_workbooks
 from tillwatch.steps.queries import project_by_name, scan_xlsx
+from tillwatch.streaming.deliveries import replay
+from tillwatch.streaming.inbox import IngestTransactions, watch_folder
 from tillwatch.warehouse.feeds import load_feed
 from tillwatch.warehouse.layout import Warehouse
 from tillwatch.warehouse.queries import load_passport_blacklist, load_terminals
@@ -79,6 +84,43 @@ def test_dirty_lines_keep_their_rows(spark):
     assert found == [*lines.values(), ("\ufffd", None, None, None)]
 
 
+def test_tables_folders_and_streams_read_awkward_lines_alike(spark, tmp_path):
+    many = [str(n) for n in range(10_000)]
+    contents = {
+        "a [1]": "\nafter an empty header\n   \r\n\r\n",
+        "b": 'header\n"lone\rreturn";;1\nwide;;2' + ";x" * 21_000,
+        "c": "\n".join(["header", *many, ""]),
+    }
+    expected = ["after an empty header", "   ", "lone\rreturn", "wide", *many]
+    files = [
+        {"path": f"{office}/transactions_02012024.txt", "arrived_at": DEFAULT_RUN_TIME, "content": text.encode()}
+        for office, text in contents.items()
+    ]
+    inbox = unpack_inbox(write_tables(tmp_path / "tables", inbox_files=files), tmp_path / "inbox")
+    held = frame(spark, files, INBOX_FILES)
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        in_table, on_disk = (
+            rows_of(each.transaction_records().orderBy("row_no").select("trans_id", "row_no"))
+            for each in (Inbox(held), FolderInbox(spark, inbox))
+        )
+        watching = IngestTransactions(spark, f"{tmp_path}/watching")
+        watching.start(watch_folder(spark, inbox)).awaitTermination()
+    assert in_table == on_disk and [trans_id for trans_id, _ in on_disk] == expected
+    assert "content" not in watch_folder(spark, inbox).columns
+    for landed in (watching.result(), replay(IngestTransactions(spark, f"{tmp_path}/held"), [held.union(held)])):
+        assert sorted(row.trans_id for row in landed.collect()) == sorted(expected)
+
+
+def test_no_flipped_bit_in_a_workbook_stops_a_load():
+    whole = workbook([["passport", "date"], ["P", 45293]])
+    # Deliberately corrupted, once at every bit.
+    damaged = [(int.from_bytes(whole) ^ 1 << bit).to_bytes(len(whole)) for bit in range(8 * len(whole))]
+    files = [{"path": str(n), "content": data, "columns": ["passport", "date"]} for n, data in enumerate(damaged)]
+    rows = pa.Table.from_batches(unpack_workbooks(iter([pa.RecordBatch.from_pylist(files)]))).to_pylist()
+    assert len(rows) == len(files) and all(row["problem"] or row["texts"] == ["P", "45293"] for row in rows)
+
+
 def test_workbook_cells_in_all_their_forms(spark):
     shared = (
         "<si><t>date</t></si><si><r><t>pass</t></r><r><t>port</t></r><rPh><t>hint</t></rPh></si>"
@@ -156,7 +198,7 @@ def test_a_real_folder_reads_like_files_held_in_a_table(spark, folder, tmp_path)
     on_disk = FolderInbox(spark, unpack_inbox(folder, tmp_path))
     in_table = Inbox(spark.read.parquet(f"{folder}/inbox_files.parquet"))
     for read in (
-        lambda inbox: as_transactions(inbox.transaction_records()).drop("row_no"),
+        lambda inbox: as_transactions(inbox.transaction_records(), "path"),
         lambda inbox: blacklist_entries(read_sheets(inbox)),
     ):
         assert_same_rows(rows_of(read(on_disk)), rows_of(read(in_table)))

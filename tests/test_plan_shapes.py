@@ -3,19 +3,35 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 from tests.helpers import session_settings
+from tillwatch.operators.frames import distinct_days
+from tillwatch.operators.skew import MIN_SLICE_ROWS_SETTING
 from tillwatch.rules.queries import fraud_account
-from tillwatch.steps.queries import project_report_row
+from tillwatch.sources.inbox import TRANSACTION_FEED, Inbox
+from tillwatch.sources.staged import Staged
+from tillwatch.steps.queries import (
+    filter_account_expired,
+    filter_passport_expired,
+    join_account_card,
+    join_transaction_terminal,
+    project_report_row,
+)
+from tillwatch.warehouse.queries import transactions_enriched
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan_of(rows, capsys):
-    rows.explain()
+def plan_of(rows, capsys, mode="simple"):
+    rows.explain(mode)
     return capsys.readouterr().out
 
 
+def scans_of(formatted_plan, table):
+    return [node for node in formatted_plan.split("\n\n") if f"/{table}.parquet" in node]
+
+
 def test_all_four_rules_share_one_scan_and_one_shuffle_by_card(spark, small_folder, capsys):
     with session_settings(spark, NO_BROADCASTS):
         plan = plan_of(project_report_row(spark, small_folder), capsys)
@@ -28,3 +44,35 @@ def test_all_four_rules_share_one_scan_and_one_shuffle_by_card(spark, small_fold
 def test_a_single_rule_reads_only_what_it_needs(spark, small_folder, capsys):
     plan = plan_of(fraud_account(spark, small_folder), capsys)
     assert not re.search("terminal|amt|oper_result|entry_dt|Window", plan)
+
+
+def test_an_oversized_card_costs_no_further_scan_and_no_broadcast(spark, small_folder, capsys):
+    with session_settings(spark, NO_BROADCASTS | {MIN_SLICE_ROWS_SETTING: "50"}):
+        plan = plan_of(project_report_row(spark, small_folder), capsys, "formatted")
+    assert "slice-ends" in plan and "Broadcast" not in plan
+    assert len(scans_of(plan, "card_transactions")) == len(scans_of(plan, "terminal_snapshots")) == 1
+
+
+def test_filters_on_keys_reach_the_scans_of_lookups(spark, small_folder, capsys):
+    one_day = join_transaction_terminal(spark, small_folder).where("batch_date = DATE '2023-12-05'")
+    (terminals,) = scans_of(plan_of(one_day, capsys, "formatted"), "terminal_snapshots")
+    one_client = join_account_card(spark, small_folder).where("client_id = '7'")
+    (clients,) = scans_of(plan_of(one_client, capsys, "formatted"), "bank_clients")
+    assert "EqualTo(batch_date" in terminals and "EqualTo(client_id" in clients
+
+
+def test_one_batch_is_picked_out_by_the_scan_of_the_inbox(spark, small_folder, capsys):
+    files = Inbox(Staged(spark, small_folder).inbox_files).delivered(TRANSACTION_FEED, batches=[date(2024, 1, 2)])
+    (scan,) = scans_of(plan_of(files, capsys, "formatted"), "inbox_files")
+    assert "StringEndsWith(path,transactions_02012024.txt)" in scan
+
+
+def test_the_expiry_steps_do_not_read_the_blacklist(spark, small_folder, capsys):
+    for step in (filter_account_expired, filter_passport_expired):
+        assert not scans_of(plan_of(step(spark, small_folder), capsys, "formatted"), "passport_blacklist")
+
+
+def test_files_per_day_do_not_grow_with_the_shuffle_tasks(spark, small_folder):
+    with session_settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        stored = transactions_enriched(spark, small_folder)
+    assert len(stored.inputFiles()) == len(distinct_days(stored))

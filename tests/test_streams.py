@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from tests.awkward_bank import BATCHES
 from tests.helpers import assert_matches_sql, frame, rows_of, unpack_inbox, write_tables
 from tillwatch.functions.times import DEFAULT_RUN_TIME
 from tillwatch.operators.frames import in_installments
@@ -15,13 +18,15 @@ from tillwatch.rules.holders import staged_inputs
 from tillwatch.rules.settings import CITY_HOP, SEQUENCE_RULES, Rules
 from tillwatch.schemas import TRANSACTIONS
 from tillwatch.sources.staged import Staged
+from tillwatch.sources.tables import DailyTable
 from tillwatch.streaming import sql
-from tillwatch.streaming.alerts import PassportAlerts
+from tillwatch.streaming.alerts import ContinuousReport, PassportAlerts, blacklist_alerts
 from tillwatch.streaming.deliveries import Landing, replay
 from tillwatch.streaming.inbox import BatchGate, IngestTransactions, watch_folder
 from tillwatch.streaming.late_rows import CardSessions, RejectBursts, SequenceAlerts
 from tillwatch.streaming.tables import CurrentTerminals, FirstDeliveries
-from tillwatch.warehouse.sql import LOAD_TRANSACTIONS
+from tillwatch.warehouse.redeliveries import merge_transactions
+from tillwatch.warehouse.sql import LOAD_TRANSACTIONS, TRANSACTIONS_MERGE
 
 
 def batch(spark, day, *steps):
@@ -157,3 +162,59 @@ def test_a_real_folder_is_ingested_once(spark, awkward_folder, tmp_path):
     for _ in range(2):
         job.start(watch_folder(spark, inbox)).awaitTermination()
     assert_matches_sql(job.result().drop("path"), awkward_folder, LOAD_TRANSACTIONS)
+
+
+def with_a_batch_in_two_parts(transactions):
+    """Two deliveries that share a batch, its later rows coming with the second."""
+    day, middle = F.col("batch_date"), BATCHES[len(BATCHES) // 2]
+    (cut,) = transactions.where(day == middle).agg(F.median("row_no")).first()
+    early = (day < middle) | ((day == middle) & (F.col("row_no") < cut))
+    return transactions.where(early), transactions.where(~early)
+
+
+@pytest.mark.parametrize(
+    ("start", "expected"),
+    [
+        (lambda spark, root, _: FirstDeliveries(spark, root), sql.STREAM_FIRST_DELIVERIES),
+        (lambda spark, root, _: CardSessions(spark, root), sql.STREAM_CARD_SESSIONS),
+        (lambda spark, root, _: RejectBursts(spark, root), sql.STREAM_TERMINAL_REJECT_WINDOWS),
+        (partial(SequenceAlerts, rules=Rules((CITY_HOP,)), run_time=DEFAULT_RUN_TIME), sql.STREAM_CITY_HOP),
+        (partial(ContinuousReport, run_time=DEFAULT_RUN_TIME), sql.STREAM_FRAUD_REPORT),
+    ],
+    ids=["first deliveries", "sessions", "reject bursts", "sequence alerts", "report"],
+)
+def test_a_batch_may_come_in_two_parts_and_each_part_twice(spark, awkward_folder, tmp_path, start, expected):
+    inputs = staged_inputs(spark, awkward_folder)
+    job, (first, second) = start(spark, str(tmp_path), lambda: inputs), with_a_batch_in_two_parts(inputs.transactions)
+    for delivery in (first, second, second, first):
+        job.process(delivery)
+    assert_matches_sql(job.result(), awkward_folder, expected)
+
+
+def test_a_merge_takes_a_batch_in_two_parts(spark, awkward_folder, tmp_path):
+    facts = DailyTable(spark, str(tmp_path))
+    first, second = with_a_batch_in_two_parts(Staged(spark, awkward_folder).transactions)
+    for delivery in (second, first, second):
+        merge_transactions(facts, delivery)
+    assert_matches_sql(facts.read(), awkward_folder, TRANSACTIONS_MERGE)
+
+
+def test_a_part_that_comes_after_its_days_have_closed_is_set_aside_once(spark, tmp_path):
+    job = CardSessions(spark, str(tmp_path))
+    job.process(batch(spark, 3, "a 03 12:00 A SUCCESS"))
+    job.process(batch(spark, 6, "b 06 12:00 A SUCCESS"))
+    for _ in range(2):
+        job.process(batch(spark, 3, "open 03 12:05 A SUCCESS", "closed 02 12:00 A SUCCESS"))
+    assert sorted(row.transactions for row in job.result().collect()) == [1, 2]
+    assert [row.trans_id for row in job.set_aside.read().collect()] == ["closed"]
+
+
+def test_rows_for_a_day_whose_alerts_are_out_are_set_aside_once(spark, awkward_folder, tmp_path):
+    inputs = staged_inputs(spark, awkward_folder)
+    first, second = with_a_batch_in_two_parts(inputs.transactions)
+    job = PassportAlerts(spark, str(tmp_path), lambda: inputs)
+    replay(job, [first, second, second], [inputs.blacklist, None, None])
+
+    missed = blacklist_alerts(job.set_aside["transactions"].read(), inputs.blacklist, inputs.holders)
+    assert len(job.set_aside["transactions"].days()) == 1
+    assert_matches_sql(job.result().unionByName(missed), awkward_folder, sql.STREAM_PASSPORT_ALERTS)

@@ -1,23 +1,27 @@
-"""A dry run of the loaders: what each inbox file is, and what loading it would lose."""
+"""The inbox file by file: what loading each would lose, and afterwards what became of it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.frames import stack
+from tillwatch.operators.frames import small_frame, stack
 from tillwatch.operators.joins import count_by
 from tillwatch.runtime import materialize
-from tillwatch.sources.inbox import BLACKLIST_FEED, Inbox
+from tillwatch.schemas import NUMBER, ROW_ID, TEXT, schema_of
+from tillwatch.sources.archive import original_path
+from tillwatch.sources.files import Folder
+from tillwatch.sources.inbox import BLACKLIST_FEED, Inbox, with_feed
 from tillwatch.sources.tables import Snapshot
 from tillwatch.sources.transaction_files import with_types
 from tillwatch.sources.workbooks import read_sheets, unparsed_entry_date
+from tillwatch.warehouse.layout import Warehouse
 
 
 def audit_files(inbox: Inbox, unparsable: Snapshot) -> DataFrame:
     """One row per file with its status and counts. The values that would load as null are stored
     in ``unparsable`` with their file, their field and how often they occur."""
-    lines = with_types(inbox.transaction_records()).withColumn("date_field", F.lit("trans_date"))
+    lines = with_types(inbox.transaction_records(numbered=False)).withColumn("date_field", F.lit("trans_date"))
     cells = read_sheets(inbox).withColumns(
         {"date_field": F.lit("date"), "bad_date": F.when(F.col("feed") == BLACKLIST_FEED, unparsed_entry_date())}
     )
@@ -49,3 +53,29 @@ def audit_files(inbox: Inbox, unparsable: Snapshot) -> DataFrame:
         status.alias("status"),
         *(F.when(status == "ok", F.coalesce(name, F.lit(0))).alias(name) for name in counts),
     )
+
+
+def account_for_files(folder: str, warehouse: Warehouse) -> DataFrame:
+    """Every file of an inbox folder as archived, pending or ignored, with the rows and hits stored from it."""
+    spark = warehouse.spark
+    found = small_frame(spark, Folder(spark, folder).walk(), schema_of(final_path=TEXT, size_bytes=NUMBER))
+    as_dropped = with_feed(found.withColumn("path", original_path(F.col("final_path"))))
+    in_archive = (F.col("path") != F.col("final_path")) & F.col("batch_date").isin(*warehouse.ledger.finished())
+    files = with_feed(as_dropped.withColumn("path", F.when(in_archive, F.col("path")).otherwise(F.col("final_path"))))
+
+    hits = count_by(warehouse.report.traced(), ROW_ID, "hits")
+    transactions = warehouse.transactions.traced().join(hits, list(ROW_ID), "left").select("path", "hits")
+    listed = [table.traced().select("path") for table in (warehouse.terminals, warehouse.blacklist)]
+    rows = stack([transactions, *listed])
+    per_file = rows.groupBy("path").agg(F.count("*").alias("loaded_rows"), F.sum("hits").alias("report_rows"))
+
+    archived = F.col("path") != F.col("final_path")
+    state = F.when(archived, "archived").when(F.col("feed").isNotNull(), "pending").otherwise("ignored")
+    return files.join(per_file, "path", "left").select(
+        "path",
+        "batch_date",
+        state.alias("state"),
+        "final_path",
+        "size_bytes",
+        *(F.when(archived, F.coalesce(name, F.lit(0))).alias(name) for name in ("loaded_rows", "report_rows")),
+    )

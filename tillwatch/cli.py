@@ -26,7 +26,9 @@ from tillwatch.sources.inbox import FolderInbox
 from tillwatch.sources.staged import Staged
 from tillwatch.sources.tables import Extract
 from tillwatch.warehouse.dimensions import RepeatedKeys, extract_bank
+from tillwatch.warehouse.erasure import erase_clients
 from tillwatch.warehouse.layout import Warehouse
+from tillwatch.warehouse.retention import clean_up, leftovers
 
 log = logging.getLogger("tillwatch")
 
@@ -65,7 +67,7 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
-    inbox, warehouse = FolderInbox(spark, args.inbox), Warehouse(spark, args.warehouse)
+    inbox, warehouse = FolderInbox(spark, args.inbox, args.archive), Warehouse(spark, args.warehouse)
     job = DailyJob(inbox, _bank(spark, args), warehouse, args.run_time, args.rules)
     if not args.catch_up:
         job.run_next()
@@ -94,7 +96,17 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
-    for folder in Warehouse(spark, args.warehouse).superseded_folders():
+    for leftover in leftovers(Warehouse(spark, args.warehouse), args.streams, scratch=True):
+        print(*leftover, sep="\t")
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    for leftover in clean_up(Warehouse(spark, args.warehouse), args.keep_batches):
+        print(*leftover, sep="\t")
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in erase_clients(Warehouse(spark, args.warehouse), spark.read.text(args.clients).toDF("client_id")):
         print(folder)
 
 
@@ -136,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = command("daily", _daily, "load the oldest pending batch and extend the report", loading)
     daily.add_argument("--inbox", required=True, help="the folder tree of the offices' files")
     daily.add_argument("--catch-up", action="store_true", help="go on until a batch cannot be loaded")
+    daily.add_argument("--archive", action="store_true", help="move consumed files to archive/<name>.backup")
     bank = daily.add_mutually_exclusive_group(required=True)
     bank.add_argument("--database", **database)
     bank.add_argument("--extracts", help="a folder made by 'extract', or holding bank_clients.csv and so on")
@@ -157,7 +170,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--tables", required=True, help="a warehouse, or a folder of staged tables")
     query.add_argument("--cutoff", type=date.fromisoformat, help="the first day that a model must not train on")
 
-    command("superseded", _superseded, "name the warehouse folders that are no longer current", stored)
+    superseded = command("superseded", _superseded, "list old copies, stream state and scratch data", stored)
+    superseded.add_argument("--streams", nargs="*", default=[], help="the roots of streaming jobs")
+
+    expire = command("expire", _expire, "withdraw old feeds, and list the folders to remove", stored)
+    expire.add_argument("--keep-batches", type=int, required=True, help="how many batches keep their feeds")
+
+    erase = command("erase", _erase, "erase clients' personal data, and list the old copies to remove", stored)
+    erase.add_argument("--clients", required=True, help="a text file with one client id per line")
+
     command("list", None, "describe the ready-made queries")
     return parser
 

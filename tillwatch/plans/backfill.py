@@ -6,28 +6,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import utc_now
 from tillwatch.operators.frames import stack
 from tillwatch.rules.holders import RuleInputs
-from tillwatch.rules.report import replace_batches
 from tillwatch.rules.settings import Rules
-from tillwatch.runtime import in_parallel
+from tillwatch.runtime import in_parallel, own_scratch
 from tillwatch.sources.staged import Staged
 from tillwatch.warehouse.dimensions import refresh_bank
-from tillwatch.warehouse.feeds import with_validity
+from tillwatch.warehouse.feeds import store_hits, with_validity
 from tillwatch.warehouse.layout import Warehouse
 
 
 @dataclass(frozen=True)
 class Backfill:
     """Loads many batches per pass and records them as finished after each, so an interrupted
-    backfill loses one pass at most. The current bank tables apply to every batch.
-
-    Keep a pass under some tens of billions of transactions, so that the slices of a busy card
-    still fit on an executor's heap.
-    """
+    backfill loses one pass at most. The current bank tables apply to every batch."""
 
     staged: Staged
     warehouse: Warehouse
@@ -44,25 +40,32 @@ class Backfill:
         return {day: all((day, feed) in found for feed in feeds) for day in days}
 
     def run(self, most_batches: int | None = None) -> list[date]:
-        """Load the complete batches that are not finished yet, oldest first, and return them."""
+        """Refresh the bank's tables, load the unfinished complete batches, oldest first, and return those."""
         finished = set(self.warehouse.ledger.finished())
         to_load = [day for day, complete in self.batches().items() if complete and day not in finished]
         to_load = to_load[:most_batches]
-        if to_load:
-            refresh_bank(self.warehouse, self.staged.bank)
-        for start in range(0, len(to_load), self.batches_per_pass):
-            self._load(to_load[start : start + self.batches_per_pass])
+        with own_scratch(self.warehouse.spark):
+            holders = refresh_bank(self.warehouse, self.staged.bank)
+            for start in range(0, len(to_load), self.batches_per_pass):
+                self._load(to_load[start : start + self.batches_per_pass], holders)
         return to_load
 
-    def _load(self, batches: Sequence[date]) -> None:
-        warehouse, staged = self.warehouse, self.staged
-        holders = warehouse.cardholders.read()
-        inputs = RuleInputs(staged.transactions, holders, staged.terminals, staged.blacklist).of_batches(batches)
+    def screen(self, batches: Sequence[date]) -> None:
+        """Refresh the bank's tables and replace the hits of any staged batches, without storing their feeds."""
+        with own_scratch(self.warehouse.spark):
+            inputs = self._inputs(refresh_bank(self.warehouse, self.staged.bank))
+            store_hits(self.warehouse, inputs, batches, self.run_time, self.rules)
+
+    def _inputs(self, holders: DataFrame) -> RuleInputs:
+        return RuleInputs(self.staged.transactions, holders, self.staged.terminals, self.staged.blacklist)
+
+    def _load(self, batches: Sequence[date], holders: DataFrame) -> None:
+        warehouse, inputs = self.warehouse, self._inputs(holders).of_batches(batches)
         in_parallel(
             warehouse.spark,
             lambda: warehouse.transactions.replace(inputs.transactions, batches, compact=False),
             lambda: warehouse.terminals.replace(with_validity(inputs.terminals, self.run_time), batches),
             lambda: warehouse.blacklist.replace(inputs.blacklist, batches),
-            lambda: replace_batches(warehouse.report, inputs, batches, self.run_time, self.rules),
+            lambda: store_hits(warehouse, inputs, batches, self.run_time, self.rules),
         )
         warehouse.ledger.mark_finished(batches, self.run_time)

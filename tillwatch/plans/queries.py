@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from tillwatch.schemas import DAY, TEXT, schema_of
 from tillwatch.sources.inbox import Inbox
 from tillwatch.sources.staged import Staged
 from tillwatch.warehouse.layout import Warehouse
+from tillwatch.warehouse.retention import clean_up, storage_account
 
 log = logging.getLogger(__name__)
 
@@ -86,3 +88,16 @@ def report_restatement(spark: SparkSession, folder: str, run_time: datetime = DE
         lambda: restate_report(warehouse.restated_report, inputs, run_time),
     )
     return compare_reports(warehouse.report.read(), warehouse.restated_report.read())
+
+
+def warehouse_retention(
+    spark: SparkSession, folder: str, run_time: datetime = DEFAULT_RUN_TIME, keep_batches: int = 1, runs: int = 3
+) -> DataFrame:
+    """Backfill over several runs with a clean-up after each, and count the rows that are stored and purged."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    backfill = Backfill(Staged(spark, folder), warehouse, run_time)
+    per_run = math.ceil(sum(backfill.batches().values()) / runs)
+    for _ in range(runs):
+        backfill.run(most_batches=per_run)
+        clean_up(warehouse, keep_batches)
+    return storage_account(warehouse)

@@ -39,7 +39,7 @@ def as_if_on_time(transactions: DataFrame) -> DataFrame:
 def restate_report(restated: DailyTable, inputs: RuleInputs, run_time: datetime, rules: Rules = Rules()) -> None:
     """Replace ``restated`` with the hits of the cleaned history. The original report is left alone."""
     cleaned = replace(inputs, transactions=materialize(as_if_on_time(inputs.transactions), "on-time"))
-    restated.replace(as_report(find_hits(cleaned, rules), run_time), restated.days())
+    restated.replace(as_report(find_hits(cleaned, rules), run_time, *restated.lineage.names), restated.days())
 
 
 def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -43,3 +43,25 @@ FROM both_reports
 GROUP BY ALL
 HAVING old_hits <> new_hits
 """
+
+WAREHOUSE_RETENTION = f"""
+WITH {HITS_CTES},
+loaded AS (
+    SELECT batch_date FROM card_transactions
+    INTERSECT SELECT batch_date FROM terminal_snapshots
+    INTERSECT SELECT batch_date FROM passport_blacklist
+),
+feeds AS (
+    SELECT 'transactions' AS table_name, batch_date FROM card_transactions
+    UNION ALL SELECT 'terminals', batch_date FROM terminal_snapshots
+    UNION ALL SELECT 'blacklist', batch_date FROM passport_blacklist
+)
+SELECT table_name, batch_date, count(*) FILTER (batch_date = (SELECT max(batch_date) FROM loaded)) AS stored_rows,
+       count(*) FILTER (batch_date < (SELECT max(batch_date) FROM loaded)) AS purged_rows
+FROM feeds JOIN loaded USING (batch_date) GROUP BY table_name, batch_date
+UNION ALL SELECT 'report', batch_date, count(event_type), 0 FROM loaded LEFT JOIN hits USING (batch_date) GROUP BY ALL
+UNION ALL SELECT 'clients', NULL, count(*), 0 FROM bank_clients
+UNION ALL SELECT 'accounts', NULL, count(*), 0 FROM bank_accounts
+UNION ALL SELECT 'cards', NULL, count(*), 0 FROM bank_cards
+UNION ALL SELECT 'cardholders', NULL, count(*), 0 FROM holders
+"""

@@ -44,6 +44,15 @@ def with_labels(report: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     return report.replace(dict(labels), subset=["event_type"])
 
 
+def screen_batches(
+    inputs: RuleInputs, batches: Sequence[date], run_time: datetime, rules: Rules, *extra: str
+) -> DataFrame:
+    """The report rows of ``batches``, each judged by itself."""
+    if rules.across_batches:
+        raise ValueError("A report that is kept batch by batch cannot follow cards across batches.")
+    return as_report(find_hits(inputs.of_batches(batches), rules), run_time, *extra)
+
+
 def replace_batches(
     report: DailyTable,
     inputs: RuleInputs,
@@ -56,6 +65,4 @@ def replace_batches(
     A batch that now has no hits, or no transactions, is emptied. Other batches are not touched,
     so running this again adds nothing.
     """
-    if rules.across_batches:
-        raise ValueError("A report that is kept batch by batch cannot follow cards across batches.")
-    report.replace(as_report(find_hits(inputs.of_batches(batches), rules), run_time), batches)
+    report.replace(screen_batches(inputs, batches, run_time, rules), batches)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillwatch.sources.files import Folder, OwnFolder
+
 # Settings that a live session accepts.
 SQL_SETTINGS = {
     # Split the hot partitions of a join early, and also where that costs the next step a shuffle.
@@ -36,6 +40,10 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Names the folder of a run that frees its own scratch data. Threads that the run starts inherit it.
+SCRATCH_PROPERTY = "spark.tillwatch.scratch"
+WORK_FOLDER_NAME = re.compile(r"[\w-]+-[0-9a-f]{32}")
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Give a live session the SQL_SETTINGS that its owner has not chosen otherwise."""
@@ -69,7 +77,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(SCRATCH_PROPERTY) or shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the work folders made inside the block in a new folder, and free that one afterwards."""
+    context, scratch = spark.sparkContext, OwnFolder(Folder(spark, shared_folder(spark)), "run-")
+    outer = context.getLocalProperty(SCRATCH_PROPERTY)
+    context.setLocalProperty(SCRATCH_PROPERTY, scratch.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(SCRATCH_PROPERTY, outer)
+        scratch.remove()
 
 
 def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -11,20 +12,40 @@ class Folder:
     """A folder on the cluster's file system. It offers no way to delete or overwrite."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.spark, self.path = spark, path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's path as Spark reports it: with its scheme, and with special characters escaped."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toString()
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
+
     def names(self, subfolder: str) -> list[str]:
         """The entries of a subfolder in order, without hidden ones; none if it doesn't exist."""
-        if not self._files.exists(self._at(subfolder)):
+        if not self.has(subfolder):
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def walk(self, prefix: str = "") -> Iterator[tuple[str, int]]:
+        """The relative path and the size of every file, hidden and empty ones included."""
+        for entry in self._files.listStatus(self._at(prefix)):
+            name = prefix + entry.getPath().getName()
+            if entry.isDirectory():
+                yield from self.walk(f"{name}/")
+            else:
+                yield name, entry.getLen()
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._at("")).getLength()
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last match of a glob, found without fetching the others from the JVM."""
         matches = self._files.globStatus(self._at(pattern))
@@ -48,11 +69,27 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.reveal(draft, name)
+        self.rename(draft, name)
 
-    def reveal(self, draft: str, name: str) -> None:
-        """Give a finished draft its public name, which must be free."""
-        target = self._at(name)
+    def rename(self, old: str, new: str) -> None:
+        """Give a file or folder another name, which must be free."""
+        target = self._at(new)
         self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._at(draft), target):
-            raise FileExistsError(f"{self.path}/{name} was written by another run.")
+        if self._files.exists(target) or not self._files.rename(self._at(old), target):
+            raise FileExistsError(f"{self.path}/{new} was written by another run.")
+
+
+class OwnFolder(Folder):
+    """A new folder under a name that this object has drawn, and the only kind the library ever removes.
+
+    There is no way to open an existing one, so whatever is in it was put there by this very process.
+    """
+
+    def __init__(self, parent: Folder, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+
+    def remove(self, keep: frozenset[str] = frozenset()) -> None:
+        """Remove the folder, or all its entries but those to ``keep``. It is safe to repeat this."""
+        for entry in set(self.names("")) - keep if keep else [""]:
+            self._files.delete(self._at(entry), True)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Iterable, Sequence
+from copy import copy
 from datetime import date
+from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +15,11 @@ from pyspark.sql import functions as F
 from tillwatch.functions.measures import is_true
 from tillwatch.functions.text import parse_day
 from tillwatch.functions.times import utc_time
-from tillwatch.sources.transaction_files import FILE_DIALECT, FILE_SCHEMA, number_rows, split_fields
+from tillwatch.operators.joins import look_up
+from tillwatch.runtime import materialize
+from tillwatch.sources.archive import archive_files, original_path
+from tillwatch.sources.files import Folder
+from tillwatch.sources.transaction_files import lines_of_content, lines_of_files, split_fields
 
 BLACKLIST_FEED = "passport_blacklist"
 TERMINAL_FEED = "terminals"
@@ -40,46 +48,110 @@ def with_feed(files: DataFrame) -> DataFrame:
     return files.withColumn("batch_date", day).withColumn("feed", feed)
 
 
+def file_name(feed: str, batch: date) -> str:
+    return f"{feed}_{batch.day:02}{batch.month:02}{batch.year:04}.{FEED_EXTENSIONS[feed]}"
+
+
+def plain_path(uri: Column) -> Column:
+    """A path as Spark reports it, with its escapes undone. In a path, a plus is a plus."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 class Inbox:
     """Files held as rows of ``path``, ``arrived_at`` and ``content``, at rest or streaming."""
 
     def __init__(self, files: DataFrame):
         if "length" not in files.columns:
             files = files.withColumn("length", F.coalesce(F.length("content"), F.lit(0)).cast("long"))
-        self.files = with_feed(files)
+        self.files = with_feed(files).withColumn("archived", F.lit(False))
 
     def delivered(self, *feeds: str, batches: Sequence[date] | None = None) -> DataFrame:
         """The non-empty files of some or all feeds and batches."""
-        files = self.files.where(F.col("feed").isin(*(feeds or FEED_EXTENSIONS)) & (F.col("length") > 0))
-        return files if batches is None else files.where(F.col("batch_date").isin(*batches))
-
-    def transaction_records(self, batches: Sequence[date] | None = None) -> DataFrame:
+        feeds = feeds or tuple(FEED_EXTENSIONS)
+        files = self.files.where(F.col("feed").isin(*feeds) & (F.col("length") > 0))
+        # Unlike the pattern behind ``feed``, a test of the path's ending reaches the scan.
+        if batches is None:
+            endings = [FEED_EXTENSIONS[feed] for feed in feeds]
+        else:
+            endings = [file_name(feed, batch) for feed in feeds for batch in batches]
+        return files.where(_any_of([F.col("path").endswith(ending) for ending in endings]))
+
+    def transaction_lines(self, batches: Sequence[date] | None = None) -> DataFrame:
+        return lines_of_content(self.delivered(TRANSACTION_FEED, batches=batches))
+
+    def transaction_records(self, batches: Sequence[date] | None = None, numbered: bool = True) -> DataFrame:
         """The untyped records of the transaction files."""
-        return split_fields(self.delivered(TRANSACTION_FEED, batches=batches))
+        return split_fields(self.transaction_lines(batches), numbered)
+
+    def as_of_now(self) -> Inbox:
+        """The inbox as one run is to see it from start to end."""
+        return self
+
+    def only(self, listing: DataFrame) -> Inbox:
+        """The inbox without the archived files that ``listing`` lacks."""
+        return self
+
+    def put_away(self, batches: Iterable[date]) -> None:
+        """Called with the batches whose files have all been consumed."""
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """A balanced disjunction, since a chain as long as a backlog could overflow the planner's stack."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])
 
 
 class FolderInbox(Inbox):
-    """A real folder tree. Listing it reads no content, and a transaction file of any size is
-    divided among tasks by the CSV reader."""
+    """A real folder tree, with paths relative to it. Listing it reads no content, and a transaction
+    file of any size is divided among tasks.
+
+    An archived file keeps the path under which it came. With ``archive``, consumed files are archived.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, archive: bool = False):
+        self.spark, self.folder, self.archive = spark, Folder(spark, folder), archive
+        self._top = unquote(urlsplit(self.folder.uri()).path) + "/"
+        self._listing: DataFrame | None = None
+
+    @cached_property
+    def _scan(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.folder.path)
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        self.path = F.col("_metadata.file_path").alias("path")
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    @property
+    def files(self) -> DataFrame:
         arrived_at = utc_time(F.col("modificationTime")).alias("arrived_at")
-        super().__init__(files.select(self.path, arrived_at, "content", "length"))
-
-    def transaction_records(self, batches: Sequence[date] | None = None) -> DataFrame:
-        tokens = ["[0-9]" * 8] if batches is None else [f"{batch:%d%m%Y}" for batch in batches]
-        records = self.spark.read.schema(FILE_SCHEMA).csv(
-            self.folder,
-            header=True,
-            recursiveFileLookup=True,
-            pathGlobFilter=f"{TRANSACTION_FEED}_{{{','.join(tokens)}}}.txt",
-            **FILE_DIALECT,
-        )
-        day = token_day(F.substring_index("_metadata.file_name", "_", -1))
-        return number_rows(records.where(day.isNotNull()).select("*", self.path, day.alias("batch_date")))
+        files = self._scan.select(F.col("_metadata.file_path").alias("location"), arrived_at, "content", "length")
+        return self._identified(files)
+
+    def transaction_lines(self, batches: Sequence[date] | None = None) -> DataFrame:
+        names = [f"{TRANSACTION_FEED}_*"] if batches is None else [file_name(TRANSACTION_FEED, day) for day in batches]
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(names)}}}*")
+        wanted = self.delivered(TRANSACTION_FEED, batches=batches).select("location", "path", "batch_date")
+        return look_up(lines_of_files(reader, self.folder.path), materialize(wanted, "files"), ["location"])
+
+    def as_of_now(self) -> FolderInbox:
+        return FolderInbox(self.spark, self.folder.path, self.archive)
+
+    def only(self, listing: DataFrame) -> FolderInbox:
+        narrowed = copy(self)
+        narrowed._listing = listing.select("path", "archived")
+        return narrowed
+
+    def put_away(self, batches: Iterable[date]) -> None:
+        """Empty files go too. A file that came after the folder was listed stays for the next run."""
+        if self.archive:
+            names = {file_name(feed, batch) for feed in FEED_EXTENSIONS for batch in batches}
+            paths = (unquote(urlsplit(uri).path).removeprefix(self._top) for uri in self._scan.inputFiles())
+            archive_files(self.folder, (path for path in paths if posixpath.basename(path) in names))
+
+    def _identified(self, files: DataFrame) -> DataFrame:
+        absolute = plain_path(F.regexp_replace("location", r"\A\w+:(//[^/]*)?", ""))
+        relative = F.substr(absolute, F.lit(len(self._top) + 1))
+        files = files.withColumns({"path": original_path(relative), "archived": original_path(relative) != relative})
+        if self._listing is not None:
+            files = files.join(self._listing, ["path", "archived"], "left_semi")
+        return with_feed(files)
 
 
 def list_batches(files: DataFrame, *extra: Column) -> DataFrame:

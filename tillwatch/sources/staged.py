@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch import schemas
 from tillwatch.runtime import configure
+from tillwatch.sources.files import Folder
 from tillwatch.sources.tables import BatchLedger, DailyTable, Snapshot
 
 
@@ -16,7 +17,7 @@ class Staged:
     """The tables stored as ``<folder>/<name>.parquet``. Each is opened when first used.
 
     The folder may also be a warehouse. Its bank tables and finished batches then take the place of
-    those files, so every ready-made query runs on what the daily job has loaded.
+    those files. It keeps no inbox or verdicts; to query those, put their Parquet files into its folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -30,6 +31,8 @@ class Staged:
             return Snapshot(self.spark, path).read()
         if self._finished and name in schemas.FEED_TABLES:
             return DailyTable(self.spark, path).read(self._finished).select(*schema.names)
+        if self._finished and not Folder(self.spark, self.folder).has(f"{name}.parquet"):
+            raise FileNotFoundError(f"A warehouse keeps no {name}. This query needs {path}.parquet.")
         return self.spark.read.schema(schema).parquet(f"{path}.parquet").select(*schema.names)
 
     @cached_property

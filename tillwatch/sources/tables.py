@@ -2,14 +2,15 @@
 
 Overwriting in place would show readers half a table, lose it in a crash, and cannot empty a
 partition that has no new rows. So every write goes to a new ``load=<id>`` folder, and a small
-numbered file then says which folders are current. A table has one writer at a time. Nothing is
-ever deleted: :meth:`Published.superseded_folders` lists what a retention policy may remove.
+numbered file then says which folders are current. A table has one writer at a time.
+
+Nothing is deleted unasked. :meth:`Published.release_own_copies` frees the replaced copies that the
+same object wrote, and :meth:`Published.superseded_folders` lists all others for a retention policy.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.operators.frames import small_frame
 from tillwatch.sources.extracts import UTF_8, read_extract, write_extract
-from tillwatch.sources.files import Folder
+from tillwatch.sources.files import Folder, OwnFolder
 
 
 class Published:
@@ -32,6 +33,7 @@ class Published:
         self.folder = Folder(spark, path)
         self.path = self.folder.path
         self._unwritten = {"number": 0, "folders": {}, "notes": {}, "schema": schema and schema.jsonValue()}
+        self._own_loads: list[OwnFolder] = []
 
     def exists(self) -> bool:
         return self._current()["number"] > 0
@@ -51,12 +53,23 @@ class Published:
         days = {f"{load}/{name}" for load in partly_current for name in self.folder.names(load)}
         return sorted(f"{self.path}/{folder}" for folder in ((loads - partly_current) | days) - current)
 
+    def release_own_copies(self) -> None:
+        """Free what this object wrote and has since replaced. Frames and drafts that read it stop working."""
+        current = [folder.partition("/") for folder in self._current()["folders"].values()]
+        for load in list(self._own_loads):
+            needed = frozenset(part for name, _, part in current if name == load.name)
+            if "" not in needed:
+                load.remove(keep=needed)
+            if not needed:
+                self._own_loads.remove(load)
+
     def _current(self) -> dict[str, Any]:
         record = self.folder.last_name("_published/*.json")
         return json.loads(self.folder.read_text(f"_published/{record}")) if record else self._unwritten
 
     def _new_load(self) -> str:
-        return f"load={uuid.uuid4().hex}"
+        self._own_loads.append(load := OwnFolder(self.folder, "load="))
+        return load.name
 
     def _publish(self, previous: dict, schema: StructType, folders: dict, notes: dict | None) -> None:
         record = {
@@ -67,10 +80,12 @@ class Published:
         }
         self.folder.create_text(f"_published/{record['number']:010d}.json", json.dumps(record))
 
-    def _read(self, record: dict, folders: Iterable[str]) -> DataFrame:
+    def _schema(self, record: dict) -> StructType:
         if not record["schema"]:
             raise FileNotFoundError(f"Nothing has been stored in {self.path}.")
-        schema = StructType.fromJson(record["schema"])
+        return StructType.fromJson(record["schema"])
+
+    def _read(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
             return small_frame(self.spark, [], schema)
@@ -91,7 +106,7 @@ class Snapshot(Published):
 
     def read(self) -> DataFrame:
         record = self._current()
-        return self._read(record, record["folders"].values())
+        return self._read(self._schema(record), record["folders"].values())
 
     def draft(self, rows: DataFrame, notes: dict | None = None) -> Draft:
         """Write ``rows`` so that they can be checked before they replace the table."""
@@ -125,49 +140,81 @@ class Extract(Published):
 
 
 class DailyTable(Published):
-    """A table partitioned by a non-null date column, in which each day is replaced on its own."""
+    """A table partitioned by a non-null date column, in which each day is replaced or added to on its own.
+
+    The ``lineage`` columns say where a row came from. They are stored, but only :meth:`traced` shows them.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, by: str = "batch_date"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        by: str = "batch_date",
+        lineage: StructType = StructType(),
     ):
         super().__init__(spark, path, schema)
-        self.by = by
+        self.by, self.lineage = by, lineage
 
     def days(self) -> list[date]:
         """The days that have rows. Runs no Spark job."""
-        return sorted(map(date.fromisoformat, self._current()["folders"]))
+        return sorted({_day_of(part) for part in self._current()["folders"]})
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of ``days``, or of all days. Other days' folders are not even listed."""
-        record = self._current()
-        wanted = record["folders"].keys() if days is None else set(map(str, days))
-        return self._read(record, (folder for day, folder in record["folders"].items() if day in wanted))
+        return self.traced(days).drop(*self.lineage.names)
+
+    def traced(self, days: Iterable[date] | None = None) -> DataFrame:
+        """Like :meth:`read`, with the lineage. It is null for rows that were stored without."""
+        record, wanted = self._current(), None if days is None else set(days)
+        shown = [column for column in self._schema(record) if column.name not in self.lineage.names]
+        folders = (folder for part, folder in record["folders"].items() if wanted is None or _day_of(part) in wanted)
+        return self._read(StructType([*shown, *self.lineage]), folders)
 
     def replace(
         self, rows: DataFrame, days: Iterable[date] = (), notes: dict | None = None, compact: bool = True
     ) -> None:
         """Replace, in one step, the days that occur in ``rows``, and empty the other ``days``.
 
-        ``compact`` spends a shuffle on a few evenly sized files per day. Turn it off for rows as
-        numerous as the transactions, whose files come out large anyway.
+        ``compact`` spends a shuffle on a few evenly sized files per day. Without it, every task writes
+        a file for each day it has, so turn it off only for one day or for rows that lie by day already.
         """
-        previous, load = self._current(), self._new_load()
-        to_write = rows.hint("rebalance", self.by) if compact else rows
-        to_write.write.partitionBy(self.by).parquet(f"{self.path}/{load}")
-        written = {name.removeprefix(f"{self.by}="): f"{load}/{name}" for name in self.folder.names(load)}
-        self._publish(previous, rows.schema, _without(previous["folders"], days) | written, notes)
+        previous, written = self._current(), self._write(rows, compact)
+        kept = _without(previous["folders"], [*days, *map(_day_of, written)])
+        self._publish(previous, rows.schema, kept | written, notes)
 
-    def forget(self, days: Iterable[date]) -> None:
+    def append(self, rows: DataFrame, notes: dict | None = None, compact: bool = True) -> None:
+        """Add ``rows`` to their days in one step, without rewriting what those have."""
+        previous, written = self._current(), self._write(rows, compact)
+        self._publish(previous, rows.schema, previous["folders"] | written, notes)
+
+    def lacking(self, rows: DataFrame, days: Iterable[date]) -> DataFrame:
+        """Those ``rows`` of ``days`` that the table does not have yet. Days new to it cost no comparison."""
+        present = set(days) & set(self.days())
+        return rows.exceptAll(self.read(present).select(*rows.columns)) if present else rows
+
+    def forget(self, days: Iterable[date], notes: dict | None = None) -> None:
         """Empty ``days``. Runs no Spark job."""
         previous = self._current()
         kept = _without(previous["folders"], days)
         if kept != previous["folders"]:
-            self._publish(previous, StructType.fromJson(previous["schema"]), kept, None)
+            self._publish(previous, self._schema(previous), kept, notes)
+
+    def _write(self, rows: DataFrame, compact: bool) -> dict[str, str]:
+        load = self._new_load()
+        to_write = rows.hint("rebalance", self.by) if compact else rows
+        to_write.write.partitionBy(self.by).parquet(f"{self.path}/{load}")
+        return {f"{name.partition('=')[2]} {load}": f"{load}/{name}" for name in self.folder.names(load)}
+
+
+def _day_of(part: str) -> date:
+    """A part of a day is recorded under that day and the load that brought it."""
+    return date.fromisoformat(part.split()[0])
 
 
 def _without(folders: dict[str, str], days: Iterable[date]) -> dict[str, str]:
-    dropped = set(map(str, days))
-    return {day: folder for day, folder in folders.items() if day not in dropped}
+    dropped = set(days)
+    return {part: folder for part, folder in folders.items() if _day_of(part) not in dropped}
 
 
 class BatchLedger(Published):
@@ -181,8 +228,3 @@ class BatchLedger(Published):
 
     def mark_finished(self, batches: Iterable[date], run_time: datetime) -> None:
         self._publish(self._current(), StructType(), {}, dict.fromkeys(map(str, batches), str(run_time)))
-
-    def reopen(self, batches: Iterable[date]) -> None:
-        """Take back the mark of batches that are about to be loaded again."""
-        if marked := set(batches) & set(self.finished()):
-            self._publish(self._current(), StructType(), {}, dict.fromkeys(map(str, marked)))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import null_if_empty, parse_amount, parse_time
+from tillwatch.operators.joins import count_by
 from tillwatch.schemas import TEXT, TRANSACTIONS, schema_of
 from tillwatch.sources.extracts import DOUBLED_QUOTES
 
@@ -16,29 +17,51 @@ FILE_FIELDS = ("trans_id", "trans_date", "amt", "card_num", "oper_type", "oper_r
 FILE_SCHEMA = schema_of(**dict.fromkeys(FILE_FIELDS, TEXT))
 FILE_DIALECT = {"sep": ";", "mode": "PERMISSIVE", **DOUBLED_QUOTES}
 
-LINES_PER_BLOCK = 4096
+# A line up to its last wanted field. The CSV parser limits its columns, so it never sees the surplus.
+_FIELD = '(?:"(?:[^"]++|"")*+"?)?+[^;]*+'
+WANTED_FIELDS = rf"\A{_FIELD}(?:;{_FIELD}){{0,{len(FILE_FIELDS) - 1}}}"
 
+LINES_PER_BLOCK = 4096
 
-def split_fields(files: DataFrame) -> DataFrame:
-    """The untyped records of files held as ``content`` bytes, with path, batch and ``row_no``.
 
-    Lines are dealt out in blocks before they are parsed, so one large office occupies many tasks.
-    """
+def lines_of_content(files: DataFrame) -> DataFrame:
+    """The lines of files that are held as ``content`` bytes, for :func:`split_fields`."""
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    return (
-        files.select("path", "batch_date", F.posexplode(F.split(text, r"\r?\n")).alias("line_no", "line"))
-        .where((F.col("line_no") > 0) & (F.col("line") != ""))
-        .transform(lambda lines: lines if lines.isStreaming else number_rows(lines))
-        .repartition("path", F.floor(F.col("line_no") / LINES_PER_BLOCK))
-        .withColumn("fields", F.from_csv("line", FILE_SCHEMA.simpleString(), FILE_DIALECT))
-        .select("*", "fields.*")
-        .drop("line_no", "line", "fields")
+    lines = F.posexplode(F.split(F.regexp_replace(text, r"\n\z", ""), "\n")).alias("place", "line")
+    return files.select("path", "batch_date", lines).withColumn("block", F.floor(F.col("place") / LINES_PER_BLOCK))
+
+
+def lines_of_files(reader: DataFrameReader, paths: str | list[str]) -> DataFrame:
+    """The lines of real files of any size, each with its file's ``location``. Tasks share a large file."""
+    return reader.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("location"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.make_valid_utf8("value").alias("line"),
     )
 
 
-def number_rows(records: DataFrame) -> DataFrame:
-    """Add a ``row_no`` that is unique in the load and follows the order of reading, with gaps."""
-    return records.withColumn("row_no", F.monotonically_increasing_id())
+def split_fields(lines: DataFrame, numbered: bool = True) -> DataFrame:
+    """The untyped records among the lines of whole files, with ``path`` and ``batch_date``.
+
+    A file's first ``block`` of lines has the number 0, each fits a task, and ``place`` orders the lines
+    within it. ``row_no`` counts the lines of a batch by path and then by their order in the file,
+    so it depends neither on the sizes of files nor on how they were read. It costs a second scan.
+    """
+    block = ["batch_date", "path", "block"]
+    placed = lines.withColumn("line_no", F.row_number().over(Window.partitionBy(*block).orderBy("place")))
+    if numbered:
+        # This window sees one row per block.
+        through = F.sum("lines").over(Window.partitionBy("batch_date").orderBy("path", "block"))
+        offsets = count_by(lines, block, "lines").select(*block, (through - F.col("lines")).alias("before"))
+        placed = placed.join(offsets.hint("shuffle_hash"), block)
+        placed = placed.withColumn("row_no", F.col("before") + F.col("line_no"))
+
+    line = F.regexp_replace("line", r"\r\z", "")
+    is_header = (F.col("block") == 0) & (F.col("line_no") == 1)
+    fields = F.from_csv(F.regexp_extract(line, WANTED_FIELDS, 0), FILE_SCHEMA.simpleString(), FILE_DIALECT)
+    records = placed.where(~is_header & ~F.col("line").isin("", "\r")).withColumn("fields", fields)
+    return records.select("path", "batch_date", *(["row_no"] if numbered else []), "fields.*")
 
 
 def with_types(records: DataFrame) -> DataFrame:
@@ -53,6 +76,6 @@ def with_types(records: DataFrame) -> DataFrame:
     return records.withColumns(text | {"trans_date": time, "amt": amount} | unparsed)
 
 
-def as_transactions(records: DataFrame) -> DataFrame:
-    """Untyped records as rows of the fact table."""
-    return with_types(records).select(*TRANSACTIONS.names)
+def as_transactions(records: DataFrame, *extra: str) -> DataFrame:
+    """Untyped records as rows of the fact table, followed by any ``extra`` columns."""
+    return with_types(records).select(*TRANSACTIONS.names, *extra)

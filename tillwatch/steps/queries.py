@@ -5,11 +5,13 @@ They call the same functions as the job itself, in the job's order: read, store,
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import full_name, unpadded
-from tillwatch.functions.times import DEFAULT_RUN_TIME, epoch_seconds, less_than_apart, moment, span
+from tillwatch.functions.times import DEFAULT_RUN_TIME, epoch_seconds, less_than_apart, span, utc_now
 from tillwatch.operators.frames import in_installments, stack
 from tillwatch.operators.joins import look_up
 from tillwatch.operators.timelines import Timelines
@@ -46,10 +48,10 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, work_folder(spark, "warehouse"))
 
 
-def _owned(spark: SparkSession, folder: str, condition: Column, *shown: str) -> DataFrame:
+def _owned(spark: SparkSession, folder: str, condition: Column, *shown: str, blacklist: bool = False) -> DataFrame:
     inputs = staged_inputs(spark, folder)
-    owned = look_up(inputs.transactions, documents.with_listings(inputs.holders, inputs.blacklist), ["card_num"])
-    return owned.where(condition).select(*TRACED, "client_id", *shown)
+    holders = documents.with_listings(inputs.holders, inputs.blacklist) if blacklist else inputs.holders
+    return look_up(inputs.transactions, holders, ["card_num"]).where(condition).select(*TRACED, "client_id", *shown)
 
 
 def fn_batch_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,17 +66,18 @@ def next_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """The fields of the transaction files as text, in file order, with the file they are in."""
-    return _inbox(spark, folder).transaction_records().select("path", *FILE_FIELDS)
+    return _inbox(spark, folder).transaction_records(numbered=False).select("path", *FILE_FIELDS)
 
 
 def project_by_position(spark: SparkSession, folder: str) -> DataFrame:
     """The fields of the transaction files under the fact table's names and in its order, still as text."""
-    return _inbox(spark, folder).transaction_records().select(*TRANSACTIONS.names).drop("row_no")
+    records = _inbox(spark, folder).transaction_records(numbered=False)
+    return records.select(*(name for name in TRANSACTIONS.names if name in records.columns))
 
 
 def fn_coerce_types(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's typed time and amount, beside the text of either that did not parse."""
-    typed = with_types(_inbox(spark, folder).transaction_records())
+    typed = with_types(_inbox(spark, folder).transaction_records(numbered=False))
     return typed.select("path", "trans_id", "trans_date", "amt", "bad_date", "bad_amount")
 
 
@@ -168,7 +171,7 @@ def join_transaction_cardholder(spark: SparkSession, folder: str) -> DataFrame:
 
 def semi_join_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions whose holder's passport is on their batch's blacklist."""
-    return _owned(spark, folder, documents.passport_listed(), "passport_num")
+    return _owned(spark, folder, documents.passport_listed(), "passport_num", blacklist=True)
 
 
 def filter_passport_expired(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,7 +181,8 @@ def filter_passport_expired(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_passport_invalid(spark: SparkSession, folder: str) -> DataFrame:
     """The transactions whose passport is blacklisted, expired or both, once each."""
-    return _owned(spark, folder, documents.passport_invalid(Rules()), "passport_num", "passport_valid_to")
+    invalid = documents.passport_invalid(Rules())
+    return _owned(spark, folder, invalid, "passport_num", "passport_valid_to", blacklist=True)
 
 
 def filter_account_expired(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,10 +257,10 @@ def fn_shift_time(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def fn_run_timestamp(spark: SparkSession, folder: str) -> DataFrame:
-    """Each batch with the one run time that all its rows are stamped with."""
-    batches = Staged(spark, folder).transactions.select("batch_date").distinct()
-    return batches.withColumn("report_dt", moment(DEFAULT_RUN_TIME))
+def fn_run_timestamp(spark: SparkSession, folder: str, run_time: datetime | None = DEFAULT_RUN_TIME) -> DataFrame:
+    """Each batch with the stamp on its hits: one time for the whole run, which is now if None is given."""
+    report = as_report(find_hits(staged_inputs(spark, folder)), run_time or utc_now())
+    return report.select("batch_date", "report_dt").distinct()
 
 
 def union_rule_hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,9 +107,7 @@ SELECT {_TRACED}, trans_date - INTERVAL 1 HOUR AS city_hop_after,
        trans_date - INTERVAL 20 MINUTE AS guessing_after
 FROM card_transactions
 """
-FN_RUN_TIMESTAMP = """
-SELECT DISTINCT batch_date, TIMESTAMP '2024-01-04 12:30:00' AS report_dt FROM card_transactions
-"""
+FN_RUN_TIMESTAMP = f"SELECT DISTINCT batch_date, report_dt FROM ({FRAUD_REPORT})"
 
 UNION_RULE_HITS = f"WITH {HITS_CTES} SELECT {_TRACED}, client_id, event_type FROM hits"
 PROJECT_REPORT_ROW = APPEND_REPORT = FRAUD_REPORT

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +14,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch import schemas
 from tillwatch.functions.times import utc_now
-from tillwatch.operators.frames import distinct_days, stack
+from tillwatch.operators.frames import stack
 from tillwatch.operators.joins import look_up
 from tillwatch.rules.holders import RuleInputs
-from tillwatch.rules.report import replace_batches
+from tillwatch.rules.report import screen_batches
 from tillwatch.rules.settings import Rules
 from tillwatch.runtime import in_parallel, materialize
 from tillwatch.schemas import DAY, NUMBER, TEXT, TIME, schema_of
 from tillwatch.sources.tables import DailyTable
-from tillwatch.streaming.deliveries import DeliveryJob, last_batch, up_to
+from tillwatch.streaming.deliveries import DeliveryJob
+from tillwatch.warehouse.receipts import new_parts, received_batches
+
+log = logging.getLogger(__name__)
+
+BEFORE_ALL_BATCHES = date(1000, 1, 1)
 
 ALERTS = schema_of(
     batch_date=DAY, row_no=NUMBER, client_id=TEXT, passport=TEXT, trans_id=TEXT, trans_date=TIME, card_num=TEXT
@@ -31,6 +37,7 @@ ALERTS = schema_of(
 class ContinuousReport(DeliveryJob):
     """Extends the cumulative report by each arriving batch of transactions.
 
+    The transactions are kept, so that a further part of a batch has the whole batch screened again.
     ``at_rest`` opens the holders, terminals and blacklists, anew for each delivery so that a running
     job sees each day's lists. Without a ``run_time``, rows are stamped as they are processed.
     """
@@ -46,11 +53,15 @@ class ContinuousReport(DeliveryJob):
         super().__init__(spark, root)
         self.at_rest, self.run_time, self.rules = at_rest, run_time, rules
         self.report = DailyTable(spark, f"{root}/fraud_report", schemas.REPORT)
+        self.transactions = DailyTable(spark, f"{root}/transactions", schemas.TRANSACTIONS)
 
     def process(self, delivery: DataFrame) -> None:
-        inputs = replace(self.at_rest(), transactions=delivery)
-        if batches := distinct_days(delivery):
-            replace_batches(self.report, inputs, batches, self.run_time or utc_now(), self.rules)
+        new = new_parts(self.report, delivery)
+        if new.batches:
+            self.transactions.append(self.transactions.lacking(new.rows, new.batches), compact=False)
+            inputs = replace(self.at_rest(), transactions=self.transactions.read(new.batches))
+            hits = screen_batches(inputs, new.batches, self.run_time or utc_now(), self.rules)
+            self.report.replace(hits, new.batches, new.receipt)
 
     def result(self) -> DataFrame:
         return self.report.read()
@@ -68,7 +79,8 @@ class PassportAlerts(DeliveryJob):
     """Joins a stream of transactions to a stream of blacklists, both in batch order.
 
     Whichever runs ahead waits in a table. Once both have passed a day, its alerts are stored and
-    its waiting rows are dropped. ``at_rest`` opens the holders.
+    its waiting rows are dropped. Rows that still come for such a day are ``set_aside``, with a warning.
+    ``at_rest`` opens the holders.
     """
 
     FEEDS = {"transactions": schemas.TRANSACTIONS, "blacklist": schemas.BLACKLIST}
@@ -77,9 +89,10 @@ class PassportAlerts(DeliveryJob):
         super().__init__(spark, root)
         self.at_rest = at_rest
         self.alerts = DailyTable(spark, f"{root}/alerts", ALERTS)
-        self.waiting = {
-            feed: DailyTable(spark, f"{root}/waiting_{feed}", schema) for feed, schema in self.FEEDS.items()
-        }
+        self.waiting, self.set_aside = (
+            {feed: DailyTable(spark, f"{root}/{role}_{feed}", schema) for feed, schema in self.FEEDS.items()}
+            for role in ("waiting", "set_aside")
+        )
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         tagged = (rows.withColumn("feed", F.lit(feed)) for feed, rows in zip(self.FEEDS, streams, strict=True))
@@ -87,27 +100,26 @@ class PassportAlerts(DeliveryJob):
 
     def process(self, delivery: DataFrame) -> None:
         day = F.col("batch_date")
-        newest = dict(delivery.groupBy("feed").agg(F.max(day)).collect())
-        arrived, reached = {}, {}
-        for feed, table in self.waiting.items():
-            seen = last_batch(table)
-            arrived[feed] = delivery.where((F.col("feed") == feed) & (day > seen)).select(self.FEEDS[feed].names)
-            reached[feed] = max(seen, newest.get(feed, seen))
-
-        settled, alerted = min(reached.values()), last_batch(self.alerts)
+        alerted = date.fromisoformat(self.alerts.notes().get("last_batch", str(BEFORE_ALL_BATCHES)))
+
+        def take_in(feed: str) -> date:
+            waiting, set_aside = self.waiting[feed], self.set_aside[feed]
+            new = new_parts(waiting, delivery.where(F.col("feed") == feed).select(self.FEEDS[feed].names))
+            if new.batches and new.batches[0] <= alerted:
+                too_late = new_parts(set_aside, new.rows.where(day <= alerted))
+                set_aside.append(too_late.rows, too_late.receipt)
+                log.warning("Rows came for the settled batch of %s; see %s", new.batches[0], set_aside.path)
+            if new.batches:
+                waiting.append(new.rows.where(day > alerted), new.receipt, compact=False)
+            return max(received_batches(waiting), default=BEFORE_ALL_BATCHES)
+
+        settled = min(in_parallel(self.spark, *(partial(take_in, feed) for feed in self.FEEDS)))
         if settled > alerted:
-            due = {
-                feed: table.read().unionByName(arrived[feed]).where((day > alerted) & (day <= settled))
-                for feed, table in self.waiting.items()
-            }
-            self.alerts.replace(blacklist_alerts(**due, holders=self.at_rest().holders), notes=up_to(settled))
-
-        def keep_waiting(feed: str) -> None:
-            table = self.waiting[feed]
-            done = [batch for batch in table.days() if batch <= settled]
-            table.replace(arrived[feed].where(day > settled), done, up_to(reached[feed]), compact=False)
-
-        in_parallel(self.spark, *(partial(keep_waiting, feed) for feed in self.FEEDS))
+            due = {feed: table.read().where((day > alerted) & (day <= settled)) for feed, table in self.waiting.items()}
+            alerts = blacklist_alerts(**due, holders=self.at_rest().holders)
+            self.alerts.replace(alerts, notes={"last_batch": str(settled)})
+        for table in self.waiting.values():
+            table.forget(batch for batch in table.days() if batch <= settled)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

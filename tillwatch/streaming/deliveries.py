@@ -5,16 +5,14 @@ from __future__ import annotations
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillwatch.runtime import configure, in_parallel
+from tillwatch.runtime import configure, in_parallel, own_scratch
 from tillwatch.sources.files import Folder
-from tillwatch.sources.tables import Published
 
 
 class Landing:
@@ -30,7 +28,7 @@ class Landing:
         """Write a delivery out of the stream's sight, and return the call that hands it over."""
         name = uuid.uuid4().hex
         rows.select(*self.schema.names).write.parquet(f"{self.folder.path}/drafts/{name}")
-        return partial(self.folder.reveal, f"drafts/{name}", f"deliveries/{name}")
+        return partial(self.folder.rename, f"drafts/{name}", f"deliveries/{name}")
 
     def deliver(self, rows: DataFrame) -> None:
         """Write a delivery and hand it over."""
@@ -64,7 +62,7 @@ class StreamJob(ABC):
 
 
 class DeliveryJob(StreamJob):
-    """A job that takes deliveries of whole batches and keeps its state in tables.
+    """A job that takes batches, whole or in parts, and keeps its state in tables.
 
     A state store gives each key to one task, which one busy card would overwhelm. State in tables
     goes through the same skew-proof operators as the batch jobs, and can be withdrawn and queried.
@@ -75,18 +73,12 @@ class DeliveryJob(StreamJob):
         """Take in one delivery. After a crash it comes again, which must change nothing."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        (stream,) = streams
-        return stream.writeStream.foreachBatch(lambda delivery, _: self.process(delivery))
-
-
-def up_to(batch: date) -> dict[str, str]:
-    """The note, to publish with a table's rows, that it has taken in all batches up to this one."""
-    return {"last_batch": str(batch)}
+        def take_in(delivery: DataFrame, _: int) -> None:
+            with own_scratch(self.spark):
+                self.process(delivery)
 
-
-def last_batch(table: Published) -> date:
-    """The batch of the table's latest such note, or a day before all batches."""
-    return date.fromisoformat(table.notes().get("last_batch", "1000-01-01"))
+        (stream,) = streams
+        return stream.writeStream.foreachBatch(take_in)
 
 
 def replay(job: StreamJob, *feeds: Sequence[DataFrame | None]) -> DataFrame:

@@ -1,7 +1,13 @@
-"""Jobs that watch the inbox. Their stream has a row of ``path``, ``arrived_at`` and ``content`` per file."""
+"""Jobs that watch the inbox.
+
+Their stream has a row of ``path`` and ``arrived_at`` per file. It has the ``length`` of a real file, and the
+``content`` of one that is held in a table.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,40 +17,66 @@ from tillwatch.functions.times import seconds_between, utc_time
 from tillwatch.operators.frames import distinct_days
 from tillwatch.runtime import materialize
 from tillwatch.schemas import DAY, NUMBER, TEXT, TIME, TRANSACTIONS, schema_of
-from tillwatch.sources.inbox import FEED_EXTENSIONS, TRANSACTION_FEED, Inbox
+from tillwatch.sources.inbox import FEED_EXTENSIONS, TRANSACTION_FEED, Inbox, plain_path, with_feed
 from tillwatch.sources.tables import DailyTable
-from tillwatch.sources.transaction_files import split_fields, with_types
+from tillwatch.sources.transaction_files import lines_of_content, lines_of_files, split_fields, with_types
 from tillwatch.streaming.deliveries import StreamJob
 
 LANDED = StructType([*schema_of(path=TEXT), *(field for field in TRANSACTIONS if field.name != "row_no")])
 RELEASED = schema_of(folder=TEXT, batch_date=DAY, ready_at=TIME, wait_seconds=NUMBER, last_feed=TEXT)
+CLAIMS = schema_of(path=TEXT, arrived_at=TIME, micro_batch=NUMBER, batch_date=DAY)
+
+# The paths of one micro-batch are handed to Spark's reader as a list.
+FILES_PER_MICRO_BATCH = 10_000
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a real folder tree as a stream. Offices must move finished files into place."""
+    """The files of a real folder tree as a stream, unread. Offices must move finished files into place."""
     return (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
-        .options(recursiveFileLookup=True, maxFileAge="36500d")
+        .options(recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=FILES_PER_MICRO_BATCH)
         .load(folder)
-        .select("path", utc_time(F.col("modificationTime")).alias("arrived_at"), "content", "length")
+        .select("path", utc_time(F.col("modificationTime")).alias("arrived_at"), "length")
     )
 
 
 class IngestTransactions(StreamJob):
     """Lands the typed rows of each transaction file exactly once.
 
-    The state store is the record of consumed paths, and the file sink's log hides the output of a
-    micro-batch that did not finish.
+    A micro-batch first claims the paths that none has claimed before, and then lands its own claims.
+    Each of the two tables notes the micro-batch with its rows, so a repeated one does what is left.
     """
 
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.claims = DailyTable(spark, f"{root}/claims", CLAIMS)
+        self.landed = DailyTable(spark, f"{root}/landed", LANDED)
+
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        new_files = Inbox(*streams).delivered(TRANSACTION_FEED).dropDuplicates(["path"])
-        rows = with_types(split_fields(new_files)).select(*LANDED.names)
-        return rows.writeStream.partitionBy("batch_date").format("parquet").option("path", f"{self.root}/landed")
+        return Inbox(*streams).delivered(TRANSACTION_FEED).writeStream.foreachBatch(self._land)
+
+    def _land(self, files: DataFrame, micro_batch: int) -> None:
+        note = {"micro_batch": micro_batch}
+        if self.landed.notes() == note or not (days := distinct_days(files)):
+            return
+        if self.claims.notes() != note:
+            first = files.groupBy("path", "batch_date").agg(F.min("arrived_at").alias("arrived_at"))
+            new = first.join(self.claims.read(days), "path", "left_anti").withColumn("micro_batch", F.lit(micro_batch))
+            self.claims.append(new.to(CLAIMS), note)
+
+        claimed = self.claims.read(days).where(F.col("micro_batch") == micro_batch)
+        if "content" in files.columns:
+            held = files.join(claimed, ["path", "arrived_at"], "left_semi")
+            lines = lines_of_content(held).repartition("path", "block").dropDuplicates(["path", "block", "place"])
+        elif paths := [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in claimed.collect()]:
+            lines = with_feed(lines_of_files(self.spark.read, paths).withColumn("path", plain_path(F.col("location"))))
+        else:
+            return
+        self.landed.append(with_types(split_fields(lines, numbered=False)).select(LANDED.names), note)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(LANDED).parquet(f"{self.root}/landed")
+        return self.landed.read()
 
 
 class BatchGate(StreamJob):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import days_late, is_true, rejected, successful_amount, total
 from tillwatch.functions.times import days_from, moment, period_no, span, utc_now
-from tillwatch.operators.frames import distinct_days, stack
+from tillwatch.operators.frames import stack
 from tillwatch.operators.joins import count_by
 from tillwatch.operators.sessions import extent, number_sessions
 from tillwatch.rules.holders import RuleInputs
@@ -26,14 +26,19 @@ from tillwatch.rules.screening import find_hits
 from tillwatch.rules.settings import Rules
 from tillwatch.schemas import DAY, NUMBER, REPORT, TEXT, TIME, TOTAL, TRANSACTIONS, schema_of
 from tillwatch.sources.tables import DailyTable
-from tillwatch.streaming.deliveries import DeliveryJob, last_batch, up_to
+from tillwatch.streaming.deliveries import DeliveryJob
+from tillwatch.warehouse.receipts import NewParts, new_parts, received_batches
 
 ALLOWED_DAYS = 3
 
 
 class LateRowsJob(DeliveryJob):
-    """Takes batches in order. Rows that are too late, from the future or without a time are set
-    aside in a table; the others revise ``results``, which are kept per ``event_day``."""
+    """Takes batches in order, and further parts of a batch at any time.
+
+    Rows that are too late, from the future or without a time are set aside in a table; the others
+    revise ``results``, which are kept per ``event_day``. A further part is as late as the newest batch
+    that came before it.
+    """
 
     RESULT = schema_of()
 
@@ -45,22 +50,22 @@ class LateRowsJob(DeliveryJob):
         self.results = DailyTable(spark, f"{root}/results", stored, by="event_day")
 
     @abstractmethod
-    def revise(self, accepted: DataFrame, batches: list[date]) -> None:
-        """Bring ``results`` up to date, and publish them together with the note of progress."""
+    def revise(self, accepted: NewParts, first: date, last: date) -> None:
+        """Bring ``results`` up to date for rows that count as arriving from the ``first`` day to the
+        ``last``, and publish them together with the receipt."""
 
     def process(self, delivery: DataFrame) -> None:
-        batches, done = distinct_days(delivery), last_batch(self.results)
-        if unseen := [batch for batch in batches if batch <= done and str(batch) not in self.set_aside.notes()]:
-            raise ValueError(f"The batch of {unseen[0]} was delivered after that of {done}.")
-        batches = [batch for batch in batches if batch > done]
-        if not batches:
+        new, received = new_parts(self.results, delivery), received_batches(self.results)
+        if not new.batches:
             return
+        first = max([new.batches[0], *received])
+        if unseen := [batch for batch in new.batches if batch < first and batch not in received]:
+            raise ValueError(f"The batch of {unseen[0]} was delivered after that of {first}.")
 
-        rows = delivery.where(F.col("batch_date") > done)
-        in_time = is_true(days_late().between(0, self.allowance.days))
-        seen = dict.fromkeys(map(str, batches), "seen")
-        self.set_aside.replace(rows.where(~in_time), batches, seen)
-        self.revise(rows.where(in_time), batches)
+        still_open = F.col("trans_date") >= moment(self.horizon(first))
+        in_time = is_true(days_late().between(0, self.allowance.days) & still_open)
+        self.set_aside.append(self.set_aside.lacking(new.rows.where(~in_time), new.batches))
+        self.revise(replace(new, rows=new.rows.where(in_time)), first, max(first, new.batches[-1]))
 
     def result(self) -> DataFrame:
         return self.results.read().drop("event_day")
@@ -83,17 +88,17 @@ class RecentRowsJob(LateRowsJob):
     def compute(self, rows: DataFrame, batches: list[date]) -> tuple[DataFrame, Column]:
         """The results for ``rows`` of ``batches``, and the latest time that each one depends on."""
 
-    def revise(self, accepted: DataFrame, batches: list[date]) -> None:
-        self.recent.replace(accepted, batches, compact=False)
-        needed = F.col("trans_date") >= moment(self.horizon(batches[0], self.reach_seconds))
+    def revise(self, accepted: NewParts, first: date, last: date) -> None:
+        self.recent.append(self.recent.lacking(accepted.rows, accepted.batches), compact=False)
+        needed = F.col("trans_date") >= moment(self.horizon(first, self.reach_seconds))
         results, settles_at = self.compute(self.recent.read().where(needed), self.recent.days())
 
-        open_days = days_from(batches[0] - self.allowance, batches[-1])
+        open_days = days_from(first - self.allowance, last)
         revised = results.withColumn("event_day", F.to_date(settles_at)).where(F.col("event_day") >= open_days[0])
-        self.results.replace(revised, open_days, up_to(batches[-1]))
+        self.results.replace(revised, open_days, accepted.receipt)
 
         # An accepted row never happened after its batch's day, so older batches have nothing still needed.
-        still_needed = self.horizon(batches[-1] + timedelta(days=1), self.reach_seconds)
+        still_needed = self.horizon(last, self.reach_seconds)
         self.recent.forget(batch for batch in self.recent.days() if batch < still_needed.date())
 
 
@@ -178,9 +183,9 @@ class CardSessions(LateRowsJob):
         super().__init__(spark, root, allowed_days)
         self.gap_seconds = gap_seconds
 
-    def revise(self, accepted: DataFrame, batches: list[date]) -> None:
+    def revise(self, accepted: NewParts, first: date, last: date) -> None:
         periods = (
-            accepted.where(F.col("card_num").isNotNull())
+            accepted.rows.where(F.col("card_num").isNotNull())
             .groupBy("card_num", period_no(F.col("trans_date"), self.gap_seconds).alias("period"))
             .agg(
                 *extent("trans_date", "trans_date"),
@@ -189,7 +194,7 @@ class CardSessions(LateRowsJob):
                 total(successful_amount()).alias("success_amt"),
             )
         )
-        open_days = days_from(self.horizon(batches[0], self.gap_seconds).date(), batches[-1])
+        open_days = days_from(self.horizon(first, self.gap_seconds).date(), last)
         sessions = (
             number_sessions(stack([self.results.read(open_days), periods]), "card_num", self.gap_seconds)
             .groupBy("card_num", "session_no")
@@ -201,4 +206,4 @@ class CardSessions(LateRowsJob):
             )
             .select(*self.RESULT.names, F.to_date("ended_at").alias("event_day"))
         )
-        self.results.replace(sessions, open_days, up_to(batches[-1]))
+        self.results.replace(sessions, open_days, accepted.receipt)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.operators.frames import distinct_days
 from tillwatch.operators.joins import look_up
 from tillwatch.schemas import TRANSACTIONS
 from tillwatch.sources.tables import DailyTable, Snapshot
@@ -24,10 +25,10 @@ class FirstDeliveries(DeliveryJob):
         self.passed = DailyTable(spark, f"{root}/passed", TRANSACTIONS)
 
     def process(self, delivery: DataFrame) -> None:
-        new = delivery.where(~F.col("batch_date").isin(*self.passed.days()))
-        seen = in_id_range_of(self.passed.read(), new).select("trans_id", F.lit(True).alias("seen"))
+        new = self.passed.lacking(delivery, distinct_days(delivery))
+        seen = in_id_range_of(self.passed.read(), delivery).select("trans_id", F.lit(True).alias("seen"))
         unseen = look_up(first_deliveries(new), seen, ["trans_id"], "left").where(F.col("seen").isNull())
-        self.passed.replace(unseen.select(*TRANSACTIONS.names), compact=False)
+        self.passed.append(unseen.select(*TRANSACTIONS.names))
 
     def result(self) -> DataFrame:
         return self.passed.read()

@@ -16,6 +16,7 @@ from tillwatch.rules.holders import card_owners
 from tillwatch.runtime import in_parallel
 from tillwatch.schemas import BANK_TABLES
 from tillwatch.sources.tables import Draft, Extract, Snapshot
+from tillwatch.warehouse.erasure import conceal
 from tillwatch.warehouse.layout import Warehouse
 
 
@@ -55,7 +56,7 @@ def _check(table: Snapshot, rows: DataFrame) -> Offer:
 def offer_refresh(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     """Replace one bank table with ``rows`` unless their key repeats, and describe the outcome."""
     table = warehouse.bank[name]
-    offer = _check(table, rows)
+    offer = _check(table, conceal(warehouse, rows))
     if offer.accepted:
         offer.draft.publish()
     return table.read().agg(
@@ -69,7 +70,7 @@ def offer_refresh(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame
 
 def refresh_dimensions(warehouse: Warehouse, bank: Mapping[str, DataFrame]) -> None:
     """Replace the given bank tables, all of them or, if any has a repeated key, none."""
-    checks = [partial(_check, warehouse.bank[name], rows) for name, rows in bank.items()]
+    checks = [partial(_check, warehouse.bank[name], conceal(warehouse, rows)) for name, rows in bank.items()]
     offers = dict(zip(bank, in_parallel(warehouse.spark, *checks)))
     refusals = [
         f"{name} has {offer.repeated_keys} repeated keys, listed in {refused_keys(warehouse.bank[name]).path}"
@@ -82,10 +83,16 @@ def refresh_dimensions(warehouse: Warehouse, bank: Mapping[str, DataFrame]) -> N
         offer.draft.publish()
 
 
-def refresh_bank(warehouse: Warehouse, bank: Mapping[str, DataFrame]) -> None:
-    """Replace clients, accounts and cards, and rebuild the cardholder table from them."""
+def refresh_bank(warehouse: Warehouse, bank: Mapping[str, DataFrame]) -> DataFrame:
+    """Replace clients, accounts and cards, and rebuild the cardholder table from them.
+
+    Returns the holders for the rules. These must know erased clients' passports too, so they then
+    take the clients from the source.
+    """
     refresh_dimensions(warehouse, bank)
-    warehouse.cardholders.replace(card_owners(*(warehouse.bank[name].read() for name in BANK_TABLES)))
+    clients, accounts, cards = (warehouse.bank[name].read() for name in BANK_TABLES)
+    stored = warehouse.cardholders.replace(card_owners(clients, accounts, cards))
+    return card_owners(bank["bank_clients"], accounts, cards) if warehouse.erasures.exists() else stored
 
 
 def extract_bank(spark: SparkSession, bank: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

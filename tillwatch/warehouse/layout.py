@@ -24,6 +24,10 @@ FILE_LOG = schema_of(
     path=TEXT, feed=TEXT, length=NUMBER, arrived_at=TIME, problem=TEXT, logged_at=TIME, batch_date=DAY
 )
 
+# The file behind a stored row of a feed, and the transaction and client behind a stored hit.
+FROM_FILE = schema_of(path=TEXT)
+FROM_HIT = schema_of(row_no=NUMBER, client_id=TEXT)
+
 
 class Warehouse:
     """Current snapshots of the bank's tables, and per batch the three feeds and the fraud report."""
@@ -34,16 +38,17 @@ class Warehouse:
             name: Snapshot(spark, f"{root}/{name}", schema) for name, schema in schemas.BANK_TABLES.items()
         }
         self.cardholders = Snapshot(spark, f"{root}/cardholders")
-        self.transactions = DailyTable(spark, f"{root}/card_transactions", schemas.TRANSACTIONS)
-        self.terminals = DailyTable(spark, f"{root}/terminal_snapshots", STAMPED_TERMINALS)
-        self.blacklist = DailyTable(spark, f"{root}/passport_blacklist", schemas.BLACKLIST)
-        self.report = DailyTable(spark, f"{root}/fraud_report", schemas.REPORT)
-        self.restated_report = DailyTable(spark, f"{root}/fraud_report_restated", schemas.REPORT)
+        self.transactions = DailyTable(spark, f"{root}/card_transactions", schemas.TRANSACTIONS, lineage=FROM_FILE)
+        self.terminals = DailyTable(spark, f"{root}/terminal_snapshots", STAMPED_TERMINALS, lineage=FROM_FILE)
+        self.blacklist = DailyTable(spark, f"{root}/passport_blacklist", schemas.BLACKLIST, lineage=FROM_FILE)
+        self.report = DailyTable(spark, f"{root}/fraud_report", schemas.REPORT, lineage=FROM_HIT)
+        self.restated_report = DailyTable(spark, f"{root}/fraud_report_restated", schemas.REPORT, lineage=FROM_HIT)
         self.file_log = DailyTable(spark, f"{root}/file_log", FILE_LOG)
+        self.erasures = Snapshot(spark, f"{root}/erasures", schema_of(client_id=TEXT))
         self.ledger = BatchLedger(spark, root)
 
     def finished_report(self) -> DataFrame:
-        """The cumulative report, without any batch that is still being loaded."""
+        """The cumulative report, without any batch whose first load is unfinished."""
         return self.report.read(self.ledger.finished())
 
     def rule_inputs(self, batches: Iterable[date] | None = None) -> RuleInputs:
@@ -56,10 +61,12 @@ class Warehouse:
             blacklist=self.blacklist.read(days),
         )
 
+    def tables(self) -> list[Published]:
+        return [*self.bank.values(), *(table for table in vars(self).values() if isinstance(table, Published))]
+
     def superseded_folders(self) -> list[str]:
         """The folders of all tables that hold no current rows, for a retention policy to expire."""
-        tables = [*self.bank.values(), *(table for table in vars(self).values() if isinstance(table, Published))]
-        return [folder for table in tables for folder in table.superseded_folders()]
+        return [folder for table in self.tables() for folder in table.superseded_folders()]
 
     def with_stored_totals(self, batches: DataFrame) -> DataFrame:
         """Add to each ``batch_date`` and ``status`` the rows stored in each table, and their money."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.frames import distinct_days
 from tillwatch.schemas import ROW_ID, TRANSACTIONS
 from tillwatch.sources.tables import DailyTable
+from tillwatch.warehouse.receipts import new_parts
 
 CONTENT = ("trans_date", "card_num", "oper_type", "amt", "oper_result", "terminal")
 
@@ -65,17 +66,16 @@ def _fold(deliveries: DataFrame) -> DataFrame:
 
 
 def merge_transactions(facts: DailyTable, transactions: DataFrame) -> None:
-    """Upsert whole batches, in any order, into a table of each transaction's latest delivery.
+    """Upsert batches or parts of them, in any order, into a table of each transaction's latest delivery.
 
-    Only the stored days that hold a redelivered id are rewritten. The merged batches are published
+    Only the days that get rows or hold a redelivered id are rewritten. The merged parts are published
     with the rows, so merging one again has no effect.
     """
-    merged = facts.notes().get("batches", [])
-    new = [day for day in distinct_days(transactions) if str(day) not in merged]
-    if facts.exists() and not new:
+    new = new_parts(facts, transactions)
+    if facts.exists() and not new.batches:
         return
 
-    deliveries = transactions.where(F.col("batch_date").isin(*new)).select(
+    deliveries = new.rows.select(
         *TRANSACTIONS.names,
         F.lit(1).cast("long").alias("deliveries"),
         F.col("batch_date").alias("first_batch"),
@@ -84,6 +84,6 @@ def merge_transactions(facts: DailyTable, transactions: DataFrame) -> None:
     touched = []
     if facts.exists():
         stored_ids = in_id_range_of(facts.read(), deliveries).select("trans_id", "batch_date")
-        touched = distinct_days(stored_ids.join(deliveries.select("trans_id").distinct(), "trans_id"))
+        touched = new.batches + distinct_days(stored_ids.join(deliveries.select("trans_id").distinct(), "trans_id"))
         deliveries = deliveries.unionByName(facts.read(touched))
-    facts.replace(_fold(deliveries), touched, {"batches": sorted([*merged, *map(str, new)])}, compact=False)
+    facts.replace(_fold(deliveries), touched, new.receipt)
