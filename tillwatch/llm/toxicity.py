@@ -105,14 +105,18 @@ def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """The curve knows no text of more than ``most_words``, so a longer one counts as that long, at its density."""
+
     restorer: Restorer
     lexicon: Lexicon
     coefficients: np.ndarray
+    most_words: int
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The chance that each text of one batch is toxic."""
         evidence, words = self.lexicon.evidence(self.restorer.restore(texts))
-        return pa.array(_logistic(_features(evidence, words) @ self.coefficients) * (words > 0))
+        scale = self.most_words / np.maximum(words, self.most_words)
+        return pa.array(_logistic(_features(evidence * scale, words * scale) @ self.coefficients) * (words > 0))
 
 
 def _uses_in(examples: pa.RecordBatch) -> pa.RecordBatch:
@@ -124,7 +128,8 @@ def _uses_in(examples: pa.RecordBatch) -> pa.RecordBatch:
     folds, toxic = fields(examples, "fold", "toxic")
     numbers, terms = _terms(words)
     term_numbers, firsts = classes(terms.ravel())
-    sightings = term_numbers.reshape(terms.shape)[numbers] * np.int64(len(examples)) + row_numbers(words.bounds)[:, None]
+    terms_of_words = term_numbers.astype(np.int64).reshape(terms.shape)[numbers]
+    sightings = terms_of_words * len(examples) + row_numbers(words.bounds)[:, None]
     sightings, times = np.unique(sightings[terms[numbers] != 0], return_counts=True)
     term, example = np.divmod(sightings, len(examples))
     tallies, tally_of = np.unique(term * 2 * FOLDS + (2 * folds + toxic)[example], return_inverse=True)
@@ -205,10 +210,10 @@ def train_toxicity_model(
             evidence[inside] = lexicon.evidence(restored.filter(inside))[0]
         return pa.array(evidence)
 
-    judged = examples.select(text_function(unseen_evidence, "double")("restored", "fold").alias("evidence"), "words", "toxic")
-    evidence, words, toxic = fields(judged.toArrow(), "evidence", "words", "toxic")
+    judged = examples.withColumn("evidence", text_function(unseen_evidence, "double")("restored", "fold"))
+    evidence, words, toxic = fields(judged.drop("restored").toArrow(), "evidence", "words", "toxic")
     lexicon = Lexicon.select(terms, uses.sum(axis=1), shares)
-    return ToxicityModel(restorer, lexicon, _fit_curve(_features(evidence, words), toxic))
+    return ToxicityModel(restorer, lexicon, _fit_curve(_features(evidence, words), toxic), int(words.max(initial=1)))
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
