@@ -91,7 +91,7 @@ def spans_of(flags: list[bool]) -> list[dict]:
 def groups_by_brute_force(rows: list[tuple], similar) -> list[tuple]:
     """The id, links, group and kept flag of rows of an id and an item."""
     links = [
-        [j for j, (other_id, other) in enumerate(rows) if i != j and None not in (own_id, other_id) and similar(own, other)]
+        [j for j, (n, other) in enumerate(rows) if i != j and None not in (own_id, n) and similar(own, other)]
         for i, (own_id, own) in enumerate(rows)
     ]
     groups = [own_id for own_id, _ in rows]

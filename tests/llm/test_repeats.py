@@ -37,7 +37,8 @@ def test_repeated_bytes_equal_brute_force(spark, width, block_bytes):
     assert len(rows) == len(corpus)
 
     for row, removed in zip(rows, removed_by_brute_force([(row["doc_id"], utf8(row)) for row in rows], width)):
-        assert (row["n_bytes"], row["n_removed"], row["removed_spans"]) == (len(removed), sum(removed), spans_of(removed))
+        assert (row["n_bytes"], row["n_removed"]) == (len(removed), sum(removed))
+        assert row["removed_spans"] == spans_of(removed)
         assert row["kept_bytes"] == bytes(byte for byte, gone in zip(utf8(row), removed) if not gone)
 
 

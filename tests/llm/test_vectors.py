@@ -53,9 +53,8 @@ def test_a_cosine_is_decided_in_double_precision(spark):
 @pytest.mark.parametrize(("k", "shard_rows"), [(5, 8192), (5, 30), (300, 100)])
 def test_top_scores_equal_brute_force(spark, k, shard_rows):
     rows = [*vectors(k), (300, [1e6] * 16), (301, [1e6] * 15)]
-    whole = {
-        (n, tuple(math.floor(256 * x) for x in v)) for n, v in rows if n is not None and is_finite(v) and sum(map(abs, v)) < 1e9
-    }
+    usable = [(n, v) for n, v in rows if n is not None and is_finite(v) and sum(map(abs, v)) < 1e9]
+    whole = {(n, tuple(math.floor(256 * x) for x in v)) for n, v in usable}
     expected = []
     for query_id, query in (row for row in whole if row[0] % 5 == 0):
         ranked = sorted((-sum(x * y for x, y in zip(query, v)), n) for n, v in whole if n != query_id)

@@ -123,7 +123,9 @@ class FMIndex:
         self.common = RangeMinima(common)
         self.group_bounds = np.flatnonzero(common < reach)
 
-    def matching_statistics(self, symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray, ages: np.ndarray) -> np.ndarray:
+    def matching_statistics(
+        self, symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray, ages: np.ndarray
+    ) -> np.ndarray:
         """For each place, how many symbols from there on, up to the reach, are in an earlier document.
 
         Each range of ``symbols`` is searched backwards from its stop, against the documents before

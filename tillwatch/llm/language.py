@@ -114,7 +114,8 @@ class LanguageModel:
         numbers, firsts = classes(grams)
         distinct, places = np.unique(grams[firsts], return_inverse=True)
         places = places[numbers]
-        return np.column_stack([row_sums(_code_lengths(tree, distinct)[places], bounds) for tree in self.trees.values()])
+        bits = [row_sums(_code_lengths(tree, distinct)[places], bounds) for tree in self.trees.values()]
+        return np.column_stack(bits)
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The ``lang_pred`` and ``score`` of each text of one batch."""

@@ -96,7 +96,8 @@ def plan_mix(
     identity = F.struct(F.col(doc_id).alias("id"), F.xxhash64(F.col(text)).alias("text"), origin.alias("origin"))
     words = F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
     counted = docs.groupBy(identity.alias("identity"), words.alias("size")).agg(F.count("*").alias("rows"))
-    sizes = store(counted.select("identity", "identity.origin", "size", (F.col("size") * F.col("rows")).alias("words")), "sizes")
+    all_words = (F.col("size") * F.col("rows")).alias("words")
+    sizes = store(counted.select("identity", "identity.origin", "size", all_words), "sizes")
 
     sources = store(sizes.groupBy("origin.source").agg(F.sum("words").alias("source_size")), "sources")
     targets = _with_targets(store(weigh(sources), "weights"), share, max_repeats)

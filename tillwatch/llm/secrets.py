@@ -176,15 +176,13 @@ def secret_spans(
     kinds = F.lit([kind for kind, _ in found])
 
     def sortable(spans: Column, order: int) -> Column:
-        return F.transform(
-            spans, lambda span: F.struct(span["start"].alias("start"), F.lit(order).alias("order"), span["end"].alias("end"))
-        )
+        return F.transform(spans, lambda span: F.array(span["start"], F.lit(order), span["end"]))
 
-    ordered = F.sort_array(F.concat(*(sortable(spans, order) for order, (_, spans) in enumerate(found))))
-    return F.transform(
-        ordered,
-        lambda span: F.struct(kinds[span["order"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
-    )
+    def named(entry: Column) -> Column:
+        return F.struct(kinds[entry[1]].alias("kind"), entry[0].alias("start"), entry[2].alias("end"))
+
+    entries = F.concat(*(sortable(spans, order) for order, (_, spans) in enumerate(found)))
+    return F.transform(F.sort_array(entries), named)
 
 
 def scan_secrets(

@@ -29,7 +29,8 @@ SELECT id AS vec_id, n_links, first_id AS component_id, id = first_id AS kept FR
 NEAR_DUPLICATE_CLASSES = f"""
 WITH RECURSIVE items AS (SELECT doc_id AS id, {_WORDS} AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT id, unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS s
+    SELECT DISTINCT id,
+           unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS s
     FROM items WHERE len(words) > 0
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY id) AS size FROM shingles),

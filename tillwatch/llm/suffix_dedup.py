@@ -14,7 +14,7 @@ whole first occurrence, so its new rank is known without sorting.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,6 +57,7 @@ FIRST_LENGTH = 8
 BLOCKS = """block long, passages array<struct<doc: long, text_key: long, offset: long, position: long,
     doc_start: long, length: int>>, run_lengths array<int>, distances array<long>"""
 PAIRS = "left long, right long, position long, block long"
+REPEATS = "doc long, text_key long, start long, end long"
 
 
 @dataclass(frozen=True)
@@ -91,8 +92,11 @@ class _Block:
         return places, pairs, (pairs[1] - pairs[0] != step.offset) | (step.length == FIRST_LENGTH)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
-    return (_Block(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+def _each_block(blocks: DataFrame, work: Callable[[_Block], pa.RecordBatch], schema: str) -> DataFrame:
+    def on_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (work(_Block(batch.slice(row, 1))) for batch in batches for row in range(len(batch)))
+
+    return blocks.mapInArrow(on_task, schema)
 
 
 def _hashes(pairs: np.ndarray) -> np.ndarray:
@@ -163,7 +167,7 @@ def _double(blocks: DataFrame, step: _Round, waves: int) -> tuple[DataFrame, boo
     """One round: the blocks with their new ranks, and whether any rank is still shared."""
 
     def outranked(wave: int) -> DataFrame:
-        pairs = blocks.mapInArrow(lambda rows: (_distinct_pairs(each, step, wave, waves) for each in _blocks(rows)), PAIRS)
+        pairs = _each_block(blocks, lambda block: _distinct_pairs(block, step, wave, waves), PAIRS)
         in_order = Window.partitionBy("left", "right").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
         ranked = pairs.select("block", "position", F.first("position").over(in_order).alias("rank"))
         return store(ranked.where(F.col("rank") < F.col("position")), "ranks")
@@ -171,7 +175,7 @@ def _double(blocks: DataFrame, step: _Round, waves: int) -> tuple[DataFrame, boo
     news = stack([outranked(wave) for wave in range(waves)])
     per_block = news.groupBy("block").agg(F.collect_list(F.struct("position", "rank")).alias("outranked"))
     informed = blocks.join(per_block, "block", "left")
-    reranked = informed.mapInArrow(lambda rows: (_rerank(each, step) for each in _blocks(rows)), BLOCKS)
+    reranked = _each_block(informed, lambda block: _rerank(block, step), BLOCKS)
     return store_and_measure(reranked, F.bool_or(F.array_max("distances") > 0), "blocks")
 
 
@@ -190,15 +194,16 @@ def _first_blocks(texts: DataFrame, width: int, block_bytes: int) -> DataFrame:
     """Number the bytes that may repeat and pack them into blocks, those of one home together."""
     passages, total = shared_passages(texts, Windows(width, max(width // 16, 1) * FIRST_LENGTH, False))
     # The gap after each text keeps a pair of ranks from running on into the next.
-    extents = passages.groupBy("doc", "text_key").agg(F.max(F.col("offset") + F.col("windows") + 2 * width).alias("extent"))
-    numbered = with_sum_before(extents, "text_start", F.col("extent"), ["doc", "text_key"])
+    row, extent = ["doc", "text_key"], F.max(F.col("offset") + F.col("windows") + 2 * width).alias("extent")
+    numbered = with_sum_before(passages.groupBy(*row).agg(extent), "text_start", F.col("extent"), row)
     doc_starts = numbered.groupBy("doc").agg(F.min("text_start").alias("doc_start"))
-    placed = look_up(with_parts(passages, width, block_bytes // 2), look_up(numbered, doc_starts, ["doc"]), ["doc", "text_key"])
+    placed = look_up(with_parts(passages, width, block_bytes // 2), look_up(numbered, doc_starts, ["doc"]), row)
 
     position = (F.col("text_start") + F.col("offset")).alias("position")
     passage = F.struct("doc", "text_key", "offset", position, "doc_start", F.octet_length("text").alias("length"))
     block = F.pmod(F.xxhash64("home", "part"), F.lit(total // block_bytes + 1)).alias("block")
-    packed = placed.groupBy(block).agg(F.sort_array(F.collect_list(F.struct(position, passage.alias("passage"), "text"))).alias("all"))
+    in_order = F.sort_array(F.collect_list(F.struct(position, passage.alias("passage"), "text")))
+    packed = placed.groupBy(block).agg(in_order.alias("all"))
     text = F.array_join(F.col("all.text").cast("array<string>"), "").cast("binary")
     return store(packed.select("block", F.col("all.passage").alias("passages"), text.alias("text")), "blocks")
 
@@ -248,9 +253,7 @@ def remove_repeated_bytes(
         blocks, shared = _double(blocks, step, waves if length == FIRST_LENGTH else 1)
         length += step.offset
 
-    spans = blocks.mapInArrow(
-        lambda rows: (_repeated_spans(each, width) for each in _blocks(rows)), "doc long, text_key long, start long, end long"
-    )
+    spans = _each_block(blocks, lambda block: _repeated_spans(block, width), REPEATS)
     marked, note = with_removed(docs, spans, doc_id, text)
     remove = text_function(
         _remove_bytes, f"struct<n_bytes: long, n_removed: long, removed_spans: {SPANS}, kept_bytes: binary>"
