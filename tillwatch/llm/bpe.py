@@ -19,8 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import SPREAD, binary_column, bounds_of, flat_bytes, flat_list, list_column, ranges
-from tillwatch.llm.frames import prepare, text_function
+from tillwatch.llm.arrays import (
+    SPREAD,
+    binary_column,
+    bounds_of,
+    flat_bytes,
+    flat_list,
+    list_column,
+    ranges,
+    struct_column,
+)
+from tillwatch.llm.frames import prepare, text_function, with_fields
 from tillwatch.llm.pieces import character_kinds, split_pieces
 
 # The rank of a pair that does not merge, and the token that pads a row.
@@ -191,17 +200,30 @@ def decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     return binary_column(data, token_bounds[bounds])
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, packed: bool = False, round_trip: bool = False, text: str = "text"
+) -> DataFrame:
     """Add each row's ``token_ids`` and their number, ``n_tokens``. No special tokens are recognised.
 
     A null or empty text has no tokens. Texts and pieces of any length are encoded whole, and of
     equal pairs the leftmost merges first. Bytes that are not UTF-8 are read as U+FFFD. Rows are
     independent: repeated ones are encoded again, and no rows give no rows.
+
+    Args:
+        packed: Give the ids as little-endian unsigned 32-bit integers in one binary value, not as a list.
+        round_trip: Also add what :func:`decode` would. Calling that next makes Spark encode twice.
     """
+
+    def encoded(texts: pa.Array) -> pa.Array:
+        lists = encode_texts(texts, vocabulary)
+        ids, bounds = flat_list(lists)
+        token_ids = binary_column(ids.to_numpy().astype("<u4").view(np.uint8), 4 * bounds) if packed else lists
+        decoded = {"decoded": decode_lists(lists, vocabulary.tokens)} if round_trip else {}
+        return struct_column(token_ids=token_ids, n_tokens=np.diff(bounds), **decoded)
+
     prepare(docs.sparkSession)
-    encoded = text_function(lambda texts: encode_texts(texts, vocabulary), "array<int>")
-    with_ids = docs.withColumn("token_ids", encoded(F.make_valid_utf8(F.col(text))))
-    return with_ids.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    columns = f"token_ids: {'binary' if packed else 'array<int>'}, n_tokens: long" + ", decoded: binary" * round_trip
+    return with_fields(docs, text_function(encoded, f"struct<{columns}>")(F.make_valid_utf8(F.col(text))))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:

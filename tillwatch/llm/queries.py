@@ -5,13 +5,10 @@ They report digests in place of texts and token lists, so that two runs are chea
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import bpe
-from tillwatch.llm.arrays import binary_column, flat_list
 from tillwatch.llm.embedding_dedup import mark_similar_vectors
 from tillwatch.llm.jaccard_join import mark_near_duplicates
 from tillwatch.llm.language import identify_language, train_language_model
@@ -91,16 +88,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
-
-    def little_endian(lists: pa.Array) -> pa.Array:
-        ids, bounds = flat_list(lists)
-        return binary_column(ids.to_numpy().astype("<u4").view(np.uint8), 4 * bounds)
-
-    vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
-    return bpe.decode(bpe.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary).select(
+    docs = read_table(spark, folder, "documents")
+    return bpe.encode(docs, bpe.Vocabulary.load(VOCABULARY_FILE), packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
-        F.sha2(F.arrow_udf(little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
