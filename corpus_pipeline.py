@@ -48,7 +48,7 @@ def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids in place of its text, and whether they decode to that text. A null text has none."""
     vocabulary = bpe.Vocabulary.load(VOCABULARY_FILE)
     round_trip = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.encode(docs, vocabulary, round_trip=True).select(
         "doc_id", "lang", "source", "n_tokens", "token_ids", round_trip.alias("round_trip")
     )
 
