@@ -106,12 +106,13 @@ class FolderInbox(Inbox):
     """A real folder tree, with paths relative to it. Listing it reads no content, and a transaction
     file of any size is divided among tasks.
 
-    An archived file keeps the path under which it came. With ``archive``, consumed files are archived.
+    With ``archive``, consumed files are archived.
     """
 
     def __init__(self, spark: SparkSession, folder: str, archive: bool = False):
         self.spark, self.folder, self.archive = spark, Folder(spark, folder), archive
         self._top = unquote(urlsplit(self.folder.uri()).path) + "/"
+        self._sees_archive = False
         self._listing: DataFrame | None = None
 
     @cached_property
@@ -131,7 +132,10 @@ class FolderInbox(Inbox):
         return look_up(lines_of_files(reader, self.folder.path), materialize(wanted, "files"), ["location"])
 
     def as_of_now(self) -> FolderInbox:
-        return FolderInbox(self.spark, self.folder.path, self.archive)
+        """A run also sees the archived files, under the paths that they came with."""
+        current = FolderInbox(self.spark, self.folder.path, self.archive)
+        current._sees_archive = True
+        return current
 
     def only(self, listing: DataFrame) -> FolderInbox:
         narrowed = copy(self)
@@ -148,7 +152,8 @@ class FolderInbox(Inbox):
     def _identified(self, files: DataFrame) -> DataFrame:
         absolute = plain_path(F.regexp_replace("location", r"\A\w+:(//[^/]*)?", ""))
         relative = F.substr(absolute, F.lit(len(self._top) + 1))
-        files = files.withColumns({"path": original_path(relative), "archived": original_path(relative) != relative})
+        path = original_path(relative) if self._sees_archive else relative
+        files = files.withColumns({"path": path, "archived": path != relative})
         if self._listing is not None:
             files = files.join(self._listing, ["path", "archived"], "left_semi")
         return with_feed(files)
