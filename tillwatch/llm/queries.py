@@ -69,7 +69,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return scan_secrets(read_table(spark, folder, "documents")).select(
         "doc_id",
@@ -81,7 +82,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix as large as the corpus takes of each document, with sources weighing 1, 2, 3 in turn."""
-    planned = plan_mix(read_table(spark, folder, "documents"), repeating_weights(SOURCE_WEIGHTS), share=1.0, max_repeats=3)
+    docs = read_table(spark, folder, "documents")
+    planned = plan_mix(docs, repeating_weights(SOURCE_WEIGHTS), share=1.0, max_repeats=3)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
 
