@@ -106,7 +106,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     others |= {203: None, 204: "", 205: prose(pick, 9000)}
     rows = [(n, text, None, "a") for n, text in (clean | toxic | others).items()]
     rows += [rows[2], (None, "no id", None, None), (300, "my password=hunter2hunter2 é", None, "b")]
-    docs = documents(spark, rows).selectExpr("*", "long(length(text)) AS n_chars")
+    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
     folder = write_corpus(tmp_path, docs, dict.fromkeys(clean, 0) | dict.fromkeys(toxic, 1))
 
     after = {}

@@ -119,27 +119,30 @@ class ToxicityModel:
         return pa.array(_logistic(_features(evidence * scale, words * scale) @ self.coefficients) * (words > 0))
 
 
-def _uses_in(examples: pa.RecordBatch) -> pa.RecordBatch:
+def _uses_in(examples: pa.RecordBatch) -> pa.Table:
     """Each term's uses per cell, which is a fold and a side.
 
-    A document counts for the root of its uses, so that a single rant cannot make a term.
+    A word counts for the root of its uses in a document, so that a single rant cannot make a term. The
+    different words with one stem count separately.
     """
     words = Words.of(examples["restored"])
     folds, toxic = fields(examples, "fold", "toxic")
     numbers, terms = _terms(words)
-    term_numbers, firsts = classes(terms.ravel())
-    terms_of_words = term_numbers.astype(np.int64).reshape(terms.shape)[numbers]
-    sightings = terms_of_words * len(examples) + row_numbers(words.bounds)[:, None]
-    sightings, times = np.unique(sightings[terms[numbers] != 0], return_counts=True)
-    term, example = np.divmod(sightings, len(examples))
-    tallies, tally_of = np.unique(term * 2 * FOLDS + (2 * folds + toxic)[example], return_inverse=True)
-    term, cell = np.divmod(tallies, 2 * FOLDS)
-    uses = np.bincount(tally_of, np.sqrt(times)).astype(np.float64)
-    return pa.record_batch({"term": terms.ravel()[firsts][term], "cell": cell.astype(np.int32), "uses": uses})
+    sightings, times = np.unique(numbers * np.int64(len(examples)) + row_numbers(words.bounds), return_counts=True)
+    word, example = np.divmod(sightings, len(examples))
+    sighting, column = np.nonzero(terms[word])
+    uses = {
+        "term": terms[word[sighting], column],
+        "cell": (2 * folds + toxic)[example[sighting]],
+        "uses": np.sqrt(times)[sighting],
+    }
+    summed = pa.table(uses).group_by(["term", "cell"], use_threads=False).aggregate([("uses", "sum")])
+    return summed.select(["term", "cell", "uses_sum"]).rename_columns(list(uses))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return map(_uses_in, in_portions(batches, "restored"))
+    for examples in in_portions(batches, "restored"):
+        yield from _uses_in(examples).to_batches()
 
 
 def _examples(docs: DataFrame, labels: DataFrame, restorer: Restorer, max_examples: int) -> DataFrame:
