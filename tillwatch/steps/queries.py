@@ -210,7 +210,9 @@ def agg_multi_city_cards(spark: SparkSession, folder: str) -> DataFrame:
 def join_multi_city_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The located transactions of the known cards with several cities in a batch."""
     located = join_transaction_terminal(spark, folder)
-    return look_up(located, agg_multi_city_cards(spark, folder), ["batch_date", "card_num"])
+    card_day = ["batch_date", "card_num"]
+    joined = look_up(located, agg_multi_city_cards(spark, folder), card_day)
+    return joined.select(*card_day, *joined.drop(*card_day).columns)
 
 
 def window_previous_location(spark: SparkSession, folder: str) -> DataFrame:
