@@ -108,6 +108,15 @@ def struct_column(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def lists_by(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row of lists per key, which shuffles far faster than a row per element."""
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(changes(keys[order]))
+    bounds = np.append(firsts, len(keys))
+    lists = {column: list_column(values[order], bounds) for column, values in columns.items()}
+    return pa.table({name: keys[order][firsts], **lists})
+
+
 def fields(structs: pa.StructArray | pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     """Some fields of a struct column, or columns of a table, as numpy arrays."""
     pick = structs.field if isinstance(structs, pa.StructArray) else structs.column

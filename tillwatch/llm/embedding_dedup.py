@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import fields
 from tillwatch.llm.frames import prepare, store, store_and_measure, with_sum_before
-from tillwatch.llm.tiles import compare_tiles, group_nodes, with_groups
+from tillwatch.llm.tiles import group_nodes, with_groups
 from tillwatch.llm.vectors import as_matrix, is_finite
 
 # The shares of the dimensions after which the bound is tested.
@@ -144,5 +144,5 @@ def mark_similar_vectors(
 
     axes = _principal_axes(nodes, width or 1)
     tiles = _tiles(nodes, axes, threshold, tile_rows)
-    findings = compare_tiles(tiles, lambda members, split: _linked_pairs(members, split, axes, threshold))
-    return with_groups(rows, {"vector": key}, group_nodes(nodes, findings), row_id, "component_id")
+    groups = group_nodes(nodes, tiles, lambda members, split: _linked_pairs(members, split, axes, threshold))
+    return with_groups(rows, {"vector": key}, groups, row_id, "component_id")

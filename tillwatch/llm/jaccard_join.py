@@ -7,8 +7,8 @@
    a family's tiles for candidates, and verifies those on their whole sets of shingles.
 
 Boilerplate can chain unrelated documents into one huge family. A family of several tiles is therefore
-divided again, by a rule that loses no link: two sets that are similar enough share one of their rarest
-shingles (prefix filtering, Chaudhuri et al., 2006).
+divided again by its rarest shingles. What stays together after that is a true crowd of near copies.
+Counting its links takes time in the square of its tiles, spread over as many tasks.
 """
 
 from __future__ import annotations
@@ -19,15 +19,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import binary_column, flat_bytes, flat_list, list_column
+from tillwatch.llm.families import by_branches, by_rare_shingles
 from tillwatch.llm.frames import in_portions, prepare, spare_name, store, store_and_measure, text_function
 from tillwatch.llm.lsh_forest import Forest, shared_counts, shingle_sets
-from tillwatch.llm.tiles import compare_tiles, group_nodes, with_groups
-from tillwatch.operators.graphs import connected_components
-from tillwatch.operators.joins import count_by, look_up
+from tillwatch.llm.tiles import group_nodes, with_groups
+from tillwatch.operators.joins import look_up
 
 # A tile holds at most about ``tile_docs`` documents, and fewer if they are longer than this on average.
 SHINGLES_PER_DOC = 500
@@ -51,49 +51,28 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, forest: Forest) -> It
         )
 
 
-def _families(meetings: DataFrame) -> DataFrame:
-    """Each ``node`` that shares a ``place`` with another, and the ``family`` that such sharing connects."""
-    hosts = meetings.groupBy("place").agg(F.min("node").alias("b"), F.count("*").alias("nodes"))
-    met = look_up(meetings, hosts.where(F.col("nodes") > 1), ["place"]).select(F.col("node").alias("a"), "b")
-    return connected_components(store(met.distinct(), "meetings")).withColumnRenamed("component", "family")
-
-
-def _branches(nodes: DataFrame, forest: Forest, prefix: int) -> DataFrame:
-    """The branch of each node in each tree, as its ``place``."""
-    in_trees = nodes.select("node", "signature", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))).alias("tree"))
-    label = F.substring("signature", F.col("tree") * forest.depth + 1, F.lit(prefix))
-    return in_trees.select("node", F.xxhash64("tree", label).alias("place"))
-
-
-def _rarest_shingles(members: DataFrame, threshold: float) -> DataFrame:
-    """As ``place``, one more of each node's rarest shingles in its family than a near copy can lack."""
-    held = members.select("node", "size", "family", F.explode("shingles").alias("shingle"))
-    held = held.select("node", "size", F.xxhash64("family", "shingle").alias("place"))
-    counted = look_up(held, count_by(held, ["place"], "holders"), ["place"])
-    rarity = F.row_number().over(Window.partitionBy("node").orderBy("holders", "place"))
-    needed = F.col("size") - F.floor(F.col("size") * threshold) + 1
-    return counted.withColumn("rarity", rarity).where((F.col("rarity") <= needed) & (F.col("holders") > 1))
-
-
-def _tile_counts(members: DataFrame, tile_docs: int) -> DataFrame:
-    """The families that need several tiles, with the number of their ``tiles``."""
+def _large_families(members: DataFrame, tile_docs: int) -> tuple[DataFrame, int]:
+    """The families that need several ``tiles``, and the number of shingles in all of them."""
     load = F.sum(F.greatest("size", F.lit(SHINGLES_PER_DOC))) / (tile_docs * SHINGLES_PER_DOC)
-    tiles = F.least(F.ceil(load), F.count("*")).alias("tiles")
-    return members.groupBy("family").agg(tiles).where(F.col("tiles") > 1)
+    sized = members.groupBy("family").agg(F.least(F.ceil(load), F.count("*")).alias("tiles"), F.sum("size").alias("size"))
+    large, shingle_count = store_and_measure(sized.where(F.col("tiles") > 1), F.sum("size"), "families")
+    return large.drop("size"), shingle_count or 0
 
 
 def _tiles(members: DataFrame, threshold: float, tile_docs: int) -> DataFrame:
-    large, any_large = store_and_measure(_tile_counts(members, tile_docs).select("family"), F.count("*"), "families")
-    if any_large:
-        crowded = look_up(members, large, ["family"], "left_semi")
-        divided = _families(store(_rarest_shingles(crowded, threshold).select("node", "place"), "rarest"))
-        members = look_up(members, large, ["family"], "left_anti").unionByName(members.drop("family").join(divided, "node"))
-
-    counted = look_up(members, _tile_counts(members, tile_docs), ["family"], "left").fillna(1, ["tiles"])
-    tiles = counted.groupBy("family", "tiles", F.pmod(F.xxhash64("node"), F.col("tiles")).alias("tile")).agg(
-        F.collect_list(F.struct("node", "copies", "signature", "shingles")).alias("members")
-    )
-    return tiles.withColumns({"first_partner": F.lit(0), "last_partner": F.col("tiles") - 1})
+    large, shingle_count = _large_families(members, tile_docs)
+    counted = look_up(members, large, ["family"], "left")
+    if shingle_count:
+        divided = by_rare_shingles(look_up(members, large, ["family"], "left_semi"), shingle_count, threshold)
+        regrouped = members.drop("family").join(divided, "node")
+        recounted = look_up(regrouped, _large_families(regrouped, tile_docs)[0], ["family"], "left")
+        counted = counted.where(F.isnull("tiles")).unionByName(recounted)
+
+    # As one key, so that Spark cannot make do with the partitioning by family that the join may have left.
+    tiles = F.coalesce("tiles", F.lit(1))
+    tile = F.struct("family", F.pmod(F.xxhash64("node"), tiles).alias("tile"), (tiles - 1).alias("last_partner"))
+    listed = F.collect_list(F.struct("node", "copies", "signature", "shingles")).alias("members")
+    return counted.groupBy(tile.alias("key")).agg(listed).select("key.*", F.lit(0).alias("first_partner"), "members")
 
 
 def _linked_pairs(
@@ -152,15 +131,16 @@ def mark_near_duplicates(
     distinct = sketches.groupBy("digest").agg(F.count("*").alias("copies"), first.alias("first"))
     nodes = store(distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*"), "nodes")
 
-    related = nodes.join(_families(_branches(nodes, forest, forest.shortest_prefix(threshold, recall))), "node")
+    related = nodes.join(by_branches(nodes, forest, forest.shortest_prefix(threshold, recall)), "node")
     fetched = look_up(texts, related.withColumnRenamed("first_id", "id"), list(keys)).dropDuplicates(list(keys))
     shingles = text_function(lambda column: list_column(*shingle_sets(column, words)), "array<long>")("text")
     members = store(fetched.select("node", "family", "copies", "size", "signature", shingles.alias("shingles")), "members")
 
-    findings = compare_tiles(
-        _tiles(members, threshold, tile_docs), lambda both, split: _linked_pairs(both, split, forest, threshold, recall)
+    groups = group_nodes(
+        nodes.select("node", "digest", "copies", "first_id"),
+        _tiles(members, threshold, tile_docs),
+        lambda both, split: _linked_pairs(both, split, forest, threshold, recall),
     )
-    groups = group_nodes(nodes.select("node", "digest", "copies", "first_id"), findings)
     per_text = look_up(sketches.select(*keys, "digest").distinct(), groups, ["digest"])
     return with_groups(docs, keys, per_text, doc_id, "class_id")
 

@@ -31,6 +31,7 @@ from tillwatch.llm.arrays import (
     flat_list,
     gram_hashes,
     list_column,
+    lists_by,
     row_numbers,
     runs,
     scramble,
@@ -123,22 +124,13 @@ def _short_anchors(anchors: np.ndarray, buckets: int) -> np.ndarray:
     return ((anchors >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | anchors.astype(np.uint32)).view(np.int64)
 
 
-def _lists_by(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row of lists per key, which shuffles far faster than a row per element."""
-    order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(changes(keys[order]))
-    bounds = np.append(firsts, len(keys))
-    lists = {column: list_column(values[order], bounds) for column, values in columns.items()}
-    return pa.table({name: keys[order][firsts], **lists})
-
-
 def _sightings(block: pa.Table, shape: Windows, buckets: int) -> pa.Table:
     """Each anchor of a block once, however many of its documents have it."""
     pieces = _pieces(block, shape)
     anchors = _short_anchors(pieces.anchor, buckets)
     _, earliest, shared = _earliest(anchors, pieces.doc)
     anchors = anchors[earliest]
-    lists = _lists_by(
+    lists = lists_by(
         "bucket",
         anchors >> 32,
         anchors=anchors.astype(np.int32),
@@ -158,7 +150,7 @@ def _homes(bucket: pa.Table) -> pa.Table:
     shared[numbers[shared_in_block]] = True
     told = shared[numbers]
     origin = earliest[numbers[told]]
-    return _lists_by(
+    return lists_by(
         "block",
         bucket["block"].to_numpy()[row_numbers(flat_list(bucket["anchors"])[1])[told]],
         anchors=np.int64(bucket["bucket"][0].as_py() << 32) | anchors[told].view(np.uint32),

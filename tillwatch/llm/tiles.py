@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import fields
-from tillwatch.llm.frames import annotate, store
-from tillwatch.operators.graphs import connected_components
+from tillwatch.llm.components import components, smallest_connected
+from tillwatch.llm.frames import annotate, store_and_measure
 from tillwatch.operators.joins import look_up
 from tillwatch.operators.skew import shuffle_partitions
 
@@ -25,18 +25,6 @@ from tillwatch.operators.skew import shuffle_partitions
 Comparison = Callable[[pa.StructArray, int], tuple[np.ndarray, np.ndarray]]
 
 
-def _roots(count: int, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-    """The smallest place that each place is connected to."""
-    roots = np.arange(count)
-    while len(lefts):
-        np.minimum.at(roots, np.maximum(lefts, rights), np.minimum(lefts, rights))
-        while (roots != (further := roots[roots])).any():
-            roots = further
-        apart = roots[lefts] != roots[rights]
-        lefts, rights = roots[lefts[apart]], roots[rights[apart]]
-    return roots
-
-
 def _findings(pair: pa.Table, compare: Comparison) -> pa.Table:
     tiles = [tile.values for tile in pair["members"]]
     members = pa.concat_arrays(tiles)
@@ -44,17 +32,17 @@ def _findings(pair: pa.Table, compare: Comparison) -> pa.Table:
     partner_is_empty = len(tiles) == 1 and pair["low"][0] != pair["high"][0]
     lefts, rights = np.empty((2, 0), np.int64) if partner_is_empty else compare(members, len(tiles[0]))
     links = np.bincount(lefts, copies[rights], len(nodes)) + np.bincount(rights, copies[lefts], len(nodes))
-    roots = _roots(len(nodes), lefts, rights)
-    smallest = nodes.copy()
-    np.minimum.at(smallest, roots, nodes)
-    linked = links > 0
-    return pa.table({"node": nodes[linked], "links": links[linked].astype(np.int64), "root": smallest[roots][linked]})
+    linked, roots = smallest_connected(nodes[lefts], nodes[rights])
+    links = links[np.argsort(nodes)]
+    return pa.table({"node": linked, "links": links[links > 0].astype(np.int64), "root": roots})
 
 
-def compare_tiles(tiles: DataFrame, compare: Comparison) -> DataFrame:
-    """Compare each ``tile`` of a ``family`` with those from its ``first_partner`` to its ``last_partner``.
+def group_nodes(nodes: DataFrame, tiles: DataFrame, compare: Comparison) -> DataFrame:
+    """Add ``n_links`` and the smallest ``first_id`` of the component as ``group`` to each ``node``.
 
-    Partnership must be mutual. A member is a distinct item, with its ``node`` and its number of ``copies``.
+    A node is a distinct item, and a tile's member has its ``node`` and its number of ``copies``. Each
+    ``tile`` of a ``family`` is compared with those from its ``first_partner`` to its ``last_partner``,
+    and partnership must be mutual.
     """
     partnered = tiles.withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
     pairs = partnered.select(
@@ -65,15 +53,12 @@ def compare_tiles(tiles: DataFrame, compare: Comparison) -> DataFrame:
     found = spread.groupBy("family", "low", "high").applyInArrow(
         lambda pair: _findings(pair, compare), "node long, links long, root long"
     )
-    return store(found.groupBy("node", "root").agg(F.sum("links").alias("links")), "links")
-
+    findings, count = store_and_measure(found.groupBy("node", "root").agg(F.sum("links").alias("links")), F.count("*"), "links")
 
-def group_nodes(nodes: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add ``n_links`` and the smallest ``first_id`` of the component as ``group`` to each ``node``."""
-    components = connected_components(findings.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    first_ids = components.join(nodes, "node").groupBy("component").agg(F.min("first_id").alias("group"))
+    connected = components(findings.select(F.col("node").alias("a"), F.col("root").alias("b")), count)
+    first_ids = connected.join(nodes, "node").groupBy("component").agg(F.min("first_id").alias("group"))
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = look_up(components, first_ids, ["component"]).join(links, "node")
+    linked = look_up(connected, first_ids, ["component"]).join(links, "node")
     return nodes.join(linked, "node", "left").withColumns(
         {"n_links": F.col("copies") - 1 + F.coalesce("links", F.lit(0)), "group": F.coalesce("group", "first_id")}
     )
