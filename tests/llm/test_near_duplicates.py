@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
 from tests.helpers import assert_same_rows, session_settings
-from tests.llm.corpus import collected, documents, groups_by_brute_force, repetitive_corpus
+from tests.llm.corpus import collected, documents, edited, groups_by_brute_force, prose, repetitive_corpus
+from tillwatch.llm import jaccard_join
 from tillwatch.llm.components import EDGES_PER_TASK_SETTING
 from tillwatch.llm.jaccard_join import drop_near_duplicates, mark_near_duplicates
 from tillwatch.llm.lsh_forest import Forest
@@ -33,12 +37,22 @@ def test_links_and_classes_equal_brute_force(spark, tile_docs, edges):
     assert {(601, 1, 600, False), (602, 0, 602, True)} <= set(found)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_pairs(spark):
+    pick, count = random.Random(0), 1500
+    original = prose(pick, 200)
+    crowd = [(n, f"{edited(pick, original, 1)} {n}") for n in range(count)]
+    with patch.object(jaccard_join, "_linked_pairs", lambda *_, **__: np.empty((2, 0), int)):
+        rows = collected(mark_near_duplicates(documents(spark, crowd)))
+    assert [(row["n_links"], row["class_id"]) for row in rows] == [(count - 1, 0)] * count
+
+
 def test_one_row_of_each_class_stays_as_it_came(spark):
-    corpus = [(3, "same text"), (2, "same  text"), (2, "same  text"), (4, "other"), (5, None), (6, None), (None, "other")]
+    corpus = [(3, "same text"), *[(2, "same  text")] * 2, (4, "other"), (5, None), (6, None), (None, "other")]
     docs = documents(spark, corpus)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows([(row["doc_id"], row["kept"]) for row in collected(kept)], [(n, "extra") for n in (2, 4, 5, 6, None)])
+    found = [(row["doc_id"], row["kept"]) for row in collected(kept)]
+    assert_same_rows(found, [(n, "extra") for n in (2, 4, 5, 6, None)])
 
 
 def test_no_rows_give_no_rows(spark):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import fields
 from tillwatch.llm.frames import prepare, store, store_and_measure, with_sum_before
-from tillwatch.llm.tiles import group_nodes, with_groups
+from tillwatch.llm.tiles import compare_tiles, group_nodes, with_groups
 from tillwatch.llm.vectors import as_matrix, is_finite
 
 # The shares of the dimensions after which the bound is tested.
@@ -31,6 +31,10 @@ CHECKPOINTS = (3 / 8, 1 / 2, 3 / 4)
 # Bounds are taken in single precision, and given this much room per dimension for their rounding.
 ROUNDING = 1e-6
 
+# Tiles are matched up by their extent on a grid with this many steps per unit. As they do not overlap,
+# there are at most four times as many different extents, however many tiles there are.
+GRID = 1000
+
 # A strip of this many rows against a whole tile stays in the processor's cache.
 STRIP_ROWS = 128
 
@@ -57,7 +61,9 @@ def _principal_axes(nodes: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(np.bincount(cells, sums, width * width).reshape(width, width))[1][:, ::-1]
 
 
-def _linked_pairs(members: pa.StructArray, split: int, axes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def _linked_pairs(
+    members: pa.StructArray, split: int, axes: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
     width = len(axes)
     vectors, norms = _scaled(members.field("vector"), width)
     rotated = (vectors / norms @ axes).astype(np.float32)
@@ -97,21 +103,26 @@ def _tiles(nodes: DataFrame, axes: np.ndarray, threshold: float, tile_rows: int)
     placed = nodes.withColumn("lead", F.arrow_udf(first_component, "double")("vector"))
     numbered = with_sum_before(placed, "place", F.lit(1), ["lead", "node"])
     tiles = numbered.groupBy(F.floor(F.col("place") / tile_rows).alias("tile")).agg(
-        F.min("lead").alias("low"),
-        F.max("lead").alias("high"),
+        F.floor(F.min("lead") * GRID).alias("low"),
+        F.floor(F.max("lead") * GRID).alias("high"),
         F.collect_list(F.struct("node", "copies", "vector")).alias("members"),
     )
     tiles = store(tiles, "tiles")
 
     # Unit vectors whose cosine reaches the threshold are no further apart than this, on any axis.
-    reach = math.sqrt(2 - 2 * threshold) + ROUNDING
-    numbers, lows, highs = fields(tiles.select("tile", "low", "high").toArrow().sort_by("tile"), "tile", "low", "high")
-    partners = {
-        "tile": numbers,
-        "first_partner": np.searchsorted(highs + reach, lows),
-        "last_partner": np.searchsorted(lows, highs + reach, "right") - 1,
-    }
-    return tiles.join(nodes.sparkSession.createDataFrame(pa.table(partners)), "tile").withColumn("family", F.lit(0))
+    reach = math.ceil(math.sqrt(2 - 2 * threshold) * GRID) + 1
+    extents = tiles.groupBy("low", "high").agg(F.min("tile").alias("first"), F.max("tile").alias("last"))
+    lows, highs, firsts, lasts = fields(extents.toArrow().sort_by("first"), "low", "high", "first", "last")
+    partners = pa.table(
+        {
+            "low": lows,
+            "high": highs,
+            "first_partner": firsts[np.searchsorted(highs + reach, lows)],
+            "last_partner": lasts[np.searchsorted(lows, highs + reach, "right") - 1],
+        }
+    )
+    partnered = tiles.join(F.broadcast(nodes.sparkSession.createDataFrame(partners)), ["low", "high"])
+    return partnered.withColumn("family", F.lit(0))
 
 
 def _comparable(row_id: Column, vector: Column) -> Column:
@@ -144,5 +155,5 @@ def mark_similar_vectors(
 
     axes = _principal_axes(nodes, width or 1)
     tiles = _tiles(nodes, axes, threshold, tile_rows)
-    groups = group_nodes(nodes, tiles, lambda members, split: _linked_pairs(members, split, axes, threshold))
-    return with_groups(rows, {"vector": key}, groups, row_id, "component_id")
+    findings = compare_tiles(tiles, lambda members, split: _linked_pairs(members, split, axes, threshold))
+    return with_groups(rows, {"vector": key}, group_nodes(nodes, findings), row_id, "component_id")

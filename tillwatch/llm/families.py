@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import classes, flat_bytes, flat_list, hash_excerpts, lists_by, ranges, row_numbers, scramble
@@ -26,6 +26,9 @@ MEETINGS = "node long, place long"
 # How many shingles one call counts.
 SHINGLES_PER_PART = 500_000
 
+CENTRE_SAMPLE = 15
+ROUNDING = 1e-12
+
 
 def _meetings(nodes: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
     """Each place once. The nodes that this leaves out meet at a made-up place of their own instead."""
@@ -52,7 +55,8 @@ def by_branches(nodes: DataFrame, forest: Forest, prefix: int) -> DataFrame:
         for batch in batches:
             digits = flat_bytes(batch["signature"])[0]
             labels = np.arange(0, len(digits), forest.depth)
-            places = hash_excerpts(digits, labels, labels + prefix).view(np.int64) + labels // forest.depth % forest.trees
+            trees = np.tile(np.arange(forest.trees), len(batch))
+            places = hash_excerpts(digits, labels, labels + prefix).view(np.int64) + trees
             yield _meetings(np.repeat(batch["node"].to_numpy(), forest.trees), places)
 
     return _families(nodes.select("node", "signature").mapInArrow(branches, MEETINGS))
@@ -103,3 +107,24 @@ def by_rare_shingles(nodes: DataFrame, shingle_count: int, threshold: float) ->
     )
     together = in_parts().cogroup(counts.groupBy("part"))
     return _families(together.applyInArrow(lambda part, counted: _rarest(part, counted, threshold), MEETINGS))
+
+
+def _centre(sample: pa.Table) -> pa.Table:
+    shingles, holders = np.unique(flat_list(sample["shingles"])[0].to_numpy(), return_counts=True)
+    centre = pa.array([shingles[2 * holders > len(sample)]], pa.list_(pa.int64()))
+    return pa.table({"family": sample["family"][:1], "centre": centre})
+
+
+def mark_central(members: DataFrame, threshold: float) -> DataFrame:
+    """Add whether a member is so ``central`` that it is certainly similar to all others that are.
+
+    Jaccard distance is a metric, so that holds within half the allowed distance of any one set. A good
+    such centre is what most of a family have, and a few of its members are enough to find that.
+    """
+    drawn = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("node")))
+    sample = members.select("family", "shingles", drawn.alias("drawn")).where(F.col("drawn") <= CENTRE_SAMPLE)
+    centres = sample.groupBy("family").applyInArrow(lambda rows: _centre(rows), "family long, centre array<long>")
+    common = F.size(F.array_intersect("shingles", "centre"))
+    distance = 1 - common / (F.col("size") + F.size("centre") - common)
+    marked = look_up(members, centres, ["family"]).withColumn("central", distance < (1 - threshold) / 2 - ROUNDING)
+    return marked.drop("centre")

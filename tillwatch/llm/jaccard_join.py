@@ -8,30 +8,34 @@
 
 Boilerplate can chain unrelated documents into one huge family. A family of several tiles is therefore
 divided again by its rarest shingles. What stays together after that is a true crowd of near copies.
-Counting its links takes time in the square of its tiles, spread over as many tasks.
+Its members close to its centre are certain to be linked, and are only counted. Each tile of the others
+meets every tile of the crowd, in a task of its own.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import binary_column, flat_bytes, flat_list, list_column
-from tillwatch.llm.families import by_branches, by_rare_shingles
+from tillwatch.llm.families import by_branches, by_rare_shingles, mark_central
 from tillwatch.llm.frames import in_portions, prepare, spare_name, store, store_and_measure, text_function
 from tillwatch.llm.lsh_forest import Forest, shared_counts, shingle_sets
-from tillwatch.llm.tiles import group_nodes, with_groups
+from tillwatch.llm.tiles import Comparison, compare_tiles, group_nodes, with_groups
 from tillwatch.operators.joins import look_up
 
 # A tile holds at most about ``tile_docs`` documents, and fewer if they are longer than this on average.
 SHINGLES_PER_DOC = 500
 
+SKETCHES = "id long, text_key long, digest binary, size long, signature binary"
+
 
 def _sketch(batches: Iterator[pa.RecordBatch], words: int, forest: Forest) -> Iterator[pa.RecordBatch]:
     for portion in in_portions(batches):
@@ -51,28 +55,50 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int, forest: Forest) -> It
         )
 
 
-def _large_families(members: DataFrame, tile_docs: int) -> tuple[DataFrame, int]:
-    """The families that need several ``tiles``, and the number of shingles in all of them."""
-    load = F.sum(F.greatest("size", F.lit(SHINGLES_PER_DOC))) / (tile_docs * SHINGLES_PER_DOC)
-    sized = members.groupBy("family").agg(F.least(F.ceil(load), F.count("*")).alias("tiles"), F.sum("size").alias("size"))
-    large, shingle_count = store_and_measure(sized.where(F.col("tiles") > 1), F.sum("size"), "families")
-    return large.drop("size"), shingle_count or 0
-
+def _tiles_for(counted: Column, tile_docs: int) -> Column:
+    """How many tiles the counted members of a family need."""
+    load = F.sum(F.greatest("size", F.lit(SHINGLES_PER_DOC)) * counted.cast("int")) / (tile_docs * SHINGLES_PER_DOC)
+    return F.least(F.ceil(load), F.count_if(counted))
 
-def _tiles(members: DataFrame, threshold: float, tile_docs: int) -> DataFrame:
-    large, shingle_count = _large_families(members, tile_docs)
-    counted = look_up(members, large, ["family"], "left")
-    if shingle_count:
-        divided = by_rare_shingles(look_up(members, large, ["family"], "left_semi"), shingle_count, threshold)
-        regrouped = members.drop("family").join(divided, "node")
-        recounted = look_up(regrouped, _large_families(regrouped, tile_docs)[0], ["family"], "left")
-        counted = counted.where(F.isnull("tiles")).unionByName(recounted)
 
-    # As one key, so that Spark cannot make do with the partitioning by family that the join may have left.
-    tiles = F.coalesce("tiles", F.lit(1))
-    tile = F.struct("family", F.pmod(F.xxhash64("node"), tiles).alias("tile"), (tiles - 1).alias("last_partner"))
+def _pack(members: DataFrame, tile: Column, first_partner: Column, last_partner: Column) -> DataFrame:
+    """The tile is one key, so that Spark cannot make do with a partitioning by family that a join has left."""
+    partners = [first_partner.alias("first_partner"), last_partner.alias("last_partner")]
+    key = F.struct("family", tile.alias("tile"), *partners)
     listed = F.collect_list(F.struct("node", "copies", "signature", "shingles")).alias("members")
-    return counted.groupBy(tile.alias("key")).agg(listed).select("key.*", F.lit(0).alias("first_partner"), "members")
+    return members.groupBy(key.alias("key")).agg(listed).select("key.*", "members")
+
+
+def _crowd_tiles(crowds: DataFrame, tile_docs: int) -> tuple[DataFrame, DataFrame]:
+    """Tiles in which ``central`` members meet only the others, and the findings among the central ones."""
+    central = F.col("central")
+    sizes = crowds.groupBy("family").agg(
+        _tiles_for(central, tile_docs).alias("central_tiles"),
+        _tiles_for(~central, tile_docs).alias("outer_tiles"),
+        F.sum(F.when(central, F.col("copies"))).alias("central_copies"),
+        F.min(F.when(central, F.col("node"))).alias("root"),
+    )
+    sized = look_up(crowds, sizes, ["family"])
+    certain = sized.where(central).select("node", (F.col("central_copies") - F.col("copies")).alias("links"), "root")
+
+    lot = F.xxhash64("node")
+    tile = F.when(central, -1 - F.pmod(lot, "central_tiles")).otherwise(F.pmod(lot, "outer_tiles"))
+    first_partner = F.when(central, 0).otherwise(-F.col("central_tiles"))
+    return _pack(sized.where(F.col("outer_tiles") > 0), tile, first_partner, F.col("outer_tiles") - 1), certain
+
+
+def _findings(members: DataFrame, compare: Comparison, threshold: float, tile_docs: int) -> DataFrame:
+    needed = _tiles_for(F.lit(True), tile_docs)
+    sizes = members.groupBy("family").agg(needed.alias("tiles"), F.sum("size").alias("size"))
+    large, shingle_count = store_and_measure(sizes.where(F.col("tiles") > 1), F.sum("size"), "families")
+    tiles = _pack(look_up(members, large, ["family"], "left_anti"), F.lit(0), F.lit(0), F.lit(0))
+    if not shingle_count:
+        return compare_tiles(tiles, compare)
+
+    divided = by_rare_shingles(look_up(members, large, ["family"], "left_semi"), shingle_count, threshold)
+    crowds = store(mark_central(members.drop("family").join(divided, "node"), threshold), "crowds")
+    crowd_tiles, certain = _crowd_tiles(crowds, tile_docs)
+    return compare_tiles(tiles.unionByName(crowd_tiles), compare).unionByName(certain)
 
 
 def _linked_pairs(
@@ -122,25 +148,23 @@ def mark_near_duplicates(
     keys = {"id": F.col(doc_id).cast("long"), "text_key": F.xxhash64(F.col(text))}
     keyed = [value.alias(name) for name, value in keys.items()]
     texts = docs.select(*keyed, F.col(text).cast("binary").alias("text")).dropna()
-    sketched = texts.mapInArrow(
-        lambda batches: _sketch(batches, words, forest), "id long, text_key long, digest binary, size long, signature binary"
-    )
-    sketches = store(sketched, "sketches")
+    sketches = store(texts.mapInArrow(lambda batches: _sketch(batches, words, forest), SKETCHES), "sketches")
 
     first = F.min(F.struct(F.col("id").alias("first_id"), "text_key", "size", "signature"))
     distinct = sketches.groupBy("digest").agg(F.count("*").alias("copies"), first.alias("first"))
-    nodes = store(distinct.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*"), "nodes")
+    node = F.monotonically_increasing_id().alias("node")
+    nodes = store(distinct.select(node, "digest", "copies", "first.*"), "nodes")
 
     related = nodes.join(by_branches(nodes, forest, forest.shortest_prefix(threshold, recall)), "node")
     fetched = look_up(texts, related.withColumnRenamed("first_id", "id"), list(keys)).dropDuplicates(list(keys))
     shingles = text_function(lambda column: list_column(*shingle_sets(column, words)), "array<long>")("text")
-    members = store(fetched.select("node", "family", "copies", "size", "signature", shingles.alias("shingles")), "members")
+    members = store(fetched.withColumn("shingles", shingles).drop(*keys, "text", "digest"), "members")
 
-    groups = group_nodes(
-        nodes.select("node", "digest", "copies", "first_id"),
-        _tiles(members, threshold, tile_docs),
-        lambda both, split: _linked_pairs(both, split, forest, threshold, recall),
-    )
+    # Within a family, shorter prefixes cost no shuffle. A large one has so many pairs that it needs them.
+    family_recall = min(1 - (1 - recall) ** 2, forest.recall(threshold, 1))
+    compare = partial(_linked_pairs, forest=forest, threshold=threshold, recall=family_recall)
+    findings = _findings(members, compare, threshold, tile_docs)
+    groups = group_nodes(nodes.select("node", "digest", "copies", "first_id"), findings)
     per_text = look_up(sketches.select(*keys, "digest").distinct(), groups, ["digest"])
     return with_groups(docs, keys, per_text, doc_id, "class_id")
 
@@ -148,7 +172,8 @@ def mark_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **settings) -> DataFrame:
     """Exactly one row of each class of :func:`mark_near_duplicates`, one with the smallest id, as it came."""
     whole = spare_name()
-    marked = mark_near_duplicates(docs.select(doc_id, text, F.struct("*").alias(whole)), doc_id=doc_id, text=text, **settings)
+    packed = docs.select(doc_id, text, F.struct("*").alias(whole))
+    marked = mark_near_duplicates(packed, doc_id=doc_id, text=text, **settings)
     kept = store(marked.where("kept").select(whole, "class_id", (F.col("n_links") > 0).alias("linked")), "kept")
     chosen = kept.where(~F.col("linked")).unionByName(kept.where("linked").dropDuplicates(["class_id"]))
     return chosen.select(f"{whole}.*")

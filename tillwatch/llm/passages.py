@@ -187,7 +187,9 @@ def _cut(block: pa.Table, told: pa.Table, shape: Windows, buckets: int) -> pa.Ta
     )
 
 
-def _excerpts(texts: pa.ChunkedArray, rows: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, of_words: bool) -> pa.Array:
+def _excerpts(
+    texts: pa.ChunkedArray, rows: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, of_words: bool
+) -> pa.Array:
     if of_words:
         words = Words.of(texts)
         return words.excerpts(words.bounds[rows] + firsts, lengths)

@@ -37,12 +37,11 @@ def _findings(pair: pa.Table, compare: Comparison) -> pa.Table:
     return pa.table({"node": linked, "links": links[links > 0].astype(np.int64), "root": roots})
 
 
-def group_nodes(nodes: DataFrame, tiles: DataFrame, compare: Comparison) -> DataFrame:
-    """Add ``n_links`` and the smallest ``first_id`` of the component as ``group`` to each ``node``.
+def compare_tiles(tiles: DataFrame, compare: Comparison) -> DataFrame:
+    """Compare each ``tile`` of a ``family`` with those from its ``first_partner`` to its ``last_partner``.
 
-    A node is a distinct item, and a tile's member has its ``node`` and its number of ``copies``. Each
-    ``tile`` of a ``family`` is compared with those from its ``first_partner`` to its ``last_partner``,
-    and partnership must be mutual.
+    Partnership must be mutual. A member is a distinct item, with its ``node`` and its number of ``copies``.
+    Each finding says that a ``node`` has some more ``links``, and is connected to a ``root``.
     """
     partnered = tiles.withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
     pairs = partnered.select(
@@ -50,10 +49,15 @@ def group_nodes(nodes: DataFrame, tiles: DataFrame, compare: Comparison) -> Data
     )
     # Tiles are small for the work they cause, so their partitions must not be merged by size.
     spread = pairs.repartition(shuffle_partitions(tiles.sparkSession), "family", "low", "high")
-    found = spread.groupBy("family", "low", "high").applyInArrow(
+    return spread.groupBy("family", "low", "high").applyInArrow(
         lambda pair: _findings(pair, compare), "node long, links long, root long"
     )
-    findings, count = store_and_measure(found.groupBy("node", "root").agg(F.sum("links").alias("links")), F.count("*"), "links")
+
+
+def group_nodes(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """Add ``n_links`` and the smallest ``first_id`` of the component as ``group`` to each ``node``."""
+    summed = found.groupBy("node", "root").agg(F.sum("links").alias("links"))
+    findings, count = store_and_measure(summed, F.count("*"), "links")
 
     connected = components(findings.select(F.col("node").alias("a"), F.col("root").alias("b")), count)
     first_ids = connected.join(nodes, "node").groupBy("component").agg(F.min("first_id").alias("group"))
@@ -68,5 +72,5 @@ def with_groups(rows: DataFrame, keys: dict[str, Column], groups: DataFrame, row
     """Add ``n_links``, the group under ``name``, and ``kept``. A row that ``groups`` lacks stands alone."""
     joined, note = annotate(rows, keys, groups.where(F.col("n_links") > 0).select(*keys, "n_links", "group"))
     group = F.coalesce(F.col(note)["group"], F.col(row_id))
-    added = {"n_links": F.coalesce(F.col(note)["n_links"], F.lit(0)), name: group, "kept": group.eqNullSafe(F.col(row_id))}
-    return joined.withColumns(added).drop(note)
+    links = F.coalesce(F.col(note)["n_links"], F.lit(0))
+    return joined.withColumns({"n_links": links, name: group, "kept": group.eqNullSafe(F.col(row_id))}).drop(note)
