@@ -70,7 +70,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def annotate(rows: DataFrame, keys: dict[str, Column], notes: DataFrame) -> tuple[DataFrame, str]:
     """Left-join ``notes`` as one struct column, whose name is returned, so that no names can clash.
 
-    ``keys`` says how each key column of ``notes`` follows from a row.
+    ``keys`` says how each key column of ``notes`` follows from a row. The notes grow with the corpus,
+    so they are joined by a shuffle at every size, and a trial run shows the costs of a real one.
     """
     held = spare_name()
     names = {key: f"{held}_{key}" for key in keys}
@@ -79,7 +80,7 @@ def annotate(rows: DataFrame, keys: dict[str, Column], notes: DataFrame) -> tupl
         F.struct(*(name for name in notes.columns if name not in keys)).alias(held),
     )
     keyed = rows.withColumns({names[key]: value for key, value in keys.items()})
-    return look_up(keyed, packed, list(names.values()), "left").drop(*names.values()), held
+    return look_up(keyed, packed.hint("shuffle_hash"), list(names.values()), "left").drop(*names.values()), held
 
 
 def in_portions(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
