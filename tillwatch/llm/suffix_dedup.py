@@ -48,7 +48,6 @@ from tillwatch.llm.passages import (
     with_parts,
     with_removed,
 )
-from tillwatch.operators.frames import stack
 from tillwatch.operators.joins import look_up
 
 FIRST_LENGTH = 8
@@ -56,7 +55,6 @@ FIRST_LENGTH = 8
 # Ranks are kept as runs of positions that lie the same ``distance`` after their rank.
 BLOCKS = """block long, passages array<struct<doc: long, text_key: long, offset: long, position: long,
     doc_start: long, length: int>>, run_lengths array<int>, distances array<long>"""
-PAIRS = "left long, right long, position long, block long"
 REPEATS = "doc long, text_key long, start long, end long"
 
 
@@ -66,6 +64,16 @@ class _Round:
 
     length: int
     offset: int
+    is_last: bool
+
+    @property
+    def sort_keys(self) -> tuple[str, ...]:
+        """A pair is sorted by its two ranks ``mixed``, which with the ``right`` one tells it from all others.
+
+        The first and largest sort uses the mix alone, so that Spark can sort by radix. A collision there
+        could matter only between two strings that are equal in all their other bytes.
+        """
+        return ("mixed",) if self.length == FIRST_LENGTH and not self.is_last else ("mixed", "right")
 
 
 class _Block:
@@ -121,16 +129,14 @@ def _twins(pairs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return twins
 
 
-def _distinct_pairs(block: _Block, step: _Round, wave: int, waves: int) -> pa.RecordBatch:
+def _distinct_pairs(block: _Block, step: _Round) -> pa.RecordBatch:
     places, pairs, sent = block.pairs(step)
     places, pairs = places[sent], pairs.compress(sent, axis=1)
     hashes = _hashes(pairs)
-    chosen = np.flatnonzero((hashes >> np.uint64(32)).astype(np.uint32) % waves == wave)
-    firsts = chosen[_twins(pairs.take(chosen, axis=1), hashes[chosen]) == np.arange(len(chosen))]
+    firsts = np.flatnonzero(_twins(pairs, hashes) == np.arange(len(places)))
     return pa.record_batch(
         {
-            "left": pairs[0][firsts],
-            "right": pairs[1][firsts],
+            **{name: values[firsts] for name, values in zip(step.sort_keys, (hashes.view(np.int64), pairs[1]))},
             "position": block.positions[places[firsts]],
             "block": pa.repeat(block.row["block"][0], len(firsts)),
         }
@@ -163,16 +169,12 @@ def _rerank(block: _Block, step: _Round) -> pa.RecordBatch:
     )
 
 
-def _double(blocks: DataFrame, step: _Round, waves: int) -> tuple[DataFrame, bool]:
+def _double(blocks: DataFrame, step: _Round) -> tuple[DataFrame, bool]:
     """One round: the blocks with their new ranks, and whether any rank is still shared."""
-
-    def outranked(wave: int) -> DataFrame:
-        pairs = _each_block(blocks, lambda block: _distinct_pairs(block, step, wave, waves), PAIRS)
-        in_order = Window.partitionBy("left", "right").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = pairs.select("block", "position", F.first("position").over(in_order).alias("rank"))
-        return store(ranked.where(F.col("rank") < F.col("position")), "ranks")
-
-    news = stack([outranked(wave) for wave in range(waves)])
+    columns = ", ".join(f"{name} long" for name in (*step.sort_keys, "position", "block"))
+    pairs = _each_block(blocks, lambda block: _distinct_pairs(block, step), columns)
+    rank = F.min("position").over(Window.partitionBy(*step.sort_keys)).alias("rank")
+    news = store(pairs.select("block", "position", rank).where(F.col("rank") < F.col("position")), "ranks")
     per_block = news.groupBy("block").agg(F.collect_list(F.struct("position", "rank")).alias("outranked"))
     informed = blocks.join(per_block, "block", "left")
     reranked = _each_block(informed, lambda block: _rerank(block, step), BLOCKS)
@@ -192,7 +194,7 @@ def _repeated_spans(block: _Block, width: int) -> pa.RecordBatch:
 
 def _first_blocks(texts: DataFrame, width: int, block_bytes: int) -> DataFrame:
     """Number the bytes that may repeat and pack them into blocks, those of one home together."""
-    passages, total = shared_passages(texts, Windows(width, max(width // 16, 1) * FIRST_LENGTH, False))
+    passages, total = shared_passages(texts, Windows(width, max(width * 5 // 8, FIRST_LENGTH), False))
     # The gap after each text keeps a pair of ranks from running on into the next.
     row, extent = ["doc", "text_key"], F.max(F.col("offset") + F.col("windows") + 2 * width).alias("extent")
     numbered = with_sum_before(passages.groupBy(*row).agg(extent), "text_start", F.col("extent"), row)
@@ -221,12 +223,7 @@ def _remove_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def remove_repeated_bytes(
-    docs: DataFrame,
-    width: int = 50,
-    block_bytes: int = 1 << 19,
-    waves: int = 2,
-    doc_id: str = "doc_id",
-    text: str = "text",
+    docs: DataFrame, width: int = 50, block_bytes: int = 1 << 19, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Remove each byte inside a string of ``width`` UTF-8 bytes that a document with a smaller id also has.
 
@@ -239,9 +236,7 @@ def remove_repeated_bytes(
     give no rows.
 
     Args:
-        block_bytes: About how many positions a task holds at a time.
-        waves: The first sort is by far the largest, and is done in this many parts to need less
-            scratch space. Neither setting changes the result.
+        block_bytes: About how many positions a task holds. It decides memory, never the result.
     """
     if width <= FIRST_LENGTH:
         raise ValueError(f"Strings must be longer than {FIRST_LENGTH} bytes.")
@@ -249,8 +244,8 @@ def remove_repeated_bytes(
     blocks = _first_blocks(whole_texts(docs, doc_id, text), width, block_bytes)
     length, shared = FIRST_LENGTH, True
     while shared and length < width:
-        step = _Round(length, min(length, width - length))
-        blocks, shared = _double(blocks, step, waves if length == FIRST_LENGTH else 1)
+        step = _Round(length, min(length, width - length), is_last=2 * length >= width)
+        blocks, shared = _double(blocks, step)
         length += step.offset
 
     spans = _each_block(blocks, lambda block: _repeated_spans(block, width), REPEATS)
