@@ -83,3 +83,19 @@ def test_erased_data_is_in_no_file_and_does_not_come_back(spark, awkward_folder,
     blank = dict.fromkeys(["passport", "fio", "phone"])
     expected = [tuple((hit | blank if hit["client_id"] in erased else hit).values()) for hit in before]
     assert_same_rows(rows_of(warehouse.report.traced()), expected)
+
+
+def test_another_process_erases_and_expires_but_only_lists_the_old_copies(spark, awkward_folder, tmp_path, capsys):
+    root = f"{tmp_path}/warehouse"
+    Backfill(Staged(spark, awkward_folder), Warehouse(spark, root), DEFAULT_RUN_TIME).run()
+    written, report = data_files(root), Warehouse(spark, root).report
+    client = report.traced().dropna().first().client_id
+    Path(tmp_path, "departed.txt").write_text(f"{client}\n")
+
+    assert main(["erase", "--warehouse", root, "--clients", f"{tmp_path}/departed.txt"]) == 0
+    assert {hit.fio for hit in report.traced().collect() if hit.client_id == client} == {None}
+    listed = {folder.removeprefix(root).split("/")[1] for folder in capsys.readouterr().out.splitlines()}
+    assert listed == {"bank_clients", "cardholders", "fraud_report"}
+
+    assert main(["expire", "--warehouse", root, "--keep-batches", "1"]) == 0
+    assert len(Warehouse(spark, root).transactions.days()) == 1 and written < data_files(root)
