@@ -41,7 +41,7 @@ def test_a_crowd_of_close_copies_is_counted_without_comparing_pairs(spark):
     pick, count = random.Random(0), 1500
     original = prose(pick, 200)
     crowd = [(n, f"{edited(pick, original, 1)} {n}") for n in range(count)]
-    with patch.object(jaccard_join, "_linked_pairs", lambda *_, **__: np.empty((2, 0), int)):
+    with patch.object(jaccard_join, "_linked_pairs", lambda *_, **__: []):
         rows = collected(mark_near_duplicates(documents(spark, crowd)))
     assert [(row["n_links"], row["class_id"]) for row in rows] == [(count - 1, 0)] * count
 

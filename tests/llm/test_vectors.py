@@ -34,7 +34,7 @@ def is_finite(vector):
     return vector is not None and all(x is not None and math.isfinite(x) for x in vector)
 
 
-@pytest.mark.parametrize("tile_rows", [2048, 16], ids=["one tile", "many tiles"])
+@pytest.mark.parametrize("tile_rows", [None, 16], ids=["one tile", "many tiles"])
 def test_links_and_components_equal_brute_force(spark, tile_rows):
     rows = vectors(tile_rows)
     units = [(n, [x / math.hypot(*v) for x in v] if is_finite(v) and any(v) else []) for n, v in rows]

@@ -36,7 +36,10 @@ ROUNDING = 1e-6
 GRID = 1000
 
 # A strip of this many rows against a whole tile stays in the processor's cache.
-STRIP_ROWS = 128
+STRIP_ROWS = 32
+
+# A tile is shuffled once per partner, so tiles are as large as a task can comfortably hold two of.
+TILE_COMPONENTS = 1 << 19
 
 
 def _scaled(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +66,7 @@ def _principal_axes(nodes: DataFrame, width: int) -> np.ndarray:
 
 def _linked_pairs(
     members: pa.StructArray, split: int, axes: np.ndarray, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     width = len(axes)
     vectors, norms = _scaled(members.field("vector"), width)
     rotated = (vectors / norms @ axes).astype(np.float32)
@@ -75,7 +78,6 @@ def _linked_pairs(
         for start, end, rest, before in zip([0, *ends], ends, rests, [rests[0] * 0, *rests])
     ]
 
-    found = [np.empty((2, 0), np.int64)]
     for first in range(0, split, STRIP_ROWS):
         rows = np.arange(first, min(first + STRIP_ROWS, split))
         columns = np.arange(split if split < len(members) else first, len(members))
@@ -90,8 +92,7 @@ def _linked_pairs(
         else:
             cosines = vectors[rows] @ vectors[columns].T / (norms[rows] * norms[columns].T)
             row, column = np.nonzero((cosines >= threshold) & (rows[:, None] < columns))
-            found.append(np.stack([rows[row], columns[column]]))
-    return tuple(np.hstack(found))
+            yield rows[row], columns[column]
 
 
 def _tiles(nodes: DataFrame, axes: np.ndarray, threshold: float, tile_rows: int) -> DataFrame:
@@ -130,7 +131,11 @@ def _comparable(row_id: Column, vector: Column) -> Column:
 
 
 def mark_similar_vectors(
-    rows: DataFrame, threshold: float = 0.9, tile_rows: int = 2048, row_id: str = "vec_id", vector: str = "embedding"
+    rows: DataFrame,
+    threshold: float = 0.9,
+    tile_rows: int | None = None,
+    row_id: str = "vec_id",
+    vector: str = "embedding",
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is ``threshold`` or more.
 
@@ -142,7 +147,7 @@ def mark_similar_vectors(
     compared once and linked with each other, also where the whole row is repeated. No rows give no rows.
 
     Args:
-        tile_rows: The distinct vectors per tile. It decides memory, never the result.
+        tile_rows: The distinct vectors per tile, by default chosen by their length. It never changes the result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("A cosine lies between -1 and 1.")
@@ -154,6 +159,6 @@ def mark_similar_vectors(
     nodes, width = store_and_measure(numbered, F.max(F.size("vector")), "vectors")
 
     axes = _principal_axes(nodes, width or 1)
-    tiles = _tiles(nodes, axes, threshold, tile_rows)
+    tiles = _tiles(nodes, axes, threshold, tile_rows or TILE_COMPONENTS // len(axes) + 1)
     findings = compare_tiles(tiles, lambda members, split: _linked_pairs(members, split, axes, threshold))
     return with_groups(rows, {"vector": key}, group_nodes(nodes, findings), row_id, "component_id")

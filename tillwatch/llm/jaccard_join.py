@@ -103,7 +103,7 @@ def _findings(members: DataFrame, compare: Comparison, threshold: float, tile_do
 
 def _linked_pairs(
     members: pa.StructArray, split: int, forest: Forest, threshold: float, recall: float
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     shingles, bounds = flat_list(members.field("shingles"))
     signatures = flat_bytes(members.field("signature"))[0].reshape(len(members), -1)
     sizes, places = np.diff(bounds), np.arange(len(members))
@@ -114,7 +114,7 @@ def _linked_pairs(
     lefts, rights = np.nonzero(forest.candidates(signatures, wanted, threshold, recall))
     common = shared_counts(shingles.to_numpy(), bounds)[lefts, rights]
     similar = common / (sizes[lefts] + sizes[rights] - common) >= threshold
-    return lefts[similar], rights[similar]
+    yield lefts[similar], rights[similar]
 
 
 def mark_near_duplicates(

@@ -7,7 +7,7 @@ leave the task, so a huge group of near copies costs no more rows than its tiles
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,9 @@ from tillwatch.llm.frames import annotate, store_and_measure
 from tillwatch.operators.joins import look_up
 from tillwatch.operators.skew import shuffle_partitions
 
-# Given the members of two tiles and how many of them are the first's, the places of the linked pairs.
-# A tile that is compared with itself comes once, and each of its pairs is to be reported once.
-Comparison = Callable[[pa.StructArray, int], tuple[np.ndarray, np.ndarray]]
+# Given the members of two tiles and how many of them are the first's, the places of the linked pairs,
+# a bounded number at a time. A tile that is compared with itself comes once, and so does each of its pairs.
+Comparison = Callable[[pa.StructArray, int], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 def _findings(pair: pa.Table, compare: Comparison) -> pa.Table:
@@ -30,11 +30,15 @@ def _findings(pair: pa.Table, compare: Comparison) -> pa.Table:
     members = pa.concat_arrays(tiles)
     nodes, copies = fields(members, "node", "copies")
     partner_is_empty = len(tiles) == 1 and pair["low"][0] != pair["high"][0]
-    lefts, rights = np.empty((2, 0), np.int64) if partner_is_empty else compare(members, len(tiles[0]))
-    links = np.bincount(lefts, copies[rights], len(nodes)) + np.bincount(rights, copies[lefts], len(nodes))
-    linked, roots = smallest_connected(nodes[lefts], nodes[rights])
-    links = links[np.argsort(nodes)]
-    return pa.table({"node": linked, "links": links[links > 0].astype(np.int64), "root": roots})
+    in_order, roots = np.unique(nodes, return_inverse=True)
+    links = np.zeros(len(nodes))
+    for lefts, rights in () if partner_is_empty else compare(members, len(tiles[0])):
+        links += np.bincount(lefts, copies[rights], len(nodes)) + np.bincount(rights, copies[lefts], len(nodes))
+        apart = roots[lefts] != roots[rights]
+        renamed = np.arange(len(nodes))
+        renamed.put(*smallest_connected(roots[lefts[apart]], roots[rights[apart]]))
+        roots = renamed[roots]
+    return pa.table({"node": nodes, "links": links.astype(np.int64), "root": in_order[roots]}).filter(links > 0)
 
 
 def compare_tiles(tiles: DataFrame, compare: Comparison) -> DataFrame:
