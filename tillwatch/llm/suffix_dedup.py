@@ -48,6 +48,7 @@ from tillwatch.llm.passages import (
     with_parts,
     with_removed,
 )
+from tillwatch.operators.frames import stack
 from tillwatch.operators.joins import look_up
 
 FIRST_LENGTH = 8
@@ -66,11 +67,16 @@ class _Round:
     offset: int
     is_last: bool
 
+    @property
+    def waves(self) -> int:
+        """The first sort is by far the largest. Doing it in parts saves scratch space."""
+        return 2 if self.length == FIRST_LENGTH else 1
+
     @property
     def sort_keys(self) -> tuple[str, ...]:
         """A pair is sorted by its two ranks ``mixed``, which with the ``right`` one tells it from all others.
 
-        The first and largest sort uses the mix alone, so that Spark can sort by radix. A collision there
+        The first sort uses the mix alone, so that Spark can sort by radix. A collision there
         could matter only between two strings that are equal in all their other bytes.
         """
         return ("mixed",) if self.length == FIRST_LENGTH and not self.is_last else ("mixed", "right")
@@ -129,10 +135,11 @@ def _twins(pairs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return twins
 
 
-def _distinct_pairs(block: _Block, step: _Round) -> pa.RecordBatch:
+def _distinct_pairs(block: _Block, step: _Round, wave: int) -> pa.RecordBatch:
     places, pairs, sent = block.pairs(step)
-    places, pairs = places[sent], pairs.compress(sent, axis=1)
     hashes = _hashes(pairs)
+    chosen = np.flatnonzero(sent & ((hashes >> np.uint64(56)).astype(np.uint8) % step.waves == wave))
+    places, pairs, hashes = places[chosen], pairs.take(chosen, axis=1), hashes[chosen]
     firsts = np.flatnonzero(_twins(pairs, hashes) == np.arange(len(places)))
     return pa.record_batch(
         {
@@ -172,9 +179,13 @@ def _rerank(block: _Block, step: _Round) -> pa.RecordBatch:
 def _double(blocks: DataFrame, step: _Round) -> tuple[DataFrame, bool]:
     """One round: the blocks with their new ranks, and whether any rank is still shared."""
     columns = ", ".join(f"{name} long" for name in (*step.sort_keys, "position", "block"))
-    pairs = _each_block(blocks, lambda block: _distinct_pairs(block, step), columns)
     rank = F.min("position").over(Window.partitionBy(*step.sort_keys)).alias("rank")
-    news = store(pairs.select("block", "position", rank).where(F.col("rank") < F.col("position")), "ranks")
+
+    def outranked(wave: int) -> DataFrame:
+        pairs = _each_block(blocks, lambda block: _distinct_pairs(block, step, wave), columns)
+        return store(pairs.select("block", "position", rank).where(F.col("rank") < F.col("position")), "ranks")
+
+    news = stack([outranked(wave) for wave in range(step.waves)])
     per_block = news.groupBy("block").agg(F.collect_list(F.struct("position", "rank")).alias("outranked"))
     informed = blocks.join(per_block, "block", "left")
     reranked = _each_block(informed, lambda block: _rerank(block, step), BLOCKS)
