@@ -199,6 +199,21 @@ def test_a_merge_takes_a_batch_in_two_parts(spark, awkward_folder, tmp_path):
     assert_matches_sql(facts.read(), awkward_folder, TRANSACTIONS_MERGE)
 
 
+def test_a_merge_takes_whole_batches_after_a_part_of_one(spark, awkward_folder, tmp_path):
+    facts, whole = DailyTable(spark, str(tmp_path)), Staged(spark, awkward_folder).transactions
+    for delivery in (with_a_batch_in_two_parts(whole)[0], whole, whole):
+        merge_transactions(facts, delivery)
+    assert_matches_sql(facts.read(), awkward_folder, TRANSACTIONS_MERGE)
+
+
+def test_a_session_counts_a_part_once_when_its_whole_batch_follows(spark, tmp_path):
+    job = CardSessions(spark, str(tmp_path))
+    whole = batch(spark, 3, "a 03 12:00 A SUCCESS", "b 03 12:05 A REJECT", "c 03 12:10 A SUCCESS")
+    for delivery in (whole.where("row_no = 1"), whole, whole):
+        job.process(delivery)
+    assert rows_of(job.result().select("transactions", "rejects")) == [(3, 1)]
+
+
 def test_a_part_that_comes_after_its_days_have_closed_is_set_aside_once(spark, tmp_path):
     job = CardSessions(spark, str(tmp_path))
     job.process(batch(spark, 3, "a 03 12:00 A SUCCESS"))

@@ -1,15 +1,17 @@
 """Telling a delivery that comes again from a further part of the same batch.
 
-A part is what one delivery has of one batch. Its fingerprint is published with the rows that it led
-to, so a table knows exactly which parts it has taken in, whenever the job was stopped.
+A part is what one delivery adds to one batch. Its fingerprint and its range of row numbers are published
+with the rows that it led to, so a table knows which parts it has taken in, whenever the job was stopped.
 """
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.sources.tables import Published
@@ -29,11 +31,31 @@ def received_batches(table: Published) -> list[date]:
     return sorted(map(date.fromisoformat, table.notes().get("parts", {})))
 
 
+def _fingerprint(delivery: DataFrame, chosen: Column) -> Column:
+    row_hash = F.xxhash64(F.to_json(F.struct(*sorted(delivery.columns)))).cast("decimal(28, 0)")
+    return F.concat_ws(":", F.count_if(chosen), F.sum(F.when(chosen, row_hash)))
+
+
 def new_parts(table: Published, delivery: DataFrame) -> NewParts:
-    """Parts are either repeated whole or have no row in common."""
+    """What is left of a delivery without the earlier parts that it repeats.
+
+    A part is recognized if it comes again whole: alone, or among rows numbered before and after it, as
+    when an office sends all of a batch after its beginning. Any other row counts as new.
+    """
     known = table.notes().get("parts", {})
-    row_hash = F.xxhash64(F.to_json(F.struct(*sorted(delivery.columns)))).cast("decimal(28, 0)")
-    parts = delivery.groupBy("batch_date").agg(F.concat_ws(":", F.count("*"), F.sum(row_hash))).collect()
-    new = {batch: fingerprint for batch, fingerprint in parts if fingerprint not in known.get(str(batch), [])}
-    added = {str(batch): [*known.get(str(batch), []), fingerprint] for batch, fingerprint in new.items()}
-    return NewParts(delivery.where(F.col("batch_date").isin(*new)), sorted(new), {"parts": known | added})
+    day, place = F.col("batch_date"), F.zeroifnull("row_no") if "row_no" in delivery.columns else F.lit(0)
+    parts = delivery.groupBy(day).agg(_fingerprint(delivery, F.lit(True)), F.min(place), F.max(place)).collect()
+    new = {batch: part for batch, *part in parts if part not in known.get(str(batch), [])}
+    rows = delivery.where(day.isin(*new))
+
+    earlier = [
+        (fingerprint, (day == batch) & place.between(first, last))
+        for batch in new
+        for fingerprint, first, last in known.get(str(batch), [])
+    ]
+    found = rows.agg(*(_fingerprint(rows, inside) for _, inside in earlier)).first() if earlier else ()
+    if repeated := [inside for (fingerprint, inside), now in zip(earlier, found) if now == fingerprint]:
+        return new_parts(table, rows.where(~reduce(operator.or_, repeated)))
+
+    added = {str(batch): [*known.get(str(batch), []), part] for batch, part in new.items()}
+    return NewParts(rows, sorted(new), {"parts": known | added})
