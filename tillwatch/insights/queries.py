@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.times import DEFAULT_RUN_TIME
 from tillwatch.insights import cases, places, responses, summaries, watchlists
 from tillwatch.rules.holders import staged_inputs
-from tillwatch.rules.screening import find_hits, flag_transactions
+from tillwatch.rules.screening import find_hits, flagged_transactions
 from tillwatch.rules.settings import CITY_HOP, SEQUENCE_RULES, Rules
 from tillwatch.sources.staged import Staged
 
@@ -21,7 +21,8 @@ def fraud_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many transactions break each combination of rules, including none."""
-    return summaries.count_combinations(flag_transactions(staged_inputs(spark, folder)))
+    inputs = staged_inputs(spark, folder)
+    return summaries.count_combinations(inputs.transactions, flagged_transactions(inputs, "card_num", "amt"))
 
 
 def client_fraud_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,10 +47,22 @@ def summarise_hits(hits: DataFrame) -> DataFrame:
     )
 
 
-def count_combinations(flagged: DataFrame) -> DataFrame:
-    """Transactions, cards and money per combination of broken rules, including none."""
-    return flagged.groupBy(*ALL_RULES).agg(
-        F.count("*").alias("transactions"),
-        F.count_distinct("card_num").alias("cards"),
-        total("amt").alias("amt_total"),
+def count_combinations(transactions: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Transactions, cards and money per combination of broken rules, including none.
+
+    All transactions are booked as breaking none, and the few ``flagged`` ones are then moved from there
+    to their own combination. Of the others, only totals per card are shuffled.
+    """
+    sign = F.col("sign")
+    booked = transactions.select("card_num", "amt", F.lit(1).alias("sign"), *(F.lit(False).alias(r) for r in ALL_RULES))
+    moved = flagged.withColumn("sign", F.explode(F.lit([-1, 1]))).select(
+        "card_num", "amt", sign, *((F.col(rule) & (sign > 0)).alias(rule) for rule in ALL_RULES)
+    )
+    return (
+        booked.unionByName(moved)
+        .groupBy(*ALL_RULES, "card_num")
+        .agg(F.sum(sign).alias("rows"), F.sum(F.when(sign > 0, F.col("amt")).otherwise(-F.col("amt"))).alias("amt"))
+        .where(F.col("rows") > 0)
+        .groupBy(*ALL_RULES)
+        .agg(F.sum("rows").alias("transactions"), F.count("card_num").alias("cards"), total("amt").alias("amt_total"))
     )

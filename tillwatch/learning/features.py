@@ -15,7 +15,7 @@ from tillwatch.learning.fitting import exact_sum
 from tillwatch.operators.joins import look_up
 from tillwatch.rules.holders import RuleInputs
 from tillwatch.rules.places import with_city
-from tillwatch.rules.screening import flag_transactions
+from tillwatch.rules.screening import flagged_transactions
 from tillwatch.rules.settings import ALL_RULES
 from tillwatch.rules.tuning import latest_labels
 from tillwatch.schemas import ROW_ID
@@ -96,8 +96,16 @@ def _day_context(days: DataFrame) -> DataFrame:
     )
 
 
-def transaction_features(inputs: RuleInputs) -> DataFrame:
-    """Every transaction with its position, its id and all FEATURES as never-null numbers."""
+def reviewed(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The transactions that have a verdict. Only these few can become examples."""
+    return look_up(transactions, verdicts.select("trans_id").distinct(), ["trans_id"], "left_semi")
+
+
+def transaction_features(inputs: RuleInputs, wanted: DataFrame) -> DataFrame:
+    """Each ``wanted`` transaction with its position, its id and all FEATURES as never-null numbers.
+
+    The rules and the cards' histories see all transactions of ``inputs``, wanted or not.
+    """
     context = _day_context(card_days(inputs.transactions, inputs.terminals))
     own = {
         "log_amount": F.coalesce(_log_amount(), "usual_log_amount"),
@@ -107,7 +115,8 @@ def transaction_features(inputs: RuleInputs) -> DataFrame:
         "at_night": _at_night(),
     }
     numbers = (F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in FEATURES)
-    described = look_up(flag_transactions(inputs), context, ["card_num", "batch_date"], "left")
+    flagged = wanted.join(flagged_transactions(inputs), list(ROW_ID), "left")
+    described = look_up(flagged, context, ["card_num", "batch_date"], "left")
     return described.withColumns(own).select(*ROW_ID, "trans_id", *numbers)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.learning import anomalies, scoring, segments
 from tillwatch.learning.candidate_rules import discover_rules
-from tillwatch.learning.features import card_days, examples_from, examples_known_before, transaction_features
+from tillwatch.learning.features import card_days, examples_from, examples_known_before, reviewed, transaction_features
 from tillwatch.learning.fitting import ranking_quality
 from tillwatch.operators.joins import look_up
 from tillwatch.rules.holders import staged_inputs
@@ -31,11 +31,13 @@ def learned_fraud_score(spark: SparkSession, folder: str, cutoff: date = DEFAULT
     The model is stored, and beside it the quality of its scores against the later verdicts.
     """
     root, verdicts = work_folder(spark, "fraud-score"), Staged(spark, folder).verdicts
-    features = materialize(transaction_features(staged_inputs(spark, folder)), "features")
+    inputs, to_score = staged_inputs(spark, folder), F.col("batch_date") >= cutoff
+    wanted = inputs.transactions.where(to_score).unionByName(reviewed(inputs.transactions.where(~to_score), verdicts))
+    features = materialize(transaction_features(inputs, wanted), "features")
     model = Snapshot(spark, f"{root}/model")
     scoring.train_scorer(model, examples_known_before(features, verdicts, cutoff))
 
-    scores = scoring.score_transactions(model, features.where(F.col("batch_date") >= cutoff))
+    scores = scoring.score_transactions(model, features.where(to_score))
     judged = look_up(scores, latest_labels(verdicts), ["trans_id"])
     quality = Snapshot(spark, f"{root}/quality").replace(ranking_quality(judged))
     log.info("Scores from %s on, against the verdicts: %s", cutoff, quality.first().asDict())
@@ -62,7 +64,6 @@ def learned_card_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def learned_rule_discovery(spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Candidate rules for the fraud that the report misses, learned before ``cutoff`` and tested after."""
-    verdicts = Staged(spark, folder).verdicts
-    decided = verdicts.select("trans_id").distinct()
-    features = materialize(look_up(transaction_features(staged_inputs(spark, folder)), decided, ["trans_id"]))
+    inputs, verdicts = staged_inputs(spark, folder), Staged(spark, folder).verdicts
+    features = materialize(transaction_features(inputs, reviewed(inputs.transactions, verdicts)), "features")
     return discover_rules(examples_known_before(features, verdicts, cutoff), examples_from(features, verdicts, cutoff))

@@ -73,11 +73,7 @@ def find_hits(inputs: RuleInputs, rules: Rules = Rules()) -> DataFrame:
     )
 
 
-def flag_transactions(inputs: RuleInputs, rules: Rules = Rules()) -> DataFrame:
-    """Every transaction exactly once, with a never-null flag named after each enabled rule."""
-    flags = (
-        find_hits(inputs, rules)
-        .groupBy(*ROW_ID)
-        .agg(*(F.bool_or(F.col("event_type") == rule).alias(rule) for rule in rules.enabled))
-    )
-    return inputs.transactions.join(flags, list(ROW_ID), "left").fillna(False, list(rules.enabled))
+def flagged_transactions(inputs: RuleInputs, *details: str, rules: Rules = Rules()) -> DataFrame:
+    """Each transaction that breaks a rule, once: its position, ``details`` and a flag named after each enabled rule."""
+    flags = (F.bool_or(F.col("event_type") == rule).alias(rule) for rule in rules.enabled)
+    return find_hits(inputs, rules).groupBy(*ROW_ID, *details).agg(*flags)
