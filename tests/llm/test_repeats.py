@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import collected, documents, removed_by_brute_force, repetitive_corpus, spans_of
+from tests.llm.corpus import collected, documents, prose, removed_by_brute_force, repetitive_corpus, spans_of
 from tillwatch.llm.arrays import bounds_of
 from tillwatch.llm.fm_index import FMIndex, WaveletTree
+from tillwatch.llm.passages import BLOCK_BYTES, Windows, shared_passages, whole_texts
 from tillwatch.llm.substring_dedup import remove_repeated_words
 from tillwatch.llm.suffix_dedup import remove_repeated_bytes
 
@@ -48,6 +51,24 @@ def test_nothing_to_compare(spark, remove, rows):
     assert [row["n_removed"] for row in collected(remove(documents(spark, rows)))] == [0] * len(rows)
 
 
+def flood():
+    """A text, and a later copy of it whose row is repeated until it would fill two blocks."""
+    text = prose(random.Random(0), 1000)
+    return [(1, text), *[(2, text)] * (2 * BLOCK_BYTES // len(text))]
+
+
+def test_a_row_repeated_beyond_a_block_is_searched_once(spark):
+    passages, words = shared_passages(whole_texts(documents(spark, flood()), "doc_id", "text"), Windows(50, 25, True))
+    assert sorted(row.doc for row in passages.collect()) == [1, 2] and words == 2000
+
+
+@pytest.mark.parametrize(("remove", "size"), [(remove_repeated_words, "n_words"), (remove_repeated_bytes, "n_bytes")])
+def test_each_repeat_of_such_a_row_gets_its_result(spark, remove, size):
+    rows = collected(remove(documents(spark, flood())))
+    assert len(rows) == len(flood())
+    assert all(row["n_removed"] == (row[size] if row["doc_id"] == 2 else 0) for row in rows)
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("abc", min_size=1, max_size=25), min_size=1, max_size=6), st.integers(1, 9))
 def test_matching_statistics_are_the_longest_matches_in_earlier_passages(passages, reach):

@@ -38,7 +38,7 @@ from tillwatch.llm.arrays import (
     sliding,
     struct_column,
 )
-from tillwatch.llm.frames import annotate, store_and_measure
+from tillwatch.llm.frames import annotate, store, store_and_measure
 from tillwatch.operators.joins import look_up
 from tillwatch.operators.skew import shuffle_partitions
 
@@ -208,13 +208,27 @@ def whole_texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     return docs.select(*keys, F.lit(0).cast("long").alias("offset"), F.col(text).cast("binary").alias("text")).dropna()
 
 
+def _without_floods(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The texts and their total bytes, with no row repeated so often that its repeats would fill a block.
+
+    Equal rows fall into one block. Merging them costs a shuffle of all texts, and changes no result, so
+    it is done only where a block needs it.
+    """
+    size = F.octet_length("text")
+    rows = texts.groupBy("doc", "text_key", "offset").agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+    total, distinct, flood = rows.agg(F.sum("all"), F.sum("one"), F.max(F.col("all") - F.col("one"))).first()
+    if not total or flood < BLOCK_BYTES:
+        return texts, total or 0
+    return store(texts.select("doc", "text_key", "offset", "text").distinct(), "texts"), distinct
+
+
 def shared_passages(texts: DataFrame, shape: Windows) -> tuple[DataFrame, int]:
     """Store the passages that hold every window that may be in two documents; also return their total length.
 
     ``texts`` has ``doc``, ``text_key``, ``text`` and the text's ``offset`` in its document. So does the
     result, with the number of ``windows``, their ``home``, and whether the passage lies ``at_home``.
     """
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts, total = _without_floods(texts)
     blocks = max(total // BLOCK_BYTES, 4 * shuffle_partitions(texts.sparkSession))
     buckets = int(total / shape.bytes_per_anchor / BUCKET_ANCHORS) + 1
 
