@@ -108,6 +108,14 @@ def struct_column(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def reuse_freed_memory() -> None:
+    """Have this process keep about 60 MB of freed memory, so that temporary arrays cause fewer page faults.
+
+    The GNU allocator keeps twice the largest block, up to 32 MB, that it has seen freed. Others ignore this.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 def lists_by(name: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row of lists per key, which shuffles far faster than a row per element."""
     order = np.argsort(keys, kind="stable")

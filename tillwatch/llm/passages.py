@@ -32,6 +32,7 @@ from tillwatch.llm.arrays import (
     gram_hashes,
     list_column,
     lists_by,
+    reuse_freed_memory,
     row_numbers,
     runs,
     scramble,
@@ -82,6 +83,7 @@ class _Pieces(NamedTuple):
 
 
 def _pieces(block: pa.Table, shape: Windows) -> _Pieces:
+    reuse_freed_memory()
     if shape.of_words:
         words = Words.of(block["text"])
         values, bounds, covered = words.hashes(), words.bounds, 1

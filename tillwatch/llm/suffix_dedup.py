@@ -33,12 +33,14 @@ from tillwatch.llm.arrays import (
     flat_list,
     list_column,
     ranges,
+    reuse_freed_memory,
     runs,
     scramble,
     struct_column,
 )
 from tillwatch.llm.frames import prepare, store, store_and_measure, text_function, with_fields, with_sum_before
 from tillwatch.llm.passages import (
+    CACHED_ELEMENTS,
     SPANS,
     Windows,
     covered_by,
@@ -102,12 +104,13 @@ class _Block:
         """The places where a longer string starts, its pair of ranks, and flags on the pairs to be sorted."""
         ranks = self.ranks()
         places = ranges(self.bounds[:-1], self.lengths - (step.length + step.offset) + 1)
-        pairs = np.stack([ranks[places], ranks[places + step.offset]])
+        pairs = np.stack([ranks.take(places), ranks[step.offset :].take(places)])
         return places, pairs, (pairs[1] - pairs[0] != step.offset) | (step.length == FIRST_LENGTH)
 
 
 def _each_block(blocks: DataFrame, work: Callable[[_Block], pa.RecordBatch], schema: str) -> DataFrame:
     def on_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         return (work(_Block(batch.slice(row, 1))) for batch in batches for row in range(len(batch)))
 
     return blocks.mapInArrow(on_task, schema)
@@ -115,7 +118,11 @@ def _each_block(blocks: DataFrame, work: Callable[[_Block], pa.RecordBatch], sch
 
 def _hashes(pairs: np.ndarray) -> np.ndarray:
     left, right = pairs.view(np.uint64)
-    return scramble(scramble(left) + right)
+    hashes = np.empty_like(left)
+    for start in range(0, len(left), CACHED_ELEMENTS):
+        part = slice(start, start + CACHED_ELEMENTS)
+        hashes[part] = scramble(scramble(left[part]) + right[part])
+    return hashes
 
 
 def _twins(pairs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
