@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import uuid
 import zipfile
 from collections import Counter
 from contextlib import contextmanager
@@ -40,6 +41,20 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+def rows_shuffled(spark, action):
+    """How many rows all jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def arrow_table(rows, schema):
     """A table from dicts; the columns that a row leaves out are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
