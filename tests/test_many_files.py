@@ -7,9 +7,12 @@ from unittest.mock import patch
 
 import pytest
 
+from tillwatch.audits.inbox import account_for_files
 from tillwatch.sources.archive import archive_files
 from tillwatch.sources.files import Folder
 from tillwatch.sources.inbox import FolderInbox
+from tillwatch.sources.listing import list_files
+from tillwatch.warehouse.layout import Warehouse
 
 FILES = 1500
 NAME = "transactions_02012024.txt"
@@ -55,3 +58,21 @@ def test_archiving_twice_keeps_the_newest_file_under_the_plain_name(spark, tmp_p
     archived = {name: root.read_text(f"archive/{name}") for name in root.names("archive")}
     assert archived == {f"{NAME}.backup": "newer", f"{NAME}.backup.1": "old"}
     assert [entry.name for entry in tmp_path.iterdir()] == ["archive"]
+
+
+def test_accounting_makes_no_jvm_call_per_file(spark, crowded_inbox, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    _, calls_for_one = jvm_calls(spark, lambda: account_for_files(str(crowded_inbox / "офис 0"), warehouse))
+    account, calls = jvm_calls(spark, lambda: account_for_files(str(crowded_inbox), warehouse))
+    sizes = sorted((row.path, row.size_bytes) for row in account.collect())
+    assert sizes == sorted((f"офис {office}/{NAME}", office % 3) for office in range(FILES))
+    assert calls - calls_for_one < FILES
+
+
+def test_a_listing_has_hidden_and_empty_files_but_no_checksums(spark, tmp_path, any_file_system):
+    root, texts = Folder(spark, str(tmp_path)), {".lock": "", "_drafts/a": "12", "b/c/d/e": "123"}
+    assert list_files(root).count() == 0
+    root.make("empty")
+    for name, text in texts.items():
+        root.create_text(name, text)
+    assert sorted(map(tuple, list_files(root).collect())) == [(name, len(text)) for name, text in texts.items()]

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.frames import small_frame, stack
+from tillwatch.operators.frames import stack
 from tillwatch.operators.joins import count_by
 from tillwatch.runtime import materialize
-from tillwatch.schemas import NUMBER, ROW_ID, TEXT, schema_of
+from tillwatch.schemas import ROW_ID
 from tillwatch.sources.archive import original_path
 from tillwatch.sources.files import Folder
 from tillwatch.sources.inbox import BLACKLIST_FEED, Inbox, with_feed
+from tillwatch.sources.listing import list_files
 from tillwatch.sources.tables import Snapshot
 from tillwatch.sources.transaction_files import with_types
 from tillwatch.sources.workbooks import read_sheets, unparsed_entry_date
@@ -57,8 +58,7 @@ def audit_files(inbox: Inbox, unparsable: Snapshot) -> DataFrame:
 
 def account_for_files(folder: str, warehouse: Warehouse) -> DataFrame:
     """Every file of an inbox folder as archived, pending or ignored, with the rows and hits stored from it."""
-    spark = warehouse.spark
-    found = small_frame(spark, Folder(spark, folder).walk(), schema_of(final_path=TEXT, size_bytes=NUMBER))
+    found = list_files(Folder(warehouse.spark, folder)).toDF("final_path", "size_bytes")
     as_dropped = with_feed(found.withColumn("path", original_path(F.col("final_path"))))
     in_archive = (F.col("path") != F.col("final_path")) & F.col("batch_date").isin(*warehouse.ledger.finished())
     files = with_feed(as_dropped.withColumn("path", F.when(in_archive, F.col("path")).otherwise(F.col("final_path"))))
