@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from tests.helpers import frame
-from tillwatch.rules.places import with_listed_cities
+from tillwatch.rules.places import with_city, with_listed_cities
 from tillwatch.schemas import TERMINALS, TRANSACTIONS
 
 # One terminal's cities in the order of each day's list. Some days share their number, or their number and month.
@@ -38,3 +38,10 @@ def test_every_day_keeps_its_own_cities(visits_and_lists):
     found = with_listed_cities(*visits_and_lists).orderBy("batch_date").collect()
     expected = [sorted(set(cities), key=str) or None for cities in LISTS.values()]
     assert [row.cities and sorted(row.cities, key=str) for row in found] == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_every_day_keeps_its_own_last_city(visits_and_lists, how):
+    found = with_city(*visits_and_lists, how).orderBy("batch_date").collect()
+    expected = [(day, cities[-1] if cities else None) for day, cities in LISTS.items() if cities or how == "left"]
+    assert [(row.batch_date, row.terminal_city) for row in found] == expected

@@ -9,8 +9,10 @@ from decimal import Decimal
 import pytest
 
 from tests.helpers import rows_shuffled, session_settings, write_tables
+from tillwatch.learning.features import card_days
 from tillwatch.operators.skew import MIN_SLICE_ROWS_SETTING
 from tillwatch.plans.queries import report_restatement
+from tillwatch.sources.staged import Staged
 
 ROWS = 20_000
 DAYS = [date(2024, 3, day) for day in range(1, 11)]
@@ -63,3 +65,8 @@ def times_shuffled(spark, action, settings=AS_IF_LARGE):
 def test_a_restatement_shuffles_once_by_id_and_once_by_card_for_each_report(spark, busy_folder):
     # The samples and the small tables add a fraction.
     assert int(times_shuffled(spark, lambda: report_restatement(spark, busy_folder).collect())) == 3
+
+
+def test_card_days_are_summed_up_before_they_are_shuffled(spark, busy_folder):
+    staged = Staged(spark, busy_folder)
+    assert 0 < times_shuffled(spark, lambda: card_days(staged.transactions, staged.terminals).collect(), {}) < 0.5

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import is_true, rejected
 from tillwatch.learning.fitting import exact_sum
-from tillwatch.operators.joins import look_up
+from tillwatch.operators.frames import stack
+from tillwatch.operators.joins import count_by, look_up
 from tillwatch.rules.holders import RuleInputs
 from tillwatch.rules.places import with_city
 from tillwatch.rules.screening import flagged_transactions
@@ -57,21 +58,24 @@ def card_days(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
         "by_night": F.count_if(_at_night()),
         "amounts": F.count("amt"),
     }
-    first_visit = F.min("batch_date").over(Window.partitionBy("card_num", "terminal"))
-    visits = (
-        transactions.where(F.col("card_num").isNotNull())
-        .groupBy("card_num", "terminal", "batch_date")
+    by_card = transactions.where(F.col("card_num").isNotNull())
+    per_city = (
+        with_city(by_card, terminals, "left")
+        .groupBy("card_num", "batch_date", "terminal_city")
         .agg(*(count.alias(name) for name, count in counts.items()), exact_sum(_log_amount()).alias("log_amounts"))
-        .withColumn("is_new", F.col("batch_date") == first_visit)
+        .withColumn("has_city", F.col("terminal_city").isNotNull())
     )
+    first_visits = by_card.groupBy("card_num", "terminal").agg(F.min("batch_date").alias("batch_date"))
+    # By now even the busiest card has only a row per day and city. A window over its days shares this shuffle.
     return (
-        with_city(visits, terminals, "left")
+        stack([per_city, count_by(first_visits, ["card_num", "batch_date"], "new_terminals")])
+        .repartition("card_num")
         .groupBy("card_num", "batch_date")
         .agg(
             *(F.sum(name).alias(name) for name in counts),
             F.coalesce(exact_sum(F.col("log_amounts")), F.lit(0.0)).alias("log_amounts"),
-            F.count_if("is_new").alias("new_terminals"),
-            F.greatest(F.count_distinct("terminal_city") - 1, F.lit(0)).alias("further_cities"),
+            F.coalesce(F.sum("new_terminals"), F.lit(0)).alias("new_terminals"),
+            F.greatest(F.count_if("has_city") - 1, F.lit(0)).alias("further_cities"),
         )
     )
 
