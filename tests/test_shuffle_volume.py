@@ -13,6 +13,7 @@ from tillwatch.learning.features import card_days
 from tillwatch.operators.skew import MIN_SLICE_ROWS_SETTING
 from tillwatch.plans.queries import report_restatement
 from tillwatch.sources.staged import Staged
+from tillwatch.warehouse.queries import transactions_enriched
 
 ROWS = 20_000
 DAYS = [date(2024, 3, day) for day in range(1, 11)]
@@ -70,3 +71,7 @@ def test_a_restatement_shuffles_once_by_id_and_once_by_card_for_each_report(spar
 def test_card_days_are_summed_up_before_they_are_shuffled(spark, busy_folder):
     staged = Staged(spark, busy_folder)
     assert 0 < times_shuffled(spark, lambda: card_days(staged.transactions, staged.terminals).collect(), {}) < 0.5
+
+
+def test_enriched_transactions_are_shuffled_only_by_card(spark, busy_folder):
+    assert times_shuffled(spark, lambda: transactions_enriched(spark, busy_folder)) < 1.5

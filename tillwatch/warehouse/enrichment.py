@@ -9,16 +9,19 @@ from tillwatch.operators.frames import stack
 from tillwatch.operators.joins import look_up
 from tillwatch.rules import documents
 from tillwatch.rules.holders import RuleInputs
-from tillwatch.rules.places import LISTING, last_listings
+from tillwatch.rules.places import LISTING, last_listings, with_last_listing
 from tillwatch.schemas import ROW_ID, TRANSACTIONS
+from tillwatch.sources.tables import DailyTable
+
+ROWS_PER_WRITER = 1_000_000
+LEAST_ROWS_PER_FILE = 20_000
 
 
 def enrich_transactions(inputs: RuleInputs) -> DataFrame:
     """Each transaction with its holder, its place and the state of the holder's documents."""
     holder = F.struct("client_id", "account_num", "fio", "passport_num", "passport_valid_to", "valid_to")
     holders = inputs.holders.groupBy("card_num").agg(F.min(holder).alias("one")).select("card_num", "one.*")
-    places = last_listings(inputs.terminals, "terminal_type", "terminal_city")
-    placed = look_up(inputs.transactions, places, LISTING, "left")
+    placed = with_last_listing(inputs.transactions, inputs.terminals, "terminal_type", "terminal_city", how="left")
     return look_up(placed, documents.with_listings(holders, inputs.blacklist), ["card_num"], "left").select(
         *TRANSACTIONS.names,
         "client_id",
@@ -32,6 +35,20 @@ def enrich_transactions(inputs: RuleInputs) -> DataFrame:
     )
 
 
+def store_enriched(table: DailyTable, inputs: RuleInputs) -> None:
+    """Replace the batches of ``inputs`` in ``table`` with their enriched transactions.
+
+    Shuffling the wide rows by day costs more than all the joins. So each task writes a file per day
+    from the rows that it has, unless the days are so many that those files would be tiny.
+    """
+    rows, days = inputs.transactions.agg(F.count("*"), F.count_distinct("batch_date")).first()
+    enriched, compact = enrich_transactions(inputs), days * LEAST_ROWS_PER_FILE > ROWS_PER_WRITER
+    if not compact:
+        enriched = enriched.coalesce(rows // ROWS_PER_WRITER + 1)
+    # Most of a row describes its holder, which compresses away where a card's rows lie side by side.
+    table.replace(enriched.sortWithinPartitions("batch_date", "card_num"), compact=compact)
+
+
 def locate_as_of(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     """Each transaction with its terminal's last listing up to the day it happened, beside the city
     in its own batch. The two differ for late rows and for terminals that left the list.

@@ -124,7 +124,7 @@ def transactions_merge(spark: SparkSession, folder: str) -> DataFrame:
 def transactions_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Store per batch every transaction with its holder, place and document status."""
     table = DailyTable(spark, work_folder(spark, "enriched-transactions"))
-    table.replace(enrichment.enrich_transactions(staged_inputs(spark, folder)))
+    enrichment.store_enriched(table, staged_inputs(spark, folder))
     return table.read()
 
 
