@@ -41,8 +41,7 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
-def rows_shuffled(spark, action):
-    """How many rows all jobs of an action write to shuffles."""
+def _stages_of(spark, action):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -52,7 +51,16 @@ def rows_shuffled(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def rows_shuffled(spark, action):
+    """How many rows all jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def bytes_shuffled(spark, action):
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
 
 
 def arrow_table(rows, schema):

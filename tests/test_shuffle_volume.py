@@ -7,9 +7,11 @@ from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import rows_shuffled, session_settings, write_tables
+from tests.helpers import bytes_shuffled, rows_shuffled, session_settings, write_tables
 from tillwatch.learning.features import card_days
+from tillwatch.networks.visits import spread_risk
 from tillwatch.operators.skew import MIN_SLICE_ROWS_SETTING
 from tillwatch.plans.queries import report_restatement
 from tillwatch.sources.staged import Staged
@@ -75,3 +77,11 @@ def test_card_days_are_summed_up_before_they_are_shuffled(spark, busy_folder):
 
 def test_enriched_transactions_are_shuffled_only_by_card(spark, busy_folder):
     assert times_shuffled(spark, lambda: transactions_enriched(spark, busy_folder)) < 1.5
+
+
+def test_spreading_risk_does_not_shuffle_the_keys_in_every_step(spark):
+    cards, key_bytes = 500, 1024
+    long_key = F.concat(*(F.sha2(F.concat_ws(" ", "id", F.lit(n)), 512) for n in range(key_bytes // 128)))
+    visits = spark.range(cards, numPartitions=1).select(long_key.alias("card_num"), F.lit("T").alias("terminal"))
+    few, more = (bytes_shuffled(spark, lambda n=n: spread_risk(visits, visits, n).collect()) for n in (2, 6))
+    assert 0 < more - few < cards * key_bytes
