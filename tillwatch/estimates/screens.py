@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import is_true
 from tillwatch.operators.joins import look_up
-from tillwatch.runtime import materialize_and_measure
+from tillwatch.runtime import broadcast_limit, materialize_and_measure, work_folder
 from tillwatch.sources.tables import Snapshot
 
 # 2.5 bytes per value, for about 0.2 percent of false alarms.
@@ -22,6 +22,9 @@ BITS_PER_VALUE = 20
 BITS_SET = 7
 WORDS_PER_PAGE = 512
 
+# A screen that is to be broadcast leaves the rest of Spark's limit to the headers of its files.
+BROADCAST_SHARE = 0.75
+
 
 def _word_no(value: Column, words: int) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(words))
@@ -34,10 +37,13 @@ def _bits(value: Column) -> Column:
     return reduce(lambda bits, bit: bits.bitwiseOR(bit), (F.call_function("shiftleft", one, d) for d in distances))
 
 
-def build_screen(screen: Snapshot, values: DataFrame) -> None:
-    """Replace the stored screen with one for the distinct, non-null values of a one-column frame."""
+def build_screen(screen: Snapshot, values: DataFrame, most_bytes: float = math.inf) -> None:
+    """Replace the stored screen with one for the distinct, non-null values of a one-column frame.
+
+    A screen that is held to ``most_bytes`` raises more false alarms, and still misses nothing.
+    """
     listed, count = materialize_and_measure(values.toDF("value"), F.count("*"))
-    words = max(1, math.ceil(count * BITS_PER_VALUE / 64))
+    words = max(1, math.ceil(min(count * BITS_PER_VALUE / 64, most_bytes / 8)))
     value, word_no = F.col("value"), F.col("word_no")
     blank = listed.sparkSession.range(words).select("id", F.lit(0).cast("long"))
     pages = (
@@ -59,3 +65,17 @@ def consult_screen(screen: Snapshot, rows: DataFrame, column: str, answer: str)
     paged = rows.withColumn("page_no", F.when(value.isNotNull(), F.floor(word_no / WORDS_PER_PAGE)))
     maybe_listed = is_true(word.bitwiseAND(bits) == bits).alias(answer)
     return look_up(paged, screen.read(), ["page_no"], "left").select(*rows.columns, maybe_listed)
+
+
+def keep_listed(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:
+    """Exactly those rows whose value in ``column`` also occurs in that column of ``listed``.
+
+    A screen small enough for a broadcast first drops most other rows where they lie, so a list that
+    is itself too long for one does not make the join shuffle them all.
+    """
+    spark, values = rows.sparkSession, listed.select(column).dropna().distinct()
+    if (limit := broadcast_limit(spark)) > 0:
+        screen = Snapshot(spark, work_folder(spark, "screen"))
+        build_screen(screen, values, BROADCAST_SHARE * limit)
+        rows = consult_screen(screen, rows, column, "_maybe").where("_maybe").drop("_maybe")
+    return look_up(rows, values, [column], "left_semi")
