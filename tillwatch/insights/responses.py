@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.measures import succeeded, total
@@ -17,11 +17,22 @@ from tillwatch.warehouse.redeliveries import latest_deliveries
 
 POLICY = ("event_type", "timing")
 TIMINGS = ("instant", "daily")
+POLICIES = [(rule, timing) for rule in (*ALL_RULES, "any") for timing in TIMINGS]
 
 # The daily job reports a batch at half past twelve on the following day.
 SECONDS_TO_DAILY_RUN = DAY_SECONDS + 12 * HOUR + 30 * 60
 
 
+def _policy_bits() -> Column:
+    """Every policy with a ``bit`` of its own."""
+    return F.array(
+        *(
+            F.struct(F.lit(rule).alias("event_type"), F.lit(timing).alias("timing"), F.lit(1 << n).alias("bit"))
+            for n, (rule, timing) in enumerate(POLICIES)
+        )
+    )
+
+
 def _blocks(hits: DataFrame) -> DataFrame:
     """One row per card with hits: the ``blocks`` that say when each policy would have blocked it."""
     per_rule = (
@@ -34,29 +45,41 @@ def _blocks(hits: DataFrame) -> DataFrame:
         )
         .unpivot(["card_num", "event_type"], list(TIMINGS), "timing", "blocked_at")
     )
-    return per_rule.groupBy("card_num").agg(F.collect_list(F.struct(*POLICY, "blocked_at")).alias("blocks"))
+    own = F.filter(_policy_bits(), lambda policy: policy.dropFields("bit") == F.struct(*POLICY))
+    block = F.struct(*POLICY, F.get(own, 0)["bit"].alias("bit"), "blocked_at")
+    return per_rule.groupBy("card_num").agg(F.collect_list(block).alias("blocks"))
+
+
+def _stopping_policies() -> Column:
+    """The bits of all ``blocks`` that came before the transaction."""
+    earlier = F.filter("blocks", lambda block: F.col("trans_date") > block["blocked_at"])
+    return F.aggregate(earlier["bit"], F.lit(0), lambda bits, bit: bits.bitwiseOR(bit))
 
 
 def backtest_blocking(hits: DataFrame, transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per rule and timing, the cards blocked at their first hit and the later successes that would stop.
 
     A redelivered transaction counts once, as it last came. A card's blocks travel as one list, so
-    its transactions are joined once rather than once per policy.
+    its transactions are joined once rather than once per policy. On its way to its verdict, a
+    transaction carries just a bit for each policy that stops it.
     """
     blocks = materialize(_blocks(hits), "blocks")
-    spent = latest_deliveries(transactions).where(succeeded()).select("card_num", "trans_id", "trans_date", "amt")
-    after_a_block = look_up(spent, blocks, ["card_num"]).where(F.col("trans_date") > F.array_min("blocks.blocked_at"))
+    spent = latest_deliveries(transactions, without=["terminal"]).where(succeeded())
+    after_a_block = (
+        look_up(spent, blocks, ["card_num"])
+        .where(F.col("trans_date") > F.array_min("blocks.blocked_at"))
+        .select("trans_id", "amt", _stopping_policies().alias("stopped_by"))
+    )
     stopped = (
         look_up(after_a_block, latest_labels(verdicts), ["trans_id"], "left")
-        .select("trans_date", "amt", "is_fraud", F.inline("blocks"))
-        .where(F.col("trans_date") > F.col("blocked_at"))
+        .select("amt", "is_fraud", "stopped_by", F.inline(_policy_bits()))
+        .where(F.col("stopped_by").bitwiseAND(F.col("bit")) != 0)
     )
 
-    policies = [(rule, timing) for rule in (*ALL_RULES, "any") for timing in TIMINGS]
-    every_policy = small_frame(hits.sparkSession, policies, schema_of(event_type=TEXT, timing=TEXT))
+    every_policy = small_frame(hits.sparkSession, POLICIES, schema_of(event_type=TEXT, timing=TEXT))
     cards = count_by(blocks.select(F.inline("blocks")), POLICY, "cards")
     fraud = F.col("is_fraud")
-    kinds = {"fraud": fraud, "honest": ~fraud, "unknown": fraud.isNull() & F.isnotnull("trans_date")}
+    kinds = {"fraud": fraud, "honest": ~fraud, "unknown": fraud.isNull() & F.isnotnull("stopped_by")}
     return (
         stack([every_policy, cards, stopped])
         .groupBy(*POLICY)

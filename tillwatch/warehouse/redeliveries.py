@@ -6,6 +6,8 @@ an id are grouped by their own position, so they neither merge nor pile up in on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -22,14 +24,14 @@ def _per_transaction(rows: DataFrame) -> GroupedData:
     return rows.groupBy("trans_id", *(F.when(anonymous, F.col(name)) for name in ROW_ID))
 
 
-def _delivery() -> Column:
-    """A whole delivery as one value that sorts by when it came."""
-    return F.struct(*ROW_ID, *CONTENT)
+def _delivery(content: Sequence[str] = CONTENT) -> Column:
+    """A delivery as one value that sorts by when it came."""
+    return F.struct(*ROW_ID, *content)
 
 
 def _keep(transactions: DataFrame, choice: Column) -> DataFrame:
-    kept = _per_transaction(transactions).agg(choice.alias("kept"))
-    return kept.select("trans_id", "kept.*").select(*TRANSACTIONS.names)
+    kept = _per_transaction(transactions).agg(choice.alias("kept")).select("trans_id", "kept.*")
+    return kept.select(*(name for name in TRANSACTIONS.names if name in kept.columns))
 
 
 def first_deliveries(transactions: DataFrame) -> DataFrame:
@@ -37,9 +39,12 @@ def first_deliveries(transactions: DataFrame) -> DataFrame:
     return _keep(transactions, F.min(_delivery()))
 
 
-def latest_deliveries(transactions: DataFrame) -> DataFrame:
-    """Each transaction as it last came, corrections and all."""
-    return _keep(transactions, F.max(_delivery()))
+def latest_deliveries(transactions: DataFrame, without: Sequence[str] = ()) -> DataFrame:
+    """Each transaction as it last came, corrections and all.
+
+    Spark shuffles even the columns that go unused afterwards, unless ``without`` leaves them out.
+    """
+    return _keep(transactions, F.max(_delivery([name for name in CONTENT if name not in without])))
 
 
 def in_id_range_of(stored: DataFrame, arriving: DataFrame) -> DataFrame:
