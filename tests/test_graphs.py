@@ -9,7 +9,7 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.helpers import frame, rows_of, run_sql
+from tests.helpers import frame, rows_of, rows_shuffled, run_sql
 from tillwatch.insights.sql import SUSPECTS_CTES
 from tillwatch.networks.queries import fraud_dense_core
 from tillwatch.operators import graphs
@@ -86,6 +86,25 @@ def test_core_numbers_of_a_clique_with_a_tail(spark):
     assert {node: tuple(rest) for node, *rest in rows_of(found)} == peel(edges)
 
 
+def test_core_numbers_of_a_graph_that_settles_level_by_level(spark):
+    leaves = [(1000, leaf) for leaf in range(1001, 1200)]
+    ring = [*pairwise(range(100, 160)), (159, 100)]
+    strip = [(a, b) for a in range(20, 40) for b in (a + 1, a + 2)]
+    edges = [*combinations(range(6), 2), *leaves, *ring, *strip, (0, 20), (1, 20), (0, 100)]
+    found = graphs.core_numbers(edge_frame(spark, edges))
+    assert sorted(rows_of(found)) == sorted((node, *rest) for node, rest in peel(edges).items())
+
+
+def test_late_passes_do_not_shuffle_the_settled_nodes(spark):
+    leaves = [(0, leaf) for leaf in range(100, 2100)]
+
+    def with_tail(length):
+        edges = edge_frame(spark, [*combinations(range(3), 2), *leaves, *pairwise(range(2, 3 + length))])
+        return rows_shuffled(spark, lambda: graphs.core_numbers(edges).collect())
+
+    assert 0 < with_tail(10) - with_tail(2) < len(leaves)
+
+
 def test_dense_cores_of_the_hits(spark, awkward_folder):
     visits = f"WITH {SUSPECTS_CTES} SELECT card_num, terminal FROM suspects WHERE terminal IS NOT NULL"
     edges = [(("card", card), ("terminal", terminal)) for card, terminal in run_sql(awkward_folder, visits)[1]]
